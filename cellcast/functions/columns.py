@@ -1,4 +1,8 @@
-"""Look at a table's columns by name and type."""
+"""Look at a table's columns by name and type, and write wide expressions over them.
+
+Every Column operation is a call into the JVM. An expression with hundreds of terms takes seconds to
+build that way, so those are written as SQL text with ``quoted`` and ``sql_number``.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +13,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_number(value: float | None) -> str:
+    """An integer or a double as SQL text, with every digit kept."""
+    if value is None:
+        return "double(null)"
+    return str(value) if isinstance(value, int) else f"double('{float(value)!r}')"
+
+
 def named(name: str) -> Column:
     """Refer to a column by its literal name, even if that holds dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def array_of(terms: Iterable[str]) -> Column:
+    """An array of SQL expressions."""
+    return F.expr(f"array({', '.join(terms)})")
+
+
+def lookup(values: Iterable[int], position: Column) -> Column:
+    """The entry of a list of integers at a position from 0, or 0 if there is none."""
+    return F.coalesce(F.get(array_of(map(str, values)), position), F.lit(0))
 
 
 def require_columns(df: DataFrame, required: Iterable[str]) -> None:

@@ -72,15 +72,13 @@ class Grid:
         """Every cell once, as ``grid_r`` and ``grid_c``."""
         return spark.range(self.size).select(self.unravel(F.col("id")))
 
-    def centres(self, spark: SparkSession) -> DataFrame:
-        """Every cell with the ``latitude`` and ``longitude`` of its centre."""
+    def centre(self) -> dict[str, Column]:
+        """The ``latitude`` and ``longitude`` of the centre of each row's cell, ready for ``withColumns``."""
         rows_below = self.rows - 1 - F.col("grid_r")
-        return self.cells(spark).withColumns(
-            {
-                "latitude": (self.lat_step / 2 - 90) + self.lat_step * rows_below,
-                "longitude": (self.lon_step / 2 - 180) + self.lon_step * F.col("grid_c"),
-            }
-        )
+        return {
+            "latitude": (self.lat_step / 2 - 90) + self.lat_step * rows_below,
+            "longitude": (self.lon_step / 2 - 180) + self.lon_step * F.col("grid_c"),
+        }
 
 
 def _index(degrees: Column, step: float, count: int) -> Column:

@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellcast.functions.columns import sql_number
+
 MICROS_PER_SECOND = 1_000_000
 
 _DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
@@ -96,7 +98,11 @@ def quotient(value: Column, divisor: Column | int) -> Column:
     return F.call_function("div", value, F.lit(divisor))
 
 
-def squared_length(parts: Iterable[Column | str]) -> Column:
-    """The sum of the squares of some columns."""
-    columns = [F.col(part) if isinstance(part, str) else part for part in parts]
-    return sum((column * column for column in columns), F.lit(0.0))
+def squared_length(terms: Iterable[str]) -> Column:
+    """The sum of the squares of some SQL expressions."""
+    return F.expr(" + ".join(f"({term}) * ({term})" for term in terms))
+
+
+def weighted_sum(terms: Iterable[str], weights: Iterable[float]) -> Column:
+    """The dot product of some SQL expressions with constants."""
+    return F.expr(" + ".join(["0D", *(f"({term}) * {sql_number(weight)}" for term, weight in zip(terms, weights))]))

@@ -1,7 +1,7 @@
 """Measure and even out the sizes of classes.
 
 Every random choice is a hash of the seed and a key, so results don't depend on row order,
-partitioning or repeated tasks. Labels are a few small integers.
+partitioning or repeated tasks. A label column has a few different values and no nulls.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellcast.functions.columns import quoted
 from cellcast.functions.hashing import uniform, uniform_below
 from cellcast.operators.joins import broadcast_if_small, union_by_name
 from cellcast.operators.neighbours import nearest_neighbours
@@ -100,7 +101,8 @@ class Smote:
             key: range(first, first + sizes[key])
             for key, first in zip(self.shortfalls, accumulate((sizes[key] for key in self.shortfalls), initial=0))
         }
-        pairs = nearest_neighbours(numbered.select("id", F.col(label).alias("group"), "vector"), neighbours)
+        group = per_class(label, {key: number for number, key in enumerate(self.shortfalls)}).alias("group")
+        pairs = nearest_neighbours(numbered.select("id", group, "vector"), neighbours)
         near = pairs.groupBy("id").agg(
             F.sort_array(F.collect_list("neighbour_id")).alias("partners"), F.max("distance").alias("reach")
         )
@@ -131,7 +133,7 @@ class Smote:
         sources = broadcast_if_small(self._sources, self._n_sources, self._source_bytes)
         partners = sources.select(*(F.col(name).alias(f"partner_{name}") for name in ["id", "vector", *self.keys]))
         choice = uniform_below(F.size("partners"), seed, "partner", self.label, "draw_no").cast("int")
-        start, end, step = F.col("vector"), F.col("partner_vector"), F.col("_step")
+        between = "vector[{0}] + _step * (partner_vector[{0}] - vector[{0}]) as {1}"
         synthetic = (
             draws.join(sources, "id")
             .withColumn("partner_id", F.col("partners")[choice])
@@ -141,7 +143,7 @@ class Smote:
                 *self.keys,
                 "draw_no",
                 self.label,
-                *((start[at] + step * (end[at] - start[at])).alias(name) for at, name in enumerate(self.features)),
+                *(F.expr(between.format(at, quoted(name))) for at, name in enumerate(self.features)),
                 *(f"partner_{key}" for key in self.keys),
             )
         )

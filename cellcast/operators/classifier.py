@@ -8,16 +8,18 @@ the model the same however the rows are partitioned.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.functions.levels import LEVELS, classify
+from cellcast.functions.columns import quoted
+from cellcast.functions.levels import LEVELS
 from cellcast.sources.files import Folder, child_path
 from cellcast.workspace import checkpoint_observing
 
@@ -30,16 +32,19 @@ _ROWS_PER_LEAF = 25
 _SMOOTHING = 1e-5
 
 
-def _category(value: Column, name: str, count: int) -> Column:
-    return value.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": count}})
+def _with_bins(df: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    # Bucketizer's bins include their lower edge and ours their upper one.
+    splits = [[-math.inf, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf] for cuts in edges.values()]
+    values = {f"_value_{name}": F.expr(f"coalesce(double({quoted(name)}), double('-inf'))") for name in edges}
+    return Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=_bin_names(edges)).transform(df.withColumns(values))
 
 
-def _bins(edges: Mapping[str, Sequence[float]]) -> list[Column]:
-    return [_category(classify(F.col(name), cuts), f"_bin_{name}", len(cuts) + 1) for name, cuts in edges.items()]
+def _bin_names(edges: Mapping[str, Sequence[float]]) -> list[str]:
+    return [f"_bin_{name}" for name in edges]
 
 
 def _with_vector(binned: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
-    return VectorAssembler(inputCols=[f"_bin_{name}" for name in edges], outputCol="_bins").transform(binned)
+    return VectorAssembler(inputCols=_bin_names(edges), outputCol="_bins").transform(binned)
 
 
 @dataclass(frozen=True)
@@ -57,7 +62,9 @@ class LevelClassifier:
         cls, df: DataFrame, edges: Mapping[str, Sequence[float]], label: str, weight: str | None = None, seed: int = 42
     ) -> LevelClassifier:
         count = (F.col(weight) if weight else F.lit(1)).alias("_rows")
-        binned = df.select(*_bins(edges), _category(F.col(label), "_class", len(LEVELS)), count)
+        all_levels = {"ml_attr": {"type": "nominal", "num_vals": len(LEVELS)}}
+        target = F.col(label).cast("double").alias("_class", metadata=all_levels)
+        binned = _with_bins(df, edges).select(*_bin_names(edges), target, count)
         patterns = binned.groupBy(binned.columns[:-1]).agg(F.sum("_rows").alias("_rows"))
         patterns, seen = checkpoint_observing(patterns, rows=F.sum("_rows"))
         if not seen["rows"]:
@@ -85,7 +92,7 @@ class LevelClassifier:
         if self.forest is None:
             scored = df.withColumn("_p", F.lit([1 / len(LEVELS)] * len(LEVELS)))
         else:
-            scored = self.forest.transform(_with_vector(df.select("*", *_bins(self.edges)), self.edges))
+            scored = self.forest.transform(_with_vector(_with_bins(df, self.edges), self.edges))
             scored = scored.withColumn("_p", vector_to_array("_probability"))
         smoothed = [
             (F.col("_p")[level] * (1 - _SMOOTHING) + _SMOOTHING / len(LEVELS)).alias(name)

@@ -7,27 +7,42 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.functions.columns import named
+from cellcast.functions.columns import array_of, named, quoted, sql_number
 from cellcast.functions.numbers import unit_interval
 from cellcast.sources.files import Folder
 
-_FIXED_POINT = 2**59
+_DOUBLE_BITS = 53
+_SUM_BITS = 60
 
 
-def value_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
-    """The smallest and largest value of each column."""
-    values = [named(name).cast("double") for name in columns]
-    row = df.agg(*(F.struct(F.min(value), F.max(value)) for value in values)).first()
-    return {name: tuple(bounds) for name, bounds in zip(columns, row)}
+def _count_and_ranges(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, list[float | None]]]:
+    """The number of rows, and the smallest and largest value of each column."""
+    extremes = array_of(f"array(double(min({name})), double(max({name})))" for name in map(quoted, columns))
+    n_rows, ranges = df.agg(F.count("*"), extremes).first()
+    return n_rows, dict(zip(columns, ranges))
 
 
-def _fixed_point_sum(share: Column) -> Column:
-    """Add up numbers in [0, 1] as integers, which gives the same total in any order."""
-    return F.sum(F.rint(share * float(_FIXED_POINT)).cast("long").cast("decimal(28,0)"))
+def _shifted(column: str, origin: float | None, unit: float | None) -> str:
+    return f"(({quoted(column)} - {sql_number(origin)}) / {sql_number(unit)})"
+
+
+def _order_free_means(df: DataFrame, shares: Sequence[str], n_rows: int) -> list[Fraction]:
+    """The means of SQL expressions between 0 and 1, identical in whatever order the rows are added.
+
+    Each value is cut into whole-number digits so small that a double adds all of them without rounding.
+    """
+    bits = _DOUBLE_BITS - n_rows.bit_length()
+    units = [2 ** (bits * place) for place in range(1, math.ceil(_SUM_BITS / bits) + 1)]
+    digits = [f"rint({{0}} * {units[0]}D)"]
+    digits += [f"rint({{0}} * {fine}D) - rint({{0}} * {coarse}D) * {2**bits}D" for coarse, fine in pairwise(units)]
+    values = df.selectExpr(*(f"{share} as v{at}" for at, share in enumerate(shares)))
+    totals = values.agg(*(array_of(f"sum({digit.format(name)})" for name in values.columns) for digit in digits)).first()
+    return [sum(Fraction(total) / unit for total, unit in zip(parts, units)) / n_rows for parts in zip(*totals)]
 
 
 @dataclass(frozen=True)
@@ -45,16 +60,14 @@ class StandardScaling:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> StandardScaling:
         """Fit on columns without missing values. Without rows, means and scales are None."""
-        ranges = value_ranges(df, columns)
-        if any(low is None for low, _ in ranges.values()):
+        n_rows, ranges = _count_and_ranges(df, columns)
+        if not n_rows:
             return cls(0, dict.fromkeys(columns), dict.fromkeys(columns))
-        shares = [(named(name) - low) / ((high - low) or 1.0) for name, (low, high) in ranges.items()]
-        sums = [F.struct(_fixed_point_sum(share), _fixed_point_sum(share * share)) for share in shares]
-        n_rows, *moments = df.agg(F.count("*"), *sums).first()
+        shares = [_shifted(name, low, (high - low) or 1.0) for name, (low, high) in ranges.items()]
+        moments = _order_free_means(df, [*shares, *(f"{share} * {share}" for share in shares)], n_rows)
 
         means, scales = {}, {}
-        for (name, (low, high)), totals in zip(ranges.items(), moments):
-            mean, mean_square = (Fraction(total) / (n_rows * _FIXED_POINT) for total in totals)
+        for (name, (low, high)), mean, mean_square in zip(ranges.items(), moments, moments[len(shares) :]):
             means[name] = low + (high - low) * float(mean)
             scales[name] = (high - low) * math.sqrt(max(mean_square - mean**2, 0)) or 1.0
         return cls(n_rows, means, scales)
@@ -62,7 +75,7 @@ class StandardScaling:
     def scaled(self, prefix: str = "z_") -> list[Column]:
         """One z-score column per fitted column."""
         return [
-            ((named(name) - F.lit(mean).cast("double")) / F.lit(self.scales[name]).cast("double")).alias(prefix + name)
+            F.expr(f"{_shifted(name, mean, self.scales[name])} as {quoted(prefix + name)}")
             for name, mean in self.means.items()
         ]
 
@@ -76,7 +89,7 @@ class StandardScaling:
 
 def min_max_scale(df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
     """Scale columns to [0, 1] by their extremes over the whole table; ``outputs`` maps them to new names."""
-    ranges = value_ranges(df, list(outputs))
+    _, ranges = _count_and_ranges(df, list(outputs))
     return df.withColumns(
         {
             output: unit_interval(named(name), *(F.lit(bound).cast("double") for bound in ranges[name]))

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cellcast.functions.dates import month_end, month_start
+from cellcast.functions.dates import month_end, month_index, month_start
 from cellcast.functions.grid import Grid
 from cellcast.functions.numbers import quotient
 
@@ -38,6 +38,22 @@ def densify(spine: DataFrame, sparse: DataFrame, keys: Sequence[str]) -> DataFra
     return spine.join(sparse, list(keys), "left").fillna(0, subset=measures)
 
 
+def fill_gaps(sparse: DataFrame, series: Sequence[str], months: range) -> DataFrame:
+    """Extend each series that has any row to every ``month`` of a range, with zeros in the months added.
+
+    Each row generates the empty months up to the next one, so no join is needed and the rows
+    stay partitioned for the windows that follow.
+    """
+    window, index = along(series, "month"), month_index(F.col("month"))
+    first = F.when(F.lag("month").over(window).isNull(), months.start).otherwise(index)
+    last = F.coalesce(month_index(F.lead("month").over(window)), F.lit(months.stop)) - 1
+    covered = sparse.withColumns({"_own": index, "_months": F.sequence(first, last)})
+    measures = [name for name in sparse.columns if name not in (*series, "month")]
+    values = {name: F.when(F.col("_index") == F.col("_own"), F.col(name)).otherwise(0) for name in measures}
+    filled = covered.withColumn("_index", F.explode_outer("_months"))
+    return filled.withColumns({"month": month_end(month_start(F.col("_index"))), **values}).select(sparse.columns)
+
+
 def along(series: Sequence[str], time: str) -> WindowSpec:
     """The window that all features of a series share, so that they need one shuffle and one sort."""
     return Window.partitionBy(*series).orderBy(time)

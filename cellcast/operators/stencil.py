@@ -6,11 +6,11 @@ import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellcast.functions.columns import quoted
 from cellcast.functions.grid import CELL, WORLD, Grid
-from cellcast.functions.numbers import nan_to_null
 
 
 class Offset(NamedTuple):
@@ -52,9 +52,9 @@ def gather(cells: DataFrame, value: str, offsets: Mapping[str, Offset], grid: Gr
         )
         .where(F.col("grid_r").between(0, grid.rows - 1))
     )
-
-    def received(slot: int) -> Column:
-        total = F.sum(F.when(F.col("_slot") == slot, F.col("_value")).otherwise(0.0))
-        return nan_to_null(total).cast(cells.schema[value].dataType)
-
-    return sent.groupBy("frame", *CELL).agg(*(received(slot).alias(name) for slot, name in enumerate(offsets)))
+    value_type = cells.schema[value].dataType.simpleString()
+    received = [
+        F.expr(f"cast(nanvl(sum(if(_slot = {slot}, _value, 0)), null) as {value_type}) as {quoted(name)}")
+        for slot, name in enumerate(offsets)
+    ]
+    return sent.groupBy("frame", *CELL).agg(*received)

@@ -1,6 +1,6 @@
 """Jobs built from the operators, one subpackage per subject.
 
-In each, ``queries`` and ``steps`` hold functions of ``(spark, data_dir)`` that run a whole job or a
-single step of it on a folder of Parquet tables. Jobs that write files put them in the shared
-folder. The ``sql`` folders state the same results in DuckDB's SQL, for the tests to compare with.
+In each, ``queries`` holds functions of ``(spark, data_dir)`` that run a job on a folder of Parquet
+tables and put any files in the shared folder; ``steps`` does the same for single operators. The
+``sql`` folders state the same results in DuckDB's SQL, for the tests to compare with.
 """

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellcast.plans.archive import frames, layers
-from cellcast.sources.files import read_text_files, unpack_files
+from cellcast.plans.archive.frames import ARCHIVE_TABLE
+from cellcast.sources.files import read_all_files, unpack_files
 from cellcast.sources.tables import read_table
 from cellcast.workspace import scratch_path
 
-ARCHIVE_TABLE = "grid_files"
-
 
 def grid_series_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of numbered matrix files into one sparse table of frames and cells."""
     folder = unpack_files(read_table(spark, data_dir, ARCHIVE_TABLE), scratch_path(spark, "archive"))
-    return frames.frame_cells(read_text_files(spark, folder))
+    return frames.frame_cells(read_all_files(spark, folder))
 
 
 def grid_frames_rescale(spark: SparkSession, data_dir: str) -> DataFrame:

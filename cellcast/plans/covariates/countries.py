@@ -21,7 +21,7 @@ def country_index(shapes: DataFrame) -> PolygonIndex:
 
 def cell_countries(shapes: DataFrame, grid: Grid = WORLD) -> DataFrame:
     """Every cell with its centre and the ``country_code`` there, or null."""
-    located = country_index(shapes).locate(grid.centres(shapes.sparkSession))
+    located = country_index(shapes).locate(grid.cells(shapes.sparkSession).withColumns(grid.centre()))
     return located.withColumn("country_code", F.col("shape.country_code")).drop("shape")
 
 

@@ -13,7 +13,7 @@ from cellcast.operators.ordering import number_rows
 from cellcast.plans.events.cleaning import REQUIRED
 from cellcast.reporting import log_table
 from cellcast.sources.deliveries import DeliveryFormat
-from cellcast.sources.files import read_empty_files, read_text_files
+from cellcast.sources.files import read_all_files
 from cellcast.sources.schemas import EVENT_RECORD
 from cellcast.sources.tables import write_parquet
 from cellcast.workspace import run_together
@@ -34,13 +34,12 @@ class Ingested(NamedTuple):
 
 def ingest(spark: SparkSession, landing: str, output: str) -> Ingested:
     """Load a folder of event CSV files into ``<output>/events``; what can't be used goes to ``<output>/quarantine``."""
-    files = read_text_files(spark, landing)
-    set_aside = EVENT_DELIVERY.quarantined(files.union(read_empty_files(spark, landing)))
+    files = read_all_files(spark, landing)
     return Ingested(
         *run_together(
             spark,
             lambda: write_parquet(EVENT_DELIVERY.accepted(files), output, "events"),
-            lambda: write_parquet(set_aside, output, "quarantine"),
+            lambda: write_parquet(EVENT_DELIVERY.quarantined(files), output, "quarantine"),
         )
     )
 

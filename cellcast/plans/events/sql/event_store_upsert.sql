@@ -1,5 +1,5 @@
 -- uses: winning_revisions
-SELECT * REPLACE (nullif(latitude, 'nan') AS latitude, nullif(longitude, 'nan') AS longitude)
+SELECT * REPLACE (if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude)
 FROM (
     SELECT * EXCLUDE (revised_at, withdrawn) FROM winning_revisions WHERE NOT withdrawn
     UNION ALL BY NAME

@@ -47,14 +47,14 @@ class EventStore:
         if not self._table.exists():
             unrevised = {"revision_id": "long", "revised_at": "timestamp_ntz", "withdrawn": "boolean"}
             rows = events.withColumns({name: F.lit(None).cast(data_type) for name, data_type in unrevised.items()})
-            self._table.replace(_in_layer(rows, _SETTLED), regroup=False)
+            self._table.replace(_in_layer(rows, _SETTLED))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply revisions. Repeating them, or sending them in any order or batches, gives the same events."""
         contenders = union_by_name([self._table.read([_PENDING, _LEDGER]), _in_layer(revisions, _PENDING)])
         ranked = contenders.withColumn("_is_folded", F.col("layer") == _LEDGER)
         winners = latest_per_key(ranked, ["event_id"], [*REVISION_ORDER, "_is_folded"])
-        self._table.replace(winners.where(~F.col("_is_folded")).drop("_is_folded"), regroup=False)
+        self._table.replace(winners.where(~F.col("_is_folded")).drop("_is_folded"))
 
     def current(self) -> DataFrame:
         """The events as they stand now; ``revision_id`` is null for those never revised."""
@@ -68,4 +68,4 @@ class EventStore:
             _in_layer(self.current(), _SETTLED),
             _in_layer(latest_per_key(ledger, ["event_id"], REVISION_ORDER), _LEDGER),
         ]
-        self._table.replace(union_by_name(layers), emptied=[_SETTLED, _PENDING], regroup=False)
+        self._table.replace(union_by_name(layers), emptied=[_SETTLED, _PENDING])

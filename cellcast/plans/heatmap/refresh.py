@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellcast.functions.grid import WORLD, Grid
 from cellcast.plans.heatmap.severity import MAP_KEY, heatmap, monthly_shares
 from cellcast.sources.snapshots import SnapshotTable
+from cellcast.workspace import spread
 
 
 class StoredHeatmap:
@@ -21,7 +22,7 @@ class StoredHeatmap:
 
     def rebuild(self, events: DataFrame) -> None:
         """Store the whole map of these events."""
-        self.table.replace(heatmap(events, self.grid), emptied=self.table.folders())
+        self.table.replace(spread(heatmap(events, self.grid), "month"), emptied=self.table.folders())
 
     def _affected_months(self, before: DataFrame, after: DataFrame, revised: DataFrame) -> list[date]:
         """The months in which the revised events' shares differ; a corrected name or note affects none."""
@@ -42,7 +43,8 @@ class StoredHeatmap:
         months = self._affected_months(before, after, revised)
         partitions = {month.isoformat() for month in months}
         old = self.table.read(partitions)
-        self.table.replace(heatmap(after, self.grid).where(F.col("month").isin(months)), emptied=partitions)
+        fresh = heatmap(after, self.grid).where(F.col("month").isin(months))
+        self.table.replace(spread(fresh, "month"), emptied=partitions)
         return changed_cells(old, self.table.read(partitions))
 
 

@@ -54,9 +54,13 @@ class HeatmapSeries:
         """``frame``, ``month`` and ``split``."""
         return self.frames.table(self.spark)
 
+    def numbered_cells(self) -> DataFrame:
+        """The heat map with each row's ``frame`` and ``split``."""
+        return self.cells.join(self.frame_table(), "month")
+
     def active_levels(self) -> DataFrame:
         """``frame``, cell and ``level`` wherever the level is above 0."""
-        return self.cells.where(F.col("level") > 0).join(self.frame_table(), "month").select("frame", *CELL, "level")
+        return self.numbered_cells().where(F.col("level") > 0).select("frame", *CELL, "level")
 
     def dense_levels(self) -> DataFrame:
         """``frame``, cell and ``level`` of every cell in every frame."""
@@ -88,9 +92,7 @@ class HeatmapSeries:
     def export(self, output: str) -> DataFrame:
         """Write ``<output>/frames``: a matrix of levels per frame, and one that marks the cells ever active."""
         name = series_name(FRAME_PREFIX, F.col("frame"))
-        levels = self.cells.join(self.frame_table(), "month").select(
-            name, *CELL, F.col("level").cast("double").alias("value")
-        )
+        levels = self.numbered_cells().select(name, *CELL, F.col("level").cast("double").alias("value"))
         union = ever_active(self.cells, self.grid).select(
             F.lit(UNION_FILE).alias("file_name"), *CELL, F.col("active").alias("value")
         )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ from cellcast.functions.dates import month_end, month_index
 from cellcast.functions.grid import WORLD, Grid
 from cellcast.functions.levels import LABEL_EDGES, classify, settled
 from cellcast.operators.joins import broadcast_if_small
-from cellcast.operators.series import along, densify, every_month, with_lags, with_next_period, with_rolling
+from cellcast.operators.series import along, densify, every_month, fill_gaps, with_lags, with_next_period, with_rolling
 from cellcast.operators.splits import TEST_START, split_by_date
 from cellcast.plans.events.cleaning import CAP_QUANTILE, capped_deaths, clean, death_cap, tally
-from cellcast.workspace import checkpoint, checkpoint_observing, spread
+from cellcast.workspace import checkpoint, checkpoint_observing, run_together, spread
 
 KEYS = ["month", "cell_id"]
 LAGS = (1, 3, 6)
@@ -59,7 +60,6 @@ class MonthlyTotals:
     """Clean events summed by ``month`` of their start (its last day) and ``cell_id``."""
 
     rows: DataFrame
-    active_cells: DataFrame
     max_rows: int
     n_events: int
     months: range
@@ -77,7 +77,7 @@ class MonthlyTotals:
             first=F.min(index),
             last=F.max(index),
         )
-        rows = tallied.groupBy(KEYS).agg(
+        rows = spread(tallied, "cell_id").groupBy(KEYS).agg(
             capped_deaths(death_cap(tallied, settings.cap_quantile)).alias("deaths"),
             F.sum("events").alias("events"),
             F.sum("deaths_civilians").alias("deaths_civilians"),
@@ -85,15 +85,15 @@ class MonthlyTotals:
             (F.sum("longitude") / F.sum("events")).alias("lon_mean"),
         )
         months = range(seen["first"], seen["last"] + 1) if seen["rows"] else range(0)
-        return cls(rows, tallied.select("cell_id").distinct(), seen["rows"], seen["events"] or 0, months, settings)
+        return cls(rows, seen["rows"], seen["events"] or 0, months, settings)
 
     def all_cells(self) -> DataFrame:
         """Every ``cell_id`` of the grid."""
         return self.rows.sparkSession.range(self.settings.grid.size).select(F.col("id").cast("int").alias("cell_id"))
 
-    def dense(self, cells: DataFrame | None = None) -> DataFrame:
-        """Every month from the first to the last for some or all cells, with zeros where nothing happened."""
-        spine = every_month(self.all_cells() if cells is None else cells, self.months)
+    def dense(self) -> DataFrame:
+        """Every cell in every month from the first to the last, with zeros where nothing happened."""
+        spine = every_month(self.all_cells(), self.months)
         return densify(spine, broadcast_if_small(self.rows, self.max_rows), KEYS)
 
 
@@ -119,14 +119,16 @@ class Panel:
 
         series = along(["cell_id"], "month")
         active = finished(
-            totals.dense(spread(totals.active_cells, "cell_id"))
+            fill_gaps(totals.rows, ["cell_id"], totals.months)
             .transform(with_lags, series, list(ROLLING), LAGS)
             .transform(with_rolling, series, ROLLING, ROLLING_MONTHS)
         )
-        known = broadcast_if_small(totals.active_cells, min(totals.max_rows, settings.grid.size))
-        idle_months = every_month(totals.all_cells().join(known, "cell_id", "left_anti"), totals.months)
+        known = broadcast_if_small(totals.rows.select("cell_id").distinct(), min(totals.max_rows, settings.grid.size))
+        idle_cells = totals.all_cells().join(known, "cell_id", "left_anti")
+        active, idle_cells = run_together(raw.sparkSession, partial(checkpoint, active), partial(checkpoint, idle_cells))
+        idle_months = every_month(idle_cells, totals.months)
         zeros = {name: F.lit(0).cast(active.schema[name].dataType) for name in [*TOTALS, *POSITION, *HISTORY]}
-        return cls(checkpoint(active), finished(idle_months.withColumns(zeros)), totals)
+        return cls(active, finished(idle_months.withColumns(zeros)), totals)
 
     @property
     def spark(self) -> SparkSession:

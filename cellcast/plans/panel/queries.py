@@ -22,14 +22,12 @@ from cellcast.workspace import scratch_path
 SELECTED_FEATURES = 5
 
 
-def panel_in(spark: SparkSession, data_dir: str) -> Panel:
-    """The panel of a data folder's events."""
+def _panel(spark: SparkSession, data_dir: str) -> Panel:
     return Panel.build(raw_events(spark, data_dir))
 
 
-def scaled_panel_in(spark: SparkSession, data_dir: str) -> ScaledPanel:
-    """The scaled panel of a data folder's events."""
-    return ScaledPanel.fit(panel_in(spark, data_dir))
+def _scaled_panel(spark: SparkSession, data_dir: str) -> ScaledPanel:
+    return ScaledPanel.fit(_panel(spark, data_dir))
 
 
 def _bundle(spark: SparkSession, data_dir: str, settings: BundleSettings) -> Bundle:
@@ -65,14 +63,14 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full feature panel and return the series of the cells that ever hold an event."""
-    panel = panel_in(spark, data_dir)
+    panel = _panel(spark, data_dir)
     write_parquet(panel.rows.select(COLUMNS), scratch_path(spark, "panel"), "panel")
     return panel.active.select(COLUMNS)
 
 
 def panel_next_month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the panel paired with next month's class, and return the rows where either class is above 0."""
-    forecast = panel_in(spark, data_dir).forecast_set().rows.select("month", *FEATURES, "label", "next_label", "split")
+    forecast = _panel(spark, data_dir).forecast_set().rows.select("month", *FEATURES, "label", "next_label", "split")
     stored = write_splits(forecast, scratch_path(spark, "panel"), "forecast")
     eventful = stored.where((F.col("label") > 0) | (F.col("next_label") > 0))
     return eventful.select(*KEYS, "split", "deaths", "label", "next_label")
@@ -80,32 +78,32 @@ def panel_next_month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the standard scaling on the train period, save it and list it."""
-    scaled = scaled_panel_in(spark, data_dir)
+    scaled = _scaled_panel(spark, data_dir)
     scaled.scaling.save(spark, scratch_path(spark, "scaling"))
     return analysis.scaling_report(scaled)
 
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the scaled features of both splits and return the rows with events."""
-    stored = write_splits(scaled_panel_in(spark, data_dir).rows, scratch_path(spark, "panel"), "features")
+    stored = write_splits(_scaled_panel(spark, data_dir).rows, scratch_path(spark, "panel"), "features")
     return stored.where("has_events").select(*TAGS, *SCALED)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the train set with its rare classes grown, and show what each real row gave rise to."""
-    smote = scaled_panel_in(spark, data_dir).smote()
+    smote = _scaled_panel(spark, data_dir).smote()
     return oversampling_audit(smote, write_parquet(smote.balanced(), scratch_path(spark, "panel"), "balanced"))
 
 
 def undersample_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw from every class of the train set as many rows as the rarest has."""
-    train = only(panel_in(spark, data_dir).rows, TRAIN).select(*KEYS, "deaths", "label")
+    train = only(_panel(spark, data_dir).rows, TRAIN).select(*KEYS, "deaths", "label")
     return undersample(train, KEYS, "label").select("label", "draw_no", "class_size", *KEYS, "deaths")
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit principal components to the scaled train panel, save them and list their loadings."""
-    scaled = scaled_panel_in(spark, data_dir)
+    scaled = _scaled_panel(spark, data_dir)
     components, output = scaled.components(), scratch_path(spark, "components")
     scaled.scaling.save(spark, output)
     components.save(spark, output)
@@ -114,7 +112,7 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the component scores of both splits and return those of the rows with events."""
-    scaled = scaled_panel_in(spark, data_dir)
+    scaled = _scaled_panel(spark, data_dir)
     components = scaled.components()
     scores = components.project(scaled.rows, [*KEYS, "split", "has_events"])
     stored = write_parquet(scores, scratch_path(spark, "panel"), "scores")
@@ -124,31 +122,31 @@ def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five most similar train rows of the same class for every train row with deaths."""
-    return scaled_panel_in(spark, data_dir).same_class_neighbours(SMOTE_NEIGHBOURS)
+    return _scaled_panel(spark, data_dir).same_class_neighbours(SMOTE_NEIGHBOURS)
 
 
 def approx_neighbour_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 15 most similar train rows for every row with events. The search happens to be exact."""
-    return scaled_panel_in(spark, data_dir).neighbour_graph(EmbeddingSettings().neighbours)
+    return _scaled_panel(spark, data_dir).neighbour_graph(EmbeddingSettings().neighbours)
 
 
 def neighbour_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out the scaled train panel in two dimensions, place the test rows in it and write both."""
-    return write_splits(scaled_panel_in(spark, data_dir).embedding(), scratch_path(spark, "panel"), "embedding")
+    return write_splits(_scaled_panel(spark, data_dir).embedding(), scratch_path(spark, "panel"), "embedding")
 
 
 def panel_strong_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the features that are so strongly rank-correlated as to be redundant or to leak the label."""
-    return analysis.strong_correlations(panel_in(spark, data_dir))
+    return analysis.strong_correlations(_panel(spark, data_dir))
 
 
 def panel_select_k_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the five features that say most about next month's class."""
-    return analysis.select_for_forecast(panel_in(spark, data_dir), SELECTED_FEATURES, scratch_path(spark, "panel"))
+    return analysis.select_for_forecast(_panel(spark, data_dir), SELECTED_FEATURES, scratch_path(spark, "panel"))
 
 
 def panel_next_month_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn next month's class from the train period and score every test row."""
-    forecast = panel_in(spark, data_dir).forecast_set()
+    forecast = _panel(spark, data_dir).forecast_set()
     scored = analysis.fit_classifier(forecast).predict(only(forecast.rows, TEST), "predicted_label")
     return scored.select(*KEYS, "next_label", "predicted_label", *PROBABILITIES)

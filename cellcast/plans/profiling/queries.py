@@ -10,21 +10,16 @@ from cellcast.operators.distributions import Measures
 from cellcast.operators.kendall import approximate_kendall
 from cellcast.operators.profiling import ValueCounts, approximate_cardinalities
 from cellcast.plans.events.cleaning import REQUIRED, clean, raw_events
-from cellcast.plans.profiling.census import CENSUS_TABLE, profile_report, read_census
+from cellcast.plans.profiling.census import census_records, profile_report
 from cellcast.plans.racing.laps import TELEMETRY_TABLE
-from cellcast.sources.tables import read_table, table_path
+from cellcast.sources.tables import read_table
 from cellcast.workspace import scratch_table
 
 EVENT_NUMBERS = ["latitude", "longitude", "type_of_violence", "best", "deaths_civilians"]
 REPORTED_PERCENTS = (1, 25, 50, 75, 99)
 
 
-def census_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The census records of a data folder."""
-    return read_census(spark, table_path(data_dir, CENSUS_TABLE))
-
-
-def main_measures(spark: SparkSession, data_dir: str) -> Measures:
+def _main_measures(spark: SparkSession, data_dir: str) -> Measures:
     """Death estimates, the census's measures and car speed."""
     return Measures.of(
         (raw_events(spark, data_dir), ["best"]),
@@ -67,22 +62,22 @@ def event_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give mean, spread, skewness and kurtosis of the main measures."""
-    return main_measures(spark, data_dir).moments()
+    return _main_measures(spark, data_dir).moments()
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each main measure in 15 bins of equal width."""
-    return main_measures(spark, data_dir).histograms()
+    return _main_measures(spark, data_dir).histograms()
 
 
 def measure_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute a smooth density curve for each main measure, scaled to lie over its histogram."""
-    return main_measures(spark, data_dir).density_curves()
+    return _main_measures(spark, data_dir).density_curves()
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and tails of the main measures in one pass."""
-    return main_measures(spark, data_dir).approximate_quantiles(REPORTED_PERCENTS)
+    return _main_measures(spark, data_dir).approximate_quantiles(REPORTED_PERCENTS)
 
 
 def approx_event_kendall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ class LapArchive:
         """
         missing = self.missing_parts(race)
         while step := missing[:parts_per_step]:
-            self.table.replace(enriched_laps(race, race.sessions().where(_part().isin(step))))
+            laps = enriched_laps(race, race.sessions().where(_part().isin(step)))
+            self.table.replace(laps.hint("rebalance", "season", "session_type"))
             log.info("Archived %s", ", ".join(step))
             yield step
             missing = missing[len(step) :]

@@ -18,6 +18,12 @@ def season_lap_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_season(spark, data_dir, EXPORTED_SEASON)
 
 
+def lap_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the sprint, qualifying and race laps of all seasons at once."""
+    race = RaceTables.read(spark, data_dir)
+    return laps.enriched_laps(race, race.sessions())
+
+
 def lap_nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every lap the weather reading of its session that is nearest to its start."""
     starts = read_table(spark, data_dir, laps.LAPS_TABLE).select("lap_id", *SESSION, "lap_start_us")

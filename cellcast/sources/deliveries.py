@@ -62,6 +62,11 @@ class DeliveryFormat:
             .withColumn("records", F.filter(F.regexp_extract_all("file_text", F.lit(_RECORD)), lambda _, at: at > 0))
         )
 
+    def column_names(self, files: DataFrame) -> DataFrame:
+        """Each file's header, trimmed and in lower case: one ``name`` per ``field``, counted from 1."""
+        names = self._inspect(files).select("file_name", F.posexplode("header").alias("field", "name"))
+        return names.withColumn("field", F.col("field") + 1)
+
     def validate(self, files: DataFrame) -> DataFrame:
         """One row per file: is its header usable, and how many records have too few or too many fields?"""
         widths = F.transform("records", lambda record: F.size(_raw_fields(record)))

@@ -87,6 +87,11 @@ def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
     return _named_texts(one_row.select(F.explode(paths).alias("path"), F.lit("").alias("content")))
 
 
+def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_text_files`` with the folder's empty files too."""
+    return read_text_files(spark, folder).union(read_empty_files(spark, folder))
+
+
 def _named_texts(files: DataFrame) -> DataFrame:
     from_folder = F.nullif(F.regexp_extract("path", f"/{NAME_FOLDER}=([^/]+)/part-[^/]+$", 1), F.lit(""))
     stored = F.coalesce(from_folder, F.substring_index("path", "/", -1))

@@ -54,17 +54,14 @@ class SnapshotTable:
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
         return self.spark.read.schema(schema).parquet(*(child_path(self.path, folders[name]) for name in sorted(wanted)))
 
-    def replace(self, rows: DataFrame, emptied: Collection[str] = (), regroup: bool = True) -> None:
+    def replace(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and drop those of ``emptied`` that get no rows.
 
-        ``regroup`` shuffles the rows by partition, splitting large partitions, so that few files
-        are written. Rows that all belong to one partition don't need it.
+        Every task writes a file per partition that it holds, so bring rows of many partitions together first.
         """
         version, schema, folders = self._latest()
         batch = f"data/{version + 1}-{uuid.uuid4().hex}"
         placed = rows.withColumn(_PARTITION, self.partition)
-        if regroup:
-            placed = placed.hint("rebalance", _PARTITION)
         placed.write.partitionBy(_PARTITION).parquet(child_path(self.path, batch))
 
         folders = {name: folder for name, folder in folders.items() if name not in emptied}
@@ -78,8 +75,6 @@ class SnapshotTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert or overwrite rows by key, rewriting only their partitions. A key must fix its partition."""
         changes, seen = checkpoint_observing(rows, partitions=F.collect_set(self.partition))
-        if not self.exists():
-            self.replace(changes)
-        elif seen["partitions"]:
-            untouched = self.read(seen["partitions"]).join(changes, list(keys), "left_anti")
-            self.replace(changes.unionByName(untouched))
+        if self.exists():
+            changes = changes.unionByName(self.read(seen["partitions"]).join(changes, list(keys), "left_anti"))
+        self.replace(changes.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION).drop(_PARTITION))

@@ -26,7 +26,7 @@ def all_queries() -> dict[str, Query]:
     """Every function of ``(spark, data_dir)`` in the ``queries`` and ``steps`` modules."""
     found = {}
     for info in pkgutil.walk_packages(cellcast.__path__, "cellcast."):
-        if info.name.endswith((".queries", ".steps")):
+        if info.name.endswith(".queries") or ".steps." in info.name:
             functions = inspect.getmembers(importlib.import_module(info.name), inspect.isfunction)
             found |= {name: f for name, f in functions if f.__module__ == info.name and not name.startswith("_")}
     return found
