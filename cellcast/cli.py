@@ -1,4 +1,4 @@
-"""Command-line entry points of the jobs that write files."""
+"""Command-line entry points of the jobs."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from cellcast.catalog import all_queries
 from cellcast.functions.grid import WORLD, Grid
 from cellcast.operators.splits import TEST_START, TRAIN
 from cellcast.operators.spreading import Attribution
@@ -144,6 +145,12 @@ def _profile(spark: SparkSession, args: Arguments) -> None:
     log_table(log, "Columns", profile_report(read_census(spark, args.records)).orderBy("position"))
 
 
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run any query on a data folder, and show or store its result."""
+    result = all_queries()[args.name](spark, args.data)
+    log_table(log, args.name, write_parquet(result, args.output, args.name) if args.output else result)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cellcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -210,6 +217,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--parts-per-step", type=int, help="how many seasons and types to make safe at a time")
 
     job("profile", _profile, records="Parquet table, or CSV with a header")
+
+    command = job("query", _query, data=_DATA)
+    command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of %(choices)s")
+    command.add_argument("--output", help=_OUTPUT)
     return parser
 
 

@@ -96,18 +96,18 @@ class Smote:
 
         vector = F.array(*features).cast("array<double>").alias("vector")
         rare = df.where(F.col(label).isin(list(self.shortfalls))).select(*keys, label, vector)
-        numbered = number_rows(rare, [label, *keys], "id")
+        numbered = number_rows(rare, [label, *keys], "_row")
         self._ids = {
             key: range(first, first + sizes[key])
             for key, first in zip(self.shortfalls, accumulate((sizes[key] for key in self.shortfalls), initial=0))
         }
         group = per_class(label, {key: number for number, key in enumerate(self.shortfalls)}).alias("group")
-        pairs = nearest_neighbours(numbered.select("id", group, "vector"), neighbours)
-        near = pairs.groupBy("id").agg(
+        pairs = nearest_neighbours(numbered.select(F.col("_row").alias("id"), group, "vector"), neighbours)
+        near = pairs.groupBy(F.col("id").alias("_row")).agg(
             F.sort_array(F.collect_list("neighbour_id")).alias("partners"), F.max("distance").alias("reach")
         )
-        alone = {"partners": F.coalesce("partners", F.array("id")), "reach": F.coalesce("reach", F.lit(0.0))}
-        self._sources = checkpoint(numbered.join(near, "id", "left").withColumns(alone))
+        alone = {"partners": F.coalesce("partners", F.array("_row")), "reach": F.coalesce("reach", F.lit(0.0))}
+        self._sources = checkpoint(numbered.join(near, "_row", "left").withColumns(alone))
 
     def reach(self) -> DataFrame:
         """The real rows of the smaller classes: keys, label, feature ``vector`` and ``reach``.
@@ -120,7 +120,7 @@ class Smote:
     def _draws(self, key: int, seed: int) -> DataFrame:
         ids = self._ids[key]
         draws = self.real.sparkSession.range(1, self.shortfalls[key] + 1).toDF("draw_no")
-        return draws.withColumn("id", ids.start + uniform_below(len(ids), seed, f"source of {key}", "draw_no"))
+        return draws.withColumn("_row", ids.start + uniform_below(len(ids), seed, f"source of {key}", "draw_no"))
 
     def balanced(self, seed: int = SEED) -> DataFrame:
         """All real rows and the synthetic ones, marked by ``is_synthetic``.
@@ -128,16 +128,16 @@ class Smote:
         A synthetic row carries the keys of the row that it started from, and those of the other
         as ``partner_<key>``. ``draw_no`` is 0 for real rows; with the keys it identifies a row.
         """
-        no_draws = self.real.sparkSession.range(0).withColumn("draw_no", F.col("id"))
+        no_draws = self.real.sparkSession.range(0).select("id", "id").toDF("draw_no", "_row")
         draws = union_by_name([no_draws, *(self._draws(key, seed) for key in self.shortfalls)])
         sources = broadcast_if_small(self._sources, self._n_sources, self._source_bytes)
-        partners = sources.select(*(F.col(name).alias(f"partner_{name}") for name in ["id", "vector", *self.keys]))
+        partners = sources.select(*(F.col(name).alias(f"partner_{name}") for name in ["_row", "vector", *self.keys]))
         choice = uniform_below(F.size("partners"), seed, "partner", self.label, "draw_no").cast("int")
         between = "vector[{0}] + _step * (partner_vector[{0}] - vector[{0}]) as {1}"
         synthetic = (
-            draws.join(sources, "id")
-            .withColumn("partner_id", F.col("partners")[choice])
-            .join(partners, "partner_id")
+            draws.join(sources, "_row")
+            .withColumn("partner__row", F.col("partners")[choice])
+            .join(partners, "partner__row")
             .withColumn("_step", uniform(seed, "step", self.label, "draw_no"))
             .select(
                 *self.keys,

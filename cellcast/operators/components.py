@@ -67,6 +67,6 @@ def with_component(members: DataFrame, period: Column, grid: Grid = WORLD, tile_
         roots = checkpoint(tiles.applyInArrow(_smallest_linked, "_node long, _root long"))
         labelled = _relabel(labelled, "component", roots)
         if side >= max(grid.rows, grid.cols):
-            return labelled
+            return labelled.select(*members.columns, "component")
         links = _relabel(_relabel(links.where(~local), "a", roots), "b", roots)
         side *= tile_side

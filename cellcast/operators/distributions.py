@@ -30,6 +30,7 @@ class Measures:
     """The finite values of some columns, possibly of several tables, stacked for joint treatment.
 
     Every result has one ``measure`` column with the name of the column that a row describes.
+    Spreads are computed in double precision, so the squares of the values must fit a double.
     """
 
     names: Sequence[str]

@@ -25,7 +25,7 @@ def _bucket_width(length: Column, narrowest: int) -> Column:
     ladder = [narrowest]
     while ladder[-1] * _MAX_BUCKETS < _WIDEST:
         ladder.append(ladder[-1] * _MAX_BUCKETS)
-    fitting = (F.when(length <= width * _MAX_BUCKETS, width) for width in ladder)
+    fitting = (F.when(length / _MAX_BUCKETS <= width, width) for width in ladder)
     return F.coalesce(*fitting, F.lit(_WIDEST))
 
 

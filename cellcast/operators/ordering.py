@@ -61,23 +61,23 @@ def with_running_total(df: DataFrame, keys: Sequence[str], order: str, weight: s
 
     ``order`` must be unique within a group. Null keys form groups of their own.
     """
-    ranged = cut_into_ranges(df, [*keys, order]).withColumn("_group", F.struct(*keys))
-    group = Window.partitionBy("_group")
+    ranged = cut_into_ranges(df, [*keys, order]).withColumn("_keys", F.struct(*keys))
+    group = Window.partitionBy("_keys")
     carried = (
-        ranged.groupBy("_group", RANGE)
+        ranged.groupBy("_keys", RANGE)
         .agg(F.sum(weight).alias("_sum"))
         .select(
-            "_group",
+            "_keys",
             RANGE,
             (F.sum("_sum").over(group.orderBy(RANGE)) - F.col("_sum")).alias("before"),
             F.sum("_sum").over(group).alias("total"),
         )
     )
-    so_far = Window.partitionBy("_group", RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_keys", RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.join(carried, ["_group", RANGE])
+        ranged.join(carried, ["_keys", RANGE])
         .withColumn("before", F.col("before") + F.sum(weight).over(so_far) - F.col(weight))
-        .drop("_group", RANGE)
+        .drop("_keys", RANGE)
     )
 
 

@@ -37,7 +37,7 @@ def column_list(df: DataFrame) -> DataFrame:
 def _as_text(slot: T.StructField) -> Column:
     value = F.col(slot.name)
     if isinstance(slot.dataType, T.DoubleType):
-        return F.when(value.isNotNull(), F.format_string("%.6f", value))
+        return F.when(value.isNotNull(), F.replace(F.format_string("%.6f", value), F.lit("Infinity"), F.lit("inf")))
     return value.cast("string")
 
 

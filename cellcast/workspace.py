@@ -26,11 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
     """Return this application's own subfolder of the shared checkpoint folder."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or local_folder(context.master))
     return context.getCheckpointDir()
 
 
-def _local_folder(master: str) -> str:
+def local_folder(master: str) -> str:
     """Make a temporary folder, which only a single-machine session may use."""
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors of {master} can reach")

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -16,20 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-import cellcast
 from cellcast import statements
+from cellcast.sources.files import Folder
 
-Query = Callable[[SparkSession, str], DataFrame]
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
 
-def all_queries() -> dict[str, Query]:
-    """Every function of ``(spark, data_dir)`` in the ``queries`` and ``steps`` modules."""
-    found = {}
-    for info in pkgutil.walk_packages(cellcast.__path__, "cellcast."):
-        if info.name.endswith(".queries") or ".steps." in info.name:
-            functions = inspect.getmembers(importlib.import_module(info.name), inspect.isfunction)
-            found |= {name: f for name, f in functions if f.__module__ == info.name and not name.startswith("_")}
-    return found
+
+def stop_before_publishing() -> AbstractContextManager:
+    """Kill any job after it has written its data but before it makes that data visible."""
+    return mock.patch.object(Folder, "publish_text", side_effect=Stopped)
 
 
 def arrow_table(records: Iterable[Sequence | dict], schema: T.StructType | str) -> pa.Table:

@@ -1,0 +1,37 @@
+"""Every query that SQL can state returns what its statement returns."""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from cellcast import statements
+from cellcast.catalog import all_queries
+from tests.support import assert_same_rows, stated
+
+QUERIES = {name: query for name, query in all_queries().items() if name in statements.names()}
+
+
+@pytest.fixture(scope="module")
+def folders(spark, data_dir, awkward_dir, empty_dir):
+    return {"supplied": data_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Run the selected cases a few at a time: on such small tables a single query leaves most cores idle."""
+
+    def run(name: str, folder: str):
+        return QUERIES[name](spark, folders[folder]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_statement]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["folder"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["supplied", "awkward", "empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_statement(name, folder, folders, results):
+    assert_same_rows(results.pop((name, folder)).result(), stated(name, folders[folder]))
