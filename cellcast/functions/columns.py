@@ -35,6 +35,11 @@ def array_of(terms: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(terms)})")
 
 
+def each_of(numbers: range) -> Column:
+    """Repeat a row for each of some consecutive numbers, of which there may be none."""
+    return F.explode(F.expr(f"slice(sequence({numbers.start}, {numbers.stop}), 1, {len(numbers)})"))
+
+
 def lookup(values: Iterable[int], position: Column) -> Column:
     """The entry of a list of integers at a position from 0, or 0 if there is none."""
     return F.coalesce(F.get(array_of(map(str, values)), position), F.lit(0))

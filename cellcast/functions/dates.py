@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellcast.functions.numbers import MICROS_PER_SECOND
 
@@ -55,6 +56,8 @@ def micros_to_seconds(micros: Column) -> Column:
     return micros.cast("double") / MICROS_PER_SECOND
 
 
-def interval_to_seconds(interval: Column) -> Column:
-    """A day-time interval as fractional seconds."""
-    return interval.cast("interval second").cast("decimal(19,6)").cast("double")
+def to_seconds(duration: Column, data_type: T.DataType) -> Column:
+    """A day-time interval, or a count of microseconds, as fractional seconds."""
+    if isinstance(data_type, T.DayTimeIntervalType):
+        return duration.cast("interval second").cast("decimal(19,6)").cast("double")
+    return micros_to_seconds(duration)

@@ -14,10 +14,13 @@ UNKNOWN_MARKS = (" ?", "? ", "?", "N/A", "n.a.", "-", "missing", ".")
 # Spellings of a missing value in delivered CSV files.
 NULL_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "null", "NULL")
 
+# The characters with Unicode's White_Space property. Python's isspace adds four control codes to them.
+_WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace() and not "\x1c" <= char <= "\x1f")
+
 
 def strip(text: Column) -> Column:
-    """Remove outer Unicode white space. Spark's ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, r"(?U)^\s++|(?<!\s)\s++\z", "")
+    """Remove outer Unicode white space. A plain ``trim`` would leave tabs and no-break spaces."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def lower_case(text: Column) -> Column:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellcast.functions.columns import named
+from cellcast.functions.columns import each_of, named
 from cellcast.functions.numbers import is_finite
 from cellcast.operators.joins import broadcast_if_small, union_by_name
 from cellcast.operators.quantiles import grouped_quantiles
@@ -103,7 +103,7 @@ class Measures:
         located = self.values.join(broadcast_if_small(bounds, len(self.names)), "_at")
         counts = located.groupBy("_at", passed.alias("bin")).agg(F.count("*").alias("n"))
         number = F.col("bin")
-        spine = bounds.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
+        spine = bounds.withColumn("bin", each_of(range(bins))).select(
             "_at",
             "bin",
             edge(number).alias("lower_edge"),
@@ -136,7 +136,7 @@ class Measures:
         )
         density = F.col("mass") / (n * h * math.sqrt(2 * math.pi))
         curve = (
-            curves.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+            curves.withColumn("point", each_of(range(points)))
             .join(sums, ["_at", "point"], "left")
             .withColumn("density", F.when(density >= _SMALLEST_DENSITY, density).otherwise(0.0))
         )

@@ -31,51 +31,70 @@ TASK_CELLS = 1_000_000
 PAIR = ["column_a", "column_b"]
 
 _SUMS = ("n", "score", "untied_x", "untied_y")
+_MIN_LOTS = 64
+_CELLS_PER_LOT = 20_000
 _MAX_BIN_EDGES = 50_000
 
 
-def _untied(weights: np.ndarray) -> float:
-    """Pairs of rows from different groups, given the groups' sizes."""
-    return float(weights[1:] @ weights.cumsum()[:-1])
+def _weight_before(weights: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """For each entry, the weight of the earlier ones in its run of equal ``runs`` values."""
+    before = weights.cumsum() - weights
+    return before - np.maximum.accumulate(before * (np.diff(runs, prepend=-1) != 0))
 
 
-def _inversions(ranks: np.ndarray, weights: np.ndarray) -> float:
-    """Weighted pairs in which a higher rank precedes a lower one, each counted at their first unequal bit."""
-    total = 0.0
+def _untied(tables: np.ndarray, ranks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per table, the pairs of rows with different ranks."""
+    sizes = np.bincount(ranks, weights)
+    owners = np.empty(len(sizes), int)
+    owners[ranks] = tables
+    return np.bincount(owners, sizes * _weight_before(sizes, owners))
+
+
+def _inversions(tables: np.ndarray, ranks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per table, the pairs in which a higher rank precedes a lower one. Each is counted at its first unequal bit."""
+    total = np.zeros(tables.max() + 1)
     for bit in reversed(range(int(ranks.max()).bit_length())):
         high = (ranks >> bit) & 1 == 1
-        high_before = (weights * high).cumsum() - weights * high
-        new_prefix = np.diff(ranks >> (bit + 1), prepend=-1) != 0
-        high_before -= np.maximum.accumulate(high_before * new_prefix)
-        total += float(weights[~high] @ high_before[~high])
+        total += np.bincount(tables, weights * ~high * _weight_before(weights * high, ranks >> (bit + 1)))
         order = np.argsort(high, kind="stable")
-        ranks, weights = ranks[order], weights[order]
+        tables, ranks, weights = tables[order], ranks[order], weights[order]
     return total
 
 
-def _count_pairs(cells: pa.Table) -> pa.Table:
-    """Rows, concordant minus discordant pairs, and the pairs untied in x and in y, of one table of counts."""
-    x, y = (np.unique(cells[axis].to_numpy(), return_inverse=True)[1] for axis in "xy")
-    weights = cells["n"].to_numpy().astype(float)
+def _count_tables(cells: pa.Table) -> pa.Table:
+    """Rows, concordant minus discordant pairs, and pairs untied in x and in y, for each of some tables of counts."""
+    keys = cells.drop_columns(["x", "y", "n"]).flatten()
+    grouped = keys.append_column("row", [np.arange(len(keys))]).group_by(keys.column_names, use_threads=False)
+    members = grouped.aggregate([("row", "list")])["row_list"].combine_chunks()
+    cells, tables = cells.take(members.flatten()), members.value_parent_indices().to_numpy()
+
+    def ranked(axis: str) -> np.ndarray:
+        # Ranks run on from one table to the next, so no pair across two tables is ever inverted.
+        values = np.unique(cells[axis].to_numpy(), return_inverse=True)[1]
+        return np.unique(tables * len(values) + values, return_inverse=True)[1]
+
+    x, y, weights = ranked("x"), ranked("y"), cells["n"].to_numpy().astype(float)
     coarse, fine = (x, y) if x.max() <= y.max() else (y, x)
     order = np.lexsort((coarse, fine))
-    untied_x, untied_y = _untied(np.bincount(x, weights)), _untied(np.bincount(y, weights))
-    score = untied_x + untied_y - _untied(weights) - 2 * _inversions(coarse[order], weights[order])
-    sums = np.array([[weights.sum()], [score], [untied_x], [untied_y]])
-    return pa.table([cells["_group"][:1], *sums], names=["_group", *_SUMS])
+    discordant = _inversions(tables[order], coarse[order], weights[order])
+    untied_x, untied_y, untied_either = (_untied(tables, ranks, weights) for ranks in (x, y, np.arange(len(x))))
+    sums = [np.bincount(tables, weights), untied_x + untied_y - untied_either - 2 * discordant, untied_x, untied_y]
+    return pa.table([cells["_group"].take(members.offsets[:-1]), *sums], names=["_group", *_SUMS])
 
 
-def _sums_per(cells: DataFrame, *extra_keys: str) -> DataFrame:
+def _sums_per(cells: DataFrame, n_cells: int, *extra_keys: str) -> DataFrame:
+    """The sums of each group's table. Small tables travel to Python in lots, since every hand-over has a price."""
     schema = T.StructType([cells.schema["_group"], *(T.StructField(name, T.DoubleType()) for name in _SUMS)])
-    return spread(cells, "_group", *extra_keys).groupBy("_group", *extra_keys).applyInArrow(_count_pairs, schema)
+    lot = F.pmod(F.xxhash64("_group", *extra_keys), max(_MIN_LOTS, n_cells // _CELLS_PER_LOT))
+    return spread(cells.withColumn("_lot", lot), "_lot").groupBy("_lot").applyInArrow(_count_tables, schema)
 
 
 def _merge_strips(cells: DataFrame, axis: str, width: int) -> tuple[DataFrame, DataFrame]:
     """Replace one axis by strips of its values; return the new table and the sums of the pairs that this ties."""
     values = cells.groupBy("_group", axis).agg(F.count("*").alias("_cells"))
     strips = with_value_bins(values, ["_group"], axis, "_cells", width).drop("_cells")
-    cells = checkpoint(cells.join(strips, ["_group", axis]))
-    inside = _sums_per(cells.where(F.col("bin") % 2 == 0), "bin").select("_group", "score", f"untied_{axis}")
+    cells, n_cells = checkpoint_counting(cells.join(strips, ["_group", axis]))
+    inside = _sums_per(cells.where(F.col("bin") % 2 == 0), n_cells, "bin").select("_group", "score", f"untied_{axis}")
     merged = cells.withColumn(axis, F.col("bin")).groupBy("_group", "x", "y").agg(F.sum("n").alias("n"))
     return merged, inside
 
@@ -92,9 +111,8 @@ def _pair_sums(counts: DataFrame, keys: Sequence[str], task_cells: int) -> DataF
     cells = counts.select(F.struct(*keys).alias("_group"), "x", "y", "n")
     parts = []
     while True:
-        cells, largest = checkpoint_counting(cells)
-        if largest > task_cells:
-            largest = cells.groupBy("_group").count().agg(F.max("count")).first()[0]
+        cells, n_cells = checkpoint_counting(cells)
+        largest = cells.groupBy("_group").count().agg(F.max("count")).first()[0] if n_cells > task_cells else n_cells
         if largest <= task_cells:
             break
         # Strips at least this wide shrink even a completely filled table to about a quarter.
@@ -102,7 +120,7 @@ def _pair_sums(counts: DataFrame, keys: Sequence[str], task_cells: int) -> DataF
         for axis in "xy":
             cells, inside = _merge_strips(cells, axis, width)
             parts.append(inside)
-    sums = _sums_per(cells)
+    sums = _sums_per(cells, n_cells)
     if parts:
         sums = union_by_name([sums, *parts]).groupBy("_group").agg(*(F.sum(name).alias(name) for name in _SUMS))
     return sums.select("_group.*", *_SUMS).withColumn("n", F.col("n").cast("long"))

@@ -119,11 +119,16 @@ def approximate_cardinalities(df: DataFrame, period: Column, overall: str = "all
 
     Only sketches are shuffled, and the overall figure merges the periods' sketches.
     """
-    hashes = F.array(*(F.when(value.isNotNull(), F.xxhash64(value)) for value in _comparable(df)))
+    hashes = [F.when(value.isNotNull(), F.xxhash64(value)) for value in _comparable(df)]
+    entries = [
+        F.struct(F.lit(at).alias("_at"), F.count(value).alias("non_null"), F.hll_sketch_agg(value, _SKETCH_BITS).alias("sketch"))
+        for at, value in enumerate(f"_hash{at}" for at in range(len(hashes)))
+    ]
     sketches = (
-        df.select(period.alias("period"), F.posexplode(hashes).alias("_at", "_hash"))
-        .groupBy("period", "_at")
-        .agg(F.count("_hash").alias("non_null"), F.hll_sketch_agg("_hash", _SKETCH_BITS).alias("sketch"))
+        df.select(period.alias("period"), *(value.alias(f"_hash{at}") for at, value in enumerate(hashes)))
+        .groupBy("period")
+        .agg(F.array(*entries).alias("entries"))
+        .select("period", F.inline("entries"))
         .withColumn("period", F.explode(F.array(F.col("period").cast("string"), F.lit(overall))))
         .groupBy("period", "_at")
         .agg(F.sum("non_null").alias("non_null"), F.hll_union_agg("sketch").alias("sketch"))

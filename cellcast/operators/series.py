@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cellcast.functions.columns import each_of
 from cellcast.functions.dates import month_end, month_index, month_start
 from cellcast.functions.grid import Grid
 from cellcast.functions.numbers import quotient
@@ -20,8 +21,7 @@ _STATISTICS = {"mean": F.avg, "sum": F.sum, "min": F.min, "max": F.max}
 
 def every_month(keys: DataFrame, months: range) -> DataFrame:
     """Repeat each row for every ``month`` (its last day) in a range of month indexes."""
-    indexes = F.slice(F.sequence(F.lit(months.start), F.lit(months.stop)), 1, len(months))
-    return keys.withColumn("month", F.explode(indexes)).withColumn("month", month_end(month_start(F.col("month"))))
+    return keys.withColumn("month", each_of(months)).withColumn("month", month_end(month_start(F.col("month"))))
 
 
 def every_cell(spark: SparkSession, frames: range, grid: Grid) -> DataFrame:

@@ -33,12 +33,16 @@ class Attribution(StrEnum):
 def spread_over_months(
     df: DataFrame, start: str, end: str, amount: str, rule: Attribution = Attribution.MONTH_STARTS
 ) -> DataFrame:
-    """One row per input row and ``month`` (its first day), with ``n_months`` and an equal ``share`` of the amount."""
-    # A plain explode would add a filter for empty lists, and that filter would parse the dates again and again.
+    """One row per input row and ``month`` (its first day), with ``n_months`` and an equal ``share`` of the amount.
+
+    Rows without a start are dropped.
+    """
+    # Filtering after the explode keeps Spark from copying the date expressions into a filter at the scan.
     return (
         df.withColumn("_months", rule.months(F.col(start), F.col(end)))
         .withColumn("n_months", F.size("_months"))
         .withColumn("_index", F.explode_outer("_months"))
+        .where(F.col("_index").isNotNull())
         .withColumns({"month": month_start(F.col("_index")), "share": F.col(amount) / F.col("n_months")})
         .drop("_months", "_index")
     )

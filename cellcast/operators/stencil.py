@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcast.functions.columns import quoted
+from cellcast.functions.columns import array_of, named
 from cellcast.functions.grid import CELL, WORLD, Grid
 
 
@@ -39,22 +39,25 @@ def gather(cells: DataFrame, value: str, offsets: Mapping[str, Offset], grid: Gr
     Each given cell is sent to those that look at it, so there is one shuffle however many offsets
     there are, and empty regions cost nothing.
     """
-    slots = ", ".join(f"struct({slot}, {o.rows}, {o.cols}, {o.frames})" for slot, o in enumerate(offsets.values()))
+    field = cells.schema[value]
+    # A sum would skip a null, so nulls travel as NaN.
+    carried = F.coalesce(named(value).cast("double"), F.lit(math.nan)) if field.nullable else named(value)
+    received = "nanvl({}, null)" if field.nullable else "coalesce({}, 0)"
+
+    slots = array_of(f"struct({slot}, {o.rows}, {o.cols}, {o.frames})" for slot, o in enumerate(offsets.values()))
     sent = (
-        cells.select("*", F.inline(F.expr(f"array({slots})")).alias("_slot", "_rows", "_cols", "_frames"))
+        cells.select("*", F.inline(slots).alias("_slot", "_rows", "_cols", "_frames"))
         .select(
             (F.col("frame") - F.col("_frames")).alias("frame"),
             (F.col("grid_r") - F.col("_rows")).alias("grid_r"),
             F.pmod(F.col("grid_c") - F.col("_cols"), grid.cols).alias("grid_c"),
             "_slot",
-            # NaN carries a null through the sum, which would otherwise skip it.
-            F.coalesce(F.col(value).cast("double"), F.lit(math.nan)).alias("_value"),
+            carried.alias("_value"),
         )
         .where(F.col("grid_r").between(0, grid.rows - 1))
     )
-    value_type = cells.schema[value].dataType.simpleString()
-    received = [
-        F.expr(f"cast(nanvl(sum(if(_slot = {slot}, _value, 0)), null) as {value_type}) as {quoted(name)}")
+    columns = [
+        F.expr(received.format(f"sum(if(_slot = {slot}, _value, 0))")).cast(field.dataType).alias(name)
         for slot, name in enumerate(offsets)
     ]
-    return sent.groupBy("frame", *CELL).agg(*received)
+    return sent.groupBy("frame", *CELL).agg(*columns)

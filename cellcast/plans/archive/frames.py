@@ -5,7 +5,7 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.grid import CELL, WORLD, Grid
@@ -17,12 +17,18 @@ from cellcast.operators.splits import SPLITS, TRAIN_SHARE, only, split_by_positi
 from cellcast.operators.stencil import CROSS, NEXT_FRAME, gather
 from cellcast.plans.heatmap.series import FRAME_PREFIX
 from cellcast.sources.matrices import matrix_texts, nonzero_cells, numbered_files, series_name, write_matrices
-from cellcast.workspace import checkpoint, checkpoint_counting, run_together
+from cellcast.sources.tables import read_table
+from cellcast.workspace import checkpoint, checkpoint_counting, run_together, spread
 
 ARCHIVE_TABLE = "grid_files"
 SCALED_PREFIX = "grid_scaled"
 
 
+def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matrix files of a data folder. They compress so well that very few input splits would parse them all."""
+    return spread(read_table(spark, data_dir, ARCHIVE_TABLE), "file_name")
+
+
 def frame_numbers(files: DataFrame) -> DataFrame:
     """The ``frame`` of every file in the series. Needs only the names, so no file is opened."""
     return numbered_files(files, FRAME_PREFIX, "frame").select("frame")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellcast.functions.columns import each_of
 from cellcast.functions.grid import CELL, WORLD, Grid
 from cellcast.functions.numbers import unit_interval
 from cellcast.operators.distributions import describe_small_groups
@@ -38,7 +39,7 @@ def export_normalized(layers: DataFrame, output: str, grid: Grid = WORLD) -> Dat
 
 def describe_columns(layers: DataFrame, grid: Grid = WORLD) -> DataFrame:
     """Summary statistics of every grid column of each layer, before and after scaling."""
-    every_column = layers.select("layer", F.explode(F.sequence(F.lit(0), F.lit(grid.cols - 1))).alias("grid_c"))
+    every_column = layers.select("layer", each_of(range(grid.cols)).alias("grid_c"))
     cells = union_by_name([normalized_cells(layers, grid).withColumnRenamed("value", "raw"), every_column])
     staged = cells.unpivot(["layer", "grid_c"], ["raw", "normalized"], "stage", "value")
     return describe_small_groups(staged, ["layer", "stage", "grid_c"], "value")

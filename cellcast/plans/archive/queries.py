@@ -5,34 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellcast.plans.archive import frames, layers
-from cellcast.plans.archive.frames import ARCHIVE_TABLE
+from cellcast.plans.archive.frames import archived_files
 from cellcast.sources.files import read_all_files, unpack_files
-from cellcast.sources.tables import read_table
 from cellcast.workspace import scratch_path
 
 
 def grid_series_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of numbered matrix files into one sparse table of frames and cells."""
-    folder = unpack_files(read_table(spark, data_dir, ARCHIVE_TABLE), scratch_path(spark, "archive"))
+    folder = unpack_files(archived_files(spark, data_dir), scratch_path(spark, "archive"))
     return frames.frame_cells(read_all_files(spark, folder))
 
 
 def grid_frames_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the frames into a train and a test folder, with levels scaled to 0..1."""
-    return frames.rescale(read_table(spark, data_dir, ARCHIVE_TABLE), scratch_path(spark, "scaled-frames"))
+    return frames.rescale(archived_files(spark, data_dir), scratch_path(spark, "scaled-frames"))
 
 
 def grid_series_stencil(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build neighbour features and next-frame targets straight from the stored frames."""
-    return frames.stencil_rows(read_table(spark, data_dir, ARCHIVE_TABLE))
+    return frames.stencil_rows(archived_files(spark, data_dir))
 
 
 def grid_layers_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn stored map layers with leftover codes into numeric grids scaled to [0, 1]."""
-    stored = layers.layer_files(read_table(spark, data_dir, ARCHIVE_TABLE))
+    stored = layers.layer_files(archived_files(spark, data_dir))
     return layers.export_normalized(stored, scratch_path(spark, "layers"))
 
 
 def grid_layers_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every grid column of each map layer before and after scaling."""
-    return layers.describe_columns(layers.layer_files(read_table(spark, data_dir, ARCHIVE_TABLE)))
+    return layers.describe_columns(layers.layer_files(archived_files(spark, data_dir)))

@@ -24,21 +24,20 @@ MAP_KEY = ("month", *CELL)
 RESOLUTIONS = (25, 100, 400, 1600)
 
 
-def placeable_events(raw: DataFrame) -> DataFrame:
-    """The events with finite coordinates and a readable start, with both dates as days."""
+def _located_spans(raw: DataFrame) -> DataFrame:
+    """The events with finite coordinates, with both dates as days; an unreadable start is null."""
     events = cleaning.normalize_names(raw)
     require_columns(events, REQUIRED)
     return (
         events.where(is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
         .transform(cleaning.parse_dates, ["date_start", "date_end"])
-        .transform(cleaning.drop_incomplete, ["date_start"])
         .transform(cleaning.fill_from_column, "date_end", "date_start")
     )
 
 
 def monthly_shares(raw: DataFrame, grid: Grid = WORLD, rule: Attribution = Attribution.MONTH_STARTS) -> DataFrame:
     """One row per event and month, with the event's cell and that month's ``share`` of its deaths."""
-    located = placeable_events(raw).select("*", *grid.locate(F.col("latitude"), F.col("longitude")))
+    located = _located_spans(raw).select("*", *grid.locate(F.col("latitude"), F.col("longitude")))
     return spread_over_months(located, "date_start", "date_end", "best", rule)
 
 
@@ -70,11 +69,11 @@ def heatmap_pyramid(raw: DataFrame, resolutions: Sequence[int] = RESOLUTIONS) ->
 
 def totals_by_attribution(raw: DataFrame) -> DataFrame:
     """Each month's deaths under every attribution rule, as ``by_<rule>``."""
-    spans = placeable_events(raw).groupBy("date_start", "date_end").agg(F.sum("best").alias("best"))
+    spans = _located_spans(raw).groupBy("date_start", "date_end").agg(F.sum("best").alias("best"))
     rules = F.array(*(rule.months(F.col("date_start"), F.col("date_end")) for rule in Attribution))
     shares = spans.select("best", F.posexplode(rules).alias("rule", "months")).select(
-        "rule", (F.col("best") / F.size("months")).alias("share"), F.explode("months").alias("index")
-    )
+        "rule", (F.col("best") / F.size("months")).alias("share"), F.explode_outer("months").alias("index")
+    ).dropna(subset=["index"])
     totals = [
         settled(F.coalesce(F.sum(F.when(F.col("rule") == at, F.col("share"))), F.lit(0.0))).alias(f"by_{rule}")
         for at, rule in enumerate(Attribution)

@@ -41,8 +41,11 @@ def training_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_bundle_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the bundle with equally frequent train classes and return checksums of the written files."""
-    return _bundle(spark, data_dir, BundleSettings(balancing="smote")).class_checksums()
+    """Write the bundle with equally frequent train classes and return checksums of the written files.
+
+    The embedding is left out: it shows real rows only, so it is the same as in ``training_bundle``.
+    """
+    return _bundle(spark, data_dir, BundleSettings(balancing="smote", embedding_dimensions=0)).class_checksums()
 
 
 def month_cell_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:

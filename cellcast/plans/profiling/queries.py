@@ -51,7 +51,8 @@ def event_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the cardinality of every event column, per reporting year and overall."""
-    return approximate_cardinalities(raw_events(spark, data_dir), F.year("reported_at"))
+    year = F.lpad(F.year("reported_at").cast("string"), 4, "0")
+    return approximate_cardinalities(raw_events(spark, data_dir), year)
 
 
 def event_describe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def export_season(
 
     def write(kind: str) -> DataFrame:
         name = f"laps_{season}_{kind}.csv"
-        stored = write_csv(laps.where(F.col("session_type") == kind), output, name)
+        stored = write_csv(laps.where(F.col("session_type") == kind), output, name, quote_empty=True)
         log.info("Wrote %d rows and %d columns to %s/%s", n_laps[kind], len(laps.columns), output, name)
         return stored
 

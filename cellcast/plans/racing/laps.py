@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.columns import present
-from cellcast.functions.dates import micros_to_seconds
+from cellcast.functions.dates import micros_to_seconds, to_seconds
 from cellcast.functions.numbers import MICROS_PER_SECOND, finite_or_null
 from cellcast.operators.asof import join_nearest
 from cellcast.operators.cleaning import drop_where_equal, non_finite_to_null
@@ -113,7 +113,10 @@ def with_conditions(race: RaceTables) -> DataFrame:
 
 def times_in_seconds(laps: DataFrame) -> list[Column]:
     """Each ``_us`` column that the laps have, as a ``_s`` column."""
-    return [micros_to_seconds(F.col(name)).alias(name.removesuffix("_us") + "_s") for name in present(laps, TIMES)]
+    return [
+        to_seconds(F.col(name), laps.schema[name].dataType).alias(name.removesuffix("_us") + "_s")
+        for name in present(laps, TIMES)
+    ]
 
 
 def enriched_laps(race: RaceTables, sessions: DataFrame) -> DataFrame:

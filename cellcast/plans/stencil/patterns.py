@@ -12,6 +12,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellcast.functions.columns import array_of, each_of
 from cellcast.functions.grid import CELL
 from cellcast.functions.levels import LEVELS
 from cellcast.operators.joins import broadcast_if_small, union_by_name
@@ -61,17 +62,19 @@ def transitions(series: HeatmapSeries) -> DataFrame:
 def wide_stencil(series: HeatmapSeries, radius: int = 2) -> DataFrame:
     """The square of levels around each cell as a ``pattern`` of digits and as ring sums, with the next level."""
     square = block(radius)
-    rings = [[name for name, o in square.items() if max(abs(o.rows), abs(o.cols)) == ring] for ring in range(radius + 1)]
+    ring_of = {name: max(abs(offset.rows), abs(offset.cols)) for name, offset in square.items()}
+    rings = {ring: [name for name in square if ring_of[name] == ring] for ring in range(1, radius + 1)}
     seen = gather(series.active_levels(), "level", {**square, "next_level": NEXT_FRAME}, series.grid)
+    neighbours = array_of(name for name in square if ring_of[name] > 0)
     return (
-        seen.where(sum(map(F.col, square)) > 0)
+        seen.where(F.array_max(array_of(square)) > 0)
         .join(series.frame_table(), "frame")
         .select(
             "month",
             *CELL,
-            F.concat(*(F.col(name).cast("string") for name in square)).alias("pattern"),
-            *(sum(map(F.col, rings[ring])).alias(f"ring{ring}_sum") for ring in range(1, radius + 1)),
-            sum(((F.col(name) > 0).cast("int") for ring in rings[1:] for name in ring), F.lit(0)).alias("active_neighbours"),
+            F.array_join(array_of(square).cast("array<string>"), "").alias("pattern"),
+            *(F.expr(" + ".join(names)).alias(f"ring{ring}_sum") for ring, names in rings.items()),
+            F.size(F.array_remove(neighbours, 0)).alias("active_neighbours"),
             F.when(F.col("frame") < len(series.frames) - 1, F.col("next_level")).alias("next_level"),
         )
     )
@@ -80,7 +83,7 @@ def wide_stencil(series: HeatmapSeries, radius: int = 2) -> DataFrame:
 def covariate_correlations(series: HeatmapSeries, cells: DataFrame) -> DataFrame:
     """Per month and covariate, Kendall's tau with the level over the ``n_cells`` where the covariate is known."""
     values = cells.unpivot(list(CELL), COVARIATES, "covariate", "y").dropna()
-    frames = F.explode(F.slice(F.sequence(F.lit(0), F.lit(len(series.frames))), 1, len(series.frames)))
+    frames = each_of(range(len(series.frames)))
     all_quiet = values.groupBy("covariate", "y").agg(F.count("*").alias("n")).select("*", frames.alias("frame"))
     active = series.active_levels().join(broadcast_if_small(values, len(COVARIATES) * series.grid.size), list(CELL))
     # An active cell leaves level 0 and joins its own level.

@@ -7,12 +7,13 @@ in statistics as one weighted row per cell.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellcast.functions.columns import each_of
 from cellcast.functions.grid import CELL
 from cellcast.functions.levels import TOP_LEVEL
 from cellcast.operators.joins import broadcast_if_small, pair_by_key, union_by_name
@@ -24,7 +25,7 @@ from cellcast.plans.events.cleaning import raw_events
 from cellcast.plans.heatmap.series import HeatmapSeries
 from cellcast.sources.csv import read_csv, write_csv
 from cellcast.sources.files import child_path
-from cellcast.workspace import checkpoint_counting, run_together
+from cellcast.workspace import checkpoint, checkpoint_counting, run_together
 
 ROW_KEY = ["frame", *CELL]
 NEIGHBOURHOOD = list(CROSS)
@@ -59,7 +60,7 @@ class StencilSet:
 
     def with_covariates(self, cells: DataFrame) -> StencilSet:
         """The same set with each cell's normalized density and GDP."""
-        return StencilSet(self.series, self.busy, self.n_busy, cells.select(*CELL, *COVARIATES))
+        return replace(self, covariates=cells.select(*CELL, *COVARIATES))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> StencilSet:
@@ -79,29 +80,30 @@ class StencilSet:
         """A split's frames without its last, whose target would lie outside the split."""
         return self.series.frames.with_successor(split)
 
-    def _complete(self, rows: DataFrame) -> DataFrame:
-        covariates = broadcast_if_small(self.covariates, self.series.grid.size)
-        return rows.join(covariates, list(CELL), "left").select(*ROW_KEY, *self.features, "target")
+    def _with_cell_values(self, rows: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(self.covariates, self.series.grid.size), list(CELL), "left")
 
-    def _filled(self, spine: DataFrame, wanted: Column) -> DataFrame:
-        return self._complete(densify(spine, broadcast_if_small(self.busy.where(wanted), self.n_busy), ROW_KEY))
+    def _with_levels(self, spine: DataFrame, frames: range) -> DataFrame:
+        filled = densify(spine, broadcast_if_small(self.busy.where(in_frames(frames)), self.n_busy), ROW_KEY)
+        return filled.select(*ROW_KEY, *self.features, "target")
 
     def rows(self, frames: range) -> DataFrame:
         """Features and target of every cell in these frames."""
-        return self._filled(every_cell(self.series.spark, frames, self.series.grid), in_frames(frames))
+        spine = every_cell(self.series.spark, frames, self.series.grid)
+        return self._with_levels(self._with_cell_values(spine), frames)
 
     def busy_rows(self) -> DataFrame:
         """The rows of both splits in which some level is above 0, with their ``month`` and ``split``."""
-        rows = self._complete(self.busy.where(in_frames(self.frames_of(TRAIN)) | in_frames(self.frames_of(TEST))))
-        return rows.join(self.series.frame_table(), "frame").select("frame", "month", "split", *rows.columns[1:])
+        paired = self.busy.where(in_frames(self.frames_of(TRAIN)) | in_frames(self.frames_of(TEST)))
+        rows = self._with_cell_values(paired).join(self.series.frame_table(), "frame")
+        return rows.select("frame", "month", "split", *CELL, *self.features, "target")
 
     def cell_rows(self, row: int, col: int, frames: range) -> DataFrame:
         """The rows of a single cell."""
         if not (0 <= row < self.series.grid.rows and 0 <= col < self.series.grid.cols):
             raise ValueError(f"Cell ({row}, {col}) is not on the grid")
-        numbers = self.series.spark.range(frames.start, frames.stop, numPartitions=1)
-        spine = numbers.select(F.col("id").cast("int"), F.lit(row), F.lit(col)).toDF(*ROW_KEY)
-        return self._filled(spine, (F.col("grid_r") == row) & (F.col("grid_c") == col))
+        cell = self.covariates.where((F.col("grid_r") == row) & (F.col("grid_c") == col))
+        return self._with_levels(cell.withColumn("frame", each_of(frames)), frames)
 
     def patterns(self, frames: range) -> DataFrame:
         """The distinct features and targets of ``rows(frames)``, with their count ``n`` and ``next_level``."""
@@ -109,11 +111,7 @@ class StencilSet:
         # Every cell is quiet in all frames, less once for each of its busy rows.
         quiet = [self.covariates.select(*CELL, F.lit(len(frames)).alias("n")), busy.select(*CELL, F.lit(-1).alias("n"))]
         rows = union_by_name([busy, *quiet]).fillna(0, subset=_SCALED_LEVELS)
-        counted = (
-            rows.join(broadcast_if_small(self.covariates, self.series.grid.size), list(CELL))
-            .groupBy(*self.features, "target")
-            .agg(F.sum("n").alias("n"))
-        )
+        counted = self._with_cell_values(rows).groupBy(*self.features, "target").agg(F.sum("n").alias("n"))
         return counted.where(F.col("n") > 0).withColumn("next_level", level_of("target"))
 
     def export(self, output: str) -> None:
@@ -133,7 +131,7 @@ class StencilSet:
         """Write one cell's train series in frame order to ``<output>/cell_features`` and ``cell_targets``."""
         series = self.cell_rows(row, col, self.frames_of(TRAIN)).join(self.series.frame_table(), "frame")
         # One row per month fits one task, and a single file keeps the order.
-        ordered, _ = checkpoint_counting(series.repartition(1).sortWithinPartitions("frame"))
+        ordered = checkpoint(series.repartition(1).sortWithinPartitions("frame"))
         write_csv(ordered.select(self.features), output, "cell_features", header=False)
         write_csv(ordered.select("target"), output, "cell_targets", header=False)
         return ordered.select("frame", "month", *self.features, "target")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellcast.operators import cleaning
 from cellcast.operators.quantiles import winsorize
-from cellcast.plans.archive.frames import ARCHIVE_TABLE
+from cellcast.plans.archive.frames import archived_files
 from cellcast.plans.archive.layers import layer_files
 from cellcast.plans.events.cleaning import CAP_QUANTILE, COUNTS, DATES, NAMES, raw_events
 from cellcast.plans.events.files import EVENT_DELIVERY, FILES_TABLE
@@ -82,7 +82,7 @@ def samples_safe_for_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_cells_as_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every map layer as a number; leftover codes and other text are null."""
-    return all_cells(layer_files(read_table(spark, data_dir, ARCHIVE_TABLE)))
+    return all_cells(layer_files(archived_files(spark, data_dir)))
 
 
 def capped_speeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.grid import CELL
 from cellcast.operators.joins import union_by_name
-from cellcast.plans.archive.frames import ARCHIVE_TABLE, frame_cells, frame_numbers
+from cellcast.plans.archive.frames import archived_files, frame_cells, frame_numbers
 from cellcast.plans.archive.layers import layer_files
 from cellcast.plans.events.cleaning import raw_events
 from cellcast.plans.heatmap.series import FRAME_PREFIX, HeatmapSeries
@@ -46,7 +46,7 @@ def heatmap_as_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layers_read_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the numbers of all map layers from a folder of matrix files."""
-    folder = unpack_files(read_table(spark, data_dir, ARCHIVE_TABLE), scratch_path(spark, "archive"))
+    folder = unpack_files(archived_files(spark, data_dir), scratch_path(spark, "archive"))
     return matrices.numeric_cells(layer_files(read_text_files(spark, folder)))
 
 
@@ -61,7 +61,7 @@ def deaths_as_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frames_in_standard_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the stored frames apart into cells and put them together again as full, uniformly spelled lines."""
-    files = read_table(spark, data_dir, ARCHIVE_TABLE)
+    files = archived_files(spark, data_dir)
     name = matrices.series_name(FRAME_PREFIX, F.col("frame"))
     texts = matrices.matrix_texts(frame_cells(files).select(name, "*"), frame_numbers(files).select(name), fill="0.0")
     return matrices.matrix_lines(texts)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellcast.operators.balancing import Smote, undersample
 from cellcast.operators.cleaning import non_finite_to_null

@@ -10,6 +10,8 @@ from cellcast.sources.files import child_path
 
 _DIALECT = {
     "escape": '"',
+    # Left unset, this makes the parser swallow a NUL character that follows a quote.
+    "charToEscapeQuoteEscaping": "\uffff",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -17,22 +19,26 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
+# Stands in for an empty field while reading, so that a quoted empty text is not taken for one too.
+_NO_TEXT = "\uffff\ufffe"
 
-def write_csv(df: DataFrame, folder: str, name: str, header: bool = True) -> DataFrame:
+
+def write_csv(df: DataFrame, folder: str, name: str, header: bool = True, quote_empty: bool = False) -> DataFrame:
     """Write ``<folder>/<name>`` as CSV and return the stored rows in their original types.
 
-    Null, NaN and empty text all become an empty field; every other value survives exactly.
+    Null and NaN become an empty field, and so does empty text unless ``quote_empty`` writes it as ``""``.
+    Every other value survives exactly.
     """
     path = child_path(folder, name)
     writer = nans_to_null(df).write.mode("overwrite")
-    writer.options(**_DIALECT, header=header, emptyValue="", lineSep="\n").csv(path)
+    writer.options(**_DIALECT, header=header, emptyValue='""' if quote_empty else "", lineSep="\n").csv(path)
     return read_csv(df.sparkSession, path, df.schema, header)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = True) -> DataFrame:
     """Read files like those of ``write_csv`` by position. A record that doesn't fit the schema is an error."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.schema(struct).options(**_DIALECT, header=header, mode="FAILFAST")
+    reader = spark.read.schema(struct).options(**_DIALECT, header=header, mode="FAILFAST", nullValue=_NO_TEXT)
     # Only text can hold quoted line breaks. Files without any stay splittable.
     if any(isinstance(field.dataType, T.StringType) for field in struct):
         reader = reader.options(multiLine=True, lineSep="\n")

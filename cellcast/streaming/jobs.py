@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from cellcast.functions.columns import each_of
 from cellcast.functions.dates import month_end
 from cellcast.functions.grid import WORLD, Grid
 from cellcast.functions.numbers import capped
@@ -126,7 +127,7 @@ def rolling_totals(reports: DataFrame, output: str, months: int = ROLLING_MONTHS
     age = F.col("age")
     totals = (
         clean(reports, columns=[])
-        .withColumn("age", F.explode(F.lit(list(range(months)))))
+        .withColumn("age", each_of(range(months)))
         .groupBy(month_end(F.add_months("date_start", age)).alias("month"), _cell(grid))
         .agg(
             F.sum(F.when(age == 0, F.col("best")).otherwise(0)).alias("deaths"),

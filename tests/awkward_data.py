@@ -204,7 +204,7 @@ def schedule() -> list[tuple]:
 def laps() -> list[tuple]:
     spans = [(0, 90), (90, 185), (90, 185), (150, 260), (300, 300), (400, 350), (None, 500), (-70, 0), (30, None)]
     spans += [(0, 50_000), (-4e12, 4e12)]
-    cars = [(1, "R", "ONE"), (1, "R", "one"), (1, "R", None), (1, "S", "ONE"), (1, "FP1", "ONE"), (2, "Q", "TWO")]
+    cars = [(1, "R", "ONE"), (1, "R", "one"), (1, "R", None), (1, "S", ""), (1, "FP1", "ONE"), (2, "Q", "TWO")]
     cars += [(3, "R", "ONE"), (4, "R", "TWO"), (9, "R", "ONE")]
     rows = []
     for car in cars:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,12 +12,21 @@ from tests import awkward_data
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def event_log(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """The folder in which Spark records every plan that it runs."""
+    return tmp_path_factory.mktemp("event-log")
+
+
+@pytest.fixture(scope="session")
+def spark(event_log: Path) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(event_log),
+        "spark.eventLog.compress": "false",
         # Far from UTC and with summer time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }

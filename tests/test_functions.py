@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellcast.functions import dates, levels, numbers, text
 from cellcast.functions.columns import named, sql_number
@@ -39,7 +40,7 @@ def test_month_indexes_lead_back_to_the_month(spark):
 
 def test_intervals_become_fractional_seconds(spark):
     cases = {timedelta(days=1, microseconds=1): 86400.000001, timedelta(seconds=-1.5): -1.5, None: None}
-    assert_maps(spark, dates.interval_to_seconds, cases, "interval day to second")
+    assert_maps(spark, lambda v: dates.to_seconds(v, T.DayTimeIntervalType()), cases, "interval day to second")
 
 
 def test_numbers_are_finite_decimals(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -35,3 +37,11 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_statement(name, folder, folders, results):
     assert_same_rows(results.pop((name, folder)).result(), stated(name, folders[folder]))
+
+
+def test_no_plan_so_far_has_a_cross_join_or_a_row_wise_udf(event_log):
+    unscalable = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+    for path in event_log.rglob("events_*"):
+        with path.open(encoding="utf-8") as lines:
+            offending = next((line for line in lines if unscalable.search(line)), None)
+        assert offending is None, json.loads(offending).get("physicalPlanDescription", offending)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -82,6 +83,13 @@ def test_other_tools_read_the_csv_export(spark, awkward_dir, tmp_path):
     assert notes == Counter(row.get("source_note", "") for row in awkward_data.events())
 
 
+def test_any_text_survives_a_csv_export(spark, tmp_path):
+    awkward = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "a", "\x85", "\N{BYTE ORDER MARK}"]
+    texts = [None, *("".join(chars) for length in range(4) for chars in product(awkward, repeat=length))]
+    df = table(spark, [(number, text, text) for number, text in enumerate(texts)], "id int, inner string, last string")
+    assert rows(write_csv(df, str(tmp_path), "texts", quote_empty=True)) == rows(df)
+
+
 def test_events_are_read_from_csv_by_column_name(spark, tmp_path):
     (tmp_path / "events.csv").write_text('\N{BYTE ORDER MARK} BEST ,Latitude,other\r\n3.0,-1.5,"a\nb"\r\nNA,,\r\n', encoding="utf-8")
     events = read_events(spark, str(tmp_path / "events.csv"))
