@@ -67,7 +67,7 @@ def join_nearest(
     time, before, after = F.col("_time"), F.col("_before"), F.col("_after")
     back, ahead = F.try_subtract(time, before[right_time]), F.try_subtract(after[right_time], time)
     nearest = F.when(before.isNotNull() & (ahead.isNull() | (back <= ahead)), before).otherwise(after)
-    matched = flanked.where(F.col("_left").isNotNull()).select("_left", F.when(time.isNotNull(), nearest).alias("_match"))
+    matched = flanked.where(F.col("_left").isNotNull()).withColumn("_match", F.when(time.isNotNull(), nearest))
     return matched.select(
         "_left.*", *(F.col("_match")[name].alias(name + suffix if name in left.columns else name) for name in carried)
     )

@@ -36,7 +36,8 @@ def _with_bins(df: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame
     # Bucketizer's bins include their lower edge and ours their upper one.
     splits = [[-math.inf, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf] for cuts in edges.values()]
     values = {f"_value_{name}": F.expr(f"coalesce(double({quoted(name)}), double('-inf'))") for name in edges}
-    return Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=_bin_names(edges)).transform(df.withColumns(values))
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=_bin_names(edges))
+    return bucketizer.transform(df.withColumns(values))
 
 
 def _bin_names(edges: Mapping[str, Sequence[float]]) -> list[str]:
@@ -99,7 +100,8 @@ class LevelClassifier:
             for level, name in zip(LEVELS, PROBABILITIES)
         ]
         likeliest = F.array_position(F.array(*PROBABILITIES), F.greatest(*PROBABILITIES)) - 1
-        return scored.select(*df.columns, *smoothed).select(*df.columns, likeliest.cast("int").alias(prediction), *PROBABILITIES)
+        scored = scored.select(*df.columns, *smoothed)
+        return scored.select(*df.columns, likeliest.cast("int").alias(prediction), *PROBABILITIES)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as ``forest`` and ``classifier.json`` inside a folder."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellcast.functions.columns import float_columns, named, text_columns
+from cellcast.functions.columns import array_of, float_columns, named, text_columns
 from cellcast.functions.numbers import nan_to_null
 from cellcast.functions.text import is_mark
 from cellcast.operators.joins import broadcast_if_small
@@ -107,7 +107,7 @@ class ValueCounts:
 
 
 def mark_scan(df: DataFrame) -> DataFrame:
-    """``column_name`` and whether any of its cells is a mark for unknown (``has_sentinel``), without a shuffle of values."""
+    """``column_name`` and whether any of its cells is a mark for unknown (``has_sentinel``)."""
     texts = text_columns(df)
     found = [F.count_if(is_mark(named(name)) if name in texts else F.lit(False)) > 0 for name in df.columns]
     flags = df.agg(F.map_from_arrays(F.lit(df.columns), F.array(*found)).alias("flags"))
@@ -119,16 +119,15 @@ def approximate_cardinalities(df: DataFrame, period: Column, overall: str = "all
 
     Only sketches are shuffled, and the overall figure merges the periods' sketches.
     """
-    hashes = [F.when(value.isNotNull(), F.xxhash64(value)) for value in _comparable(df)]
-    entries = [
-        F.struct(F.lit(at).alias("_at"), F.count(value).alias("non_null"), F.hll_sketch_agg(value, _SKETCH_BITS).alias("sketch"))
-        for at, value in enumerate(f"_hash{at}" for at in range(len(hashes)))
-    ]
+    hashes = {f"_hash{at}": F.when(value.isNotNull(), F.xxhash64(value)) for at, value in enumerate(_comparable(df))}
+    entries = array_of(f"struct(count({name}), hll_sketch_agg({name}, {_SKETCH_BITS}))" for name in hashes)
     sketches = (
-        df.select(period.alias("period"), *(value.alias(f"_hash{at}") for at, value in enumerate(hashes)))
-        .groupBy("period")
-        .agg(F.array(*entries).alias("entries"))
-        .select("period", F.inline("entries"))
+        df.withColumns(hashes)
+        .groupBy(period.alias("period"))
+        .agg(entries.alias("entries"))
+        .select("period", F.posexplode("entries").alias("_at", "entry"))
+        .select("period", "_at", "entry.*")
+        .toDF("period", "_at", "non_null", "sketch")
         .withColumn("period", F.explode(F.array(F.col("period").cast("string"), F.lit(overall))))
         .groupBy("period", "_at")
         .agg(F.sum("non_null").alias("non_null"), F.hll_union_agg("sketch").alias("sketch"))

@@ -41,7 +41,8 @@ def _order_free_means(df: DataFrame, shares: Sequence[str], n_rows: int) -> list
     digits = [f"rint({{0}} * {units[0]}D)"]
     digits += [f"rint({{0}} * {fine}D) - rint({{0}} * {coarse}D) * {2**bits}D" for coarse, fine in pairwise(units)]
     values = df.selectExpr(*(f"{share} as v{at}" for at, share in enumerate(shares)))
-    totals = values.agg(*(array_of(f"sum({digit.format(name)})" for name in values.columns) for digit in digits)).first()
+    sums = [array_of(f"sum({digit.format(name)})" for name in values.columns) for digit in digits]
+    totals = values.agg(*sums).first()
     return [sum(Fraction(total) / unit for total, unit in zip(parts, units)) / n_rows for parts in zip(*totals)]
 
 

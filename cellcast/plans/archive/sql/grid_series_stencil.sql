@@ -9,5 +9,6 @@ SELECT frame, grid_r, grid_c, center,
        target
 FROM cells
 JOIN (SELECT frame - 1 AS frame, grid_r, grid_c, center AS target FROM cells) USING (frame, grid_r, grid_c)
-WINDOW meridian AS (PARTITION BY frame, grid_c ORDER BY grid_r), parallel AS (PARTITION BY frame, grid_r ORDER BY grid_c)
+WINDOW meridian AS (PARTITION BY frame, grid_c ORDER BY grid_r),
+       parallel AS (PARTITION BY frame, grid_r ORDER BY grid_c)
 QUALIFY center <> 0 OR north <> 0 OR south <> 0 OR east <> 0 OR west <> 0 OR target <> 0

@@ -11,5 +11,6 @@ WITH files AS (
     FROM lines
 )
 SELECT kind, number, grid_r, grid_c,
-       if(regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(parsed), parsed, NULL) AS value
+       if(regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(parsed), parsed, NULL)
+           AS value
 FROM (SELECT *, try_cast(trim(field) AS DOUBLE) AS parsed FROM fields)

@@ -69,7 +69,8 @@ def export_normalized(cells: DataFrame, output: str, grid: Grid = WORLD) -> Data
     """Scale both grids, log their statistics before and after, and write them to ``<output>/normalized``."""
     scaled = normalized(cells)
     stacked = scaled.unpivot([], [*NORMALIZED, *NORMALIZED.values()], "grid", "value")
-    log_table(log, "Covariates before and after scaling", describe_small_groups(stacked, ["grid"], "value").sort("grid"))
+    summary = describe_small_groups(stacked, ["grid"], "value")
+    log_table(log, "Covariates before and after scaling", summary.orderBy("grid"))
     files = {"gdp_grid_normalized.csv": "gdp_norm", "pop_grid_normalized.csv": "pop_norm"}
     write_layers(scaled, files, output, "normalized", grid)
     return scaled.select(*CELL, *NORMALIZED.values())

@@ -46,4 +46,5 @@ def yearly_covariate_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_month_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the heat map by country and month, with the share of the territory affected."""
-    return countries.severity_by_country(heatmap(raw_events(spark, data_dir)), read_table(spark, data_dir, SHAPES_TABLE))
+    shapes = read_table(spark, data_dir, SHAPES_TABLE)
+    return countries.severity_by_country(heatmap(raw_events(spark, data_dir)), shapes)

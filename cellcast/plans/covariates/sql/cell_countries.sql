@@ -5,7 +5,8 @@ WITH points AS (
     SELECT x, y, shape_id, ring,
            bool_or(x BETWEEN least(a.x, b.x) AND greatest(a.x, b.x)
                    AND (b.x - a.x) * (y - a.y) = (b.y - a.y) * (x - a.x)) AS on_edge,
-           count(*) FILTER ((a.y > y) <> (b.y > y) AND x < a.x + (y - a.y) / (b.y - a.y) * (b.x - a.x)) % 2 = 1 AS inside
+           count(*) FILTER ((a.y > y) <> (b.y > y) AND x < a.x + (y - a.y) / (b.y - a.y) * (b.x - a.x))
+               % 2 = 1 AS inside
     FROM points
     JOIN shape_edges ON y BETWEEN least(a.y, b.y) AND greatest(a.y, b.y)
     GROUP BY ALL

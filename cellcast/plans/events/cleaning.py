@@ -110,8 +110,9 @@ def capped_deaths(cap: float | None) -> Column:
 
 def _rejection() -> Column:
     """The first reason for which a raw row is unusable, or null."""
+    latitude, longitude = nan_to_null(F.col("latitude")), nan_to_null(F.col("longitude"))
     return (
-        F.when(nan_to_null(F.col("latitude")).isNull() | nan_to_null(F.col("longitude")).isNull(), "missing_coordinates")
+        F.when(latitude.isNull() | longitude.isNull(), "missing_coordinates")
         .when(~cleaning.on_globe(), "coordinates_out_of_range")
         .when(F.col("date_start").isNull(), "missing_start")
         .when(parse_day(F.col("date_start")).isNull(), "unreadable_start")
@@ -157,7 +158,8 @@ def audit(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
     return tallied.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_in"),
         F.coalesce(F.sum(F.col("copies") - F.col("events")), F.lit(0)).alias("duplicates"),
-        *(events_where(F.col("stage") == name).alias(name) for name in ("bad_coordinates", "missing_start", "rows_out")),
+        *(events_where(F.col("stage") == name).alias(name) for name in ("bad_coordinates", "missing_start")),
+        events_where(survives).alias("rows_out"),
         *(events_where(survives & F.col(name)).alias(name) for name in repairs),
         F.lit(cap).cast("double").alias("cap"),
         events_where(survives & exceeds(F.col("best"), cap)).alias("rows_capped"),

@@ -1,7 +1,8 @@
 -- uses: event_file_validation
 WITH cells AS (
     SELECT file_name, record, name, text,
-           if(regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), try_cast(trim(text) AS DOUBLE), NULL) AS number,
+           if(regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), try_cast(trim(text) AS DOUBLE),
+           NULL) AS number,
            if(number = floor(number), try_cast(trim(text) AS BIGINT), NULL) AS whole,
            text NOT IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'None', 'null', 'NULL') AS given
     FROM delivered_fields

@@ -1,5 +1,6 @@
 -- uses: judged_events
-SELECT event_id, reason, date_start, if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude, best
+SELECT event_id, reason, date_start, if(isnan(latitude), NULL, latitude) AS latitude,
+       if(isnan(longitude), NULL, longitude) AS longitude, best
 FROM (
     SELECT *, unnest(list_append(repeat(['duplicate'], copies - 1), CASE
         WHEN coalesce(isnan(latitude), true) OR coalesce(isnan(longitude), true) THEN 'missing_coordinates'

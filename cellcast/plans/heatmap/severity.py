@@ -61,19 +61,20 @@ def heatmap_pyramid(raw: DataFrame, resolutions: Sequence[int] = RESOLUTIONS) ->
     cells = {rows: Grid(rows, 2 * rows).locate(F.col("latitude"), F.col("longitude")) for rows in resolutions}
     keys = [index.alias(f"{name}_{rows}") for rows, cell in cells.items() for name, index in zip(CELL, cell)]
     finest = monthly_shares(raw).groupBy("month", *keys).agg(F.sum("share").alias("share"))
-    per_grid = [
-        F.struct(F.lit(rows).alias("grid_rows"), *(F.col(f"{name}_{rows}").alias(name) for name in CELL)) for rows in cells
-    ]
-    return finest.select("month", "share", F.inline(F.array(*per_grid))).groupBy("grid_rows", *MAP_KEY).agg(*rating())
+    per_grid = ", ".join(f"{rows}, grid_r_{rows}, grid_c_{rows}" for rows in cells)
+    stacked = finest.selectExpr("month", "share", f"stack({len(cells)}, {per_grid}) as (grid_rows, grid_r, grid_c)")
+    return stacked.groupBy("grid_rows", *MAP_KEY).agg(*rating())
 
 
 def totals_by_attribution(raw: DataFrame) -> DataFrame:
     """Each month's deaths under every attribution rule, as ``by_<rule>``."""
     spans = _located_spans(raw).groupBy("date_start", "date_end").agg(F.sum("best").alias("best"))
     rules = F.array(*(rule.months(F.col("date_start"), F.col("date_end")) for rule in Attribution))
-    shares = spans.select("best", F.posexplode(rules).alias("rule", "months")).select(
-        "rule", (F.col("best") / F.size("months")).alias("share"), F.explode_outer("months").alias("index")
-    ).dropna(subset=["index"])
+    shares = (
+        spans.select("best", F.posexplode(rules).alias("rule", "months"))
+        .select("rule", (F.col("best") / F.size("months")).alias("share"), F.explode_outer("months").alias("index"))
+        .where(F.col("index").isNotNull())
+    )
     totals = [
         settled(F.coalesce(F.sum(F.when(F.col("rule") == at, F.col("share"))), F.lit(0.0))).alias(f"by_{rule}")
         for at, rule in enumerate(Attribution)

@@ -10,7 +10,8 @@ WITH shares AS (
     FROM shares
     GROUP BY ALL
 ), rebuilt AS (
-    SELECT *, CASE WHEN deaths <= 0 THEN 0 WHEN deaths <= 5 THEN 1 WHEN deaths <= 100 THEN 2 ELSE 3 END AS level FROM totals
+    SELECT *, CASE WHEN deaths <= 0 THEN 0 WHEN deaths <= 5 THEN 1 WHEN deaths <= 100 THEN 2 ELSE 3 END AS level
+           FROM totals
 )
 SELECT month, grid_r, grid_c, coalesce(o.deaths, 0) AS old_deaths, coalesce(n.deaths, 0) AS new_deaths,
        coalesce(o.level, 0) AS old_level, coalesce(n.level, 0) AS new_level

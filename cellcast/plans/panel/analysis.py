@@ -29,7 +29,8 @@ def scaling_report(scaled: ScaledPanel) -> DataFrame:
     """Each feature's fitted ``mean`` and ``scale`` beside its ``test_mean``, which shows any drift."""
     fit = scaled.scaling
     rows = [(name, at + 1, fit.n_rows, fit.means[name], fit.scales[name]) for at, name in enumerate(FEATURES)]
-    fitted = small_table(scaled.panel.spark, rows, "feature string, position int, n_train long, mean double, scale double")
+    schema = "feature string, position int, n_train long, mean double, scale double"
+    fitted = small_table(scaled.panel.spark, rows, schema)
     test_means = only(scaled.panel.rows, TEST).agg(*(F.avg(name).alias(name) for name in FEATURES))
     return fitted.join(test_means.unpivot([], FEATURES, "feature", "test_mean"), "feature")
 

@@ -125,7 +125,7 @@ class Panel:
         )
         known = broadcast_if_small(totals.rows.select("cell_id").distinct(), min(totals.max_rows, settings.grid.size))
         idle_cells = totals.all_cells().join(known, "cell_id", "left_anti")
-        active, idle_cells = run_together(raw.sparkSession, partial(checkpoint, active), partial(checkpoint, idle_cells))
+        active, idle_cells = run_together(raw.sparkSession, *(partial(checkpoint, df) for df in (active, idle_cells)))
         idle_months = every_month(idle_cells, totals.months)
         zeros = {name: F.lit(0).cast(active.schema[name].dataType) for name in [*TOTALS, *POSITION, *HISTORY]}
         return cls(active, finished(idle_months.withColumns(zeros)), totals)

@@ -31,7 +31,9 @@ def coverage(race: RaceTables) -> DataFrame:
                 F.count("lap_start_us").alias("timed_laps"),
                 F.count_if(F.col("n_samples") == 0).alias("laps_without_telemetry"),
             ),
-            race.weather.groupBy(SESSION).agg(F.count("*").alias("n_readings"), F.count("time_us").alias("timed_readings")),
+            race.weather.groupBy(SESSION).agg(
+                F.count("*").alias("n_readings"), F.count("time_us").alias("timed_readings")
+            ),
             race.telemetry.groupBy(SESSION).agg(F.count("*").alias("n_samples")),
             index.strays(race.telemetry, "time_us").groupBy(SESSION).agg(F.count("*").alias("stray_samples")),
         ]

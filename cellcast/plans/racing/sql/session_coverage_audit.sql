@@ -15,6 +15,7 @@ SELECT meeting_id, session_type, season, count(*) FILTER (kind = 'lap') AS n_lap
        count(*) FILTER (kind = 'reading') AS n_readings, count(*) FILTER (kind = 'sample') AS n_samples,
        count(*) FILTER (no_weather) AS laps_without_weather, count(*) FILTER (no_telemetry) AS laps_without_telemetry,
        count(*) FILTER (stray) AS stray_samples, n_laps = 0 AS skipped
-FROM (SELECT *, unnest(['S', 'Q', 'R']) AS session_type FROM race_schedule WHERE event_format IS DISTINCT FROM 'testing')
+FROM (SELECT *, unnest(['S', 'Q', 'R']) AS session_type FROM race_schedule WHERE event_format IS DISTINCT
+       FROM 'testing')
 LEFT JOIN facts USING (meeting_id, session_type)
 GROUP BY meeting_id, session_type, season

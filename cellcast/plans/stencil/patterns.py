@@ -87,7 +87,7 @@ def covariate_correlations(series: HeatmapSeries, cells: DataFrame) -> DataFrame
     all_quiet = values.groupBy("covariate", "y").agg(F.count("*").alias("n")).select("*", frames.alias("frame"))
     active = series.active_levels().join(broadcast_if_small(values, len(COVARIATES) * series.grid.size), list(CELL))
     # An active cell leaves level 0 and joins its own level.
-    moved = active.select("frame", "covariate", "y", F.stack(F.lit(2), "level", F.lit(1), F.lit(0), F.lit(-1)).alias("x", "n"))
+    moved = active.selectExpr("frame", "covariate", "y", "stack(2, 0, -1, level, 1) as (x, n)")
     counts = union_by_name([all_quiet.withColumn("x", F.lit(0)), moved]).groupBy("frame", "covariate", "x", "y")
     taus = kendall_tau(counts.agg(F.sum("n").alias("n")).where(F.col("n") > 0), ["frame", "covariate"])
 

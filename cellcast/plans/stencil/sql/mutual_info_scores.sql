@@ -1,7 +1,8 @@
 -- uses: stencil_train_values
 WITH joint AS (
     SELECT position, target,
-           CASE WHEN value IS NULL THEN -1 WHEN position <= 5 THEN value ELSE least(14, floor(15 * value)) END AS category,
+           CASE WHEN value IS NULL THEN -1 WHEN position <= 5 THEN value
+               ELSE least(14, floor(15 * value)) END AS category,
            sum(n) AS n
     FROM stencil_train_values
     GROUP BY ALL

@@ -6,4 +6,5 @@ SELECT frame, month, split, grid_r, grid_c, level AS center,
        if(grid_c = 0, lead(level, 199) OVER parallel, lag(level) OVER parallel) AS west,
        lead(level) OVER (PARTITION BY split, grid_r, grid_c ORDER BY frame) AS next_level
 FROM dense_levels
-WINDOW meridian AS (PARTITION BY frame, grid_c ORDER BY grid_r), parallel AS (PARTITION BY frame, grid_r ORDER BY grid_c)
+WINDOW meridian AS (PARTITION BY frame, grid_c ORDER BY grid_r),
+       parallel AS (PARTITION BY frame, grid_r ORDER BY grid_c)

@@ -31,7 +31,8 @@ def census_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_read_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the weather from headerless CSV with a stated schema."""
-    return write_csv(read_table(spark, data_dir, WEATHER_TABLE), scratch_path(spark, "csv"), "weather.csv", header=False)
+    weather = read_table(spark, data_dir, WEATHER_TABLE)
+    return write_csv(weather, scratch_path(spark, "csv"), "weather.csv", header=False)
 
 
 def laps_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +73,5 @@ def undersampled_bundle_contents(spark: SparkSession, data_dir: str) -> DataFram
     settings = BundleSettings(balancing="undersample", components=5, embedding_dimensions=0)
     bundle = write_bundle(raw_events(spark, data_dir), scratch_path(spark, "bundle"), settings)
     tables = {"panel": bundle.panel, "features": bundle.features, "labels": bundle.labels, "scores": bundle.scores}
-    rows = union_by_name(table.select(F.lit(name).alias("artifact"), "split", "label") for name, table in tables.items())
+    rows = union_by_name(df.select(F.lit(name).alias("artifact"), "split", "label") for name, df in tables.items())
     return rows.groupBy(rows.columns).agg(F.count("*").alias("n_rows"))

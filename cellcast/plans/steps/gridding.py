@@ -25,7 +25,8 @@ def reports_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year and month in which each report came in."""
-    return raw_events(spark, data_dir).select("event_id", "reported_at").withColumns(calendar_parts(F.col("reported_at")))
+    reports = raw_events(spark, data_dir).select("event_id", "reported_at")
+    return reports.withColumns(calendar_parts(F.col("reported_at")))
 
 
 def reports_per_panel_cell(spark: SparkSession, data_dir: str) -> DataFrame:

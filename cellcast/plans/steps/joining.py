@@ -61,7 +61,8 @@ def heatmap_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heatmap_with_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat map with each cell's normalized density and GDP."""
-    return _with_cell_values(heatmap(raw_events(spark, data_dir)), normalized(covariates_in(spark, data_dir)), *COVARIATES)
+    cells = normalized(covariates_in(spark, data_dir))
+    return _with_cell_values(heatmap(raw_events(spark, data_dir)), cells, *COVARIATES)
 
 
 def covariates_with_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def sample_nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every telemetry sample with the id and time of the nearest weather reading of its session."""
     race = RaceTables.read(spark, data_dir)
     samples, readings = race.telemetry.select(*CAR, "time_us"), race.weather.select(*SESSION, "reading_id", "time_us")
-    return join_nearest(samples, readings, SESSION, "time_us", "time_us", prefer_highest="reading_id", suffix="_weather")
+    return join_nearest(samples, readings, SESSION, "time_us", "time_us", "reading_id", suffix="_weather")
 
 
 def first_sector_summary(spark: SparkSession, data_dir: str) -> DataFrame:

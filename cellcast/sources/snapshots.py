@@ -52,7 +52,8 @@ class SnapshotTable:
         if not version:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        return self.spark.read.schema(schema).parquet(*(child_path(self.path, folders[name]) for name in sorted(wanted)))
+        paths = [child_path(self.path, folders[name]) for name in sorted(wanted)]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and drop those of ``emptied`` that get no rows.

@@ -75,12 +75,16 @@ def events() -> list[dict]:
                 reported_at=datetime(2021, 9, 5, 0, 30, 0, 123456) + timedelta(days=number),
             )
         )
-    starts = [None, "", "unknown", "2021-02-30", "2021-1-5", " 2021-10-01", "9999-12-31", "1677-12-31", "2021-10-15junk"]
+    starts = [
+        None, "", "unknown", "2021-02-30", "2021-1-5", " 2021-10-01", "9999-12-31", "1677-12-31", "2021-10-15junk"
+    ]
     ends = [None, "never", "9999-12-31", "2021-01-01", "2022-03-31"]
     places = [(90, 180), (-90, -180), (0, 0), (-0.0, -0.0), (91, 0), (0, -200), (1e20, 0), (0.5, 179.9), (0.5, -179.9)]
     places += [(NAN, 1), (None, 1), (1, INF), (-INF, None), (10, 30), (5, 35), (6, 36), (2, 61), (2, 63)]
     names = [None, "", " Aland", "Aland\t", "\u00a0Aland\u2003", "ALAND", "A land", "N/A", "-", " ?", "\u00c5land"]
-    notes = ['a, "b"', "back\\slash\\", '\\"', "two\nlines", "crlf\r\nend\r\n", "lone\rreturn", " ", '"', "#", "x" * 30_000]
+    notes = [
+        'a, "b"', "back\\slash\\", '\\"', "two\nlines", "crlf\r\nend\r\n", "lone\rreturn", " ", '"', "#", "x" * 30_000
+    ]
     odd = [
         *({"date_start": start} for start in starts),
         *({"date_end": end, "best": 10} for end in ends),
@@ -98,7 +102,9 @@ def events() -> list[dict]:
 def revisions() -> list[dict]:
     def revision(revision_id: int, event_id: int, day: int, **changes) -> dict:
         details = {"event_id": event_id} if changes.get("withdrawn") else event(event_id, **changes)
-        return details | {"revision_id": revision_id, "revised_at": datetime(2022, 6, day), "withdrawn": "withdrawn" in changes}
+        return details | {
+            "revision_id": revision_id, "revised_at": datetime(2022, 6, day), "withdrawn": "withdrawn" in changes
+        }
 
     sent = [
         revision(1, 1, 1, best=500),
@@ -120,7 +126,10 @@ def event_files() -> list[tuple[str, str]]:
     return [
         ("plain.csv", f"{header}\n1,2021-10-01,8,37,3,0,note\n1,2021-10-01,8,37,3,0,note\n"),
         ("windows.csv", f'\ufeff\r\n{header}\r\n\r\n2,2021-10-01,8.5,37,3.0,NA,"a, ""b""\r\n\r\nc\\"\r\n'),
-        ("shuffled.csv", '" BEST\u00a0",Longitude\t,extra,LATITUDE,deaths_civilians,date_start\n1e2, -3.5 ,x,"null",2.5,""'),
+        (
+            "shuffled.csv",
+            '" BEST\u00a0",Longitude\t,extra,LATITUDE,deaths_civilians,date_start\n1e2, -3.5 ,x,"null",2.5,""',
+        ),
         ("ragged.csv", f"{header}\n3,2021-10-01\n4,2021-10-01,1,2,3,4,five,six\n \n,\n"),
         ("numbers.csv", f"{header},type_of_violence\n9007199254740993,d,inf,1e999,many,0x1,N/A ,3000000000\n"),
         ("repeated.csv", f"{header}, Best\n5,2021-10-01,8,37,3,0,note,4\n"),
@@ -149,7 +158,10 @@ def grid_files() -> list[tuple[str, str]]:
         ("grid_03.csv", matrix(corners, "1")),
         ("GRID_4.csv", matrix(corners, "1")),
         ("grid_5.csv.tmp", matrix(corners, "1")),
-        ("layer_0.csv", matrix({(1, 1): "-5", (2, 1): "0", (3, 1): "1.5e1", (4, 1): "inf", (4, 2): "AAA", (9, 9): "2"}, "")),
+        (
+            "layer_0.csv",
+            matrix({(1, 1): "-5", (2, 1): "0", (3, 1): "1.5e1", (4, 1): "inf", (4, 2): "AAA", (9, 9): "2"}, ""),
+        ),
         ("layer_1.csv", matrix({(1, 1): "0.1", (2, 1): "0.1", (3, 1): "0.1"}, "")),
         ("layer_2.csv", matrix({(1, 1): "BBB"}, "")),
     ]

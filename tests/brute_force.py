@@ -43,7 +43,14 @@ def components(members: set[tuple[int, int, int]], cols: int) -> list[list[tuple
     while left:
         component = [left.pop()]
         for t, r, c in component:
-            around = {(t - 1, r, c), (t + 1, r, c), (t, r - 1, c), (t, r + 1, c), (t, r, (c - 1) % cols), (t, r, (c + 1) % cols)}
+            around = {
+                (t - 1, r, c),
+                (t + 1, r, c),
+                (t, r - 1, c),
+                (t, r + 1, c),
+                (t, r, (c - 1) % cols),
+                (t, r, (c + 1) % cols),
+            }
             component += around & left
             left -= around
         found.append(sorted(component))

@@ -48,7 +48,9 @@ def test_optional_columns_may_be_absent_and_unknown_ones_pass_through(spark):
 
 
 def test_fingerprints_drop_the_same_copies_as_whole_rows(raw):
-    assert rows(clean(raw, ["event_id"]).select("event_id", *REQUIRED)) == rows(clean(raw).select("event_id", *REQUIRED))
+    assert rows(
+        clean(raw, ["event_id"]).select("event_id", *REQUIRED)
+    ) == rows(clean(raw).select("event_id", *REQUIRED))
 
 
 def test_every_row_is_either_clean_or_rejected(raw):
@@ -56,8 +58,12 @@ def test_every_row_is_either_clean_or_rejected(raw):
 
 
 def test_a_huge_count_of_copies_is_shared_by_several_tasks(spark):
-    repeated = cleaning.repeat_rows(table(spark, [("hot", 1_000_001), ("one", 1), ("none", 0)], "key string, n long"), "n")
-    counts = repeated.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count("*"), F.count_distinct("task") > 1)
+    repeated = cleaning.repeat_rows(
+        table(spark, [("hot", 1_000_001), ("one", 1), ("none", 0)], "key string, n long"), "n"
+    )
+    counts = repeated.withColumn("task", F.spark_partition_id()).groupBy("key").agg(
+        F.count("*"), F.count_distinct("task") > 1
+    )
     assert rows(counts) == [("hot", 1_000_001, True), ("one", 1, False)]
 
 

@@ -30,7 +30,10 @@ def inputs(spark, awkward_dir, tmp_path_factory):
         ("ingest {files}/event_files {out} --new-only", ["events/batch=0", "checkpoint"]),
         ("clean {files}/events.csv {out}", ["clean", "rejected"]),
         ("revise {data}/event_revisions.parquet {out} --initial-events {files}/events.csv --compact", ["manifests"]),
-        ("heatmaps {files}/events.csv {out} --grid 10 20 --attribution overlap", ["frames/file=grid_0.csv", "frame_index"]),
+        (
+            "heatmaps {files}/events.csv {out} --grid 10 20 --attribution overlap",
+            ["frames/file=grid_0.csv", "frame_index"],
+        ),
         (
             "covariates {data}/country_shapes.parquet {out} --indicators {data}/country_indicators.parquet --year 2020",
             ["covariates/file=gdp_grid_2020.csv", "normalized/file=pop_grid_normalized.csv"],
@@ -52,11 +55,15 @@ def test_a_bundle_records_its_options(inputs, tmp_path, caplog):
     options = "--grid 4 8 --cap-quantile 0.9 --test-start 2021-12-15 --components 3 --embedding-dimensions 0"
     main(["bundle", f"{inputs['files']}/events.csv", str(tmp_path), *options.split()])
     config = json.loads((tmp_path / "config.json").read_text())
-    assert (config["panel"]["cap_quantile"], config["panel"]["test_start"], config["components"]) == (0.9, "2021-12-15", 3)
+    assert (
+        config["panel"]["cap_quantile"], config["panel"]["test_start"], config["components"]
+    ) == (0.9, "2021-12-15", 3)
     assert "Cleaning dropped" in caplog.text and "Class balance" in caplog.text
 
 
 def test_the_profile_is_logged(inputs, caplog):
     with caplog.at_level(logging.INFO, "cellcast"):
         main(["profile", f"{inputs['data']}/census_records.parquet"])
-    assert all(title in caplog.text for title in ("First records", "Value counts", "No mark for unknown", "non_null_after"))
+    assert all(
+        title in caplog.text for title in ("First records", "Value counts", "No mark for unknown", "non_null_after")
+    )

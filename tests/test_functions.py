@@ -20,7 +20,10 @@ NAN, INF = math.nan, math.inf
 
 
 def evaluate(spark, expression, values, data_type):
-    return [row[0] for row in table(spark, [(v,) for v in values], f"v {data_type}").select(expression(F.col("v"))).collect()]
+    return [
+        row[0]
+        for row in table(spark, [(v,) for v in values], f"v {data_type}").select(expression(F.col("v"))).collect()
+    ]
 
 
 def assert_maps(spark, expression, cases, data_type="string"):
@@ -28,8 +31,21 @@ def assert_maps(spark, expression, cases, data_type="string"):
 
 
 def test_only_real_days_in_range_are_readable(spark):
-    readable = {"2020-02-29": date(2020, 2, 29), "1678-01-01x": date(1678, 1, 1), "2261-12-31 23:59": date(2261, 12, 31)}
-    others = [None, "", "2021-02-29", "2021-13-01", "2021-1-5", "2021", " 2021-01-05", "1677-12-31", "2262-01-01", "20210-01-05"]
+    readable = {
+        "2020-02-29": date(2020, 2, 29), "1678-01-01x": date(1678, 1, 1), "2261-12-31 23:59": date(2261, 12, 31)
+    }
+    others = [
+        None,
+        "",
+        "2021-02-29",
+        "2021-13-01",
+        "2021-1-5",
+        "2021",
+        " 2021-01-05",
+        "1677-12-31",
+        "2262-01-01",
+        "20210-01-05",
+    ]
     assert_maps(spark, dates.parse_day, readable | dict.fromkeys(others))
 
 
@@ -45,7 +61,9 @@ def test_intervals_become_fractional_seconds(spark):
 
 def test_numbers_are_finite_decimals(spark):
     others = ["", "nan", "inf", "Infinity", "1e999", "1d", "0x10", "1,5", "\t1", "1\n", "-", "."]
-    assert_maps(spark, numbers.parse_number, {" -1.5 ": -1.5, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0} | dict.fromkeys(others))
+    assert_maps(
+        spark, numbers.parse_number, {" -1.5 ": -1.5, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0} | dict.fromkeys(others)
+    )
 
 
 def test_integers_keep_every_digit(spark):
@@ -66,7 +84,9 @@ def test_strip_removes_unicode_white_space_at_the_ends_only(spark):
 
 
 def test_cells_in_both_orientations(spark):
-    points = [(0.0, 0.0), (90.0, 180.0), (-90.0, -180.0), (8.0, 37.0), (1e300, -1e300), (NAN, 0.0), (0.0, INF), (None, None)]
+    points = [
+        (0.0, 0.0), (90.0, 180.0), (-90.0, -180.0), (8.0, 37.0), (1e300, -1e300), (NAN, 0.0), (0.0, INF), (None, None)
+    ]
     lat, lon = F.col("lat"), F.col("lon")
     cells = table(spark, points, "lat double, lon double").select(WORLD.cell_id(lat, lon), *WORLD.locate(lat, lon))
     assert [tuple(row) for row in cells.collect()] == [
@@ -107,18 +127,24 @@ def test_bad_settings_are_refused(spark):
 
 
 def test_fingerprints_tell_shifted_values_apart_and_equal_values_together(spark):
-    different = [("a", None, 1.0), (None, "a", 1.0), ("ab", "", 1.0), ("a", "b", 1.0), ("", None, NAN), (None, None, 0.0)]
+    different = [
+        ("a", None, 1.0), (None, "a", 1.0), ("ab", "", 1.0), ("a", "b", 1.0), ("", None, NAN), (None, None, 0.0)
+    ]
     df = table(spark, [*different, ("", None, -NAN), (None, None, -0.0)], "a string, b string, c double")
     assert df.select(*fingerprint(df.columns, "mark").values()).distinct().count() == len(different)
 
 
 def test_uniform_draws_are_even_and_independent(spark):
-    draws = np.array(spark.range(20_000).select(uniform(1, "a", "id"), uniform(1, "b", "id"), uniform(2, "a", "id")).collect())
+    draws = np.array(
+        spark.range(20_000).select(uniform(1, "a", "id"), uniform(1, "b", "id"), uniform(2, "a", "id")).collect()
+    )
     assert np.histogram(draws[:, 0], 10, (0, 1))[0] == pytest.approx(2000, rel=0.1)
     assert np.corrcoef(draws.T) == pytest.approx(np.eye(3), abs=0.03)
 
 
 def test_names_and_numbers_survive_as_sql_text(spark):
     values = [0.1 + 0.2, -1e-310, INF, 7, None]
-    row = spark.range(1).toDF("a.`b c").select(named("a.`b c"), *(F.expr(sql_number(value)) for value in values)).first()
+    row = spark.range(1).toDF("a.`b c").select(
+        named("a.`b c"), *(F.expr(sql_number(value)) for value in values)
+    ).first()
     assert list(row) == [0, *values]

@@ -44,7 +44,9 @@ def test_nearest_reaches_across_ranges_without_readings(spark, many_ranges):
 
 def test_nearest_works_on_timestamps(spark):
     left = table(spark, [(1, datetime(2024, 1, 1, 12, 40))], "k int, start timestamp_ntz")
-    right = table(spark, [(1, datetime(2024, 1, 1, hour), hour) for hour in (12, 13)], "k int, time timestamp_ntz, id int")
+    right = table(
+        spark, [(1, datetime(2024, 1, 1, hour), hour) for hour in (12, 13)], "k int, time timestamp_ntz, id int"
+    )
     assert join_nearest(left, right, ["k"], "start", "time", prefer_highest="id").first().id == 13
 
 
@@ -114,7 +116,9 @@ def test_components_match_a_flood_fill(spark, tile_side):
 
 
 def test_pairing_fails_when_a_partner_is_absent(spark):
-    features, targets = table(spark, [(1, 0.5), (2, 0.25)], "k int, x double"), table(spark, [(2, 1), (1, 0)], "k int, y int")
+    features, targets = table(
+        spark, [(1, 0.5), (2, 0.25)], "k int, x double"
+    ), table(spark, [(2, 1), (1, 0)], "k int, y int")
     assert rows(joins.pair_by_key(features, targets, ["k"])) == [(1, 0.5, 0), (2, 0.25, 1)]
     for sides in [(features, targets.where("k = 1")), (features.where("k = 1"), targets)]:
         with pytest.raises(PySparkException, match='pair up at {"k":2}'):

@@ -25,7 +25,9 @@ def frame(spark, matrix, **others):
 
 
 def test_standard_scaling_is_fitted_on_one_table_and_applied_to_another(spark, tmp_path):
-    StandardScaling.fit(table(spark, [(1, 0.1), (2, 0.1), (3, 0.1)], "a int, b double"), ["a", "b"]).save(spark, str(tmp_path))
+    StandardScaling.fit(
+        table(spark, [(1, 0.1), (2, 0.1), (3, 0.1)], "a int, b double"), ["a", "b"]
+    ).save(spark, str(tmp_path))
     scaled = table(spark, [(4, 2.1)], "a int, b double").select(StandardScaling.load(spark, str(tmp_path)).scaled())
     assert scaled.first().asDict() == pytest.approx({"z_a": 2.449490, "z_b": 2.0})
 
@@ -57,7 +59,9 @@ def test_components_match_a_singular_value_decomposition(spark, tmp_path):
     expected *= np.sign(expected[range(4), abs(expected).argmax(axis=1)])[:, None]
     np.testing.assert_allclose(fit.loadings, expected, atol=1e-9)
     np.testing.assert_allclose(fit.variance_ratios, singular**2 / (singular**2).sum())
-    np.testing.assert_allclose(np.array(rows(fit.project(df, ["id"])))[:, 1:], (matrix - repeated.mean(axis=0)) @ expected.T, atol=1e-7)
+    np.testing.assert_allclose(
+        np.array(rows(fit.project(df, ["id"])))[:, 1:], (matrix - repeated.mean(axis=0)) @ expected.T, atol=1e-7
+    )
 
 
 def test_components_refuse_missing_values(spark):
@@ -66,14 +70,20 @@ def test_components_refuse_missing_values(spark):
 
 
 @pytest.mark.parametrize(("block_size", "visitors_per_task"), [(4096, 100_000), (16, 50)])
-def test_neighbours_are_exact_despite_copies_outliers_and_tiny_groups(spark, monkeypatch, block_size, visitors_per_task):
+def test_neighbours_are_exact_despite_copies_outliers_and_tiny_groups(
+    spark, monkeypatch, block_size, visitors_per_task
+):
     monkeypatch.setattr(neighbours, "VISITORS_PER_TASK", visitors_per_task)
     random = np.random.default_rng(2)
-    vectors = np.concatenate([random.standard_cauchy((500, 4)), np.zeros((400, 4)), 1e6 + random.integers(0, 3, (300, 4)) / 1e4])
+    vectors = np.concatenate(
+        [random.standard_cauchy((500, 4)), np.zeros((400, 4)), 1e6 + random.integers(0, 3, (300, 4)) / 1e4]
+    )
     groups, eligible = random.integers(0, 2, 1200), random.random(1200) < 0.8
     groups[:6], eligible[:6] = [7, 7, 7, 8, 9, 9], [True, True, True, True, False, False]
     points = pa.table({"id": np.arange(1200), "vector": list(vectors), "group": groups, "is_candidate": eligible})
-    found = neighbours.nearest_neighbours(spark.createDataFrame(points), 5, block_size).toPandas().sort_values(["id", "rank"])
+    found = neighbours.nearest_neighbours(
+        spark.createDataFrame(points), 5, block_size
+    ).toPandas().sort_values(["id", "rank"])
 
     true = brute_force.distances(vectors, vectors)
     true[(groups[:, None] != groups) | ~eligible | np.eye(1200, dtype=bool)] = np.inf
@@ -98,7 +108,9 @@ def classes(spark):
 
 def test_synthetic_rows_lie_between_close_rows_of_their_class(classes):
     matrix, df, features = classes
-    grown = Smote(df, ["id"], features, "label").balanced().toPandas().sort_values(["label", "draw_no", "id"], ignore_index=True)
+    grown = Smote(df, ["id"], features, "label").balanced().toPandas().sort_values(
+        ["label", "draw_no", "id"], ignore_index=True
+    )
     assert set(grown["label"].value_counts()) == {2000}
     assert sorted(grown.loc[~grown["is_synthetic"], "id"]) == list(range(2043))
     assert not grown.duplicated(["id", "draw_no"]).any()
@@ -121,7 +133,9 @@ def test_synthetic_rows_lie_between_close_rows_of_their_class(classes):
 def test_undersampling_is_exact_even_and_repeatable(spark):
     df = spark.range(20_400).withColumn("label", (F.col("id") >= 20_000).cast("int"))
     drawn = rows(undersample(df, ["id"], "label").select("label", "draw_no", "class_size", "id"))
-    assert [row[:3] for row in drawn] == [(label, n, size) for label, size in [(0, 20_000), (1, 400)] for n in range(1, 401)]
+    assert [row[:3] for row in drawn] == [
+        (label, n, size) for label, size in [(0, 20_000), (1, 400)] for n in range(1, 401)
+    ]
     assert len({row[3] for row in drawn}) == 800
     np.testing.assert_allclose(sorted(row[3] for row in drawn[:400]), np.linspace(0, 20_000, 400), atol=1700)
     assert rows(undersample(df.repartition(3), ["id"], "label").select("label", "draw_no", "class_size", "id")) == drawn
@@ -162,7 +176,9 @@ def test_a_single_train_row_can_be_embedded(spark):
 
 
 def test_a_saved_classifier_scores_like_the_original(spark, tmp_path):
-    train = table(spark, [(None, 0, 900), (None, 1, 100), (0.0, 1, 500), (0.0, 2, 500), (1.0, 2, 800)], "x double, y int, n long")
+    train = table(
+        spark, [(None, 0, 900), (None, 1, 100), (0.0, 1, 500), (0.0, 2, 500), (1.0, 2, 800)], "x double, y int, n long"
+    )
     LevelClassifier.fit(train, {"x": [-1, 0, 0.1, 0.2, 0.3, 0.4, 0.5]}, "y", weight="n").save(spark, str(tmp_path))
     scored = LevelClassifier.load(spark, str(tmp_path)).predict(train.select("x").distinct(), "predicted")
     assert scored.columns == ["x", "predicted", *PROBABILITIES]

@@ -60,7 +60,9 @@ def test_a_new_export_leaves_no_frames_of_the_old_one(spark, awkward_dir, tmp_pa
     raw = raw_events(spark, awkward_dir)
     HeatmapSeries.build(raw).export(str(tmp_path))
     HeatmapSeries.build(raw.where("event_id = 2000")).export(str(tmp_path))
-    assert sorted(path.name for path in (tmp_path / "frames").glob("file=*")) == ["file=grid_0.csv", "file=union_grid.csv"]
+    assert sorted(
+        path.name for path in (tmp_path / "frames").glob("file=*")
+    ) == ["file=grid_0.csv", "file=union_grid.csv"]
     frame = only_file(tmp_path / "frames/file=grid_0.csv").to_numpy()
     assert frame.shape == (100, 200) and frame.sum() == frame[45, 120] == 3
 
@@ -76,9 +78,13 @@ def test_covariates_survive_as_matrix_files(spark, awkward_dir, tmp_path):
 
 
 def test_indicators_can_come_as_wide_csv_files(spark, tmp_path):
-    (tmp_path / "gdp.csv").write_text('Country Name,Country Code,1999,2000\n"A, Land",AAA,1,2\nAgain,AAA,3,4\nB,BBB,5,..\n')
+    (tmp_path / "gdp.csv").write_text(
+        'Country Name,Country Code,1999,2000\n"A, Land",AAA,1,2\nAgain,AAA,3,4\nB,BBB,5,..\n'
+    )
     (tmp_path / "pop.csv").write_text("Country Code,2000\nBBB,7.5\n")
-    indicators = read_indicator_files(spark, {"gdp_per_capita": str(tmp_path / "gdp.csv"), "pop_density": str(tmp_path / "pop.csv")})
+    indicators = read_indicator_files(
+        spark, {"gdp_per_capita": str(tmp_path / "gdp.csv"), "pop_density": str(tmp_path / "pop.csv")}
+    )
     assert rows(values_in(indicators)) == [("AAA", 4.0, None), ("BBB", None, 7.5)]
     with pytest.raises(ValueError, match="y1950"):
         values_in(indicators, 1950)
@@ -124,7 +130,9 @@ def test_the_classifier_beats_the_class_shares_on_the_test_period(spark, data_di
     np.testing.assert_array_equal(actual, levels[test.index])
     np.testing.assert_array_equal(result["predicted_level"], predicted.argmax(axis=1))
     assert test.assign(p0=predicted[:, 0]).groupby(FEATURES, dropna=False)["p0"].nunique().max() == 1
-    assert brute_force.log_loss(predicted, actual) < 0.9 * brute_force.log_loss(np.tile(shares, (len(actual), 1)), actual)
+    assert brute_force.log_loss(predicted, actual) < 0.9 * brute_force.log_loss(
+        np.tile(shares, (len(actual), 1)), actual
+    )
 
 
 def test_the_forecast_expects_activity_to_persist(spark, data_dir, tmp_path):

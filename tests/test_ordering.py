@@ -26,14 +26,20 @@ def test_a_table_of_copies_is_still_cut_into_several_ranges(spark, many_ranges):
 
 
 def test_running_totals_restart_in_each_group(spark, many_ranges):
-    records = [(key, order, order + 1) for key, size in [("hot", 200), ("cold", 2), (None, 30)] for order in range(size)]
+    records = [
+        (key, order, order + 1) for key, size in [("hot", 200), ("cold", 2), (None, 30)] for order in range(size)
+    ]
     result = with_running_total(table(spark, records, "key string, o long, w long"), ["key"], "o", "w")
     totals = {"hot": 20100, "cold": 3, None: 465}
-    assert set(rows(result.select("key", "o", "before", "total"))) == {(k, o, o * (o + 1) // 2, totals[k]) for k, o, _ in records}
+    assert set(rows(result.select("key", "o", "before", "total"))) == {
+        (k, o, o * (o + 1) // 2, totals[k]) for k, o, _ in records
+    }
 
 
 def test_bins_keep_order_and_isolate_heavy_values(spark, many_ranges):
-    counts = table(spark, [(0, value, 500 if value % 17 == 0 else 1 + value % 5) for value in range(100)], "k int, v int, n long")
+    counts = table(
+        spark, [(0, value, 500 if value % 17 == 0 else 1 + value % 5) for value in range(100)], "k int, v int, n long"
+    )
     bins = with_value_bins(counts, ["k"], "v", "n", 20).toPandas().sort_values("v")
     assert bins["bin"].is_monotonic_increasing
     assert all(len(members) == 1 or members["n"].sum() <= 20 for _, members in bins.groupby("bin"))
@@ -52,7 +58,9 @@ def test_a_quantile_zooms_in_on_crowded_values(spark):
     values = np.concatenate([1e9 + random.random(3000) * 1e-3, 1e9 + random.random(100) * 1e5])
     weights = random.integers(1, 5, len(values))
     df = spark.createDataFrame(pa.table({"v": values, "n": weights}))
-    assert exact_quantile(df, "v", 0.37, weight="n") == pytest.approx(np.quantile(np.repeat(values, weights), 0.37), rel=1e-15)
+    assert exact_quantile(df, "v", 0.37, weight="n") == pytest.approx(
+        np.quantile(np.repeat(values, weights), 0.37), rel=1e-15
+    )
     assert exact_quantile(df.limit(0), "v", 0.5) is None
 
 

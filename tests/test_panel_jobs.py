@@ -58,7 +58,9 @@ def assert_true_neighbours(result, panel, points, candidates, k):
 
 
 def test_series_features_on_a_hand_worked_case(spark):
-    series, window = table(spark, [(0, t, v) for t, v in enumerate([4, 0, 2, 6])], "k int, t int, v int"), along(["k"], "t")
+    series, window = table(
+        spark, [(0, t, v) for t, v in enumerate([4, 0, 2, 6])], "k int, t int, v int"
+    ), along(["k"], "t")
     featured = with_rolling(with_lags(series, window, ["v"], [1, 3]), window, {"v": ["sum", "mean"]}, 3)
     assert list(zip(*rows(featured)))[3:] == [(0, 4, 0, 2), (0, 0, 0, 4), (4, 4, 6, 8), (4, 2, 2, 8 / 3)]
     assert [row[2:] for row in rows(with_next_period(series, window, "v", "next"))] == [(4, 0), (0, 2), (2, 6)]
@@ -67,7 +69,9 @@ def test_series_features_on_a_hand_worked_case(spark):
 def test_any_day_of_a_month_starts_the_test_period_with_that_month(spark, awkward_dir):
     built = Panel.build(raw_events(spark, awkward_dir), PanelSettings(Grid(2, 2), test_start=date(2021, 12, 31)))
     months = built.forecast_set().rows.groupBy("split", "month_num").count()
-    assert rows(months) == [*(("test", month, 4) for month in (1, 2, 12)), *(("train", month, 4) for month in (7, 8, 9, 10))]
+    assert rows(months) == [
+        *(("test", month, 4) for month in (1, 2, 12)), *(("train", month, 4) for month in (7, 8, 9, 10))
+    ]
 
 
 def test_same_class_neighbours_are_exact(spark, data_dir, panel, train):
@@ -98,7 +102,9 @@ def test_oversampling_fills_every_shortfall_within_reach(spark, data_dir, train)
 def test_undersampling_draws_real_train_rows(spark, data_dir, train):
     result = queries.undersample_classes(spark, data_dir).toPandas()
     sizes = train["label"].value_counts()
-    assert sorted(zip(result["label"], result["draw_no"])) == [(label, n + 1) for label in range(4) for n in range(sizes.min())]
+    assert sorted(zip(result["label"], result["draw_no"])) == [
+        (label, n + 1) for label in range(4) for n in range(sizes.min())
+    ]
     assert list(result["class_size"]) == list(sizes[result["label"]])
     np.testing.assert_allclose(result[["label", "deaths"]], at(train, result)[["label", "deaths"]])
     assert not result.duplicated(KEYS).any()
@@ -134,7 +140,9 @@ def test_the_classifier_beats_the_class_shares_on_the_test_period(spark, data_di
     assert list(actual) == list(forecast.loc[forecast["split"] == "test", "next_label"])
     np.testing.assert_allclose(predicted.sum(axis=1), 1)
     np.testing.assert_array_equal(result["predicted_label"], predicted.argmax(axis=1))
-    assert brute_force.log_loss(predicted, actual) < 0.9 * brute_force.log_loss(np.tile(shares, (len(actual), 1)), actual)
+    assert brute_force.log_loss(predicted, actual) < 0.9 * brute_force.log_loss(
+        np.tile(shares, (len(actual), 1)), actual
+    )
 
 
 def test_the_embedding_places_every_row_near_similar_train_rows(spark, data_dir, panel):
@@ -174,7 +182,9 @@ def test_a_balanced_bundle_ties_its_files_together_by_key(spark, awkward_dir, tm
 
     summary = bundle.class_checksums().toPandas().query("split == 'train'")
     assert (summary["n_real"] + summary["n_synthetic"] == summary["n_scored"]).all()
-    assert summary["synthetic_sum_sq"].sum() == pytest.approx((features.loc[features["is_synthetic"], SCALED] ** 2).sum().sum())
+    assert summary["synthetic_sum_sq"].sum() == pytest.approx(
+        (features.loc[features["is_synthetic"], SCALED] ** 2).sum().sum()
+    )
 
 
 def test_a_rerun_replaces_the_bundle_and_leaves_other_files_alone(spark, awkward_dir, tmp_path):
@@ -182,7 +192,9 @@ def test_a_rerun_replaces_the_bundle_and_leaves_other_files_alone(spark, awkward
     first = write_bundle(raw, str(tmp_path), settings).monthly_checksums().toArrow()
     (tmp_path / "notes.txt").write_text("keep me")
     (tmp_path / "scores/train/part-half-written.parquet").write_text("PAR1")
-    assert_same_rows(write_bundle(raw.union(raw).repartition(3), str(tmp_path), settings).monthly_checksums().toArrow(), first)
+    assert_same_rows(
+        write_bundle(raw.union(raw).repartition(3), str(tmp_path), settings).monthly_checksums().toArrow(), first
+    )
     assert (tmp_path / "notes.txt").exists() and not (tmp_path / "embedding").exists()
 
 

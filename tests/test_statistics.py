@@ -27,7 +27,11 @@ def test_the_table_of_counts_agrees_with_the_definition_of_tau():
 
 
 def test_the_matrix_handles_ties_constants_and_nulls(spark):
-    df = table(spark, [(1, 1, 5, None), (1, 2, 5, None), (2, 2, 5, None), (3, 3, 5, None), (9, None, 5, None)], "x int, y int, same int, none int")
+    df = table(
+        spark,
+        [(1, 1, 5, None), (1, 2, 5, None), (2, 2, 5, None), (3, 3, 5, None), (9, None, 5, None)],
+        "x int, y int, same int, none int",
+    )
     matrix = {(a, b): (n, tau) for a, b, n, tau in rows(kendall_matrix(df, df.columns))}
     assert len(matrix) == 16
     assert matrix["x", "y"] == matrix["y", "x"] == (4, pytest.approx(0.8))
@@ -43,7 +47,9 @@ def test_tau_is_the_same_when_tables_are_cut_into_strips(spark, many_ranges, tas
         "mostly zero": (np.where(x > 0.5, x, 0), random.normal(size=3000).round(3) - x),
         "coarse": (x.round(), random.integers(0, 4, 3000) * 1.0),
     }
-    df = table(spark, [(key, a, b) for key, pair in samples.items() for a, b in zip(*pair)], "key string, x double, y double")
+    df = table(
+        spark, [(key, a, b) for key, pair in samples.items() for a, b in zip(*pair)], "key string, x double, y double"
+    )
     taus = kendall_tau(df.groupBy(df.columns).agg(F.count("*").alias("n")), ["key"], task_cells)
     assert rows(taus) == [(key, 3000, pytest.approx(brute_force.kendall_tau(*samples[key]))) for key in sorted(samples)]
 
@@ -61,7 +67,10 @@ def test_approximate_tau_keeps_its_tolerance(spark, share_of_zeros):
     x = random.normal(size=3000)
     rare = np.where(random.random(3000) < share_of_zeros, 0, abs(x))
     columns = {"x": x, "near": x + random.normal(size=3000) / 50, "rare": rare, "same": np.ones(3000)}
-    found = {(a, b): (n, tau) for a, b, n, tau in rows(approximate_kendall(spark.createDataFrame(pa.table(columns)), list(columns)))}
+    found = {
+        (a, b): (n, tau)
+        for a, b, n, tau in rows(approximate_kendall(spark.createDataFrame(pa.table(columns)), list(columns)))
+    }
     assert found == {
         (a, b): (3000, pytest.approx(brute_force.kendall_tau(columns[a], columns[b]), abs=0.01))
         for a, b in combinations(columns, 2)
@@ -70,7 +79,9 @@ def test_approximate_tau_keeps_its_tolerance(spark, share_of_zeros):
 
 def test_scores_on_hand_worked_cases(spark):
     df = table(spark, [(0, 0, 0), (1, 0, 0), (2, 0, 1), (3, 0, 1)], "x int, zero int, label int")
-    assert rows(chi2_scores(df, ["x", "zero"], "label")) == [("x", 1, 6.0, pytest.approx(8 / 3)), ("zero", 2, 0.0, None)]
+    assert rows(chi2_scores(df, ["x", "zero"], "label")) == [
+        ("x", 1, 6.0, pytest.approx(8 / 3)), ("zero", 2, 0.0, None)
+    ]
     information = mutual_information(df, {"copy": F.nullif("label", F.lit(0)), "zero": F.col("zero")}, "label")
     assert rows(information) == [("copy", 1, 2, pytest.approx(math.log(2))), ("zero", 2, 1, 0.0)]
 
@@ -132,5 +143,7 @@ def test_event_correlations_are_close(spark, folder):
     events = stated("clean_events", folder).to_pandas()
     pairs = combinations(["date_start", "latitude", "longitude", "best", "deaths_civilians"], 2)
     assert rows(queries.approx_event_kendall(spark, folder)) == [
-        (a, b, len(events), pytest.approx(brute_force.kendall_tau(events[a], events[b]), abs=0.01)) for a, b in sorted(pairs)
+        (
+            a, b, len(events), pytest.approx(brute_force.kendall_tau(events[a], events[b]), abs=0.01)
+        ) for a, b in sorted(pairs)
     ]

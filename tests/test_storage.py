@@ -67,7 +67,9 @@ def test_unusable_files_and_records_are_quarantined(spark, tmp_path):
 
 
 def test_deliveries_parse_like_the_csv_module_however_long(spark):
-    notes = ['"' * 50_000, "a,\n" * 50_000, *(row["source_note"] for row in awkward_data.events() if "source_note" in row)]
+    notes = [
+        '"' * 50_000, "a,\n" * 50_000, *(row["source_note"] for row in awkward_data.events() if "source_note" in row)
+    ]
     text = io.StringIO()
     csv.writer(text).writerows([[*EVENT_DELIVERY.required, "source_note"], *(["", 1, 2, 3, 4, note] for note in notes)])
     parsed = EVENT_DELIVERY.accepted(table(spark, [("f", text.getvalue())], awkward_data.FILES))
@@ -91,7 +93,9 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
 
 
 def test_events_are_read_from_csv_by_column_name(spark, tmp_path):
-    (tmp_path / "events.csv").write_text('\N{BYTE ORDER MARK} BEST ,Latitude,other\r\n3.0,-1.5,"a\nb"\r\nNA,,\r\n', encoding="utf-8")
+    (tmp_path / "events.csv").write_text(
+        '\N{BYTE ORDER MARK} BEST ,Latitude,other\r\n3.0,-1.5,"a\nb"\r\nNA,,\r\n', encoding="utf-8"
+    )
     events = read_events(spark, str(tmp_path / "events.csv"))
     assert events.dtypes == [("best", "bigint"), ("latitude", "double"), ("other", "string")]
     assert rows(events) == [(3, -1.5, "a\nb"), (None, None, None)]
@@ -147,7 +151,9 @@ def test_a_refresh_replaces_only_the_affected_months(spark, tmp_path):
         stored.refresh(before, after, revisions)
     assert stored.table.folders() == folders
 
-    assert [(row[0].month, *row[3:5]) for row in rows(stored.refresh(before, after, revisions))] == [(1, 3, 0), (5, 0, 3)]
+    assert [
+        (row[0].month, *row[3:5]) for row in rows(stored.refresh(before, after, revisions))
+    ] == [(1, 3, 0), (5, 0, 3)]
     assert {month for month, _ in stored.table.folders().items() & folders.items()} == {"2021-02-01", "2021-03-01"}
     assert stored.refresh(before, after, revisions).count() == 0
     assert rows(stored.table.read()) == rows(heatmap(after))

@@ -24,11 +24,15 @@ JOBS = {
     "stream_event_revisions": ("event_revisions", lambda stream, output, _: jobs.current_revisions(stream, output)),
     "stream_month_cell_totals": (
         "conflict_events",
-        lambda stream, output, data: jobs.month_cell_totals(stream, output, train_cap(raw_events(stream.sparkSession, data))),
+        lambda stream, output, data: jobs.month_cell_totals(
+            stream, output, train_cap(raw_events(stream.sparkSession, data))
+        ),
     ),
     "stream_lap_telemetry": (
         "race_telemetry",
-        lambda stream, output, data: jobs.lap_summaries(stream, read_table(stream.sparkSession, data, "race_laps"), output),
+        lambda stream, output, data: jobs.lap_summaries(
+            stream, read_table(stream.sparkSession, data, "race_laps"), output
+        ),
     ),
 }
 
