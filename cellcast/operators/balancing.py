@@ -9,12 +9,13 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcast.functions.columns import quoted
+from cellcast.functions.columns import named, quoted
 from cellcast.functions.hashing import uniform, uniform_below
 from cellcast.operators.joins import broadcast_if_small, union_by_name
 from cellcast.operators.neighbours import nearest_neighbours
@@ -23,6 +24,8 @@ from cellcast.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+Label = int | str
+
 SEED = 42
 SMOTE_NEIGHBOURS = 5
 
@@ -33,12 +36,12 @@ def class_shares(df: DataFrame, label: str, within: Sequence[str] = ()) -> DataF
     return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy(*within)))
 
 
-def class_sizes(df: DataFrame, label: str) -> dict[int, int]:
+def class_sizes(df: DataFrame, label: str) -> dict[Label, int]:
     """The number of rows of each label, in label order."""
     return dict(sorted(df.groupBy(label).count().collect()))
 
 
-def per_class(label: str, values: Mapping[int, float]) -> Column:
+def per_class(label: str, values: Mapping[Label, float]) -> Column:
     """A constant that depends on the row's class."""
     return F.coalesce(*(F.when(F.col(label) == key, value) for key, value in values.items()), F.lit(0).cast("long"))
 
@@ -70,57 +73,73 @@ def undersample(df: DataFrame, keys: Sequence[str], label: str, seed: int = SEED
     return drawn.where(F.col("draw_no") <= wanted).drop("_ticket")
 
 
+def _consecutive_ranges(sizes: Mapping[Label, int]) -> dict[Label, range]:
+    """The row numbers of each class when the classes are numbered one after the other."""
+    firsts = accumulate(sizes.values(), initial=0)
+    return {key: range(first, first + size) for (key, size), first in zip(sizes.items(), firsts)}
+
+
+def _with_partners(numbered: DataFrame, group: Column, neighbours: int) -> DataFrame:
+    """Add the numbers of each row's nearest ``partners`` and their ``reach``. A lone row is its own partner."""
+    points = numbered.select(F.col("_number").alias("id"), group.alias("group"), "vector")
+    near = (
+        nearest_neighbours(points, neighbours)
+        .groupBy(F.col("id").alias("_number"))
+        .agg(F.sort_array(F.collect_list("neighbour_id")).alias("partners"), F.max("distance").alias("reach"))
+    )
+    alone = {"partners": F.coalesce("partners", F.array("_number")), "reach": F.coalesce("reach", F.lit(0.0))}
+    return numbered.join(near, "_number", "left").withColumns(alone)
+
+
+@dataclass(frozen=True)
 class Smote:
     """Grow every class to the size of the largest (Chawla et al., 2002).
 
     A synthetic row lies at a random spot between a randomly drawn real row and one of that row's
     nearest neighbours in its class. Draws are generated as a range and joined to their sources,
     so the work spreads evenly even if a tiny class has to grow enormously.
+
+    ``sources`` holds the real rows of the smaller classes, each with its feature ``vector`` and its
+    ``reach``: the distance to the farthest neighbour that it can be mixed with.
     """
 
-    def __init__(
-        self,
-        df: DataFrame,
-        keys: Sequence[str],
-        features: Sequence[str],
-        label: str,
-        neighbours: int = SMOTE_NEIGHBOURS,
-    ):
-        self.real = df.select(*keys, label, *features)
-        self.keys, self.features, self.label = list(keys), list(features), label
+    real: DataFrame
+    sources: DataFrame
+    source_numbers: dict[Label, range]
+    class_size: int
+    keys: list[str]
+    features: list[str]
+    label: str
+
+    @classmethod
+    def fit(
+        cls, df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, neighbours: int = SMOTE_NEIGHBOURS
+    ) -> Smote:
+        """Find the neighbours of the rows in all classes but the largest."""
         sizes = class_sizes(df, label)
         largest = max(sizes.values(), default=0)
-        self.shortfalls = {key: largest - size for key, size in sizes.items() if size < largest}
-        self._n_sources = sum(sizes[key] for key in self.shortfalls)
-        self._source_bytes = 8 * (len(keys) + len(features) + neighbours + 12)
-
-        vector = F.array(*features).cast("array<double>").alias("vector")
-        rare = df.where(F.col(label).isin(list(self.shortfalls))).select(*keys, label, vector)
-        numbered = number_rows(rare, [label, *keys], "_row")
-        self._ids = {
-            key: range(first, first + sizes[key])
-            for key, first in zip(self.shortfalls, accumulate((sizes[key] for key in self.shortfalls), initial=0))
-        }
-        group = per_class(label, {key: number for number, key in enumerate(self.shortfalls)}).alias("group")
-        pairs = nearest_neighbours(numbered.select(F.col("_row").alias("id"), group, "vector"), neighbours)
-        near = pairs.groupBy(F.col("id").alias("_row")).agg(
-            F.sort_array(F.collect_list("neighbour_id")).alias("partners"), F.max("distance").alias("reach")
-        )
-        alone = {"partners": F.coalesce("partners", F.array("_row")), "reach": F.coalesce("reach", F.lit(0.0))}
-        self._sources = checkpoint(numbered.join(near, "_row", "left").withColumns(alone))
-
-    def reach(self) -> DataFrame:
-        """The real rows of the smaller classes: keys, label, feature ``vector`` and ``reach``.
-
-        The reach is the distance to the farthest neighbour that a row can be mixed with.
-        """
-        rows = self._sources.select(*self.keys, self.label, "vector", "reach")
-        return broadcast_if_small(rows, self._n_sources, self._source_bytes)
-
-    def _draws(self, key: int, seed: int) -> DataFrame:
-        ids = self._ids[key]
-        draws = self.real.sparkSession.range(1, self.shortfalls[key] + 1).toDF("draw_no")
-        return draws.withColumn("_row", ids.start + uniform_below(len(ids), seed, f"source of {key}", "draw_no"))
+        numbers = _consecutive_ranges({key: size for key, size in sizes.items() if size < largest})
+
+        vector = F.array(*map(named, features)).cast("array<double>").alias("vector")
+        rare = df.where(F.col(label).isin(list(numbers))).select(*keys, label, vector)
+        group = per_class(label, {key: position for position, key in enumerate(numbers)})
+        sources = checkpoint(_with_partners(number_rows(rare, [label, *keys], "_number"), group, neighbours))
+        return cls(df.select(*keys, label, *features), sources, numbers, largest, list(keys), list(features), label)
+
+    def sources_to_join(self) -> DataFrame:
+        """``sources``, marked for broadcast if they are few."""
+        count = sum(map(len, self.source_numbers.values()))
+        return broadcast_if_small(self.sources, count, bytes_per_row=8 * len(self.real.columns) + 128)
+
+    def _draws(self, seed: int) -> DataFrame:
+        """One row per synthetic row: its ``draw_no`` within its class and the ``_number`` of its source."""
+        spark = self.real.sparkSession
+        draws = [spark.range(0).selectExpr("id as draw_no", "id as _number")]
+        for key, numbers in self.source_numbers.items():
+            source = numbers.start + uniform_below(len(numbers), seed, f"source of {key}", "draw_no")
+            shortfall = spark.range(1, self.class_size - len(numbers) + 1).toDF("draw_no")
+            draws.append(shortfall.withColumn("_number", source))
+        return union_by_name(draws)
 
     def balanced(self, seed: int = SEED) -> DataFrame:
         """All real rows and the synthetic ones, marked by ``is_synthetic``.
@@ -128,23 +147,23 @@ class Smote:
         A synthetic row carries the keys of the row that it started from, and those of the other
         as ``partner_<key>``. ``draw_no`` is 0 for real rows; with the keys it identifies a row.
         """
-        no_draws = self.real.sparkSession.range(0).select("id", "id").toDF("draw_no", "_row")
-        draws = union_by_name([no_draws, *(self._draws(key, seed) for key in self.shortfalls)])
-        sources = broadcast_if_small(self._sources, self._n_sources, self._source_bytes)
-        partners = sources.select(*(F.col(name).alias(f"partner_{name}") for name in ["_row", "vector", *self.keys]))
+        sources = self.sources_to_join()
+        partner_keys = {key: f"partner_{key}" for key in self.keys}
+        as_partner = {"_number": "_partner", "vector": "_partner_vector", **partner_keys}
         choice = uniform_below(F.size("partners"), seed, "partner", self.label, "draw_no").cast("int")
-        between = "vector[{0}] + _step * (partner_vector[{0}] - vector[{0}]) as {1}"
+        between = "vector[{0}] + _step * (_partner_vector[{0}] - vector[{0}]) as {1}"
         synthetic = (
-            draws.join(sources, "_row")
-            .withColumn("partner__row", F.col("partners")[choice])
-            .join(partners, "partner__row")
+            self._draws(seed)
+            .join(sources, "_number")
+            .withColumn("_partner", F.col("partners")[choice])
+            .join(sources.select(*as_partner).withColumnsRenamed(as_partner), "_partner")
             .withColumn("_step", uniform(seed, "step", self.label, "draw_no"))
             .select(
                 *self.keys,
                 "draw_no",
                 self.label,
                 *(F.expr(between.format(at, quoted(name))) for at, name in enumerate(self.features)),
-                *(f"partner_{key}" for key in self.keys),
+                *partner_keys.values(),
             )
         )
         both = union_by_name([self.real.withColumn("draw_no", F.lit(0).cast("long")), synthetic])
@@ -156,7 +175,7 @@ def balance(
 ) -> DataFrame:
     """Balance by ``smote`` or ``undersample``. Any other method leaves the rows as they are."""
     if method == "smote":
-        return Smote(df, keys, features, label).balanced(seed)
+        return Smote.fit(df, keys, features, label).balanced(seed)
     if method == "undersample":
         return undersample(df, keys, label, seed).select(df.columns)
     log.warning("Unknown balancing method %r: the classes stay as they are", method)

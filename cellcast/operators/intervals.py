@@ -1,23 +1,33 @@
-"""Match points in time with the intervals that contain them.
+"""Match points in time with the intervals that contain them, and summarise the points per interval.
 
 Left to Spark, a range condition compares every point of a key with every interval of that key.
 Here time is cut into buckets that become part of the join key. Unusually long intervals use
 wider buckets, so that an interval of any length covers only a few of them.
+
+Where very many intervals of one key overlap, even the true matches are too many to list. The points
+of such a crowded key are summed over nested blocks of time instead, and each interval adds up the few
+blocks that tile it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellcast.functions.columns import each_of
 from cellcast.functions.numbers import quotient
 from cellcast.operators.joins import union_by_name
 
+# A key is crowded if more different intervals than this share one bucket.
+CROWDED = 200
+
 _MAX_BUCKETS = 64
 _WIDEST = 2**62
+# A block of time consists of 2^3 blocks of the next smaller size.
+_BLOCK_BITS = 3
 
 
 def _bucket_width(length: Column, narrowest: int) -> Column:
@@ -25,36 +35,70 @@ def _bucket_width(length: Column, narrowest: int) -> Column:
     ladder = [narrowest]
     while ladder[-1] * _MAX_BUCKETS < _WIDEST:
         ladder.append(ladder[-1] * _MAX_BUCKETS)
-    fitting = (F.when(length / _MAX_BUCKETS <= width, width) for width in ladder)
-    return F.coalesce(*fitting, F.lit(_WIDEST))
+    needed = length / _MAX_BUCKETS
+    return F.coalesce(*(F.when(needed <= width, width) for width in ladder), F.lit(_WIDEST))
+
+
+def _low_bits(count: Column) -> Column:
+    return F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), count))
+
+
+def _block_start(tick: Column, bits: Column) -> Column:
+    """The first tick of the aligned block of ``2^bits`` ticks that holds a tick."""
+    return tick.bitwiseAND(F.bitwise_not(_low_bits(bits)))
+
+
+def _at_every_block_size(df: DataFrame, longest: int) -> DataFrame:
+    sizes = range(min(longest, _WIDEST - 1).bit_length() // _BLOCK_BITS + 1)
+    return df.withColumn("_bits", each_of(sizes)).withColumn("_bits", F.col("_bits") * _BLOCK_BITS)
+
+
+def _tiling(spans: DataFrame, start: Column, end: Column, longest: int) -> DataFrame:
+    """Repeat each interval for the largest blocks, named by ``_bits`` and ``_block``, that fit inside it."""
+    bits, parent_bits = F.col("_bits"), F.col("_bits") + _BLOCK_BITS
+
+    def fits(block: str, block_bits: Column) -> Column:
+        return (F.col(block) >= start) & (F.col(block).bitwiseOR(_low_bits(block_bits)) < end)
+
+    # Only the parent blocks at the two ends can stick out of the interval.
+    ends = F.array_distinct(F.array(_block_start(start, parent_bits), _block_start(end - 1, parent_bits)))
+    return (
+        _at_every_block_size(spans, longest)
+        .withColumn("_parent", F.explode(ends))
+        .where(~fits("_parent", parent_bits))
+        .withColumn("_child", each_of(range(2**_BLOCK_BITS)))
+        .withColumn("_block", F.col("_parent") + F.col("_child") * (_low_bits(bits) + 1))
+        .where(fits("_block", bits))
+    )
 
 
 @dataclass(frozen=True)
 class IntervalIndex:
-    """The distinct half-open intervals ``[start, end)`` of each key, on an integer clock.
+    """The distinct half-open intervals ``[start, end)`` of each key, on a clock of long integers.
 
     Repeated intervals are indexed once, so copies on both sides can't multiply each other.
     Null keys and times, and empty or reversed intervals, match nothing.
     """
 
     buckets: DataFrame
-    keys: Sequence[str]
+    keys: list[str]
     start: str
     end: str
-    widths: Sequence[int]
+    widths: list[int]
+    crowded_keys: DataFrame | None
 
     @classmethod
     def build(cls, intervals: DataFrame, keys: Sequence[str], start: str, end: str, usual_length: int) -> IntervalIndex:
         """Index a table of intervals. ``usual_length`` affects speed only."""
-        length = F.col(end).cast("double") - F.col(start).cast("double")
-        spans = intervals.where(F.col(start) < F.col(end)).select(
-            *keys, start, end, _bucket_width(length, usual_length).alias("_width")
-        )
-        widths = spans.agg(F.collect_set("_width")).first()[0]
+        width = _bucket_width(F.col(end).cast("double") - F.col(start).cast("double"), usual_length)
+        spans = intervals.where(F.col(start) < F.col(end)).select(*keys, start, end, width.alias("_width")).distinct()
         covered = F.sequence(quotient(F.col(start), F.col("_width")), quotient(F.col(end) - 1, F.col("_width")))
-        buckets = spans.distinct().withColumn("_bucket", F.explode(covered))
-        renamed = buckets.withColumnsRenamed({key: f"_key_{key}" for key in keys})
-        return cls(renamed, keys, start, end, sorted(widths) or [usual_length])
+        buckets = spans.withColumn("_bucket", F.explode(covered))
+
+        loads = buckets.groupBy(*keys, "_width", "_bucket").agg((F.count("*") > CROWDED).alias("_crowded")).dropna()
+        widths, any_crowded = loads.agg(F.collect_set("_width"), F.bool_or("_crowded")).first()
+        crowded_keys = loads.where("_crowded").select(*keys).distinct() if any_crowded else None
+        return cls(buckets, list(keys), start, end, sorted(widths) or [usual_length], crowded_keys)
 
     @property
     def interval(self) -> list[str]:
@@ -62,13 +106,14 @@ class IntervalIndex:
         return [*self.keys, self.start, self.end]
 
     def _join(self, points: DataFrame, time: str, width: int, how: str) -> DataFrame:
-        at = F.col(time)
-        same_key = [F.col(key) == F.col(f"_key_{key}") for key in self.keys]
+        at, own_names = F.col(time), {key: f"_key_{key}" for key in self.keys}
+        buckets = self.buckets.where(F.col("_width") == width).withColumnsRenamed(own_names)
+        same_key = [F.col(key) == F.col(own) for key, own in own_names.items()]
         inside = [quotient(at, width) == F.col("_bucket"), at >= F.col(self.start), at < F.col(self.end)]
-        return points.join(self.buckets.where(F.col("_width") == width), same_key + inside, how)
+        return points.join(buckets, same_key + inside, how)
 
     def matches(self, points: DataFrame, time: str) -> DataFrame:
-        """Each point once per interval that contains it, with that interval's bounds. Works on streams."""
+        """Each point once per interval that contains it, with that interval's bounds."""
         joined = union_by_name(self._join(points, time, width, "inner") for width in self.widths)
         return joined.select(*points.columns, self.start, self.end)
 
@@ -77,3 +122,28 @@ class IntervalIndex:
         for width in self.widths:
             points = self._join(points, time, width, "left_anti")
         return points
+
+    def summarize(
+        self, points: DataFrame, time: str, sums: Mapping[str, Column], maxima: Mapping[str, Column]
+    ) -> DataFrame:
+        """Named sums and maxima over the points of every interval that holds any.
+
+        Works on a stream too, though without the shortcut for crowded keys: a stream can aggregate only once.
+        """
+        values = points.select(*self.keys, time, *(value.alias(name) for name, value in {**sums, **maxima}.items()))
+        totals = [*(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)]
+        if self.crowded_keys is None or points.isStreaming:
+            parts = [self.matches(values, time)]
+        else:
+            others = replace(self, buckets=self.buckets.join(self.crowded_keys, self.keys, "left_anti"))
+            parts = [others.matches(values, time), self._block_totals(values, time, totals)]
+        return union_by_name(parts).groupBy(self.interval).agg(*totals)
+
+    def _block_totals(self, values: DataFrame, time: str, totals: Sequence[Column]) -> DataFrame:
+        """For the intervals of the crowded keys, the totals of each block that tiles them."""
+        longest = self.widths[-1] * _MAX_BUCKETS
+        spans, points = (df.join(self.crowded_keys, self.keys, "left_semi") for df in (self.buckets, values))
+        tiles = _tiling(spans.select(self.interval).distinct(), F.col(self.start), F.col(self.end), longest)
+        block = _block_start(F.col(time), F.col("_bits")).alias("_block")
+        blocks = _at_every_block_size(points, longest).groupBy(*self.keys, "_bits", block).agg(*totals)
+        return tiles.join(blocks, [*self.keys, "_bits", "_block"])

@@ -79,15 +79,21 @@ def lap_index(laps: DataFrame) -> IntervalIndex:
 
 def driving_summaries(index: IntervalIndex, telemetry: DataFrame) -> DataFrame:
     """``n_samples`` and the driving measures of every lap span that holds a sample. Works on a stream."""
-    return (
-        index.matches(telemetry, "time_us")
-        .groupBy(index.interval)
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.avg(finite_or_null(F.col("speed"))).alias("avg_speed"),
-            F.max(finite_or_null(F.col("throttle"))).alias("max_throttle"),
-            F.avg(F.col("brake").cast("int")).alias("avg_brake"),
-        )
+    speed, brake = finite_or_null(F.col("speed")), F.col("brake").cast("int")
+    sums = {
+        "n_samples": F.lit(1),
+        "speed": speed,
+        "n_speeds": speed.isNotNull().cast("int"),
+        "brake": brake,
+        "n_brakes": brake.isNotNull().cast("int"),
+    }
+    totals = index.summarize(telemetry, "time_us", sums, maxima={"max_throttle": finite_or_null(F.col("throttle"))})
+    return totals.select(
+        *index.interval,
+        "n_samples",
+        F.try_divide("speed", "n_speeds").alias("avg_speed"),
+        "max_throttle",
+        F.try_divide("brake", "n_brakes").alias("avg_brake"),
     )
 
 

@@ -48,7 +48,7 @@ def census_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_oversampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete records, with synthetic ones that make the income classes equally large."""
-    return Smote(census_z_scores(spark, data_dir), ["record_id"], Z_SCORES, "income").balanced()
+    return Smote.fit(census_z_scores(spark, data_dir), ["record_id"], Z_SCORES, "income").balanced()
 
 
 def census_undersampled(spark: SparkSession, data_dir: str) -> DataFrame:

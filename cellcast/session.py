@@ -14,12 +14,15 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every event that they have seen, which must not have to fit the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job makes several passes over the same rows, which then reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

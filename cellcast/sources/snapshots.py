@@ -46,6 +46,12 @@ class SnapshotTable:
         """The current partitions, each with the folder that holds it."""
         return self._latest()[2]
 
+    def unused_folders(self) -> list[str]:
+        """Data folders that the current state no longer needs, for a retention job to remove while nothing writes."""
+        in_use = {folder.split("/")[1] for folder in self.folders().values()}
+        data = child_path(self.path, "data")
+        return [child_path(data, name) for name in Folder(self.spark, data).names() if name not in in_use]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of some or all partitions. Columns that a partition lacks are null."""
         version, schema, folders = self._latest()

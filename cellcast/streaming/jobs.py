@@ -78,17 +78,19 @@ def _read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def ingest_files(spark: SparkSession, landing: str, output: str, files_per_batch: int | None = None) -> StreamingJob:
-    """Load each event CSV file that lands into ``<output>/events``, or ``<output>/quarantine``, exactly once."""
+    """Load each event CSV file that lands into ``<output>/events``, or ``<output>/quarantine``, exactly once.
+
+    Files without a single byte never reach a stream, so those are looked for each time the job is set up.
+    """
     files = stream_text_files(spark, landing, **landing_options(files_per_batch))
+    write_parquet(EVENT_DELIVERY.quarantined(read_empty_files(spark, landing)), output, "quarantine/batch=-1")
 
     def load(batch: DataFrame, number: int) -> None:
-        # A batch owns its subfolders, so running it again replaces its rows. Empty files never reach a stream.
-        empty = read_empty_files(batch.sparkSession, landing)
+        # A batch owns its subfolders, so running it again replaces its rows.
         run_together(
             batch.sparkSession,
             lambda: write_parquet(EVENT_DELIVERY.accepted(batch), output, f"events/batch={number}"),
             lambda: write_parquet(EVENT_DELIVERY.quarantined(batch), output, f"quarantine/batch={number}"),
-            lambda: write_parquet(EVENT_DELIVERY.quarantined(empty), output, "quarantine/batch=-1"),
         )
 
     schema = T.StructType([files.schema["file_name"], *EVENT_DELIVERY.schema])

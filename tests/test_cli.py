@@ -51,6 +51,16 @@ def test_commands_write_their_outputs(inputs, tmp_path, command, outputs):
     assert [name for name in outputs if not (tmp_path / name).exists()] == []
 
 
+def test_commands_pick_up_what_others_wrote(inputs, tmp_path, caplog):
+    data, first, second = inputs["data"], str(tmp_path / "first"), tmp_path / "second"
+    main(["covariates", f"{data}/country_shapes.parquet", first, "--indicators", f"{data}/country_indicators.parquet"])
+    main(["normalize-covariates", f"{first}/covariates", str(second)])
+    main(["stencil", data, first])
+    main(["rank", first, str(second), "--chi2-keep", "2"])
+    assert {path.name for path in second.iterdir()} == {"normalized", "by_chi2", "by_mutual_info"}
+    assert "before and after scaling" in caplog.text and "Strongly correlated pairs" in caplog.text
+
+
 def test_a_bundle_records_its_options(inputs, tmp_path, caplog):
     options = "--grid 4 8 --cap-quantile 0.9 --test-start 2021-12-15 --components 3 --embedding-dimensions 0"
     main(["bundle", f"{inputs['files']}/events.csv", str(tmp_path), *options.split()])

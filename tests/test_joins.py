@@ -64,6 +64,20 @@ def test_intervals_of_any_length_match_their_points(spark):
     assert index.buckets.groupBy("a", "b").count().agg(F.max("count")).first()[0] <= 65
 
 
+def test_summaries_are_exact_where_intervals_pile_up(spark):
+    draw = random.Random(8)
+    spans = {(0, start, start + draw.randrange(1, 900)) for start in (draw.randrange(-600, 100) for _ in range(900))}
+    spans |= {(0, -512, 512), (0, 1 - 2**63, 2**63 - 1), (1, 0, 10), (1, 5, 2000)}
+    points = [(draw.randrange(2), draw.randrange(-700, 1100), draw.randrange(10**6)) for _ in range(1500)]
+    index = IntervalIndex.build(table(spark, spans, "k int, a long, b long"), ["k"], "a", "b", usual_length=100)
+    assert rows(index.crowded_keys) == [(0,)]
+
+    inside = {(key, a, b): [v for k, t, v in points if k == key and a <= t < b] for key, a, b in spans}
+    samples = table(spark, [*points, (0, None, 1)], "k int, t long, v long")
+    summaries = index.summarize(samples, "t", sums={"total": F.col("v")}, maxima={"peak": F.col("v")})
+    assert rows(summaries) == sorted((*span, sum(values), max(values)) for span, values in inside.items() if values)
+
+
 def test_edges_and_holes_are_not_inside(spark):
     index = PolygonIndex.build(table(spark, [("square", [box(0, 0, 4, 4), box(1, 1, 2, 2)])], SHAPE))
     outside = [(1.5, 1.5), (0.0, 2.0), (4.0, 4.0), (2.0, 4.0), (1.0, 1.5), (5.0, 5.0), (None, 1.0), (float("nan"), 1.0)]

@@ -108,7 +108,7 @@ def classes(spark):
 
 def test_synthetic_rows_lie_between_close_rows_of_their_class(classes):
     matrix, df, features = classes
-    grown = Smote(df, ["id"], features, "label").balanced().toPandas().sort_values(
+    grown = Smote.fit(df, ["id"], features, "label").balanced().toPandas().sort_values(
         ["label", "draw_no", "id"], ignore_index=True
     )
     assert set(grown["label"].value_counts()) == {2000}
@@ -126,7 +126,7 @@ def test_synthetic_rows_lie_between_close_rows_of_their_class(classes):
     np.testing.assert_allclose(np.sort(steps[:, 0]), np.linspace(0, 1, len(made)), atol=0.04)
     assert len(set(sources)) == 40
 
-    again = Smote(df.repartition(5, "f0"), ["id"], features, "label").balanced().toPandas()
+    again = Smote.fit(df.repartition(5, "f0"), ["id"], features, "label").balanced().toPandas()
     assert again.sort_values(["label", "draw_no", "id"], ignore_index=True).equals(grown)
 
 

@@ -117,6 +117,10 @@ def test_partitions_are_appended_by_column_name(spark, tmp_path):
     stored.replace(table(spark, [(3, "c")], "y int, part string"), emptied=["gone"])
     assert rows(stored.read()) == [("a/b", 1, None), ("c", None, 3)]
     assert rows(earlier) == [("a/b", 1), ("gone", 2)]
+    assert stored.unused_folders() == []
+
+    stored.replace(table(spark, [("a/b",)], "part string"))
+    assert stored.unused_folders() == [str(path) for path in tmp_path.glob("data/1-*")]
 
 
 def test_the_event_store_ends_the_same_after_stops_repeats_and_compaction(spark, awkward_dir, tmp_path):
