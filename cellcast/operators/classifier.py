@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.columns import quoted
 from cellcast.functions.levels import LEVELS
-from cellcast.sources.files import Folder, child_path
+from cellcast.sources.files import Folder, child_path, claim_output
 from cellcast.workspace import checkpoint_observing
 
 PROBABILITIES = [f"p{level}" for level in LEVELS]
@@ -106,7 +106,7 @@ class LevelClassifier:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as ``forest`` and ``classifier.json`` inside a folder."""
         if self.forest is not None:
-            self.forest.write().overwrite().save(child_path(folder, "forest"))
+            self.forest.write().overwrite().save(claim_output(spark, folder, "forest"))
         description = {"edges": {name: list(cuts) for name, cuts in self.edges.items()}, "fitted": bool(self.forest)}
         Folder(spark, folder).write_text("classifier.json", json.dumps(description, indent=2))
 

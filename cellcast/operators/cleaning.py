@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from itertools import compress, product
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from cellcast.functions.columns import float_columns, named, present, text_colum
 from cellcast.functions.dates import parse_day
 from cellcast.functions.hashing import fingerprint
 from cellcast.functions.numbers import finite_or_null, finite_or_zero, nan_to_null, parse_as
-from cellcast.functions.text import UNKNOWN_MARKS, is_mark, mark_to_null, strip
+from cellcast.functions.text import NULL_SPELLINGS, UNKNOWN_MARKS, is_mark, mark_to_null, strip
 from cellcast.workspace import spread
 
 _COPIES_PER_TASK = 100_000
@@ -100,6 +101,19 @@ def coerce_types(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.withColumns({field.name: parse_as(named(field.name), field.dataType) for field in typed})
 
 
+def numeric_types(df: DataFrame) -> T.StructType:
+    """The text columns that hold numbers and otherwise only spellings of null, as bigint or double."""
+
+    def all_parse(name: str, data_type: T.DataType) -> Column:
+        text = mark_to_null(named(name), NULL_SPELLINGS)
+        return F.bool_and(F.when(text.isNotNull(), parse_as(text, data_type).isNotNull()))
+
+    trials = list(product(text_columns(df), [T.DoubleType(), T.LongType()]))
+    outcomes = df.agg(*(all_parse(*trial) for trial in trials)).first() if trials else []
+    narrowest = dict(compress(trials, outcomes))
+    return T.StructType([T.StructField(name, data_type) for name, data_type in narrowest.items()])
+
+
 def negatives_to_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Treat negative counts as missing."""
     return _repair(df, columns, lambda count: F.when(count >= 0, count))

@@ -94,7 +94,7 @@ def _merge_strips(cells: DataFrame, axis: str, width: int) -> tuple[DataFrame, D
     values = cells.groupBy("_group", axis).agg(F.count("*").alias("_cells"))
     strips = with_value_bins(values, ["_group"], axis, "_cells", width).drop("_cells")
     cells, n_cells = checkpoint_counting(cells.join(strips, ["_group", axis]))
-    inside = _sums_per(cells.where(F.col("bin") % 2 == 0), n_cells, "bin").select("_group", "score", f"untied_{axis}")
+    inside = _sums_per(cells.where(~F.col("alone")), n_cells, "bin").select("_group", "score", f"untied_{axis}")
     merged = cells.withColumn(axis, F.col("bin")).groupBy("_group", "x", "y").agg(F.sum("n").alias("n"))
     return merged, inside
 
@@ -174,7 +174,7 @@ def approximate_kendall(df: DataFrame, columns: Sequence[str], tolerance: float
     ``n * size / 2`` pairs per column from the numerator, while the denominator stays exact, so the
     size follows from the tolerance. Nearly constant columns would need too many bins and stay as they are.
     """
-    rows = df.select(*(named(name).cast("double") for name in columns))
+    rows = df.select(*((named(name).cast("double") + 0.0).alias(name) for name in columns))
     values = checkpoint(rows.unpivot([], list(columns), "column", "value").groupBy("column", "value").count())
     count = F.col("count").cast("decimal(18,0)")
     totals = values.groupBy("column").agg(F.sum("count"), F.sum(count * count)).collect()

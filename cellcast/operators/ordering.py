@@ -84,10 +84,10 @@ def with_running_total(df: DataFrame, keys: Sequence[str], order: str, weight: s
 def with_value_bins(counts: DataFrame, keys: Sequence[str], value: str, weight: str, size: int) -> DataFrame:
     """Add an order-preserving ``bin`` to a table of distinct values and their weights.
 
-    Even bins hold at most ``size`` weight. A value that would straddle a border, as every heavier
-    one does, gets the odd bin in between to itself.
+    A bin holds at most ``size`` weight. A value that would straddle a border, as every heavier one
+    does, has a bin to itself and is flagged ``alone``.
     """
     first = F.floor(F.col("before") / size)
-    last = F.floor((F.col("before") + F.col(weight) - 1) / size)
-    binned = with_running_total(counts, keys, value, weight).withColumn("bin", 2 * first + (last > first).cast("long"))
-    return binned.drop("before", "total")
+    alone = F.floor((F.col("before") + F.col(weight) - 1) / size) > first
+    ranked = with_running_total(counts, keys, value, weight)
+    return ranked.withColumns({"bin": 2 * first + alone.cast("long"), "alone": alone}).drop("before", "total")

@@ -134,5 +134,7 @@ def approximate_cardinalities(df: DataFrame, period: Column, overall: str = "all
     )
     # A sketch that was never merged estimates from the order of arrival; a merged one from its registers alone.
     estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
-    name = F.lit(df.columns)[F.col("_at")]
-    return sketches.select(name.alias("column_name"), "period", "non_null", estimate.alias("estimate"))
+    found = sketches.select("_at", "period", "non_null", estimate.alias("estimate"))
+    always = small_table(df.sparkSession, [(at, overall) for at in range(len(hashes))], "_at int, period string")
+    name = F.lit(df.columns)[F.col("_at")].alias("column_name")
+    return found.join(always, ["_at", "period"], "full").select(name, "period", "non_null", "estimate").fillna(0)

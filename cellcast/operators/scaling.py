@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,17 @@ _DOUBLE_BITS = 53
 _SUM_BITS = 60
 
 
-def _count_and_ranges(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, list[float | None]]]:
-    """The number of rows, and the smallest and largest value of each column."""
-    extremes = array_of(f"array(double(min({name})), double(max({name})))" for name in map(quoted, columns))
-    n_rows, ranges = df.agg(F.count("*"), extremes).first()
-    return n_rows, dict(zip(columns, ranges))
+class _Extent(NamedTuple):
+    low: float | None
+    high: float | None
+    n_values: int
+    n_rows: int
+
+
+def _extents(df: DataFrame, columns: Sequence[str]) -> dict[str, _Extent]:
+    summary = "struct(double(min({0})), double(max({0})), count({0}), count(*))"
+    found = df.agg(array_of(summary.format(quoted(name)) for name in columns)).first()[0]
+    return {name: _Extent(*extent) for name, extent in zip(columns, found)}
 
 
 def _shifted(column: str, origin: float | None, unit: float | None) -> str:
@@ -61,9 +68,14 @@ class StandardScaling:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> StandardScaling:
         """Fit on columns without missing values. Without rows, means and scales are None."""
-        n_rows, ranges = _count_and_ranges(df, columns)
+        extents = _extents(df, columns)
+        n_rows = extents[columns[0]].n_rows
         if not n_rows:
             return cls(0, dict.fromkeys(columns), dict.fromkeys(columns))
+        for name, extent in extents.items():
+            if extent.n_values < n_rows or not math.isfinite(extent.high - extent.low):
+                raise ValueError(f"Standard scaling needs columns without null, NaN or infinite values, unlike {name}")
+        ranges = {name: (extent.low, extent.high) for name, extent in extents.items()}
         shares = [_shifted(name, low, (high - low) or 1.0) for name, (low, high) in ranges.items()]
         moments = _order_free_means(df, [*shares, *(f"{share} * {share}" for share in shares)], n_rows)
 
@@ -90,13 +102,13 @@ class StandardScaling:
 
 def min_max_scale(df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
     """Scale columns to [0, 1] by their extremes over the whole table; ``outputs`` maps them to new names."""
-    _, ranges = _count_and_ranges(df, list(outputs))
-    return df.withColumns(
-        {
-            output: unit_interval(named(name), *(F.lit(bound).cast("double") for bound in ranges[name]))
-            for name, output in outputs.items()
-        }
-    )
+    extents = _extents(df, list(outputs))
+
+    def scaled(name: str) -> Column:
+        low, high = (F.lit(bound).cast("double") for bound in (extents[name].low, extents[name].high))
+        return unit_interval(named(name), low, high)
+
+    return df.withColumns({output: scaled(name) for name, output in outputs.items()})
 
 
 def log_scale(df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:

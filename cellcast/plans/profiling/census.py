@@ -26,7 +26,7 @@ _PREVIEW_ROWS = 5
 
 def read_census(spark: SparkSession, path: str) -> DataFrame:
     """Census records from a Parquet table or from CSV with a header."""
-    return read_table_or_csv(spark, path, CENSUS)
+    return read_table_or_csv(spark, path, CENSUS, infer_others=True)
 
 
 def census_records(spark: SparkSession, data_dir: str) -> DataFrame:

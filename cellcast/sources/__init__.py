@@ -1,5 +1,5 @@
 """Readers and writers.
 
-A writer takes a folder and a name. It replaces an earlier output of that name and leaves the
-rest of the folder alone.
+A writer takes a folder and a name. It replaces its own earlier output of that name, refuses to
+touch anything else of that name, and leaves the rest of the folder alone.
 """

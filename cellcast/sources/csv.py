@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cellcast.operators.cleaning import coerce_types, nans_to_null, normalize_names
-from cellcast.sources.files import child_path
+from cellcast.operators.cleaning import coerce_types, nans_to_null, normalize_names, numeric_types
+from cellcast.sources.files import claim_output
 
 _DIALECT = {
     "escape": '"',
@@ -29,7 +29,7 @@ def write_csv(df: DataFrame, folder: str, name: str, header: bool = True, quote_
     Null and NaN become an empty field, and so does empty text unless ``quote_empty`` writes it as ``""``.
     Every other value survives exactly.
     """
-    path = child_path(folder, name)
+    path = claim_output(df.sparkSession, folder, name)
     writer = nans_to_null(df).write.mode("overwrite")
     writer.options(**_DIALECT, header=header, emptyValue='""' if quote_empty else "", lineSep="\n").csv(path)
     return read_csv(df.sparkSession, path, df.schema, header)
@@ -50,13 +50,18 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_DIALECT, header=True, multiLine=True, enforceSchema=False).csv(path)
 
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV with a header in any order and case. Columns in ``schema`` get its types; others stay text."""
-    return coerce_types(normalize_names(read_csv_as_text(spark, path)), schema)
+def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, infer_others: bool = False) -> DataFrame:
+    """Read CSV with a header in any order and case, giving the columns in ``schema`` its types.
+
+    Other columns stay text, unless ``infer_others`` spends one more pass to find those that hold only numbers.
+    """
+    text = normalize_names(read_csv_as_text(spark, path))
+    inferred = numeric_types(text.drop(*schema.names)) if infer_others else []
+    return coerce_types(text, T.StructType([*schema, *inferred]))
 
 
-def read_table_or_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a path ending in ``.csv`` or ``.csv.gz`` as CSV with a header, and any other as Parquet."""
+def read_table_or_csv(spark: SparkSession, path: str, schema: T.StructType, infer_others: bool = False) -> DataFrame:
+    """Read a path ending in ``.csv`` or ``.csv.gz`` with ``read_csv_by_name``, and any other as Parquet."""
     if path.rstrip("/").lower().endswith((".csv", ".csv.gz")):
-        return read_csv_by_name(spark, path, schema)
+        return read_csv_by_name(spark, path, schema, infer_others)
     return normalize_names(spark.read.parquet(path))

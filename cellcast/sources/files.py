@@ -39,6 +39,9 @@ class Folder:
     def _entries(self) -> list:
         return list(self._fs.listStatus(self._root)) if self._fs.exists(self._root) else []
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._to_path(self._root, name))
+
     def names(self) -> list[str]:
         """Names of the files and folders directly inside, sorted."""
         return sorted(entry.getPath().getName() for entry in self._entries())
@@ -66,10 +69,25 @@ class Folder:
         """Add a new file that readers see either whole or not at all."""
         draft, target = f".{uuid.uuid4().hex}", self._to_path(self._root, name)
         self.write_text(draft, text)
-        if self._fs.exists(target) or not self._fs.rename(self._to_path(self._root, draft), target):
+        if self.has(name) or not self._fs.rename(self._to_path(self._root, draft), target):
             raise FileExistsError(f"Another writer has already published {target.toString()}")
 
 
+def claim_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of an output inside a folder, once it is certain that writing there destroys nothing foreign.
+
+    A hidden note beside the output marks it as this library's, even if the write is then stopped half-way.
+    """
+    path = child_path(folder, name)
+    parent_path, _, own_name = path.rpartition("/")
+    parent, note = Folder(spark, parent_path or "/"), f".{own_name}.cellcast"
+    if not parent.has(note):
+        if parent.has(own_name):
+            raise FileExistsError(f"{path} exists and is not an earlier output of this library")
+        parent.write_text(note, "")
+    return path
+
+
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty file below a folder as ``file_name`` and ``file_text``, read in parallel."""
     return _named_texts(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder))

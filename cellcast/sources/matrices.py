@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.grid import WORLD, Grid
 from cellcast.functions.numbers import parse_number
-from cellcast.sources.files import NAME_FOLDER, child_path, read_text_files
+from cellcast.sources.files import NAME_FOLDER, claim_output, read_text_files
 from cellcast.workspace import spread
 
 
@@ -111,7 +111,7 @@ def matrix_texts(cells: DataFrame, names: DataFrame | None = None, fill: str = "
 
 def write_matrices(texts: DataFrame, folder: str, name: str) -> DataFrame:
     """Write each matrix to ``<folder>/<name>/file=<file_name>/`` and return the stored files."""
-    path = child_path(folder, name)
+    path = claim_output(texts.sparkSession, folder, name)
     texts.withColumnRenamed("file_name", NAME_FOLDER).write.mode("overwrite").partitionBy(NAME_FOLDER).text(path)
     return read_text_files(texts.sparkSession, path)
 

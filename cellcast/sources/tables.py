@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cellcast.sources.files import child_path
+from cellcast.sources.files import child_path, claim_output
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_parquet(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``<folder>/<name>`` as Parquet and return the stored rows."""
-    path = child_path(folder, name)
+    path = claim_output(df.sparkSession, folder, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

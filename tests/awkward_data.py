@@ -273,8 +273,8 @@ def census() -> list[tuple]:
     ]
 
 
-def write(folder: Path, with_rows: bool = True) -> str:
-    """Write all tables into a folder and return its path."""
+def write(folder: Path, with_rows: bool = True, **other_rows: list) -> str:
+    """Write all tables into a folder, some of them with other rows, and return its path."""
     tables = {
         "conflict_events": (events, schemas.EVENT_REPORT),
         "event_revisions": (revisions, schemas.EVENT_REVISION),
@@ -289,5 +289,6 @@ def write(folder: Path, with_rows: bool = True) -> str:
         "census_records": (census, schemas.CENSUS),
     }
     for name, (records, schema) in tables.items():
-        pq.write_table(arrow_table(records() if with_rows else [], schema), folder / f"{name}.parquet")
+        rows = other_rows.get(name, records() if with_rows else [])
+        pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
     return str(folder)

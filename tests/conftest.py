@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from cellcast.session import build_session
 from tests import awkward_data
+from tests.support import QueryRunner
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +22,7 @@ def event_log(tmp_path_factory: pytest.TempPathFactory) -> Path:
 @pytest.fixture(scope="session")
 def spark(event_log: Path) -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -36,6 +38,13 @@ def spark(event_log: Path) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def runner(spark: SparkSession) -> Iterator[QueryRunner]:
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield QueryRunner(spark, pool)
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def many_ranges(spark: SparkSession) -> Iterator[None]:
     """Keep tiny tables in several partitions, so that work really crosses the borders between them."""
@@ -60,6 +69,13 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return awkward_data.write(tmp_path_factory.mktemp("empty"), with_rows=False)
 
 
+@pytest.fixture(scope="session")
+def one_event_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A single event, in the test period: there is nothing to fit anything on."""
+    lone = awkward_data.event(1, date_start="2022-03-01")
+    return awkward_data.write(tmp_path_factory.mktemp("one-event"), conflict_events=[lone])
+
+
 @pytest.fixture(params=["data_dir", "awkward_dir"])
 def folder(request: pytest.FixtureRequest) -> str:
     """The supplied tables, then the made-up awkward ones."""

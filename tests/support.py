@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import Executor, Future
 from contextlib import AbstractContextManager
 from pathlib import Path
 from unittest import mock
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cellcast import statements
+from cellcast.catalog import all_queries
 from cellcast.sources.files import Folder
 
 
@@ -28,6 +30,24 @@ def stop_before_publishing() -> AbstractContextManager:
     return mock.patch.object(Folder, "publish_text", side_effect=Stopped)
 
 
+class QueryRunner:
+    """Runs whole queries a few at a time: on such small tables a single one leaves most cores idle."""
+
+    def __init__(self, spark: SparkSession, pool: Executor):
+        self._spark, self._pool = spark, pool
+        self._queries = all_queries()
+        self._started: dict[tuple[str, str], Future] = {}
+
+    def start(self, name: str, data_dir: str) -> None:
+        if (name, data_dir) not in self._started:
+            query = self._queries[name]
+            self._started[name, data_dir] = self._pool.submit(lambda: query(self._spark, data_dir).toArrow())
+
+    def result(self, name: str, data_dir: str) -> pa.Table:
+        self.start(name, data_dir)
+        return self._started.pop((name, data_dir)).result()
+
+
 def arrow_table(records: Iterable[Sequence | dict], schema: T.StructType | str) -> pa.Table:
     """Records given as tuples, or as dicts that leave out their nulls."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -57,7 +57,7 @@ def test_commands_pick_up_what_others_wrote(inputs, tmp_path, caplog):
     main(["normalize-covariates", f"{first}/covariates", str(second)])
     main(["stencil", data, first])
     main(["rank", first, str(second), "--chi2-keep", "2"])
-    assert {path.name for path in second.iterdir()} == {"normalized", "by_chi2", "by_mutual_info"}
+    assert {path.name for path in second.glob("[!.]*")} == {"normalized", "by_chi2", "by_mutual_info"}
     assert "before and after scaling" in caplog.text and "Strongly correlated pairs" in caplog.text
 
 

@@ -64,9 +64,13 @@ def test_components_match_a_singular_value_decomposition(spark, tmp_path):
     )
 
 
-def test_components_refuse_missing_values(spark):
+@pytest.mark.parametrize("missing", [None, np.nan, np.inf])
+def test_fitting_refuses_missing_values(spark, missing):
+    df = table(spark, [(1.0,), (missing,)], "a double")
     with pytest.raises(ValueError, match="without null"):
-        Components.fit(table(spark, [(1.0,), (None,)], "a double"), ["a"], 1)
+        Components.fit(df, ["a"], 1)
+    with pytest.raises(ValueError, match="without null"):
+        StandardScaling.fit(df, ["a"])
 
 
 @pytest.mark.parametrize(("block_size", "visitors_per_task"), [(4096, 100_000), (16, 50)])

@@ -43,7 +43,7 @@ def test_bins_keep_order_and_isolate_heavy_values(spark, many_ranges):
     bins = with_value_bins(counts, ["k"], "v", "n", 20).toPandas().sort_values("v")
     assert bins["bin"].is_monotonic_increasing
     assert all(len(members) == 1 or members["n"].sum() <= 20 for _, members in bins.groupby("bin"))
-    assert all(len(members) == 1 for number, members in bins.groupby("bin") if number % 2)
+    assert all(len(members) == 1 for _, members in bins.groupby("bin") if members["alone"].any())
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)

@@ -15,7 +15,6 @@ from cellcast.operators.classifier import PROBABILITIES
 from cellcast.operators.pca import Components
 from cellcast.operators.series import along, with_lags, with_next_period, with_rolling
 from cellcast.plans.events.cleaning import raw_events
-from cellcast.plans.panel import queries
 from cellcast.plans.panel.bundle import BundleSettings, write_bundle
 from cellcast.plans.panel.features import COLUMNS, FEATURES, KEYS, Panel, PanelSettings
 from cellcast.plans.panel.scaled import SCALED
@@ -23,6 +22,24 @@ from tests import brute_force
 from tests.support import assert_same_rows, rows, stated, table
 
 SMALL = PanelSettings(grid=Grid(30, 20))
+QUERIES = [
+    "same_class_neighbours",
+    "approx_neighbour_graph",
+    "smote_oversample",
+    "undersample_classes",
+    "pca_loadings",
+    "pca_scores",
+    "panel_strong_correlations",
+    "panel_next_month_classifier",
+    "neighbour_embedding",
+]
+
+
+@pytest.fixture(scope="module")
+def result_of(runner, data_dir):
+    for name in QUERIES:
+        runner.start(name, data_dir)
+    return lambda name: runner.result(name, data_dir).to_pandas()
 
 
 @pytest.fixture(scope="module")
@@ -74,22 +91,22 @@ def test_any_day_of_a_month_starts_the_test_period_with_that_month(spark, awkwar
     ]
 
 
-def test_same_class_neighbours_are_exact(spark, data_dir, panel, train):
-    result = queries.same_class_neighbours(spark, data_dir).toPandas()
+def test_same_class_neighbours_are_exact(result_of, panel, train):
+    result = result_of("same_class_neighbours")
     assert set(result["label"]) == {1, 2, 3}
     for label, found in result.groupby("label"):
         members = train[train["label"] == label]
         assert_true_neighbours(found, panel, members, members, 5)
 
 
-def test_the_neighbour_graph_links_all_eventful_rows_to_train_rows(spark, data_dir, panel, train):
-    result = queries.approx_neighbour_graph(spark, data_dir).toPandas()
+def test_the_neighbour_graph_links_all_eventful_rows_to_train_rows(result_of, panel, train):
+    result = result_of("approx_neighbour_graph")
     assert_true_neighbours(result, panel, panel[panel["events"] > 0], train[train["events"] > 0], 15)
     assert list(result["split"]) == list(at(panel, result)["split"])
 
 
-def test_oversampling_fills_every_shortfall_within_reach(spark, data_dir, train):
-    result = queries.smote_oversample(spark, data_dir).toPandas().sort_values(KEYS)
+def test_oversampling_fills_every_shortfall_within_reach(result_of, train):
+    result = result_of("smote_oversample").sort_values(KEYS)
     sizes = train["label"].value_counts()
     assert set(result["class_size_after"]) == {sizes[0]}
     assert result.groupby("label")["n_children"].sum().to_dict() == (sizes[0] - sizes.drop(0)).to_dict()
@@ -99,8 +116,8 @@ def test_oversampling_fills_every_shortfall_within_reach(spark, data_dir, train)
         np.testing.assert_allclose(found["reach"], nearest_distances(members, members, 5)[:, -1], rtol=1e-8)
 
 
-def test_undersampling_draws_real_train_rows(spark, data_dir, train):
-    result = queries.undersample_classes(spark, data_dir).toPandas()
+def test_undersampling_draws_real_train_rows(result_of, train):
+    result = result_of("undersample_classes")
     sizes = train["label"].value_counts()
     assert sorted(zip(result["label"], result["draw_no"])) == [
         (label, n + 1) for label in range(4) for n in range(sizes.min())
@@ -110,8 +127,8 @@ def test_undersampling_draws_real_train_rows(spark, data_dir, train):
     assert not result.duplicated(KEYS).any()
 
 
-def test_components_are_eigenvectors_and_scores_are_projections(spark, data_dir, panel, train):
-    fitted = queries.pca_loadings(spark, data_dir).toPandas()
+def test_components_are_eigenvectors_and_scores_are_projections(result_of, panel, train):
+    fitted = result_of("pca_loadings")
     loadings = fitted.pivot(index="component", columns="feature", values="loading")[FEATURES].to_numpy()
     ratios = fitted.groupby("component")["variance_ratio"].first().to_numpy()
     covariance = train[SCALED].cov().to_numpy()
@@ -119,23 +136,24 @@ def test_components_are_eigenvectors_and_scores_are_projections(spark, data_dir,
     np.testing.assert_allclose(loadings @ covariance, (ratios * covariance.trace())[:, None] * loadings, atol=1e-9)
     assert (np.diff(ratios) <= 0).all() and (loadings.max(axis=1) >= -loadings.min(axis=1)).all()
 
-    scores = queries.pca_scores(spark, data_dir).toPandas().sort_values(KEYS)
+    scores = result_of("pca_scores").sort_values(KEYS)
     eventful = panel.loc[panel["events"] > 0, SCALED].to_numpy()
     np.testing.assert_allclose(scores.filter(like="pc"), eventful @ loadings.T, atol=1e-6)
     np.testing.assert_allclose(scores["score_norm"], np.linalg.norm(eventful, axis=1))
 
 
-def test_strong_correlations_match_brute_force(spark, data_dir, train):
-    columns = train[[*FEATURES, "label"]].round(6)
-    taus = {(a, b): brute_force.kendall_tau(columns[a], columns[b]) for a, b in combinations(columns, 2)}
+def test_strong_correlations_match_brute_force(result_of, train):
+    columns = train[[*FEATURES, "label"]].round(6).reset_index(drop=True)
+    counts = {pair: columns.value_counts(list(pair)).reset_index() for pair in combinations(columns, 2)}
+    taus = {pair: brute_force.kendall_tau(*cells.to_numpy().T) for pair, cells in counts.items()}
     expected = [(*pair, pytest.approx(tau)) for pair, tau in sorted(taus.items()) if abs(tau) >= 0.65]
-    assert expected and rows(queries.panel_strong_correlations(spark, data_dir)) == expected
+    assert expected and sorted(result_of("panel_strong_correlations").itertuples(index=False)) == expected
 
 
-def test_the_classifier_beats_the_class_shares_on_the_test_period(spark, data_dir):
+def test_the_classifier_beats_the_class_shares_on_the_test_period(result_of, data_dir):
     forecast = stated("forecast_panel", data_dir).to_pandas().sort_values(KEYS)
     shares = forecast.loc[forecast["split"] == "train", "next_label"].value_counts(normalize=True).sort_index()
-    result = queries.panel_next_month_classifier(spark, data_dir).toPandas().sort_values(KEYS)
+    result = result_of("panel_next_month_classifier").sort_values(KEYS)
     actual, predicted = result["next_label"], result[PROBABILITIES].to_numpy()
     assert list(actual) == list(forecast.loc[forecast["split"] == "test", "next_label"])
     np.testing.assert_allclose(predicted.sum(axis=1), 1)
@@ -145,8 +163,8 @@ def test_the_classifier_beats_the_class_shares_on_the_test_period(spark, data_di
     )
 
 
-def test_the_embedding_places_every_row_near_similar_train_rows(spark, data_dir, panel):
-    result = queries.neighbour_embedding(spark, data_dir).toPandas().sort_values(KEYS)
+def test_the_embedding_places_every_row_near_similar_train_rows(result_of, panel):
+    result = result_of("neighbour_embedding").sort_values(KEYS)
     np.testing.assert_array_equal(result[[*KEYS, "split", "label"]], panel[[*KEYS, "split", "label"]])
     layout, features = result[["dim1", "dim2"]].to_numpy(), panel[SCALED].to_numpy()
     assert np.isfinite(layout).all()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ from cellcast.operators.kendall import approximate_kendall, kendall_matrix, kend
 from cellcast.operators.profiling import approximate_cardinalities
 from cellcast.operators.selection import best_features, chi2_scores, mutual_information
 from cellcast.plans.profiling import queries
+from cellcast.plans.steps.statistics import LAP_DURATIONS, strongly_related_sectors
 from tests import brute_force
 from tests.support import rows, run_sql, stated, table
 
@@ -147,3 +148,11 @@ def test_event_correlations_are_close(spark, folder):
             a, b, len(events), pytest.approx(brute_force.kendall_tau(events[a], events[b]), abs=0.01)
         ) for a, b in sorted(pairs)
     ]
+
+
+def test_strongly_related_sectors_match_brute_force(spark, data_dir):
+    laps = run_sql("SELECT * FROM race_laps", data_dir).to_pandas()
+    complete = {(a, b): laps.dropna(subset=[a, b]) for a, b in product(sorted(LAP_DURATIONS), repeat=2)}
+    taus = [(a, b, len(both), brute_force.kendall_tau(both[a], both[b])) for (a, b), both in complete.items()]
+    expected = [(*pair, pytest.approx(tau)) for *pair, tau in taus if abs(tau) >= 0.65]
+    assert rows(strongly_related_sectors(spark, data_dir)) == expected

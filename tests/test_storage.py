@@ -17,6 +17,7 @@ from cellcast.plans.events.files import EVENT_DELIVERY, export_sorted, ingest
 from cellcast.plans.events.store import EventStore, apply_revisions
 from cellcast.plans.heatmap.refresh import StoredHeatmap
 from cellcast.plans.heatmap.severity import heatmap
+from cellcast.plans.profiling.census import read_census
 from cellcast.plans.racing.exports import LapArchive, export_season
 from cellcast.plans.racing.laps import RaceTables
 from cellcast.sources.csv import write_csv
@@ -45,6 +46,17 @@ def test_writers_never_aim_at_the_folder_itself(name):
         child_path("/data", name)
 
 
+def test_writers_replace_their_own_output_but_nobody_elses(spark, tmp_path):
+    write_csv(spark.range(5), str(tmp_path), "ours")
+    assert write_csv(spark.range(2), str(tmp_path), "ours").count() == 2
+
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs/thesis.txt").write_text("irreplaceable")
+    with pytest.raises(FileExistsError, match="theirs"):
+        write_csv(spark.range(2), str(tmp_path), "theirs")
+    assert (tmp_path / "theirs/thesis.txt").exists()
+
+
 def test_files_are_laid_out_unchanged_and_stay_inside_their_folder(spark, tmp_path):
     files = awkward_data.event_files()
     folder = unpack_files(table(spark, files, awkward_data.FILES), str(tmp_path / "with space"))
@@ -101,6 +113,13 @@ def test_events_are_read_from_csv_by_column_name(spark, tmp_path):
     assert rows(events) == [(3, -1.5, "a\nb"), (None, None, None)]
 
 
+def test_unlisted_census_columns_get_their_types_from_their_values(spark, tmp_path):
+    (tmp_path / "census.csv").write_text("Age,capital-gain,children,city,blank\n30,1.5,2,7,\n ?,3,NA, Lima,\n")
+    census = read_census(spark, str(tmp_path / "census.csv"))
+    assert [data_type for _, data_type in census.dtypes] == ["int", "double", "bigint", "string", "string"]
+    assert rows(census) == [(30, 1.5, 2, "7", None), (None, 3.0, None, " Lima", None)]
+
+
 def test_sorted_files_follow_the_order_by_name(spark, awkward_dir, tmp_path, many_ranges):
     raw = raw_events(spark, awkward_dir)
     export_sorted(raw, str(tmp_path))
