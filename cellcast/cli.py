@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from cellcast.catalog import all_queries
 from cellcast.functions.grid import WORLD, Grid
+from cellcast.operators.distributions import HISTOGRAM_BINS, Measures
 from cellcast.operators.splits import TEST_START, TRAIN
 from cellcast.operators.spreading import Attribution
 from cellcast.plans.archive import frames, layers
@@ -29,8 +31,10 @@ from cellcast.plans.stencil import forecast, ranking
 from cellcast.plans.stencil.training import StencilSet
 from cellcast.reporting import log_table
 from cellcast.session import build_session
+from cellcast.sources.csv import read_table_or_csv, write_csv
 from cellcast.sources.files import child_path, read_all_files
-from cellcast.sources.tables import write_parquet
+from cellcast.sources.shapes import read_shapes
+from cellcast.sources.tables import read_table, write_parquet
 from cellcast.streaming.jobs import ingest_files
 
 log = logging.getLogger(__name__)
@@ -71,8 +75,21 @@ def _revise(spark: SparkSession, args: Arguments) -> None:
 
 def _bundle(spark: SparkSession, args: Arguments) -> None:
     """Write model-ready train and test sets."""
-    panel = PanelSettings(Grid(*args.grid), args.cap_quantile, test_start=args.test_start)
-    settings = BundleSettings(panel, args.balancing, args.components, args.embedding_dimensions, args.seed)
+    panel = PanelSettings(
+        grid=Grid(*args.grid),
+        cap_quantile=args.cap_quantile,
+        label_edges=tuple(args.label_edges),
+        test_start=args.test_start,
+        cap_from_train=args.cap_from_train,
+    )
+    settings = BundleSettings(
+        panel=panel,
+        balancing=args.balancing,
+        components=args.components,
+        embedding_dimensions=args.embedding_dimensions,
+        seed=args.seed,
+        next_month_labels=args.next_month_labels,
+    )
     write_bundle(read_events(spark, args.events), args.output, settings, source=args.events)
 
 
@@ -89,7 +106,8 @@ def _covariates(spark: SparkSession, args: Arguments) -> None:
         indicators = spark.read.parquet(args.indicators)
     else:
         indicators = read_indicator_files(spark, dict(zip(INDICATORS.values(), args.indicator_files)))
-    cells = grids.covariate_cells(spark.read.parquet(args.shapes), indicators, args.year)
+    shapes = read_shapes(spark, args.shapes, args.code_property, args.name_property)
+    cells = grids.covariate_cells(shapes, indicators, args.year)
     grids.write_covariates(cells, args.output, args.year)
     grids.export_normalized(cells, args.output)
 
@@ -145,6 +163,24 @@ def _profile(spark: SparkSession, args: Arguments) -> None:
     log_table(log, "Columns", profile_report(read_census(spark, args.records)).orderBy("position"))
 
 
+def _distributions(spark: SparkSession, args: Arguments) -> None:
+    """Write the numbers behind a histogram of some columns: summaries, moments, bins and density curves."""
+    measures = Measures.of((read_table_or_csv(spark, args.table, StructType(), infer_others=True), args.columns))
+    results = {
+        "summary": measures.describe(),
+        "moments": measures.moments(),
+        "histograms": measures.histograms(args.bins),
+        "density_curves": measures.density_curves(bins=args.bins),
+    }
+    for name, result in results.items():
+        write_csv(result, args.output, f"{name}.csv")
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Export a table of a data folder as CSV with a header."""
+    write_csv(read_table(spark, args.data, args.table), args.output, f"{args.table}.csv")
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run any query on a data folder, and show or store its result."""
     result = all_queries()[args.name](spark, args.data)
@@ -179,6 +215,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--grid", **grid)
     command.add_argument("--cap-quantile", type=float, default=CAP_QUANTILE)
     command.add_argument("--test-start", type=date.fromisoformat, default=TEST_START)
+    command.add_argument("--cap-from-train", action="store_true", help="keep the test period out of the cap")
+    command.add_argument("--label-edges", type=float, nargs="+", default=defaults.panel.label_edges)
+    command.add_argument("--next-month-labels", action="store_true", help="label rows with the next month's class")
     command.add_argument("--balancing", choices=BALANCING_METHODS)
     command.add_argument("--components", type=int, default=defaults.components)
     command.add_argument("--embedding-dimensions", type=int, default=defaults.embedding_dimensions, help="0 for none")
@@ -188,7 +227,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--grid", **grid)
     command.add_argument("--attribution", type=Attribution, choices=list(Attribution), default=Attribution.MONTH_STARTS)
 
-    command = job("covariates", _covariates, shapes="Parquet table of country shapes", output=_OUTPUT)
+    command = job("covariates", _covariates, shapes="country shapes as a Parquet table or GeoJSON", output=_OUTPUT)
+    command.add_argument("--code-property", default="country_code", help="where GeoJSON features keep their code")
+    command.add_argument("--name-property", default="country_name", help="where GeoJSON features keep their name")
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--indicators", help="Parquet table of both indicators")
     source.add_argument("--indicator-files", nargs=2, metavar=("GDP_CSV", "DENSITY_CSV"))
@@ -217,6 +258,11 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--parts-per-step", type=int, help="how many seasons and types to make safe at a time")
 
     job("profile", _profile, records="Parquet table, or CSV with a header")
+    job("export", _export, data=_DATA, table="name of the table", output=_OUTPUT)
+
+    command = job("distributions", _distributions, table="Parquet table, or CSV with a header", output=_OUTPUT)
+    command.add_argument("columns", nargs="+")
+    command.add_argument("--bins", type=int, default=HISTOGRAM_BINS)
 
     command = job("query", _query, data=_DATA)
     command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of %(choices)s")

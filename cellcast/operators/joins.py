@@ -42,8 +42,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def pair_by_key(features: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put separately stored features and targets side by side. Reading fails if a row lacks its partner."""
-    paired = features.withColumn("_left", F.lit(1)).join(targets.withColumn("_right", F.lit(1)), list(keys), "full")
+    """Put separately stored features and targets side by side.
+
+    Reading the result fails unless every key occurs exactly once in both tables.
+    """
+    both = union_by_name([features.withColumn("_feature", F.lit(1)), targets.withColumn("_target", F.lit(1))])
+    values = [F.max(named(name)).alias(name) for name in both.drop(*keys, "_feature", "_target").columns]
+    one_each = ((F.count("_feature") == 1) & (F.count("_target") == 1)).alias("_paired")
     complaint = F.concat(F.lit("Features and targets don't pair up at "), F.to_json(F.struct(*keys)))
-    check = F.assert_true(F.col("_left").eqNullSafe(F.col("_right")), complaint)
-    return paired.where(check.isNull()).drop("_left", "_right")
+    paired = both.groupBy(*keys).agg(one_each, *values)
+    return paired.where(F.assert_true("_paired", complaint).isNull()).drop("_paired")

@@ -19,7 +19,7 @@ from cellcast.functions.grid import WORLD, Grid
 from cellcast.functions.levels import LABEL_EDGES, classify, settled
 from cellcast.operators.joins import broadcast_if_small
 from cellcast.operators.series import along, densify, every_month, fill_gaps, with_lags, with_next_period, with_rolling
-from cellcast.operators.splits import TEST_START, split_by_date
+from cellcast.operators.splits import TEST_START, TRAIN, split_by_date
 from cellcast.plans.events.cleaning import CAP_QUANTILE, capped_deaths, clean, death_cap, tally
 from cellcast.workspace import checkpoint, checkpoint_observing, run_together, spread
 
@@ -42,10 +42,13 @@ FEATURES = ["cell_id", *TOTALS, *HISTORY, *CALENDAR]
 
 @dataclass(frozen=True)
 class PanelSettings:
+    """The outlier cap is learned from all events unless ``cap_from_train`` keeps the test period out of it."""
+
     grid: Grid = WORLD
     cap_quantile: float = CAP_QUANTILE
     label_edges: tuple[float, ...] = LABEL_EDGES
     test_start: date = TEST_START
+    cap_from_train: bool = False
 
     def label_and_split(self) -> dict[str, Column]:
         """``label`` from the month's own deaths and ``split`` from the month, ready for ``withColumns``."""
@@ -77,8 +80,10 @@ class MonthlyTotals:
             first=F.min(index),
             last=F.max(index),
         )
+        in_train = split_by_date(F.col("month"), settings.test_start) == TRAIN
+        cap = death_cap(tallied.where(in_train) if settings.cap_from_train else tallied, settings.cap_quantile)
         rows = spread(tallied, "cell_id").groupBy(KEYS).agg(
-            capped_deaths(death_cap(tallied, settings.cap_quantile)).alias("deaths"),
+            capped_deaths(cap).alias("deaths"),
             F.sum("events").alias("events"),
             F.sum("deaths_civilians").alias("deaths_civilians"),
             (F.sum("latitude") / F.sum("events")).alias("lat_mean"),
@@ -149,3 +154,9 @@ class Panel:
             self.idle.where(has_next).withColumn("next_label", F.col("label")),
             self.totals,
         )
+
+    def labelled_by_next_month(self) -> Panel:
+        """The forecast set with next month's class as its ``label``."""
+        forecast = self.forecast_set()
+        halves = (forecast.active, forecast.idle)
+        return Panel(*(df.withColumn("label", F.col("next_label")).drop("next_label") for df in halves), self.totals)

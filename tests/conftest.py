@@ -12,6 +12,8 @@ from cellcast.session import build_session
 from tests import awkward_data
 from tests.support import QueryRunner
 
+UNLOGGED_EVENTS = ["JobStart", "StageSubmitted", "StageCompleted", "TaskStart", "TaskEnd"]
+
 
 @pytest.fixture(scope="session")
 def event_log(tmp_path_factory: pytest.TempPathFactory) -> Path:
@@ -29,6 +31,7 @@ def spark(event_log: Path) -> Iterator[SparkSession]:
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(event_log),
         "spark.eventLog.compress": "false",
+        "spark.eventLog.excludedPatterns": ",".join(f"SparkListener{event}" for event in UNLOGGED_EVENTS),
         # Far from UTC and with summer time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }

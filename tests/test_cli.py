@@ -43,6 +43,8 @@ def inputs(spark, awkward_dir, tmp_path_factory):
         ("forecast {data} {out}", ["model/forest", "test_predictions", "forecast/file=forecast_grid.csv"]),
         ("season {data} 2024 R Q --output {out}", ["laps_2024_R.csv", "laps_2024_Q.csv"]),
         ("archive-laps {data} {out}", ["manifests"]),
+        ("export {data} race_laps {out}", ["race_laps.csv"]),
+        ("distributions {files}/events.csv {out} best deaths_civilians --bins 4", ["summary.csv", "histograms.csv"]),
         ("query {data} cleaning_audit --output {out}", ["cleaning_audit"]),
     ],
 )

@@ -129,11 +129,12 @@ def test_components_match_a_flood_fill(spark, tile_side):
     assert rows(labelled) == sorted(expected)
 
 
-def test_pairing_fails_when_a_partner_is_absent(spark):
+def test_pairing_fails_when_a_partner_is_absent_or_repeated(spark):
     features, targets = table(
         spark, [(1, 0.5), (2, 0.25)], "k int, x double"
     ), table(spark, [(2, 1), (1, 0)], "k int, y int")
     assert rows(joins.pair_by_key(features, targets, ["k"])) == [(1, 0.5, 0), (2, 0.25, 1)]
-    for sides in [(features, targets.where("k = 1")), (features.where("k = 1"), targets)]:
+    twice = targets.union(targets.where("k = 2"))
+    for sides in [(features, targets.where("k = 1")), (features.where("k = 1"), targets), (features, twice)]:
         with pytest.raises(PySparkException, match='pair up at {"k":2}'):
             joins.pair_by_key(*sides, ["k"]).count()

@@ -18,7 +18,9 @@ from cellcast.plans.events.cleaning import raw_events
 from cellcast.plans.panel.bundle import BundleSettings, write_bundle
 from cellcast.plans.panel.features import COLUMNS, FEATURES, KEYS, Panel, PanelSettings
 from cellcast.plans.panel.scaled import SCALED
+from cellcast.sources.schemas import EVENT_REPORT
 from tests import brute_force
+from tests.awkward_data import event
 from tests.support import assert_same_rows, rows, stated, table
 
 SMALL = PanelSettings(grid=Grid(30, 20))
@@ -216,6 +218,15 @@ def test_a_rerun_replaces_the_bundle_and_leaves_other_files_alone(spark, awkward
     assert (tmp_path / "notes.txt").exists() and not (tmp_path / "embedding").exists()
 
 
+def test_a_bundle_can_keep_the_future_out_of_its_train_rows(spark, tmp_path):
+    deaths = {"2021-10-01": 30, "2021-11-01": 2, "2021-12-01": 10, "2022-01-01": 1, "2022-02-01": 9000}
+    events = [event(1, date_start=day, best=best) for day, best in deaths.items()]
+    panel_settings = PanelSettings(Grid(1, 1), cap_quantile=0.75, cap_from_train=True)
+    settings = BundleSettings(panel_settings, embedding_dimensions=0, next_month_labels=True)
+    written = write_bundle(table(spark, events, EVENT_REPORT), str(tmp_path), settings).panel
+    assert rows(written.select("split", "deaths", "label")) == [("test", 1, 2), ("train", 2, 2), ("train", 20, 1)]
+
+
 def test_a_bundle_writes_nothing_if_a_column_is_absent(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="deaths_civilians"):
         write_bundle(raw_events(spark, awkward_dir).drop("deaths_civilians"), str(tmp_path))

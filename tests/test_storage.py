@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 from collections import Counter
 from itertools import product
 
@@ -23,10 +24,11 @@ from cellcast.plans.racing.laps import RaceTables
 from cellcast.sources.csv import write_csv
 from cellcast.sources.files import child_path, read_all_files, unpack_files
 from cellcast.sources.schemas import EVENT_REPORT
+from cellcast.sources.shapes import read_shapes
 from cellcast.sources.snapshots import SnapshotTable
 from cellcast.sources.tables import read_table
 from tests import awkward_data
-from tests.awkward_data import event
+from tests.awkward_data import box, event
 from tests.support import Stopped, assert_same_rows, rows, stated, stop_before_publishing, table
 
 
@@ -120,6 +122,22 @@ def test_unlisted_census_columns_get_their_types_from_their_values(spark, tmp_pa
     assert rows(census) == [(30, 1.5, 2, "7", None), (None, 3.0, None, " Lima", None)]
 
 
+def test_geojson_shapes_are_split_into_polygons(spark, tmp_path):
+    def feature(code, kind, coordinates):
+        return {"properties": {"iso": code, "area": 1.5}, "geometry": {"type": kind, "coordinates": coordinates}}
+
+    polygons = [[box(0, 0, 4, 4), box(1, 1, 2.5, 2)], [box(5, 5, 6, 6)], [box(7, 7, 8, 8)]]
+    first, *islands = [[[[point["x"], point["y"]] for point in ring] for ring in rings] for rings in polygons]
+    features = [
+        feature("AAA", "Polygon", first), feature("BBB", "MultiPolygon", islands), feature("C", "Point", [0, 0])
+    ]
+    (tmp_path / "world.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=1))
+
+    shapes = read_shapes(spark, str(tmp_path / "world.geojson"), code_property="iso").toArrow().to_pydict()
+    assert (shapes["country_code"], shapes["rings"]) == (["AAA", "BBB", "BBB"], polygons)
+    assert len(set(shapes["shape_id"])) == 3
+
+
 def test_sorted_files_follow_the_order_by_name(spark, awkward_dir, tmp_path, many_ranges):
     raw = raw_events(spark, awkward_dir)
     export_sorted(raw, str(tmp_path))
