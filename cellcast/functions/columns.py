@@ -40,6 +40,11 @@ def each_of(numbers: range) -> Column:
     return F.explode(F.expr(f"slice(sequence({numbers.start}, {numbers.stop}), 1, {len(numbers)})"))
 
 
+def computed_once(value: Column) -> Column:
+    """Shield a costly expression. Spark would otherwise copy it into every filter that mentions its column."""
+    return F.explode_outer(F.array(value))
+
+
 def lookup(values: Iterable[int], position: Column) -> Column:
     """The entry of a list of integers at a position from 0, or 0 if there is none."""
     return F.coalesce(F.get(array_of(map(str, values)), position), F.lit(0))

@@ -18,6 +18,7 @@ from cellcast.functions.columns import sql_number
 MICROS_PER_SECOND = 1_000_000
 
 _DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_EXTREME_EXPONENT = r"[eE][+-]?0*+[0-9]{4}"
 _PLAIN_INTEGER = r"^-?[0-9]{1,18}\z"
 
 
@@ -58,13 +59,12 @@ def parse_number(text: Column) -> Column:
 
 def parse_integer(text: Column, data_type: T.DataType | str = "bigint") -> Column:
     """The whole number that a text spells (``3``, ``3.0``, ``3e2``) if it fits the type, else null."""
+    # A decimal keeps all 19 digits of a large id, but would choke on an extreme exponent.
+    rounded = F.when(text.rlike(_EXTREME_EXPONENT), 0).otherwise(text.try_cast("decimal(19,0)").try_cast("bigint"))
+    # Rounding changed nothing if the digits between the outer zeros are still the same.
     digits = F.btrim(F.regexp_replace(text, r"[eE].*|[^0-9]", ""), F.lit("0"))
-    # Decimals keep all 19 digits of a large id. Rounding changed nothing if the digits are the same.
-    rounded = F.when(F.abs(text.try_cast("double")).between(1, 1e19), text.try_cast("decimal(38,0)"))
-    unchanged = F.btrim(F.abs(rounded).cast("string"), F.lit("0")) == digits
-    whole = F.when(digits == "", 0).when(unchanged, rounded.try_cast("bigint"))
-    parsed = F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint")).when(text.rlike(_DECIMAL_NUMBER), whole)
-    return parsed.try_cast(data_type)
+    is_whole = text.rlike(_DECIMAL_NUMBER) & (F.btrim(rounded.cast("string"), F.lit("-0")) == digits)
+    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint")).when(is_whole, rounded).try_cast(data_type)
 
 
 def parse_as(text: Column, data_type: T.DataType) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cellcast.functions.grid import Grid
 from cellcast.functions.numbers import is_finite
 from cellcast.operators.joins import broadcast_if_small
-from cellcast.workspace import checkpoint_observing
+from cellcast.workspace import checkpoint_observing, spread
 
 # Flat tiles: a horizontal ray meets few edges in a thin band, however wide the band is.
 TILES = Grid(rows=180, cols=36)
@@ -75,10 +75,9 @@ class PolygonIndex:
         """
         west, east = F.least("x1", "x2"), F.greatest("x1", "x2")
         in_reach = F.filter("edges", lambda edge: grid.column(F.greatest(edge.x1, edge.x2)) >= F.col("_tile"))
+        bands = F.sequence(grid.row_south(F.col("y1")), grid.row_south(F.col("y2")))
         tiles = (
-            ring_edges(shapes, rings)
-            .withColumn("_band", F.explode(F.sequence(grid.row_south(F.col("y1")), grid.row_south(F.col("y2")))))
-            .repartition("_band")
+            spread(ring_edges(shapes, rings).withColumn("_band", F.explode(bands)), "_band")
             .groupBy("_band", "shape", "ring")
             .agg(
                 F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),

@@ -8,8 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.functions.columns import require_columns
-from cellcast.functions.numbers import finite_or_null, parse_integer, parse_number
+from cellcast.functions.columns import array_of, require_columns
+from cellcast.functions.numbers import finite_or_null, is_finite, parse_integer, parse_number
 from cellcast.operators.cleaning import normalize_names
 from cellcast.operators.joins import union_by_name
 from cellcast.sources.csv import read_csv_as_text
@@ -57,11 +57,8 @@ def values_in(indicators: DataFrame, year: int = BASE_YEAR) -> DataFrame:
 
 def with_values_of_year(df: DataFrame, indicators: DataFrame, year: Column) -> DataFrame:
     """Add each indicator as a struct of ``value`` and ``year``: the latest known one up to the row's own year."""
-    readings = [
-        F.struct(F.lit(number).alias("year"), finite_or_null(F.col(f"y{number}")).alias("value"))
-        for number in years_of(indicators)
-    ]
-    histories = _last_lines(indicators, F.filter(F.array(*readings), lambda reading: reading.value.isNotNull()))
+    readings = array_of(f"named_struct('year', {number}, 'value', y{number})" for number in years_of(indicators))
+    histories = _last_lines(indicators, F.filter(readings, lambda reading: is_finite(reading.value)))
     latest = {
         column: F.try_element_at(F.filter(column, lambda reading: reading.year <= year), F.lit(-1))
         for column in INDICATORS

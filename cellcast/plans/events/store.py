@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellcast.functions.columns import present
 from cellcast.operators.joins import latest_per_key, union_by_name
 from cellcast.sources.snapshots import SnapshotTable
+from cellcast.workspace import checkpoint
 
 REVISIONS_TABLE = "event_revisions"
 REVISION_ORDER = ("revised_at", "revision_id")
@@ -18,7 +19,7 @@ _SETTLED, _PENDING, _LEDGER = "settled", "pending", "ledger"
 def apply_revisions(events: DataFrame, revisions: DataFrame) -> DataFrame:
     """The events after each one's latest revision has replaced, added or withdrawn it."""
     needed = revisions.select(*dict.fromkeys([*present(revisions, events.columns), "withdrawn", *REVISION_ORDER]))
-    return _overlay(events, latest_per_key(needed, ["event_id"], REVISION_ORDER))
+    return _overlay(events, checkpoint(latest_per_key(needed, ["event_id"], REVISION_ORDER)))
 
 
 def _overlay(events: DataFrame, winners: DataFrame) -> DataFrame:

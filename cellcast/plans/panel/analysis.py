@@ -18,7 +18,7 @@ from cellcast.plans.panel.features import CALENDAR, FEATURES, HISTORY, KEYS, TOT
 from cellcast.plans.panel.scaled import ScaledPanel
 from cellcast.sources.split_sets import write_splits
 from cellcast.sources.tables import small_table
-from cellcast.workspace import checkpoint
+from cellcast.workspace import checkpoint, spread
 
 # Counts are heavy-tailed, so the classifier's bins double in width.
 _COUNT_EDGES = (0, 1, 2, 4, 8, 16, 32, 64, 128, 256, 512)
@@ -56,7 +56,7 @@ def strong_correlations(panel: Panel, threshold: float = STRONG) -> DataFrame:
         pairs = [tuple(sorted(pair, key=order.index)) for pair in family]
         patterns = train.groupBy(*dict.fromkeys(name for pair in pairs for name in pair)).count()
         patterns = patterns.withColumns({name: settled(F.col(name)) for name in float_columns(patterns)})
-        tables.append(pair_counts(patterns, pairs, weight="count"))
+        tables.append(pair_counts(spread(patterns, *patterns.columns), pairs, weight="count"))
     return kendall_tau(union_by_name(tables), PAIR).where(is_strong(F.col("tau"), threshold)).drop("n")
 
 

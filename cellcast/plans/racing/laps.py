@@ -88,7 +88,8 @@ def driving_summaries(index: IntervalIndex, telemetry: DataFrame) -> DataFrame:
         "n_brakes": brake.isNotNull().cast("int"),
     }
     totals = index.summarize(telemetry, "time_us", sums, maxima={"max_throttle": finite_or_null(F.col("throttle"))})
-    return totals.select(
+    # Spark can split a hot key in a join with stored rows, but not in one straight out of an aggregation.
+    return (totals if totals.isStreaming else checkpoint(totals)).select(
         *index.interval,
         "n_samples",
         F.try_divide("speed", "n_speeds").alias("avg_speed"),
@@ -112,7 +113,7 @@ def with_conditions(race: RaceTables) -> DataFrame:
     weathered, summaries = run_together(
         race.laps.sparkSession,
         lambda: with_nearest_weather(race.laps, race.weather),
-        lambda: checkpoint(driving_summaries(lap_index(race.laps), race.telemetry)),
+        lambda: driving_summaries(lap_index(race.laps), race.telemetry),
     )
     return with_summaries(weathered, summaries)
 

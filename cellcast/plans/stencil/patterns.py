@@ -22,6 +22,7 @@ from cellcast.operators.stencil import CROSS, DIRECTIONS, NEXT_FRAME, Offset, bl
 from cellcast.plans.heatmap.series import HeatmapSeries
 from cellcast.plans.stencil.training import COVARIATES
 from cellcast.sources.tables import small_table
+from cellcast.workspace import spread
 
 
 def _total(*within: str) -> Column:
@@ -64,7 +65,8 @@ def wide_stencil(series: HeatmapSeries, radius: int = 2) -> DataFrame:
     square = block(radius)
     ring_of = {name: max(abs(offset.rows), abs(offset.cols)) for name, offset in square.items()}
     rings = {ring: [name for name in square if ring_of[name] == ring] for ring in range(1, radius + 1)}
-    seen = gather(series.active_levels(), "level", {**square, "next_level": NEXT_FRAME}, series.grid)
+    # With a frame's cells in one task, overlapping squares are merged before they are shuffled.
+    seen = gather(spread(series.active_levels(), "frame"), "level", {**square, "next_level": NEXT_FRAME}, series.grid)
     neighbours = array_of(name for name in square if ring_of[name] > 0)
     return (
         seen.where(F.array_max(array_of(square)) > 0)

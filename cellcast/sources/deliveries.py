@@ -14,24 +14,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellcast.functions.numbers import parse_as
-from cellcast.functions.text import NULL_SPELLINGS, lower_case, mark_to_null, strip
+from cellcast.functions.columns import computed_once
+from cellcast.functions.text import NULL_SPELLINGS, lower_case, strip
+from cellcast.operators.cleaning import coerce_types
 
 OK = "ok"
 
-_BYTE_ORDER_MARK = r"\x{FEFF}"
 # Possessive repeats never backtrack, so matching takes linear time and no stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A{_BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_BYTE_ORDER_MARK = r"\x{FEFF}"
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_AT_FIELD_START = rf"(?<![^,\n{_BYTE_ORDER_MARK}])"
+_BEFORE_RECORD = rf"\G(?:\A{_BYTE_ORDER_MARK})?+(?:\r?\n)*+"
+_RECORD = rf'{_BEFORE_RECORD}((?:[^"\r\n]++|{_AT_FIELD_START}{_QUOTED}|"|\r(?!\n))++)'
+_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
+
+_NULL_FIELDS = [*NULL_SPELLINGS, *(f'"{spelling}"' for spelling in NULL_SPELLINGS)]
 
 
 def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+
+
+def _text_or_null(field: Column) -> Column:
+    return F.when(~field.isin(_NULL_FIELDS), _unquote(field))
 
 
 @dataclass(frozen=True)
@@ -56,7 +66,7 @@ class DeliveryFormat:
             .otherwise(OK)
         )
         return (
-            files.withColumn("header", F.when(first_record != "", names).otherwise(F.array()))
+            files.withColumn("header", computed_once(F.when(first_record != "", names).otherwise(F.array())))
             .withColumn("missing", F.array_except(F.lit(sorted(self.required)), header))
             .withColumn("status", status)
             .withColumn("records", F.filter(F.regexp_extract_all("file_text", F.lit(_RECORD)), lambda _, at: at > 0))
@@ -83,19 +93,19 @@ class DeliveryFormat:
 
     def accepted(self, files: DataFrame) -> DataFrame:
         """The usable records, typed by the schema, each with its ``file_name``. Short ones are padded."""
-        positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in self.schema.names))
-        fields = F.transform(_raw_fields(F.col("record")), lambda field: mark_to_null(_unquote(field), NULL_SPELLINGS))
+        positions = F.transform(F.lit(self.schema.names), lambda name: F.array_position("header", name).cast("int") - 1)
+        texts = F.transform("positions", lambda at: _text_or_null(F.get("fields", at)))
         records = (
             self._inspect(files)
             .where(F.col("status") == OK)
             .select("file_name", "records", positions.alias("positions"), F.size("header").alias("n_columns"))
             .select("file_name", "positions", "n_columns", F.explode("records").alias("record"))
-            .where(F.size(_raw_fields(F.col("record"))) <= F.col("n_columns"))
-            .withColumn("fields", fields)
+            .withColumn("fields", computed_once(_raw_fields(F.col("record"))))
+            .where(F.size("fields") <= F.col("n_columns"))
+            .withColumn("texts", texts)
+            .select("file_name", *(F.col("texts")[at].alias(name) for at, name in enumerate(self.schema.names)))
         )
-        texts = [F.get("fields", F.col("positions")[at]).alias(name) for at, name in enumerate(self.schema.names)]
-        values = [parse_as(F.col(field.name), field.dataType).alias(field.name) for field in self.schema]
-        return records.select("file_name", *texts).select("file_name", *values)
+        return coerce_types(records, self.schema)
 
     def quarantined(self, files: DataFrame) -> DataFrame:
         """What ``accepted`` leaves out: ``file_name``, ``reason`` and the ``text`` of the file or record."""

@@ -68,7 +68,16 @@ def test_numbers_are_finite_decimals(spark):
 
 def test_integers_keep_every_digit(spark):
     whole = {"3": 3, "3.0": 3, " -12 ": -12, "100e-2": 1, "0e999999999999": 0, "9223372036854775807.0": 2**63 - 1}
-    others = ["2.5", "0.96", "9223372036854775808", "1e-999999999", "3." + "0" * 45 + "1", "many"]
+    others = [
+        "2.5",
+        "0.96",
+        "9223372036854775808",
+        "1e-999999999",
+        "1e999999999",
+        "1e2147483647",
+        "3." + "0" * 45 + "1",
+        "many",
+    ]
     assert_maps(spark, numbers.parse_integer, whole | dict.fromkeys(others))
     assert_maps(spark, lambda value: numbers.parse_integer(value, "int"), {"2147483647": 2**31 - 1, "2147483648": None})
 

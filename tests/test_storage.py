@@ -5,12 +5,14 @@ from __future__ import annotations
 import csv
 import io
 import json
+import random
 from collections import Counter
 from itertools import product
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellcast import workspace
 from cellcast.plans.events.cleaning import raw_events, read_events
@@ -22,6 +24,7 @@ from cellcast.plans.profiling.census import read_census
 from cellcast.plans.racing.exports import LapArchive, export_season
 from cellcast.plans.racing.laps import RaceTables
 from cellcast.sources.csv import write_csv
+from cellcast.sources.deliveries import DeliveryFormat
 from cellcast.sources.files import child_path, read_all_files, unpack_files
 from cellcast.sources.schemas import EVENT_REPORT
 from cellcast.sources.shapes import read_shapes
@@ -90,6 +93,18 @@ def test_deliveries_parse_like_the_csv_module_however_long(spark):
     assert [row.source_note for row in parsed.collect()] == notes
 
 
+def test_random_deliveries_parse_like_the_csv_module(spark):
+    draw, files, expected = random.Random(9), [], []
+    for number in range(300):
+        records = [["".join(draw.choices('a ",\r\n\\', k=draw.randrange(5))) for _ in "ab"] for _ in range(3)]
+        text = io.StringIO()
+        csv.writer(text, quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerows(["ab", *records])
+        files.append((str(number), draw.choice(["", "\N{BYTE ORDER MARK}"]) + text.getvalue()))
+        expected += [(str(number), a or None, b or None) for a, b in records]
+    two_texts = DeliveryFormat(StructType.fromDDL("a string, b string"), required=["a"])
+    assert [tuple(row) for row in two_texts.accepted(table(spark, files, awkward_data.FILES)).collect()] == expected
+
+
 def test_other_tools_read_the_csv_export(spark, awkward_dir, tmp_path):
     write_csv(raw_events(spark, awkward_dir), str(tmp_path), "events.csv")
     notes = Counter()
