@@ -30,6 +30,11 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def row_weight(column: str | None) -> Column:
+    """How many rows each row stands for: the value of a column of counts, or 1 without one."""
+    return named(column) if column else F.lit(1)
+
+
 def array_of(terms: Iterable[str]) -> Column:
     """An array of SQL expressions."""
     return F.expr(f"array({', '.join(terms)})")

@@ -25,10 +25,15 @@ def settled(total: Column) -> Column:
     return F.round(total, 6)
 
 
-def classify(value: Column, edges: Sequence[float]) -> Column:
-    """The class of a value, from 0 to ``len(edges)``. Upper edges are included; missing values are class 0."""
+def require_edges(edges: Sequence[float]) -> None:
+    """Refuse class edges that are absent or out of order."""
     if not edges or any(low >= high for low, high in pairwise(edges)):
         raise ValueError(f"Class edges must increase strictly: {list(edges)}")
+
+
+def classify(value: Column, edges: Sequence[float]) -> Column:
+    """The class of a value, from 0 to ``len(edges)``. Upper edges are included; missing values are class 0."""
+    require_edges(edges)
     result = F.when(value.isNull() | F.isnan(value), 0)
     for number, edge in enumerate(edges):
         result = result.when(value <= edge, number)

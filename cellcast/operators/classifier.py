@@ -7,7 +7,6 @@ the model the same however the rows are partitioned.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -18,9 +17,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.functions.columns import quoted
+from cellcast.functions.columns import quoted, row_weight
 from cellcast.functions.levels import LEVELS
-from cellcast.sources.files import Folder, child_path, claim_output
+from cellcast.sources.files import child_path, claim_output, read_json, write_json
 from cellcast.workspace import checkpoint_observing
 
 PROBABILITIES = [f"p{level}" for level in LEVELS]
@@ -62,7 +61,8 @@ class LevelClassifier:
     def fit(
         cls, df: DataFrame, edges: Mapping[str, Sequence[float]], label: str, weight: str | None = None, seed: int = 42
     ) -> LevelClassifier:
-        count = (F.col(weight) if weight else F.lit(1)).alias("_rows")
+        """Learn ``label``, a level from 0 to 3, from the features named in ``edges``."""
+        count = row_weight(weight).alias("_rows")
         all_levels = {"ml_attr": {"type": "nominal", "num_vals": len(LEVELS)}}
         target = F.col(label).cast("double").alias("_class", metadata=all_levels)
         binned = _with_bins(df, edges).select(*_bin_names(edges), target, count)
@@ -108,11 +108,12 @@ class LevelClassifier:
         if self.forest is not None:
             self.forest.write().overwrite().save(claim_output(spark, folder, "forest"))
         description = {"edges": {name: list(cuts) for name, cuts in self.edges.items()}, "fitted": bool(self.forest)}
-        Folder(spark, folder).write_text("classifier.json", json.dumps(description, indent=2))
+        write_json(spark, folder, "classifier.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LevelClassifier:
-        description = json.loads(Folder(spark, folder).read_text("classifier.json"))
+        """Read a stored model."""
+        description = read_json(spark, folder, "classifier.json")
         forest = RandomForestClassificationModel.load(child_path(folder, "forest")) if description["fitted"] else None
         return cls(description["edges"], forest)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellcast.functions.columns import named
+from cellcast.functions.columns import array_of, named, row_weight
 from cellcast.operators.joins import union_by_name
 from cellcast.operators.ordering import with_value_bins
 from cellcast.sources.tables import small_table
@@ -108,6 +108,7 @@ def kendall_tau(counts: DataFrame, keys: Sequence[str], task_cells: int = TASK_C
 
 
 def _pair_sums(counts: DataFrame, keys: Sequence[str], task_cells: int) -> DataFrame:
+    """``_SUMS`` per group; ``score`` is concordant minus discordant pairs."""
     cells = counts.select(F.struct(*keys).alias("_group"), "x", "y", "n")
     parts = []
     while True:
@@ -139,11 +140,11 @@ def is_strong(tau: Column, threshold: float = STRONG) -> Column:
 def pair_counts(df: DataFrame, pairs: Sequence[tuple[str, str]], weight: str | None = None) -> DataFrame:
     """The table of counts of each pair of columns, over the rows where both are non-null."""
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    slots = ", ".join(f"struct({columns.index(a)}, {columns.index(b)})" for a, b in pairs)
+    slots = array_of(f"struct({columns.index(a)}, {columns.index(b)})" for a, b in pairs)
     values = F.array(*(named(name).cast("double") for name in columns))
     return (
-        df.select(values.alias("_values"), (F.col(weight) if weight else F.lit(1)).alias("n"))
-        .select("*", F.inline(F.expr(f"array({slots})")).alias("a", "b"))
+        df.select(values.alias("_values"), row_weight(weight).alias("n"))
+        .select("*", F.inline(slots).alias("a", "b"))
         .select("a", "b", F.col("_values")[F.col("a")].alias("x"), F.col("_values")[F.col("b")].alias("y"), "n")
         .groupBy("a", "b", "x", "y")
         .agg(F.sum("n").alias("n"))
@@ -167,12 +168,22 @@ def kendall_matrix(df: DataFrame, columns: Sequence[str], weight: str | None = N
     return with_diagonal.select(F.inline(mirrored), "n", "tau")
 
 
+def _binned(rows: DataFrame, values: DataFrame, size: int) -> DataFrame:
+    """Replace every column by its bins of at most ``size`` rows, given each ``column``'s counts per ``value``."""
+    bins = with_value_bins(values, ["column"], "value", "count", size).groupBy("column", "bin").min("value")
+    starts = sorted(bins.drop("bin").collect())
+    splits = [[-math.inf, *(start for column, start in starts if column == name), math.inf] for name in rows.columns]
+    outputs = [f"_bin{at}" for at in range(len(splits))]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=rows.columns, outputCols=outputs)
+    return bucketizer.transform(rows).select(outputs).toDF(*rows.columns)
+
+
 def approximate_kendall(df: DataFrame, columns: Sequence[str], tolerance: float = 0.01) -> DataFrame:
-    """``n`` and ``tau`` of each pair of complete numeric columns, within ``tolerance`` for certain.
+    """``n`` and ``tau`` of each pair of columns of finite numbers, within ``tolerance`` for certain.
 
     Neighbouring values are merged into bins of at most ``size`` rows. That hides fewer than
     ``n * size / 2`` pairs per column from the numerator, while the denominator stays exact, so the
-    size follows from the tolerance. Nearly constant columns would need too many bins and stay as they are.
+    size follows from the tolerance. A nearly constant column would need too many bins; then nothing is binned.
     """
     rows = df.select(*((named(name).cast("double") + 0.0).alias(name) for name in columns))
     values = checkpoint(rows.unpivot([], list(columns), "column", "value").groupBy("column", "value").count())
@@ -183,15 +194,10 @@ def approximate_kendall(df: DataFrame, columns: Sequence[str], tolerance: float
 
     size = int(tolerance * min((pairs for pairs in untied.values() if pairs), default=0) / max(n_rows, 1))
     if size > 1 and 2 * n_rows / size <= _MAX_BIN_EDGES:
-        bins = with_value_bins(values, ["column"], "value", "count", size).groupBy("column", "bin").min("value")
-        starts = sorted(bins.drop("bin").collect())
-        splits = [[-math.inf, *(start for of, start in starts if of == name), math.inf] for name in columns]
-        binned = [f"_bin{at}" for at in range(len(columns))]
-        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=binned)
-        rows = bucketizer.transform(rows).select(binned).toDF(*columns)
+        rows = _binned(rows, values, size)
 
     pairs = list(combinations(columns, 2))
     exact = F.create_map(*(F.lit(part) for entry in untied.items() for part in entry))
     sums = _pair_sums(pair_counts(rows, pairs), PAIR, TASK_CELLS)
-    sums = sums.withColumns({"untied_x": exact[F.col(PAIR[0])], "untied_y": exact[F.col(PAIR[1])]})
+    sums = sums.withColumns({"untied_x": exact[F.col("column_a")], "untied_y": exact[F.col("column_b")]})
     return _for_every_pair(sums.select(*PAIR, "n", _tau().alias("tau")), pairs)

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellcast.functions.columns import named
+from cellcast.functions.columns import named, row_weight
 from cellcast.functions.numbers import capped, is_finite
 from cellcast.operators.ordering import with_running_total
 
@@ -22,16 +22,21 @@ _BINS_PER_LOG_UNIT = 256
 _BINS_PER_ZOOM = 8192
 
 
+def require_quantile(quantile: float) -> None:
+    """Refuse an impossible quantile; jobs call this before their first long pass."""
+    if not 0 <= quantile <= 1:
+        raise ValueError(f"A quantile lies between 0 and 1, not at {quantile}")
+
+
 def exact_quantile(df: DataFrame, column: str, quantile: float, weight: str | None = None) -> float | None:
     """One quantile of a whole column; None if it has no values.
 
     Each pass makes a histogram with a bounded number of bins and zooms in on the bin that holds
     the wanted rank, so rows are never shuffled. Small counts have bins of their own and need one pass.
     """
-    if not 0 <= quantile <= 1:
-        raise ValueError(f"A quantile lies between 0 and 1, not at {quantile}")
+    require_quantile(quantile)
     value = F.col("value")
-    rows = df.select(named(column).cast("double").alias("value"), (F.col(weight) if weight else F.lit(1)).alias("n"))
+    rows = df.select(named(column).cast("double").alias("value"), row_weight(weight).alias("n"))
     inside = is_finite(value)
     bin_of_value = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
     position = None

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.columns import array_of, named, quoted, sql_number
 from cellcast.functions.numbers import unit_interval
-from cellcast.sources.files import Folder
+from cellcast.sources.files import read_json, write_json
 
 _DOUBLE_BITS = 53
 _SUM_BITS = 60
@@ -93,11 +92,13 @@ class StandardScaling:
         ]
 
     def save(self, spark: SparkSession, folder: str, name: str = "scaling.json") -> None:
-        Folder(spark, folder).write_text(name, json.dumps(asdict(self), indent=2))
+        """Store the fit, so that a later run can apply it."""
+        write_json(spark, folder, name, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, name: str = "scaling.json") -> StandardScaling:
-        return cls(**json.loads(Folder(spark, folder).read_text(name)))
+        """Read a stored fit."""
+        return cls(**read_json(spark, folder, name))
 
 
 def min_max_scale(df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:

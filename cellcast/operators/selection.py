@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcast.functions.columns import named
+from cellcast.functions.columns import named, row_weight
 from cellcast.functions.numbers import significant
 from cellcast.sources.tables import small_table
 from cellcast.workspace import checkpoint_observing
@@ -32,7 +32,7 @@ def chi2_scores(df: DataFrame, features: Sequence[str], label: str, weight: str
     The score compares a feature's sum in each class with the class's share of the rows; it is
     null for a feature that is 0 throughout. MLlib's chi-square test counts categories instead.
     """
-    count = F.col(weight) if weight else F.lit(1)
+    count = row_weight(weight)
     values = [named(name).cast("double") for name in features]
     per_class = df.groupBy(label).agg(
         F.sum(count).alias("_rows"),
@@ -60,7 +60,7 @@ def mutual_information(
 
     ``categories`` gives each feature's integer category; null is a category of its own.
     """
-    count = (F.col(weight) if weight else F.lit(1)).alias("n")
+    count = row_weight(weight).alias("n")
     long = df.select(label, count, F.posexplode(F.array(*categories.values())).alias("_at", "category"))
     joint = long.groupBy("_at", "category", label).agg(F.sum("n").cast("double").alias("n")).repartition("_at")
 

@@ -17,7 +17,7 @@ from cellcast.functions.columns import named, present, require_columns
 from cellcast.functions.dates import parse_day
 from cellcast.functions.numbers import exceeds, nan_to_null
 from cellcast.operators import cleaning
-from cellcast.operators.quantiles import exact_quantile, winsorize
+from cellcast.operators.quantiles import exact_quantile, require_quantile, winsorize
 from cellcast.sources.csv import read_table_or_csv
 from cellcast.sources.schemas import EVENT_REPORT
 from cellcast.sources.tables import table_path
@@ -77,6 +77,7 @@ def clean(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 
 def clean_and_cap(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
     """``clean`` with all columns, plus ``best_w``: the death estimate cut at a quantile."""
+    require_quantile(cap_quantile)
     events = scratch_table(clean(raw), "clean-events")
     log.info("Cleaning dropped %d copies and unusable rows", raw.count() - events.count())
     return winsorize(events, "best", "best_w", cap_quantile)
@@ -133,6 +134,7 @@ def rejected(raw: DataFrame) -> DataFrame:
 
 def audit(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
     """One row that counts the rows dropped at each stage, the values repaired and the rows capped."""
+    require_quantile(cap_quantile)
     events = checked(raw)
     stage = (
         F.when(~F.coalesce(cleaning.on_globe(), F.lit(False)), "bad_coordinates")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.dates import month_end, month_index
 from cellcast.functions.grid import WORLD, Grid
-from cellcast.functions.levels import LABEL_EDGES, classify, settled
+from cellcast.functions.levels import LABEL_EDGES, classify, require_edges, settled
 from cellcast.operators.joins import broadcast_if_small
+from cellcast.operators.quantiles import require_quantile
 from cellcast.operators.series import along, densify, every_month, fill_gaps, with_lags, with_next_period, with_rolling
 from cellcast.operators.splits import TEST_START, TRAIN, split_by_date
 from cellcast.plans.events.cleaning import CAP_QUANTILE, capped_deaths, clean, death_cap, tally
@@ -50,6 +51,10 @@ class PanelSettings:
     test_start: date = TEST_START
     cap_from_train: bool = False
 
+    def __post_init__(self) -> None:
+        require_quantile(self.cap_quantile)
+        require_edges(self.label_edges)
+
     def label_and_split(self) -> dict[str, Column]:
         """``label`` from the month's own deaths and ``split`` from the month, ready for ``withColumns``."""
         return {

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -88,6 +90,17 @@ def claim_output(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
+def write_json(spark: SparkSession, folder: str, name: str, content: Mapping[str, Any]) -> None:
+    """Store settings or a small fitted model as ``<folder>/<name>``."""
+    claim_output(spark, folder, name)
+    Folder(spark, folder).write_text(name, json.dumps(content, indent=2, default=str))
+
+
+def read_json(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
+    """Read what ``write_json`` stored."""
+    return json.loads(Folder(spark, folder).read_text(name))
+
+
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty file below a folder as ``file_name`` and ``file_text``, read in parallel."""
     return _named_texts(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder))

@@ -227,6 +227,12 @@ def test_a_bundle_can_keep_the_future_out_of_its_train_rows(spark, tmp_path):
     assert rows(written.select("split", "deaths", "label")) == [("test", 1, 2), ("train", 2, 2), ("train", 20, 1)]
 
 
+@pytest.mark.parametrize("settings", [{"cap_quantile": 99}, {"label_edges": (5, 0)}])
+def test_impossible_settings_are_refused_before_any_work(settings):
+    with pytest.raises(ValueError):
+        PanelSettings(**settings)
+
+
 def test_a_bundle_writes_nothing_if_a_column_is_absent(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="deaths_civilians"):
         write_bundle(raw_events(spark, awkward_dir).drop("deaths_civilians"), str(tmp_path))
