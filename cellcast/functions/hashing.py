@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from cellcast.functions.columns import quoted
 
 
-def fingerprint(columns: Sequence[str], prefix: str) -> dict[str, Column]:
-    """128 bits that stand for the values of many columns, as two named longs for ``withColumns``."""
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """128 bits that stand for the values of many columns, as two longs."""
     # xxhash64 passes over nulls; the flags keep (null, "a") apart from ("a", null).
     parts = ", ".join(f"{column} is null, {column}" for column in map(quoted, columns))
-    return {f"{prefix}_{seed}": F.expr(f"xxhash64({seed}, {parts})") for seed in (1, 2)}
+    return [F.expr(f"xxhash64({seed}, {parts})") for seed in (1, 2)]
 
 
 def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:

@@ -18,6 +18,7 @@ from cellcast.functions.numbers import finite_or_null, finite_or_zero, nan_to_nu
 from cellcast.functions.text import NULL_SPELLINGS, UNKNOWN_MARKS, is_mark, mark_to_null, strip
 from cellcast.workspace import spread
 
+_ROW_FINGERPRINT = ["_row_high", "_row_low"]
 _COPIES_PER_TASK = 100_000
 
 
@@ -39,25 +40,24 @@ def drop_copies(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def select_without_copies(df: DataFrame, *columns: Column | str) -> DataFrame:
-    """``drop_copies(df).select(*columns)`` without moving the other columns.
+def with_row_fingerprint(df: DataFrame) -> DataFrame:
+    """Add 128 bits that stand for the whole row, so that its copies can be found after it is changed or narrowed."""
+    return df.withColumns(dict(zip(_ROW_FINGERPRINT, fingerprint(df.columns))))
 
-    Only the selection and a 128-bit fingerprint of the whole row are shuffled, or kept as the
-    state of a stream.
-    """
-    marked, marks = _fingerprinted(df, columns)
-    return (marked.dropDuplicates(marks) if df.isStreaming else marked.distinct()).drop(*marks)
 
+def select_without_copies(fingerprinted: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select some columns, keeping one of the rows that were equal when they got their fingerprint.
 
-def select_counting_copies(df: DataFrame, *columns: Column | str) -> DataFrame:
-    """``select_without_copies``, with the number of equal rows in ``copies``."""
-    marked, marks = _fingerprinted(df, columns)
-    return marked.groupBy(*map(named, marked.columns)).agg(F.count("*").alias("copies")).drop(*marks)
+    Only the selection and the fingerprint are shuffled, and only the fingerprint enters a stream's state.
+    """
+    narrow = fingerprinted.select(*columns, *_ROW_FINGERPRINT)
+    distinct = narrow.dropDuplicates(_ROW_FINGERPRINT) if narrow.isStreaming else narrow.distinct()
+    return distinct.drop(*_ROW_FINGERPRINT)
 
 
-def _fingerprinted(df: DataFrame, columns: Sequence[Column | str]) -> tuple[DataFrame, list[str]]:
-    marks = fingerprint(df.columns, "_row")
-    return df.select(*columns, *(mark.alias(name) for name, mark in marks.items())), list(marks)
+def select_counting_copies(fingerprinted: DataFrame, *columns: Column | str) -> DataFrame:
+    """``select_without_copies``, with the number of equal rows in ``copies``."""
+    return fingerprinted.groupBy(*columns, *_ROW_FINGERPRINT).agg(F.count("*").alias("copies")).drop(*_ROW_FINGERPRINT)
 
 
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:

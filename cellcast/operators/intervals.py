@@ -126,13 +126,10 @@ class IntervalIndex:
     def summarize(
         self, points: DataFrame, time: str, sums: Mapping[str, Column], maxima: Mapping[str, Column]
     ) -> DataFrame:
-        """Named sums and maxima over the points of every interval that holds any.
-
-        Works on a stream too, though without the shortcut for crowded keys: a stream can aggregate only once.
-        """
+        """Named sums and maxima over the points of every interval that holds any."""
         values = points.select(*self.keys, time, *(value.alias(name) for name, value in {**sums, **maxima}.items()))
         totals = [*(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)]
-        if self.crowded_keys is None or points.isStreaming:
+        if self.crowded_keys is None:
             parts = [self.matches(values, time)]
         else:
             others = replace(self, buckets=self.buckets.join(self.crowded_keys, self.keys, "left_anti"))

@@ -33,8 +33,7 @@ def covariate_log_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate every clean event in the country outlines and check the country that it was reported in."""
-    columns = ["event_id", "latitude", "longitude", "country"]
-    events = clean(raw_events(spark, data_dir), columns).select(columns)
+    events = clean(raw_events(spark, data_dir), ["event_id", "latitude", "longitude", "country"])
     return countries.locate_events(events, read_table(spark, data_dir, SHAPES_TABLE))
 
 

@@ -61,18 +61,16 @@ def _repaired(events: DataFrame) -> DataFrame:
     )
 
 
-def clean(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def clean(raw: DataFrame, columns: Sequence[Column | str] | None = None) -> DataFrame:
     """Distinct events with valid coordinates, a readable start, counts from 0 and trimmed names.
 
-    Name the ``columns`` that are needed beside the required ones to keep all others out of the
-    shuffle. A stream must name them: only fingerprints then enter its state.
+    Give the ``columns`` that are wanted of the clean events to keep all others out of the shuffle.
+    A stream should always give them: only fingerprints then enter its state.
     """
     located = cleaning.keep_valid_coordinates(checked(raw))
     if columns is None:
         return _repaired(cleaning.drop_copies(located))
-    require_columns(located, columns)
-    wanted = [named(name) for name in located.columns if name in REQUIRED or name in columns]
-    return _repaired(cleaning.select_without_copies(located, *wanted))
+    return cleaning.select_without_copies(_repaired(cleaning.with_row_fingerprint(located)), *columns)
 
 
 def clean_and_cap(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
@@ -140,6 +138,7 @@ def audit(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
         F.when(~F.coalesce(cleaning.on_globe(), F.lit(False)), "bad_coordinates")
         .when(parse_day(F.col("date_start")).isNull(), "missing_start")
         .otherwise("rows_out")
+        .alias("stage")
     )
 
     def needs_filling(count: str) -> Column:
@@ -152,7 +151,7 @@ def audit(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
     }
     best = F.when(repairs["best_filled"], 0).otherwise(F.col("best")).alias("best")
     flags = [flag.alias(name) for name, flag in repairs.items()]
-    distinct = cleaning.select_counting_copies(events, stage.alias("stage"), best, *flags)
+    distinct = cleaning.select_counting_copies(cleaning.with_row_fingerprint(events), stage, best, *flags)
     tallied = checkpoint(tally(distinct, ["stage", *repairs], F.sum("copies").alias("copies")))
 
     survives = F.col("stage") == "rows_out"

@@ -16,7 +16,9 @@ from cellcast.operators.quantiles import grouped_quantiles
 from cellcast.operators.splits import TEST_START, TRAIN, only, split_by_date
 from cellcast.plans.events.cleaning import (
     CAP_QUANTILE,
+    COUNTS,
     capped_deaths,
+    checked,
     clean,
     death_cap,
     events_where,
@@ -42,11 +44,10 @@ def with_month_and_cell(raw: DataFrame, grid: Grid = WORLD) -> DataFrame:
 
 def repeated_events(raw: DataFrame) -> DataFrame:
     """The events that still have several rows after cleaning, and the deaths that this may add."""
-    events = clean(raw)
-    version = fingerprint(events.drop("reported_at").columns, "_version")
+    high, low = fingerprint(checked(raw).drop("reported_at").columns)
     versions = tally(
-        events.withColumns(version),
-        ["event_id", *version],
+        clean(raw, ["event_id", "best", "reported_at", high.alias("version_high"), low.alias("version_low")]),
+        ["event_id", "version_high", "version_low"],
         F.min("reported_at").alias("first_reported"),
         F.max("reported_at").alias("last_reported"),
     )
@@ -63,7 +64,7 @@ def repeated_events(raw: DataFrame) -> DataFrame:
 
 
 def _monthly_tally(raw: DataFrame, test_start: date) -> DataFrame:
-    tallied = tally(clean(raw, columns=[]), [month_end(F.col("date_start")).alias("month")])
+    tallied = tally(clean(raw, ["date_start", "best"]), [month_end(F.col("date_start")).alias("month")])
     return checkpoint(tallied.withColumn("split", split_by_date(F.col("month"), test_start)))
 
 
@@ -88,7 +89,7 @@ def effect_of_train_cap(raw: DataFrame, test_start: date = TEST_START, quantile:
 def deaths_by_group(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
     """Events, deaths and countries per year, region and type of violence."""
     keys = ["year", "region", "type_of_violence"]
-    events = clean(raw, ["region", "type_of_violence", "country"]).withColumn("year", F.year("date_start"))
+    events = clean(raw, [F.year("date_start").alias("year"), "region", "type_of_violence", "country", *COUNTS])
     tallied = checkpoint(tally(events, [*keys, "country"], F.sum("deaths_civilians").alias("deaths_civilians")))
     totals = tallied.groupBy(*keys).agg(
         F.sum("events").alias("n_events"),

@@ -21,7 +21,7 @@ from cellcast.operators.joins import broadcast_if_small
 from cellcast.operators.quantiles import require_quantile
 from cellcast.operators.series import along, densify, every_month, fill_gaps, with_lags, with_next_period, with_rolling
 from cellcast.operators.splits import TEST_START, TRAIN, split_by_date
-from cellcast.plans.events.cleaning import CAP_QUANTILE, capped_deaths, clean, death_cap, tally
+from cellcast.plans.events.cleaning import CAP_QUANTILE, REQUIRED, capped_deaths, clean, death_cap, tally
 from cellcast.workspace import checkpoint, checkpoint_observing, run_together, spread
 
 KEYS = ["month", "cell_id"]
@@ -79,7 +79,7 @@ class MonthlyTotals:
         sums = [F.sum(name).alias(name) for name in ("deaths_civilians", "latitude", "longitude")]
         index = month_index(F.col("month"))
         tallied, seen = checkpoint_observing(
-            tally(clean(raw, columns=[]), [month_end(F.col("date_start")).alias("month"), cell], *sums),
+            tally(clean(raw, REQUIRED), [month_end(F.col("date_start")).alias("month"), cell], *sums),
             rows=F.count("*"),
             events=F.sum("events"),
             first=F.min(index),

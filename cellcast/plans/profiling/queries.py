@@ -83,5 +83,5 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_event_kendall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, to within 0.01, the rank correlations between the clean events' day, place and deaths."""
-    events = clean(raw_events(spark, data_dir), columns=[]).withColumn("date_start", F.unix_date("date_start"))
+    events = clean(raw_events(spark, data_dir), REQUIRED).withColumn("date_start", F.unix_date("date_start"))
     return approximate_kendall(scratch_table(events, "clean-events"), REQUIRED)

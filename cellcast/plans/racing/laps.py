@@ -30,6 +30,7 @@ SESSION_TYPES = ("S", "Q", "R")
 
 SESSION = ["meeting_id", "session_type"]
 CAR = [*SESSION, "driver"]
+SPAN = [*CAR, "lap_start_us", "lap_end_us"]
 WEATHER = ["air_temp", "track_temp", "humidity"]
 DRIVING = ["avg_speed", "max_throttle", "avg_brake"]
 TIMES = ["lap_start_us", "lap_end_us", "lap_time_us", "sector1_us", "sector2_us", "sector3_us"]
@@ -77,20 +78,31 @@ def lap_index(laps: DataFrame) -> IntervalIndex:
     return IntervalIndex.build(laps, CAR, "lap_start_us", "lap_end_us", _USUAL_LAP)
 
 
-def driving_summaries(index: IntervalIndex, telemetry: DataFrame) -> DataFrame:
-    """``n_samples`` and the driving measures of every lap span that holds a sample. Works on a stream."""
+def _driving_sums() -> dict[str, Column]:
     speed, brake = finite_or_null(F.col("speed")), F.col("brake").cast("int")
-    sums = {
+    return {
         "n_samples": F.lit(1),
         "speed": speed,
         "n_speeds": speed.isNotNull().cast("int"),
         "brake": brake,
         "n_brakes": brake.isNotNull().cast("int"),
     }
-    totals = index.summarize(telemetry, "time_us", sums, maxima={"max_throttle": finite_or_null(F.col("throttle"))})
-    # Spark can split a hot key in a join with stored rows, but not in one straight out of an aggregation.
-    return (totals if totals.isStreaming else checkpoint(totals)).select(
-        *index.interval,
+
+
+def driving_totals(index: IntervalIndex, telemetry: DataFrame) -> DataFrame:
+    """Sums, counts and the highest throttle of every lap span that holds a sample."""
+    return index.summarize(telemetry, "time_us", _driving_sums(), {"max_throttle": finite_or_null(F.col("throttle"))})
+
+
+def merged_driving_totals() -> list[Column]:
+    """The aggregates that merge ``driving_totals`` of different samples."""
+    return [*(F.sum(name).alias(name) for name in _driving_sums()), F.max("max_throttle").alias("max_throttle")]
+
+
+def driving_measures(totals: DataFrame) -> DataFrame:
+    """``n_samples`` and the driving measures of each span, from its ``driving_totals``."""
+    return totals.select(
+        *SPAN,
         "n_samples",
         F.try_divide("speed", "n_speeds").alias("avg_speed"),
         "max_throttle",
@@ -98,9 +110,15 @@ def driving_summaries(index: IntervalIndex, telemetry: DataFrame) -> DataFrame:
     )
 
 
+def driving_summaries(index: IntervalIndex, telemetry: DataFrame) -> DataFrame:
+    """``driving_measures`` of all the telemetry."""
+    # Spark can split a hot key in a join with stored rows, but not in one straight out of an aggregation.
+    return checkpoint(driving_measures(driving_totals(index, telemetry)))
+
+
 def with_summaries(laps: DataFrame, summaries: DataFrame) -> DataFrame:
     """Attach ``driving_summaries`` to the laps; those without samples stay."""
-    return laps.join(summaries, [*CAR, "lap_start_us", "lap_end_us"], "left").fillna(0, subset=["n_samples"])
+    return laps.join(summaries, SPAN, "left").fillna(0, subset=["n_samples"])
 
 
 def with_telemetry(laps: DataFrame, telemetry: DataFrame) -> DataFrame:

@@ -82,8 +82,8 @@ def full_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean event with the split that its start falls in."""
-    events = clean(raw_events(spark, data_dir), ["event_id"])
-    return events.select("event_id", "date_start", split_by_date(F.col("date_start")).alias("split"))
+    events = clean(raw_events(spark, data_dir), ["event_id", "date_start"])
+    return events.withColumn("split", split_by_date(F.col("date_start")))
 
 
 def heatmap_by_split(spark: SparkSession, data_dir: str) -> DataFrame:

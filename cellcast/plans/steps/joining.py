@@ -26,7 +26,8 @@ from cellcast.workspace import scratch_path
 
 
 def _located_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return locate_events(clean(raw_events(spark, data_dir), ["country"]), read_table(spark, data_dir, SHAPES_TABLE))
+    events = clean(raw_events(spark, data_dir), ["latitude", "longitude", "country", "best"])
+    return locate_events(events, read_table(spark, data_dir, SHAPES_TABLE))
 
 
 def _with_cell_values(rows: DataFrame, cells: DataFrame, *columns: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,18 @@ from cellcast.workspace import checkpoint_observing
 _PARTITION = "snapshot_part"
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    version: int = 0
+    schema: str = T.StructType().json()
+    folders: dict[str, str] = field(default_factory=dict)
+    last_batch: int | None = None
+
+    @property
+    def columns(self) -> T.StructType:
+        return T.StructType.fromJson(json.loads(self.schema))
+
+
 class SnapshotTable:
     """The table at ``path``. ``partition`` computes a row's partition name from its columns."""
 
@@ -31,20 +44,17 @@ class SnapshotTable:
         self.partition = partition.cast("string")
         self._manifests = Folder(spark, child_path(path, "manifests"))
 
-    def _latest(self) -> tuple[int, T.StructType, dict[str, str]]:
+    def _latest(self) -> _Manifest:
         names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
-            return 0, T.StructType(), {}
-        manifest = json.loads(self._manifests.read_text(names[-1]))
-        return manifest["version"], T.StructType.fromJson(manifest["schema"]), manifest["folders"]
+        return _Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else _Manifest()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._latest()[0] > 0
+        return self._latest().version > 0
 
     def folders(self) -> dict[str, str]:
         """The current partitions, each with the folder that holds it."""
-        return self._latest()[2]
+        return self._latest().folders
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current state no longer needs, for a retention job to remove while nothing writes."""
@@ -54,34 +64,45 @@ class SnapshotTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of some or all partitions. Columns that a partition lacks are null."""
-        version, schema, folders = self._latest()
-        if not version:
+        latest = self._latest()
+        if not latest.version:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
-        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        paths = [child_path(self.path, folders[name]) for name in sorted(wanted)]
-        return self.spark.read.schema(schema).parquet(*paths)
+        wanted = [folder for name, folder in latest.folders.items() if partitions is None or name in partitions]
+        return self.spark.read.schema(latest.columns).parquet(*(child_path(self.path, folder) for folder in wanted))
 
-    def replace(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+    def replace(self, rows: DataFrame, emptied: Collection[str] = (), batch: int | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, and drop those of ``emptied`` that get no rows.
 
         Every task writes a file per partition that it holds, so bring rows of many partitions together first.
         """
-        version, schema, folders = self._latest()
-        batch = f"data/{version + 1}-{uuid.uuid4().hex}"
-        placed = rows.withColumn(_PARTITION, self.partition)
-        placed.write.partitionBy(_PARTITION).parquet(child_path(self.path, batch))
+        latest = self._latest()
+        version = latest.version + 1
+        data = f"data/{version}-{uuid.uuid4().hex}"
+        rows.withColumn(_PARTITION, self.partition).write.partitionBy(_PARTITION).parquet(child_path(self.path, data))
 
-        folders = {name: folder for name, folder in folders.items() if name not in emptied}
-        for entry in Folder(self.spark, child_path(self.path, batch)).names():
+        folders = {name: folder for name, folder in latest.folders.items() if name not in emptied}
+        for entry in Folder(self.spark, child_path(self.path, data)).names():
             if entry.startswith(f"{_PARTITION}="):
-                folders[unquote(entry.partition("=")[2])] = f"{batch}/{entry}"
-        schema = T.StructType([*schema, *(field for field in rows.schema if field.name not in schema.names)])
-        manifest = {"version": version + 1, "schema": schema.jsonValue(), "folders": folders}
-        self._manifests.publish_text(f"{version + 1:012d}.json", json.dumps(manifest))
+                folders[unquote(entry.partition("=")[2])] = f"{data}/{entry}"
+        added = [column for column in rows.schema if column.name not in latest.columns.names]
+        manifest = _Manifest(version, T.StructType([*latest.columns, *added]).json(), folders, batch)
+        self._manifests.publish_text(f"{version:012d}.json", json.dumps(asdict(manifest)))
+
+    def _with_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows, computed once, and the stored rows of the partitions that they fall in."""
+        rows, seen = checkpoint_observing(rows, partitions=F.collect_set(self.partition))
+        return rows, self.read(seen["partitions"]) if self.exists() else rows.limit(0)
+
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION).drop(_PARTITION)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert or overwrite rows by key, rewriting only their partitions. A key must fix its partition."""
-        changes, seen = checkpoint_observing(rows, partitions=F.collect_set(self.partition))
-        if self.exists():
-            changes = changes.unionByName(self.read(seen["partitions"]).join(changes, list(keys), "left_anti"))
-        self.replace(changes.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION).drop(_PARTITION))
+        changes, stored = self._with_stored(rows)
+        self.replace(self._by_partition(changes.unionByName(stored.join(changes, list(keys), "left_anti"))))
+
+    def accumulate(self, rows: DataFrame, keys: Sequence[str], merged: Sequence[Column], batch: int) -> None:
+        """Merge partial totals into the stored ones by key. A numbered batch that is sent again is ignored."""
+        if batch != self._latest().last_batch:
+            additions, stored = self._with_stored(rows)
+            self.replace(self._by_partition(additions.unionByName(stored).groupBy(*keys).agg(*merged)), batch=batch)

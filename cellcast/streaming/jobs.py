@@ -1,13 +1,13 @@
 """Streaming jobs. Each takes a stream and an output folder and gives a writer and its result table.
 
-Reports arrive up to years late and none may be lost, so there are no watermarks. Aggregate state
-is bounded by months and cells. Copy detection keeps 16 bytes of key per distinct event; at scale,
-run it on the RocksDB state store, as ``build_session`` does.
+Reports arrive up to years late and none may be lost, so there are no watermarks. Totals keep state
+per month and cell, and revisions per revised event. Copy detection keeps 16 bytes of key per distinct
+event; at scale, run it on the RocksDB state store, as ``build_session`` does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from cellcast.functions.columns import each_of
+from cellcast.functions.columns import each_of, named
 from cellcast.functions.dates import month_end
 from cellcast.functions.grid import WORLD, Grid
 from cellcast.functions.numbers import capped
-from cellcast.plans.events.cleaning import checked, clean
+from cellcast.plans.events.cleaning import REQUIRED, checked, clean
 from cellcast.plans.events.files import EVENT_DELIVERY
 from cellcast.plans.events.store import REVISION_ORDER
 from cellcast.plans.heatmap.severity import MAP_KEY, monthly_shares, rating
 from cellcast.plans.panel.features import KEYS, ROLLING_MONTHS
-from cellcast.plans.racing.laps import DRIVING, driving_summaries, lap_index
+from cellcast.plans.racing.laps import DRIVING, driving_measures, driving_totals, lap_index, merged_driving_totals
 from cellcast.sources.files import Folder, child_path, read_empty_files, stream_text_files
 from cellcast.sources.snapshots import SnapshotTable
 from cellcast.sources.tables import write_parquet
@@ -48,28 +48,19 @@ class StreamingJob:
         return self.result()
 
 
-def _maintain(
-    totals: DataFrame,
-    output: str,
-    keys: list[str],
-    partition: Column,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> StreamingJob:
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return stream.sparkSession.createDataFrame([], stream.schema)
+
+
+def _maintain(totals: DataFrame, output: str, keys: Sequence[str], partition: Column) -> StreamingJob:
     """Keep a stored table equal to a streaming aggregate, rewriting only the partitions that change.
 
     A batch carries the new totals of its keys and not increments, so one that is run again after a
     stop changes nothing.
     """
-    spark = totals.sparkSession
-
-    def store(rows: DataFrame, _: int) -> None:
-        SnapshotTable(rows.sparkSession, output, partition).upsert(finish(rows), keys)
-
-    def stored() -> DataFrame:
-        table = SnapshotTable(spark, output, partition)
-        return table.read() if table.exists() else finish(spark.createDataFrame([], totals.schema))
-
-    return StreamingJob(checkpointed(totals, output).outputMode("update").foreachBatch(store), stored)
+    table = SnapshotTable(totals.sparkSession, output, partition)
+    writer = checkpointed(totals, output).outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows, keys))
+    return StreamingJob(writer, lambda: table.read() if table.exists() else _no_rows(totals))
 
 
 def _read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -100,7 +91,8 @@ def ingest_files(spark: SparkSession, landing: str, output: str, files_per_batch
 
 def clean_reports(reports: DataFrame, output: str) -> StreamingJob:
     """Append clean events to ``<output>/events``, dropping copies however far apart they arrive."""
-    events, path = clean(reports, checked(reports).columns), child_path(output, "events")
+    events = clean(reports, [named(name) for name in checked(reports).columns])
+    path = child_path(output, "events")
     writer = checkpointed(events, output).format("parquet").option("path", path)
     return StreamingJob(writer, lambda: _read_if_written(reports.sparkSession, path, events.schema))
 
@@ -112,7 +104,7 @@ def _cell(grid: Grid) -> Column:
 def month_cell_totals(reports: DataFrame, output: str, cap: float | None, grid: Grid = WORLD) -> StreamingJob:
     """Running totals of the clean events per month and cell, with deaths cut at a cap fitted beforehand."""
     totals = (
-        clean(reports, ["reported_at"])
+        clean(reports, [*REQUIRED, "reported_at"])
         .groupBy(month_end(F.col("date_start")).alias("month"), _cell(grid))
         .agg(
             F.sum(capped(F.col("best"), cap)).alias("deaths"),
@@ -128,7 +120,7 @@ def rolling_totals(reports: DataFrame, output: str, months: int = ROLLING_MONTHS
     """Each cell's deaths and events over a sliding window of calendar months."""
     age = F.col("age")
     totals = (
-        clean(reports, columns=[])
+        clean(reports, ["date_start", "latitude", "longitude", "best"])
         .withColumn("age", each_of(range(months)))
         .groupBy(month_end(F.add_months("date_start", age)).alias("month"), _cell(grid))
         .agg(
@@ -143,7 +135,7 @@ def rolling_totals(reports: DataFrame, output: str, months: int = ROLLING_MONTHS
 def live_heatmap(reports: DataFrame, output: str, grid: Grid = WORLD) -> StreamingJob:
     """The severity heat map, with the number of shares behind each cell."""
     cells = monthly_shares(reports, grid).groupBy(*MAP_KEY).agg(*rating(), F.count("*").alias("n_shares"))
-    return _maintain(cells, output, list(MAP_KEY), F.year("month"))
+    return _maintain(cells, output, MAP_KEY, F.year("month"))
 
 
 def current_revisions(revisions: DataFrame, output: str, buckets: int = BUCKETS) -> StreamingJob:
@@ -159,11 +151,19 @@ def current_revisions(revisions: DataFrame, output: str, buckets: int = BUCKETS)
 
 
 def lap_summaries(telemetry: DataFrame, laps: DataFrame, output: str, buckets: int = BUCKETS) -> StreamingJob:
-    """Speed, throttle and braking per lap, for laps known in advance. A live session rewrites only its bucket."""
+    """Speed, throttle and braking per lap, for laps known in advance.
+
+    Each batch's sums are added to the stored ones, so finished laps occupy no state and a live
+    meeting rewrites only its own bucket.
+    """
     index = lap_index(laps)
+    table = SnapshotTable(laps.sparkSession, output, F.pmod(F.xxhash64("meeting_id"), buckets))
+
+    def add(batch: DataFrame, number: int) -> None:
+        table.accumulate(driving_totals(index, batch), index.interval, merged_driving_totals(), number)
 
-    def per_lap(spans: DataFrame) -> DataFrame:
-        return spans.join(laps, index.interval).select("lap_id", "meeting_id", "n_samples", *DRIVING)
+    def per_lap() -> DataFrame:
+        totals = table.read() if table.exists() else driving_totals(index, _no_rows(telemetry))
+        return driving_measures(totals).join(laps, index.interval).select("lap_id", "n_samples", *DRIVING)
 
-    bucket = F.pmod(F.xxhash64("meeting_id"), buckets)
-    return _maintain(driving_summaries(index, telemetry), output, ["lap_id"], bucket, per_lap)
+    return StreamingJob(checkpointed(telemetry, output).foreachBatch(add), per_lap)

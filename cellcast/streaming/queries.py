@@ -65,5 +65,5 @@ def stream_event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lap_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each lap's speed, throttle and brake summary up to date as telemetry arrives."""
     telemetry = replay_table(spark, table_path(data_dir, TELEMETRY_TABLE), TELEMETRY)
-    job = jobs.lap_summaries(telemetry, read_table(spark, data_dir, LAPS_TABLE), scratch_path(spark, "stream"))
-    return job.catch_up().drop("meeting_id")
+    laps = read_table(spark, data_dir, LAPS_TABLE)
+    return jobs.lap_summaries(telemetry, laps, scratch_path(spark, "stream")).catch_up()

@@ -48,9 +48,8 @@ def test_optional_columns_may_be_absent_and_unknown_ones_pass_through(spark):
 
 
 def test_fingerprints_drop_the_same_copies_as_whole_rows(raw):
-    assert rows(
-        clean(raw, ["event_id"]).select("event_id", *REQUIRED)
-    ) == rows(clean(raw).select("event_id", *REQUIRED))
+    columns = ["event_id", "date_start", "country", "best"]
+    assert rows(clean(raw, columns)) == rows(clean(raw).select(columns))
 
 
 def test_every_row_is_either_clean_or_rejected(raw):

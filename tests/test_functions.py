@@ -140,7 +140,7 @@ def test_fingerprints_tell_shifted_values_apart_and_equal_values_together(spark)
         ("a", None, 1.0), (None, "a", 1.0), ("ab", "", 1.0), ("a", "b", 1.0), ("", None, NAN), (None, None, 0.0)
     ]
     df = table(spark, [*different, ("", None, -NAN), (None, None, -0.0)], "a string, b string, c double")
-    assert df.select(*fingerprint(df.columns, "mark").values()).distinct().count() == len(different)
+    assert df.select(fingerprint(df.columns)).distinct().count() == len(different)
 
 
 def test_uniform_draws_are_even_and_independent(spark):
