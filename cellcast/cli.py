@@ -188,6 +188,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="cellcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
 
@@ -271,6 +272,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, logging its reports."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -54,6 +54,7 @@ class ValueCounts:
 
     @classmethod
     def of(cls, df: DataFrame) -> ValueCounts:
+        """Count the values of a table. NaN counts as null."""
         values = _comparable(df)
         types = [field.dataType for field in df.select(values).schema]
         slots = {f"_slot{number}": data_type for number, data_type in enumerate(dict.fromkeys(types))}

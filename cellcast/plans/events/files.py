@@ -28,6 +28,8 @@ _PREVIEW_ROWS = 10
 
 
 class Ingested(NamedTuple):
+    """The two stored tables that a load leaves behind."""
+
     events: DataFrame
     quarantine: DataFrame
 

@@ -65,7 +65,10 @@ class PanelSettings:
 
 @dataclass(frozen=True)
 class MonthlyTotals:
-    """Clean events summed by ``month`` of their start (its last day) and ``cell_id``."""
+    """Clean events summed by ``month`` of their start (its last day) and ``cell_id``.
+
+    ``max_rows`` bounds the number of ``rows``, and ``months`` holds the indexes from the first to the last.
+    """
 
     rows: DataFrame
     max_rows: int
@@ -75,6 +78,7 @@ class MonthlyTotals:
 
     @classmethod
     def build(cls, raw: DataFrame, settings: PanelSettings = PanelSettings()) -> MonthlyTotals:
+        """Clean, cap and sum raw events, reading them once."""
         cell = settings.grid.cell_id(F.col("latitude"), F.col("longitude")).alias("cell_id")
         sums = [F.sum(name).alias(name) for name in ("deaths_civilians", "latitude", "longitude")]
         index = month_index(F.col("month"))
@@ -95,7 +99,7 @@ class MonthlyTotals:
             (F.sum("longitude") / F.sum("events")).alias("lon_mean"),
         )
         months = range(seen["first"], seen["last"] + 1) if seen["rows"] else range(0)
-        return cls(rows, seen["rows"], seen["events"] or 0, months, settings)
+        return cls(rows, min(seen["rows"], len(months) * settings.grid.size), seen["events"] or 0, months, settings)
 
     def all_cells(self) -> DataFrame:
         """Every ``cell_id`` of the grid."""
@@ -121,6 +125,7 @@ class Panel:
 
     @classmethod
     def build(cls, raw: DataFrame, settings: PanelSettings = PanelSettings()) -> Panel:
+        """The panel of raw events."""
         totals = MonthlyTotals.build(raw, settings)
 
         def finished(rows: DataFrame) -> DataFrame:

@@ -129,7 +129,10 @@ def same_class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_neighbour_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the 15 most similar train rows for every row with events. The search happens to be exact."""
+    """Find the 15 most similar train rows for every row with events.
+
+    The exact neighbour join is fast enough for this, so nothing is left to approximation.
+    """
     return _scaled_panel(spark, data_dir).neighbour_graph(EmbeddingSettings().neighbours)
 
 

@@ -40,6 +40,8 @@ _USUAL_LAP = 120 * MICROS_PER_SECOND
 
 @dataclass(frozen=True)
 class RaceTables:
+    """The four tables of a racing feed."""
+
     schedule: DataFrame
     laps: DataFrame
     weather: DataFrame
@@ -47,6 +49,7 @@ class RaceTables:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> RaceTables:
+        """The racing tables of a data folder."""
         names = (SCHEDULE_TABLE, LAPS_TABLE, WEATHER_TABLE, TELEMETRY_TABLE)
         return cls(*(read_table(spark, data_dir, name) for name in names))
 

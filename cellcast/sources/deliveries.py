@@ -20,6 +20,7 @@ from cellcast.operators.cleaning import coerce_types
 
 OK = "ok"
 
+# A record runs up to the first line ending outside quotes; a quote opens only at the start of a field.
 # Possessive repeats never backtrack, so matching takes linear time and no stack.
 _BYTE_ORDER_MARK = r"\x{FEFF}"
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -99,7 +100,8 @@ class DeliveryFormat:
             self._inspect(files)
             .where(F.col("status") == OK)
             .select("file_name", "records", positions.alias("positions"), F.size("header").alias("n_columns"))
-            .select("file_name", "positions", "n_columns", F.explode("records").alias("record"))
+            .select("file_name", "positions", "n_columns", F.explode_outer("records").alias("record"))
+            .where(F.col("record").isNotNull())
             .withColumn("fields", computed_once(_raw_fields(F.col("record"))))
             .where(F.size("fields") <= F.col("n_columns"))
             .withColumn("texts", texts)

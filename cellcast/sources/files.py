@@ -42,6 +42,7 @@ class Folder:
         return list(self._fs.listStatus(self._root)) if self._fs.exists(self._root) else []
 
     def has(self, name: str) -> bool:
+        """Whether a file or folder of this name is inside."""
         return self._fs.exists(self._to_path(self._root, name))
 
     def names(self) -> list[str]:
@@ -54,6 +55,7 @@ class Folder:
         return [path.toString() for path in paths if not path.getName().startswith(("_", "."))]
 
     def read_text(self, name: str) -> str:
+        """The whole content of a file."""
         stream = self._fs.open(self._to_path(self._root, name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -61,6 +63,7 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create or replace a file, and the folder itself if need be."""
         stream = self._fs.create(self._to_path(self._root, name), True)
         try:
             stream.write(bytearray(text.encode()))

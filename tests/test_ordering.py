@@ -20,6 +20,15 @@ def test_rows_are_numbered_in_order_with_nulls_last(spark, many_ranges):
     assert [tuple(row) for row in numbered.collect()] == list(zip([*sorted(values[1:-1]), None, None], range(1, 503)))
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark, many_ranges):
+    scrambled = spark.range(20_000, numPartitions=5).select(F.xxhash64("id").alias("v")).distinct()
+    numbered = number_rows(scrambled, ["v"], "position")
+    before = numbered.collect()
+    only_executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    only_executor.mapOutputTracker().removeOutputsOnExecutor(only_executor.executorId())
+    assert numbered.collect() == before
+
+
 def test_a_table_of_copies_is_still_cut_into_several_ranges(spark, many_ranges):
     copies = spark.range(4000, numPartitions=8).select((F.col("id") * 0).alias("v"))
     assert max(count for _, count in rows(cut_into_ranges(copies, ["v"]).groupBy(RANGE).count())) <= 2000
