@@ -85,5 +85,5 @@ class LapArchive:
         """Store all missing parts and return their names."""
         added = [part for step in self.backfill_steps(race, parts_per_step) for part in step]
         if not self.table.exists():
-            self.table.replace(enriched_laps(race, race.sessions().limit(0)))
+            self.table.replace(enriched_laps(race, race.sessions().where(F.lit(False))))
         return added

@@ -104,9 +104,7 @@ def reduce_features(stencil: StencilSet, output: str) -> Components:
     """Fit principal components on train, with unknown covariates as 0, and write ``<output>/scores``."""
     train = stencil.patterns(stencil.frames_of(TRAIN)).fillna(0)
     components = Components.fit(train, FEATURES, len(FEATURES), weight="n")
-    scores = [
-        components.project(stencil.rows(stencil.frames_of(split)).fillna(0), [*ROW_KEY, "target"]) for split in SPLITS
-    ]
-    write_splits(with_splits(*scores), output, "scores")
+    rows = with_splits(*(stencil.rows(stencil.frames_of(split)).fillna(0) for split in SPLITS))
+    write_splits(components.project(rows, [*ROW_KEY, "target", "split"]), output, "scores")
     components.save(train.sparkSession, output)
     return components

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellcast.sources.files import Folder, child_path
+from cellcast.sources.tables import no_rows
 from cellcast.workspace import checkpoint_observing
 
 _PARTITION = "snapshot_part"
@@ -89,9 +90,15 @@ class SnapshotTable:
         self._manifests.publish_text(f"{version:012d}.json", json.dumps(asdict(manifest)))
 
     def _with_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows, computed once, and the stored rows of the partitions that they fall in."""
+        """The rows, computed once, and the stored rows of the partitions that they fall in.
+
+        Combine the two starting from the stored rows. The result then runs in this table's session, and not
+        in that of a stateful stream, where Spark turns adaptive execution off.
+        """
         rows, seen = checkpoint_observing(rows, partitions=F.collect_set(self.partition))
-        return rows, self.read(seen["partitions"]) if self.exists() else rows.limit(0)
+        if not self.exists():
+            return rows, no_rows(self.spark, rows.schema)
+        return rows, self.read(seen["partitions"])
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION).drop(_PARTITION)
@@ -99,10 +106,10 @@ class SnapshotTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert or overwrite rows by key, rewriting only their partitions. A key must fix its partition."""
         changes, stored = self._with_stored(rows)
-        self.replace(self._by_partition(changes.unionByName(stored.join(changes, list(keys), "left_anti"))))
+        self.replace(self._by_partition(stored.join(changes, list(keys), "left_anti").unionByName(changes)))
 
     def accumulate(self, rows: DataFrame, keys: Sequence[str], merged: Sequence[Column], batch: int) -> None:
         """Merge partial totals into the stored ones by key. A numbered batch that is sent again is ignored."""
         if batch != self._latest().last_batch:
             additions, stored = self._with_stored(rows)
-            self.replace(self._by_partition(additions.unionByName(stored).groupBy(*keys).agg(*merged)), batch=batch)
+            self.replace(self._by_partition(stored.unionByName(additions).groupBy(*keys).agg(*merged)), batch=batch)

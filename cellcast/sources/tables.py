@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellcast.sources.files import child_path, claim_output
@@ -28,10 +29,15 @@ def write_parquet(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of fitted values. Going through Arrow keeps Python workers out of the plans that use it."""
     struct = T.StructType.fromDDL(schema)
     columns = list(zip(*rows))
     if not columns:
-        return spark.createDataFrame([], struct).limit(0)
+        return no_rows(spark, struct)
     return spark.createDataFrame(pa.table(dict(zip(struct.names, columns, strict=True))), struct)

@@ -27,7 +27,7 @@ from cellcast.plans.panel.features import KEYS, ROLLING_MONTHS
 from cellcast.plans.racing.laps import DRIVING, driving_measures, driving_totals, lap_index, merged_driving_totals
 from cellcast.sources.files import Folder, child_path, read_empty_files, stream_text_files
 from cellcast.sources.snapshots import SnapshotTable
-from cellcast.sources.tables import write_parquet
+from cellcast.sources.tables import no_rows, write_parquet
 from cellcast.streaming.runner import catch_up, checkpointed, landing_options
 from cellcast.workspace import run_together
 
@@ -48,10 +48,6 @@ class StreamingJob:
         return self.result()
 
 
-def _no_rows(stream: DataFrame) -> DataFrame:
-    return stream.sparkSession.createDataFrame([], stream.schema)
-
-
 def _maintain(totals: DataFrame, output: str, keys: Sequence[str], partition: Column) -> StreamingJob:
     """Keep a stored table equal to a streaming aggregate, rewriting only the partitions that change.
 
@@ -60,7 +56,7 @@ def _maintain(totals: DataFrame, output: str, keys: Sequence[str], partition: Co
     """
     table = SnapshotTable(totals.sparkSession, output, partition)
     writer = checkpointed(totals, output).outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows, keys))
-    return StreamingJob(writer, lambda: table.read() if table.exists() else _no_rows(totals))
+    return StreamingJob(writer, lambda: table.read() if table.exists() else no_rows(table.spark, totals.schema))
 
 
 def _read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -163,7 +159,7 @@ def lap_summaries(telemetry: DataFrame, laps: DataFrame, output: str, buckets: i
         table.accumulate(driving_totals(index, batch), index.interval, merged_driving_totals(), number)
 
     def per_lap() -> DataFrame:
-        totals = table.read() if table.exists() else driving_totals(index, _no_rows(telemetry))
+        totals = table.read() if table.exists() else driving_totals(index, no_rows(table.spark, telemetry.schema))
         return driving_measures(totals).join(laps, index.interval).select("lap_id", "n_samples", *DRIVING)
 
     return StreamingJob(checkpointed(telemetry, output).foreachBatch(add), per_lap)
