@@ -6,15 +6,16 @@ category.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cellcast.functions.columns import named, row_weight
 from cellcast.functions.numbers import significant
 from cellcast.sources.tables import small_table
-from cellcast.workspace import checkpoint_observing
+from cellcast.workspace import checkpoint, checkpoint_observing
 
 # Scores that agree in this many digits are tied.
 _RANK_DIGITS = 9
@@ -79,13 +80,21 @@ def mutual_information(
     return _for_every_feature(scores, list(categories)).fillna(0, subset=["n_categories", "mutual_info"])
 
 
-def rank_by(score: str) -> Column:
-    """Rank a table of scores from 1: highest first, nulls last, and the later ``position`` wins a tie."""
-    order = [significant(F.col(score), _RANK_DIGITS).desc_nulls_last(), F.col("position").desc()]
-    return F.row_number().over(Window.orderBy(*order))
+def _best_first(scores: DataFrame, score: str) -> list[Row]:
+    """The one row of each feature, by descending score. Nulls come last and the later ``position`` wins a tie."""
+    value = F.coalesce(significant(F.col(score), _RANK_DIGITS), F.lit(-math.inf))
+    return sorted(scores.select(value, "position", "feature").collect(), reverse=True)
+
+
+def with_rank(scores: DataFrame, score: str) -> DataFrame:
+    """Add each feature's ``rank`` by a score, from 1."""
+    scores = checkpoint(scores)
+    names = [row.feature for row in _best_first(scores, score)]
+    return scores.withColumn("rank", F.array_position(F.lit(names), F.col("feature")).cast("int"))
 
 
 def best_features(scores: DataFrame, score: str, k: int) -> list[str]:
     """The names of the k best features in their original order; all of them if there are no more than k."""
-    best = scores.select("position", "feature", rank_by(score).alias("rank")).where(F.col("rank") <= k)
-    return [row.feature for row in sorted(best.collect())]
+    if k < 1:
+        raise ValueError(f"At least one feature must be kept, not {k}")
+    return [row.feature for row in sorted(_best_first(scores, score)[:k], key=lambda row: row.position)]

@@ -12,13 +12,13 @@ from cellcast.functions.levels import settled
 from cellcast.operators.classifier import LevelClassifier
 from cellcast.operators.joins import union_by_name
 from cellcast.operators.kendall import PAIR, STRONG, is_strong, kendall_tau, pair_counts
-from cellcast.operators.selection import best_features, chi2_scores, rank_by
+from cellcast.operators.selection import best_features, chi2_scores, with_rank
 from cellcast.operators.splits import TEST, TRAIN, only
 from cellcast.plans.panel.features import CALENDAR, FEATURES, HISTORY, KEYS, TOTALS, Panel
 from cellcast.plans.panel.scaled import ScaledPanel
 from cellcast.sources.split_sets import write_splits
 from cellcast.sources.tables import small_table
-from cellcast.workspace import checkpoint, spread
+from cellcast.workspace import spread
 
 # Counts are heavy-tailed, so the classifier's bins double in width.
 _COUNT_EDGES = (0, 1, 2, 4, 8, 16, 32, 64, 128, 256, 512)
@@ -64,7 +64,7 @@ def select_for_forecast(panel: Panel, k: int, output: str) -> DataFrame:
     """Score the features against next month's label on train, and write both splits cut to the k best."""
     rows = panel.forecast_set().rows
     scores = chi2_scores(only(rows, TRAIN), FEATURES, "next_label")
-    ranked = checkpoint(scores.select("feature", "position", "chi2", rank_by("chi2").alias("rank")))
+    ranked = with_rank(scores.drop("total"), "chi2")
     chosen = best_features(ranked, "chi2", k)
     write_splits(rows.select(*dict.fromkeys([*KEYS, *chosen, "next_label", "split"])), output, "selected")
     place = F.nullif(F.array_position(F.lit(chosen), F.col("feature")), F.lit(0)).cast("int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellcast.operators.selection import rank_by
+from cellcast.operators.selection import with_rank
 from cellcast.operators.splits import TRAIN
 from cellcast.plans.covariates.grids import covariates_in, normalized
 from cellcast.plans.events.cleaning import raw_events
@@ -49,13 +49,13 @@ def kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the five neighbourhood features by chi-square against the next level."""
     scores = ranking.chi2(_train_patterns(StencilSet.build(_series(spark, data_dir))))
-    return scores.select("feature", "total", "chi2", rank_by("chi2").alias("rank"))
+    return with_rank(scores, "chi2").drop("position")
 
 
 def mutual_info_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all seven features by the information that they carry about the next level."""
     scores = ranking.mutual_info(_train_patterns(StencilSet.from_folder(spark, data_dir)))
-    return scores.select("feature", "n_categories", "mutual_info", rank_by("mutual_info").alias("rank"))
+    return with_rank(scores, "mutual_info").drop("position")
 
 
 def stencil_pca(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,8 @@ class SnapshotTable:
         if not latest.version:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
         wanted = [folder for name, folder in latest.folders.items() if partitions is None or name in partitions]
+        if not wanted:
+            return no_rows(self.spark, latest.columns)
         return self.spark.read.schema(latest.columns).parquet(*(child_path(self.path, folder) for folder in wanted))
 
     def replace(self, rows: DataFrame, emptied: Collection[str] = (), batch: int | None = None) -> None:

@@ -60,8 +60,9 @@ def _maintain(totals: DataFrame, output: str, keys: Sequence[str], partition: Co
 
 
 def _read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    paths = [path] if Folder(spark, path).names() else []
-    return spark.read.schema(schema).parquet(*paths).select(schema.names)
+    if not Folder(spark, path).names():
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def ingest_files(spark: SparkSession, landing: str, output: str, files_per_batch: int | None = None) -> StreamingJob:
