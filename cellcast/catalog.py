@@ -6,17 +6,20 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from pathlib import Path
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellcast import plans, streaming
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of every ``queries`` module and of the ``steps`` package, by name."""
+    """The public functions of the ``queries`` modules of all jobs and streams, and of the ``steps`` package."""
     found = {}
-    for module in pkgutil.walk_packages([str(Path(__file__).parent)], f"{__package__}."):
+    walks = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    for module in chain.from_iterable(walks):
         if module.name.endswith(".queries") or ".steps." in module.name:
             functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
             found |= {name: f for name, f in functions if f.__module__ == module.name and not name.startswith("_")}

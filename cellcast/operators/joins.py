@@ -13,6 +13,11 @@ from cellcast.functions.columns import named
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
+def fits_broadcast(total_bytes: int) -> bool:
+    """Whether a table of this measured size may be sent to every executor."""
+    return total_bytes <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(df: DataFrame, rows: int, bytes_per_row: int | None = None) -> DataFrame:
     """Mark a table of at most ``rows`` rows for broadcast if it fits the limit.
 
@@ -20,7 +25,7 @@ def broadcast_if_small(df: DataFrame, rows: int, bytes_per_row: int | None = Non
     ``bytes_per_row`` for tables with arrays or free text.
     """
     width = bytes_per_row or 32 + 8 * len(df.columns)
-    return F.broadcast(df) if rows * width <= BROADCAST_LIMIT_BYTES else df.hint("merge")
+    return F.broadcast(df) if fits_broadcast(rows * width) else df.hint("merge")
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:

@@ -70,6 +70,14 @@ class Folder:
         finally:
             stream.close()
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the part files that a job has just written here the ending that their format calls for."""
+        for name in self.names():
+            if name.startswith("part-") and name.endswith(old):
+                target = self._to_path(self._root, name.removesuffix(old) + new)
+                if not self._fs.rename(self._to_path(self._root, name), target):
+                    raise OSError(f"Could not create {target.toString()}")
+
     def publish_text(self, name: str, text: str) -> None:
         """Add a new file that readers see either whole or not at all."""
         draft, target = f".{uuid.uuid4().hex}", self._to_path(self._root, name)
