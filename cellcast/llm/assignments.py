@@ -55,7 +55,7 @@ _TARGET = re.compile(
 )
 _OPERAND = re.compile(
     rf"""
-      (?:\(\s*+)?(?P<prefix>[bfruBFRU@$]{{0,2}})
+      (?:\(\s*+)?[bfruBFRU@$]{{0,2}}(?<!\\)
       (?: (?P<fence>\"\"\"|'''|`)(?P<block>(?s:.*?))(?P=fence)
         | (?P<quote>["'])(?P<line>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote) )
     | \$(?:[{{(](?P<braced>{_NAME})[}})]|(?P<plain>[^\W\d]\w*+))
