@@ -50,6 +50,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _TELLING = re.compile("class|id|role|itemprop|hidden|style", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A name such as has-sidebar says what a wrapper holds, not what it is.
+_LAYOUT_SWITCH = re.compile(r"\b(?:has|no|with|without)[-_A-Z]\S*+")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _OVERLONG_NUMBER = re.compile(r"&#(?:0+(?=[0-9])|(?=[0-9]{9}))([0-9]{1,8})[0-9]*")
 _FRAME_TAGS = frozenset(["html", "head", "body"])
@@ -85,7 +87,7 @@ def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            words += _NAME_WORD.findall(value)
+            words += _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", value))
         hidden = hidden or name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value)))
     return frozenset(map(str.lower, words)), hidden
 

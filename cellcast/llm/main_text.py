@@ -65,7 +65,7 @@ class ContentModel:
     weights: np.ndarray = field(default_factory=PRIOR.copy)
 
     @classmethod
-    def fit(cls, labelled: DataFrame, pull: float = 0.1) -> ContentModel:
+    def fit(cls, labelled: DataFrame, pull: float = 0.001) -> ContentModel:
         """Train on pages with ``html`` and ``labels``, any number of them.
 
         Each task fits the model to a random shard of about a megabyte, and the weights are averaged. Every page is

@@ -123,7 +123,7 @@ def _describe(tree: Tree) -> list[tuple]:
     landmark = next((node for node in around_core if tree.tags[node] in LANDMARK_TAGS), -1)
     joint = next((node for node in around_core[:-1] if node in around_title), -1)
     wrappers, look = set(around_core[1:]), (tree.parents[core], tree.tags[core], tree.words[core])
-    is_distinctive = core > 0 and (bool(tree.words[core]) or tree.tags[core] != "div")
+    is_distinctive = core > 0 and (bool(tree.words[core]) or tree.tags[core] == "section")
 
     rows = []
     for node, (parent, tag, words) in enumerate(zip(tree.parents, tree.tags, tree.words)):
