@@ -219,7 +219,8 @@ def near_duplicate_groups(
     texts = keyed_texts(docs).where(F.isnotnull("doc_id"))
     sketches = _sketches(texts, similarity)
     copies = _copies(sketches)
-    representatives = sketches.join(measured_for_join(copies.selectExpr("node as doc_id")), "doc_id", "left_anti")
+    copied = measured_for_join(copies.selectExpr("node as doc_id"))
+    representatives = sketches.where("n_shingles > 0").join(copied, "doc_id", "left_anti")
     members = _shared_buckets(representatives, similarity)
     links = _connect(members, _candidates(members, sketches, texts), similarity, limits)
     grouped = _with_component(sketches.select("doc_id", "n_shingles"), component_roots(links.union(copies)))
