@@ -26,7 +26,7 @@ from cellcast.functions.hashing import fingerprint
 from cellcast.llm.batches import arrow_schema, batches_of, rows_of
 from cellcast.llm.corpus import measured_for_join
 from cellcast.llm.salting import with_group_values
-from cellcast.sources.files import Folder, claim_output
+from cellcast.sources.files import Folder, child_path
 from cellcast.workspace import checkpoint
 
 RECORD = (
@@ -128,7 +128,7 @@ def write_archives(
     Record ids, lengths and digests are made afresh, and all records are dated ``captured_at`` (default: now).
     A missing URL becomes ``about:blank``; spaces, control and non-ASCII characters in URLs are percent-encoded.
     A null ``page_id`` is left out of the header. Rows equal in id, URL and html each give the same record, and
-    an empty table gives no record.
+    an empty table gives no record. Archives are never overwritten: the folder must not exist yet.
     """
     spark = pages.sparkSession
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -138,8 +138,8 @@ def write_archives(
     records = responses.unionByName(revisits, allowMissingColumns=True).mapInArrow(
         lambda batches: batches_of(_archive(rows_of(batches, "payload"), date), schema), "record binary"
     )
-    path = claim_output(spark, folder, name)
-    records.select(F.col("record").cast("string")).write.mode("overwrite").text(path, "none", _LAST_GZIP_BYTE)
+    path = child_path(folder, name)
+    records.select(F.col("record").cast("string")).write.text(path, compression="none", lineSep=_LAST_GZIP_BYTE)
     Folder(spark, path).change_suffix(".txt", ".warc.gz")
     return path
 
