@@ -24,10 +24,10 @@ from cellcast.workspace import checkpoint, scratch_table
 
 THRESHOLD = 0.7
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 6, 8)
 _SIEVE_BITS = 18
-# One in about 16,000 terms that have nothing to do with the label reaches this G statistic.
-_SIGNIFICANT = 16
+# One in about 2,000 terms that have nothing to do with the label reaches this G statistic.
+_SIGNIFICANT = 12
 _LEAST_WEIGHT_SCALE = 0.05
 
 
@@ -107,7 +107,7 @@ def _vocabulary(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.n
     texts, toxic, g = (chosen[name].to_numpy()[places] for name in ("texts", "toxic", "g"))
     share = (all_toxic + 1) / (all_texts + 2)
     log_ratio = np.log((toxic + share) / share) - np.log((texts - toxic + 1 - share) / (1 - share))
-    return vocabulary, _LEAST_WEIGHT_SCALE + np.abs(log_ratio) * (1 - _SIGNIFICANT / np.maximum(g, _SIGNIFICANT))
+    return vocabulary, _LEAST_WEIGHT_SCALE + (g >= _SIGNIFICANT) * np.square(log_ratio) / 2
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
