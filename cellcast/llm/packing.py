@@ -6,72 +6,27 @@ size, and each group is packed on its own by first-fit decreasing.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import pairwise
 from math import ceil
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cellcast.functions.hashing import uniform_below
 from cellcast.llm.batches import PORTION_BYTES, arrow_schema, batches_of, portions
 from cellcast.llm.corpus import keyed_texts
+from cellcast.llm.tokens import ID, Encoder, WordEncoder
 from cellcast.workspace import checkpoint_counting, spread
 
 SEQUENCE_TOKENS = 4096
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
-_ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 512
 _SEQUENCES_PER_GROUP = 1 << 32
 
 
-def tokenizer_file(name: str) -> str:
-    """The path of a file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-    return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
-
-
-def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> Iterator[bytes]:
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID).tobytes()
-        borders = _ID.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        yield from (ids[begin:end] for begin, end in pairwise(borders.tolist()))
-
-
-def _encode_by_word(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> list[bytes]:
-    """Send only words that aren't yet ``known`` through the tokenizer, and assemble the texts' ids in Arrow."""
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    new = [word for word in distinct if word not in known]
-    known.update(zip(new, _encode_words(tokenizer, new)))
-    word_ids = pa.array([known[word] for word in distinct], pa.binary()).take(coded.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, word_ids), b"").to_pylist()
-
-
-def _require_dropped_spaces(tokenizer: Tokenizer) -> None:
-    probe = pa.array([" It's 12  o'clock,\n\nisn't\tit? "])
-    if _encode_whole(tokenizer, probe) != _encode_by_word(tokenizer, {}, probe):
-        raise ValueError("This tokenizer's ids depend on white space, so it can't be applied word by word")
-
-
 def tokenize_into_pieces(
     docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int = SEQUENCE_TOKENS, by_word: bool = False
 ) -> DataFrame:
@@ -79,26 +34,20 @@ def tokenize_into_pieces(
 
     ``ids`` holds little-endian unsigned 32-bit numbers, and ``start`` counts the document's ids before them. A null
     or empty text is the end id alone. Null and repeated ids are carried along, and every row gives its own pieces.
-    ``tokenizer_path`` is a file of the ``tokenizers`` library, read where the job is submitted. For a tokenizer that
-    drops white space, ``by_word`` gives the same ids several times faster.
+    ``tokenizer_path`` is a file of the ``tokenizers`` library, read where the job is submitted. ``by_word`` asks for
+    the faster ``WordEncoder``, which refuses a tokenizer whose ids it would change.
     """
     if max_tokens < 1:
         raise ValueError("A piece must hold at least one token")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    if by_word:
-        _require_dropped_spaces(Tokenizer.from_str(definition))
-    schema, ending = arrow_schema(PIECE), np.array(end_id, _ID).tobytes()
+    schema, ending = arrow_schema(PIECE), np.array(end_id, ID).tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encode = None
+        encoder = None
         for portion in portions(batches, "text", 8 * PORTION_BYTES):
-            if encode is None:
-                tokenizer = Tokenizer.from_str(definition)
-                tokenizer.no_truncation()
-                tokenizer.no_padding()
-                encode = partial(_encode_by_word, tokenizer, {}) if by_word else partial(_encode_whole, tokenizer)
-            for doc_id, encoded in zip(portion["doc_id"].to_pylist(), encode(portion["text"])):
-                ids = np.frombuffer(encoded + ending, _ID)
+            encoder = encoder or (WordEncoder if by_word else Encoder)(definition)
+            for doc_id, encoded in zip(portion["doc_id"].to_pylist(), encoder.encode(portion["text"]).to_pylist()):
+                ids = np.frombuffer(encoded + ending, ID)
                 for start in range(0, len(ids), max_tokens):
                     piece = ids[start : start + max_tokens]
                     yield doc_id, start, len(piece), len(ids), piece.tobytes()
@@ -156,6 +105,6 @@ def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_i
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), parts)
     joined = F.aggregate("parts.ids", F.lit(b""), lambda earlier, ids: F.concat(earlier, ids))
     padded_tokens = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(capacity).cast("int")
-    ids = F.rpad(joined, padded_tokens * _ID.itemsize, F.lit(np.array(pad_id, _ID).tobytes()))
+    ids = F.rpad(joined, padded_tokens * ID.itemsize, F.lit(np.array(pad_id, ID).tobytes()))
     layout = [F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")]
     return sequences.select("sequence_id", "tokens", *layout, ids.alias("ids"))

@@ -14,6 +14,7 @@ from cellcast.llm.main_text import ContentModel, label_by_landmarks
 from cellcast.llm.near_duplicates import near_duplicate_groups
 from cellcast.llm.pivot_search import PivotIndex, quantize
 from cellcast.llm.spans import Detector, describe_spans
+from cellcast.llm.tokens import tokenizer_file
 from cellcast.llm.toxicity import ToxicityModel
 from cellcast.sources.tables import read_table
 from cellcast.workspace import scratch_path
@@ -45,7 +46,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
-    pieces = packing.tokenize_into_pieces(docs, packing.tokenizer_file(TOKENIZER), END_OF_DOCUMENT, by_word=True)
+    pieces = packing.tokenize_into_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT, by_word=True)
     return packing.place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
