@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellcast.llm.corpus import compact_checkpoint
 from cellcast.llm.salting import with_group_values
-from cellcast.workspace import checkpoint
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     ordered = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    edges = checkpoint(ordered.where("node != root").distinct())
+    edges = compact_checkpoint(ordered.where("node != root").distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = compact_checkpoint(_small_star(compact_checkpoint(_large_star(edges))))
     return edges

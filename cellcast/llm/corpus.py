@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.columns import require_columns
 from cellcast.operators.joins import broadcast_if_small
-from cellcast.workspace import checkpoint_observing
+from cellcast.workspace import checkpoint_counting, checkpoint_observing
 
 _BYTES_PER_KEYED_ROW = 96
+_NARROW_ROWS_PER_TASK = 100_000
 
 
 def document_key(prefix: str = "") -> Column:
@@ -25,6 +26,15 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.col("doc_id").cast("long"), text)
 
 
+def compact_checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint a table of narrow rows, and read it in no more tasks than its size or the cluster's cores call for.
+
+    Links and candidates are usually far fewer than documents, but inherit their number of partitions.
+    """
+    stored, count = checkpoint_counting(df)
+    return stored.coalesce(max(count // _NARROW_ROWS_PER_TASK, df.sparkSession.sparkContext.defaultParallelism))
+
+
 def measured_for_join(findings: DataFrame, variable_bytes: Column | None = None) -> DataFrame:
     """Store and measure a table, and mark it for broadcast if it is small, so that joined texts can stay in place.
 

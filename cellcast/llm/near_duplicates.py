@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from cellcast.llm.batches import map_small_groups, portions
 from cellcast.llm.components import component_roots
-from cellcast.llm.corpus import keyed_texts, measured_for_join
+from cellcast.llm.corpus import compact_checkpoint, keyed_texts, measured_for_join
 from cellcast.llm.minhash import SIGNATURE_VALUE, Similarity
-from cellcast.llm.salting import with_group_values
-from cellcast.workspace import checkpoint, checkpoint_observing, scratch_table
+from cellcast.llm.salting import join_spreading, with_group_values
+from cellcast.workspace import scratch_table
 
 _SCREENED = "lot long, doc_id long, component long, slot int, partners binary"
 
@@ -100,7 +100,7 @@ def _copies(sketches: DataFrame) -> DataFrame:
     """``node`` and ``root`` for each document whose set one with a smaller id has too."""
     sets = sketches.where("n_shingles > 0").select(F.col("doc_id").alias("node"), "set_high", "set_low")
     grouped = with_group_values(sets, ["set_high", "set_low"], "node", {"root": F.min("node")}, F.count("*") > 1)
-    return checkpoint(grouped.where("node != root").select("node", "root"))
+    return compact_checkpoint(grouped.where("node != root").select("node", "root"))
 
 
 def _shared_buckets(representatives: DataFrame, similarity: Similarity) -> DataFrame:
@@ -161,7 +161,7 @@ def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Simil
     common = F.col("n_shingles") - F.coalesce("private", F.lit(0))
     union = F.col("n_shingles") + F.greatest(F.col("fewest_shingles") - common, F.lit(0))
     may_link = 100 * common >= similarity.percent * union
-    return checkpoint(members.join(private, "doc_id", "left").where(~is_crowded | may_link).drop("private"))
+    return compact_checkpoint(members.join(private, "doc_id", "left").where(~is_crowded | may_link).drop("private"))
 
 
 def _lots_across_blocks(members: DataFrame, limits: BlockLimits) -> DataFrame:
@@ -169,10 +169,10 @@ def _lots_across_blocks(members: DataFrame, limits: BlockLimits) -> DataFrame:
     leader = {"leader": F.max(F.struct("reach", "component"))["component"]}
     documents = members.select("doc_id", "reach", "anchor", "text_bytes", "component", "first_block").distinct()
     led = with_group_values(documents, ["anchor"], "doc_id", leader).withColumn("is_led", F.expr("component = leader"))
-    dealt = checkpoint(_with_block(led, ["anchor", "is_led"], limits))
+    dealt = compact_checkpoint(_with_block(led, ["anchor", "is_led"], limits))
 
     contested = with_group_values(members, ["bucket"], "doc_id", leader, _varies("component"))
-    cells = checkpoint(
+    cells = compact_checkpoint(
         contested.join(dealt.select("doc_id", "block"), "doc_id")
         .groupBy("bucket", "block")
         .agg(F.collect_list("doc_id").alias("ids"), F.bool_or(F.expr("component != leader")).alias("has_outsider"))
@@ -191,17 +191,18 @@ def _lots_across_blocks(members: DataFrame, limits: BlockLimits) -> DataFrame:
 def _connect(members: DataFrame, candidates: DataFrame, similarity: Similarity, limits: BlockLimits) -> DataFrame:
     """Links that connect every two candidates between which a chain of confirmed pairs exists."""
     described = candidates.select("doc_id", "anchor", "n_shingles", "text_bytes")
-    dealt = checkpoint(_with_block(described, ["anchor"], limits))
+    dealt = compact_checkpoint(_with_block(described, ["anchor"], limits))
     roots = component_roots(_links(_lots_around_anchors(dealt), candidates, similarity))
 
     placed = _with_component(dealt, roots).withColumnRenamed("block", "first_block")
-    labelled = checkpoint(members.join(placed, "doc_id"))
+    labelled = compact_checkpoint(members.join(placed, "doc_id"))
     is_open = _varies("component") & _varies("first_block")
     unfinished = with_group_values(labelled, ["bucket"], "doc_id", {"fewest_shingles": F.min("n_shingles")}, is_open)
-    unfinished, seen = checkpoint_observing(unfinished, largest=F.max("size"))
-    if seen["largest"] is None:
+    unfinished = compact_checkpoint(unfinished)
+    (largest,) = unfinished.agg(F.max("size")).first()
+    if largest is None:
         return roots
-    if seen["largest"] > limits.crowd:
+    if largest > limits.crowd:
         unfinished = _without_loners(unfinished, candidates, similarity, limits.crowd)
     return roots.union(_links(_lots_across_blocks(unfinished, limits), candidates, similarity))
 
@@ -223,7 +224,11 @@ def near_duplicate_groups(
     representatives = sketches.where("n_shingles > 0").join(copied, "doc_id", "left_anti")
     members = _shared_buckets(representatives, similarity)
     links = _connect(members, _candidates(members, sketches, texts), similarity, limits)
-    grouped = _with_component(sketches.select("doc_id", "n_shingles"), component_roots(links.union(copies)))
+    roots = component_roots(links)
+    beyond = roots.selectExpr("node as root", "root as final_root")
+    followers = join_spreading(copies, beyond, ["root"], "node").select("node", "final_root")
+    everyone = roots.union(copies).union(followers).groupBy("node").agg(F.min("root").alias("root"))
+    grouped = _with_component(sketches.select("doc_id", "n_shingles"), everyone)
     return grouped.selectExpr("doc_id", "n_shingles", "component as component_id", "doc_id = component as kept")
 
 
