@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -15,6 +16,16 @@ from tests.support import QueryRunner
 UNLOGGED_EVENTS = ["JobStart", "StageSubmitted", "StageCompleted", "TaskStart", "TaskEnd"]
 
 
+def assert_only_scalable_plans(event_log: Path) -> None:
+    """No plan that the session ran has a cross join or a row-wise Python function, and plans were recorded."""
+    nodes = set()
+    for path in event_log.rglob("events_*"):
+        with path.open(encoding="utf-8") as lines:
+            nodes.update(name for line in lines for name in re.findall(r'"nodeName":"(\w+)', line))
+    assert "Range" in nodes, "The event log lacks even the session's first plan"
+    assert not nodes & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
+
+
 @pytest.fixture(scope="session")
 def event_log(tmp_path_factory: pytest.TempPathFactory) -> Path:
     """The folder in which Spark records every plan that it runs."""
@@ -37,8 +48,10 @@ def spark(event_log: Path) -> Iterator[SparkSession]:
     }
     session = build_session("cellcast-tests", settings)
     session.sparkContext.setLogLevel("OFF")
+    session.range(1).collect()
     yield session
     session.stop()
+    assert_only_scalable_plans(event_log)
 
 
 @pytest.fixture(scope="module")

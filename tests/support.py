@@ -64,6 +64,11 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in df.collect()), key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, with nothing abbreviated."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
