@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.columns import each_of
 from cellcast.functions.numbers import quotient
-from cellcast.operators.joins import union_by_name
+from cellcast.operators.joins import broadcast_if_small, union_by_name
+from cellcast.workspace import checkpoint, checkpoint_counting
 
 # A key is crowded if more different intervals than this share one bucket.
 CROWDED = 200
@@ -86,6 +87,7 @@ class IntervalIndex:
     end: str
     widths: list[int]
     crowded_keys: DataFrame | None
+    further_widths: DataFrame | None
 
     @classmethod
     def build(cls, intervals: DataFrame, keys: Sequence[str], start: str, end: str, usual_length: int) -> IntervalIndex:
@@ -98,29 +100,45 @@ class IntervalIndex:
         loads = buckets.groupBy(*keys, "_width", "_bucket").agg((F.count("*") > CROWDED).alias("_crowded")).dropna()
         widths, any_crowded = loads.agg(F.collect_set("_width"), F.bool_or("_crowded")).first()
         crowded_keys = loads.where("_crowded").select(*keys).distinct() if any_crowded else None
-        return cls(buckets, list(keys), start, end, sorted(widths) or [usual_length], crowded_keys)
+        widths, further = sorted(widths) or [usual_length], None
+        if len(widths) > 1:
+            long_spans = spans.where(F.col("_width") > widths[0])
+            wider = long_spans.groupBy(*keys).agg(F.collect_set("_width").alias("_further"))
+            further = broadcast_if_small(*checkpoint_counting(wider), bytes_per_row=64 * len(keys) + 8 * len(widths))
+        return cls(buckets, list(keys), start, end, widths, crowded_keys, further)
+
+    def stored(self) -> IntervalIndex:
+        """The same index, computed once for many uses."""
+        crowded_keys = None if self.crowded_keys is None else checkpoint(self.crowded_keys)
+        return replace(self, buckets=checkpoint(self.buckets), crowded_keys=crowded_keys)
 
     @property
     def interval(self) -> list[str]:
         """The columns that identify an interval."""
         return [*self.keys, self.start, self.end]
 
-    def _join(self, points: DataFrame, time: str, width: int, how: str) -> DataFrame:
+    def _join(self, points: DataFrame, time: str, width: Column, how: str) -> DataFrame:
         at, own_names = F.col(time), {key: f"_key_{key}" for key in self.keys}
-        buckets = self.buckets.where(F.col("_width") == width).withColumnsRenamed(own_names)
-        same_key = [F.col(key) == F.col(own) for key, own in own_names.items()]
+        same_bucket = [*(F.col(key) == F.col(own) for key, own in own_names.items()), width == F.col("_width")]
         inside = [quotient(at, width) == F.col("_bucket"), at >= F.col(self.start), at < F.col(self.end)]
-        return points.join(buckets, same_key + inside, how)
+        return points.join(self.buckets.withColumnsRenamed(own_names), same_bucket + inside, how)
 
     def matches(self, points: DataFrame, time: str) -> DataFrame:
-        """Each point once per interval that contains it, with that interval's bounds."""
-        joined = union_by_name(self._join(points, time, width, "inner") for width in self.widths)
-        return joined.select(*points.columns, self.start, self.end)
+        """Each point once per interval that contains it, with that interval's bounds.
+
+        The points are read and joined once. Only those of a key with very long intervals try further widths.
+        """
+        probes, width = points, F.lit(self.widths[0]).cast("long")
+        if self.further_widths is not None:
+            widths = F.array_append(F.coalesce("_further", F.array()), width)
+            probes = points.join(self.further_widths, self.keys, "left").withColumn("_tried", F.explode(widths))
+            width = F.col("_tried")
+        return self._join(probes, time, width, "inner").select(*points.columns, self.start, self.end)
 
     def strays(self, points: DataFrame, time: str) -> DataFrame:
         """The points that no interval contains."""
         for width in self.widths:
-            points = self._join(points, time, width, "left_anti")
+            points = self._join(points, time, F.lit(width).cast("long"), "left_anti")
         return points
 
     def summarize(

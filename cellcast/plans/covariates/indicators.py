@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.columns import array_of, require_columns
 from cellcast.functions.numbers import finite_or_null, is_finite, parse_integer, parse_number
-from cellcast.operators.cleaning import normalize_names
 from cellcast.operators.joins import union_by_name
 from cellcast.sources.csv import read_csv_as_text
 
@@ -30,7 +29,7 @@ def read_indicator_files(spark: SparkSession, paths: Mapping[str, str]) -> DataF
     """Read one wide CSV file per indicator name. Headers may read ``Country Code`` and ``2000``."""
 
     def read_one(indicator: str, path: str) -> DataFrame:
-        text = normalize_names(read_csv_as_text(spark, path))
+        text = read_csv_as_text(spark, path)
         text = text.toDF(*(f"y{name}" if name.isdigit() else name.replace(" ", "_") for name in text.columns))
         require_columns(text, ["country_code"])
         line = parse_integer(F.col("line_id")) if "line_id" in text.columns else F.monotonically_increasing_id()

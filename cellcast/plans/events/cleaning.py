@@ -33,9 +33,11 @@ NAMES = ("country", "region", "adm_1", "side_a", "side_b")
 CAP_QUANTILE = 0.99
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """Raw events from a Parquet table or from CSV with a header."""
-    return read_table_or_csv(spark, path, EVENT_REPORT)
+def read_events(
+    spark: SparkSession, path: str, infer_others: bool = False, one_line_records: bool = False
+) -> DataFrame:
+    """Raw events from a Parquet table, or from CSV with a header and the options of ``read_csv_by_name``."""
+    return read_table_or_csv(spark, path, EVENT_REPORT, infer_others, one_line_records)
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:

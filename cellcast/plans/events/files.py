@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,16 +35,20 @@ class Ingested(NamedTuple):
     quarantine: DataFrame
 
 
+def store_deliveries(files: DataFrame, output: str, subfolder: str = "") -> Ingested:
+    """Parse files once into ``<output>/events`` and ``<output>/quarantine``, or into a subfolder of each."""
+    parsed = EVENT_DELIVERY.parse(files).persist()
+    tables = {"events": EVENT_DELIVERY.accepted(parsed), "quarantine": EVENT_DELIVERY.quarantined(parsed)}
+    writes = [partial(write_parquet, df, output, f"{name}/{subfolder}".rstrip("/")) for name, df in tables.items()]
+    try:
+        return Ingested(*run_together(files.sparkSession, *writes))
+    finally:
+        parsed.unpersist()
+
+
 def ingest(spark: SparkSession, landing: str, output: str) -> Ingested:
     """Load a folder of event CSV files into ``<output>/events``; what can't be used goes to ``<output>/quarantine``."""
-    files = read_all_files(spark, landing)
-    return Ingested(
-        *run_together(
-            spark,
-            lambda: write_parquet(EVENT_DELIVERY.accepted(files), output, "events"),
-            lambda: write_parquet(EVENT_DELIVERY.quarantined(files), output, "quarantine"),
-        )
-    )
+    return store_deliveries(read_all_files(spark, landing), output)
 
 
 def rows_per_file(ingested: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +18,23 @@ REVISION_ORDER = ("revised_at", "revision_id")
 _SETTLED, _PENDING, _LEDGER = "settled", "pending", "ledger"
 
 
-def apply_revisions(events: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The events after each one's latest revision has replaced, added or withdrawn it."""
-    needed = revisions.select(*dict.fromkeys([*present(revisions, events.columns), "withdrawn", *REVISION_ORDER]))
-    return _overlay(events, checkpoint(latest_per_key(needed, ["event_id"], REVISION_ORDER)))
+def winning_revisions(revisions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each revised event's latest revision, with those of the event ``columns`` that revisions have."""
+    needed = revisions.select(*dict.fromkeys([*present(revisions, columns), "withdrawn", *REVISION_ORDER]))
+    return checkpoint(latest_per_key(needed, ["event_id"], REVISION_ORDER))
 
 
-def _overlay(events: DataFrame, winners: DataFrame) -> DataFrame:
+def overlay(events: DataFrame, winners: DataFrame) -> DataFrame:
+    """The events after the ``winning_revisions`` have replaced, added or withdrawn theirs."""
     untouched = events.join(winners, "event_id", "left_anti")
     return union_by_name([untouched, winners.where(~F.col("withdrawn"))]).select(events.columns)
 
 
+def apply_revisions(events: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The events after each one's latest revision has replaced, added or withdrawn it."""
+    return overlay(events, winning_revisions(revisions, events.columns))
+
+
 def _in_layer(rows: DataFrame, layer: str) -> DataFrame:
     return rows.withColumn("layer", F.lit(layer))
 
@@ -59,7 +67,7 @@ class EventStore:
 
     def current(self) -> DataFrame:
         """The events as they stand now; ``revision_id`` is null for those never revised."""
-        events = _overlay(self._table.read([_SETTLED]), self._table.read([_PENDING]))
+        events = overlay(self._table.read([_SETTLED]), self._table.read([_PENDING]))
         return events.drop("layer", "revised_at", "withdrawn")
 
     def compact(self) -> None:

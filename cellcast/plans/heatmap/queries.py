@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.levels import legend
 from cellcast.plans.events.cleaning import raw_events
-from cellcast.plans.events.store import REVISIONS_TABLE, apply_revisions
+from cellcast.plans.events.store import REVISIONS_TABLE
 from cellcast.plans.heatmap import severity
 from cellcast.plans.heatmap.refresh import StoredHeatmap
 from cellcast.plans.heatmap.series import FRAME_PREFIX, HeatmapSeries, episodes, ever_active
@@ -67,4 +67,4 @@ def heatmap_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     revisions = read_table(spark, data_dir, REVISIONS_TABLE)
     stored = StoredHeatmap(spark, scratch_path(spark, "heatmap"))
     stored.rebuild(events)
-    return stored.refresh(events, apply_revisions(events, revisions), revisions.select("event_id"))
+    return stored.refresh(events, revisions)

@@ -2,16 +2,39 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.grid import WORLD, Grid
+from cellcast.plans.events.store import overlay, winning_revisions
 from cellcast.plans.heatmap.severity import MAP_KEY, heatmap, monthly_shares
 from cellcast.sources.snapshots import SnapshotTable
 from cellcast.workspace import spread
 
+_LONGEST_MONTH = timedelta(days=31)
+
+
+def may_count_for(months: Iterable[date]) -> Column:
+    """True for every raw event with a share in one of these months, and for few others.
+
+    It only compares the unparsed dates, so it reaches the scan and lets it skip files.
+    """
+    runs: list[list[date]] = []
+    for month in sorted(months):
+        if runs and month - runs[-1][1] <= _LONGEST_MONTH:
+            runs[-1][1] = month
+        else:
+            runs.append([month, month])
+    overlaps = (
+        f"date_start < '{last + timedelta(days=1)}' "
+        f"and (date_start >= '{first - _LONGEST_MONTH}' or date_end >= '{first}')"
+        for first, last in runs
+    )
+    return F.expr(" or ".join(overlaps) or "false")
+
 
 class StoredHeatmap:
     """A heat map with one partition per month."""
@@ -24,26 +47,29 @@ class StoredHeatmap:
         """Store the whole map of these events."""
         self.table.replace(spread(heatmap(events, self.grid), "month"), emptied=self.table.folders())
 
-    def _affected_months(self, before: DataFrame, after: DataFrame, revised: DataFrame) -> list[date]:
+    def _affected_months(self, events: DataFrame, winners: DataFrame) -> list[date]:
         """The months in which the revised events' shares differ; a corrected name or note affects none."""
 
-        def shares(events: DataFrame, sign: int) -> DataFrame:
-            rows = monthly_shares(events.join(revised, "event_id", "left_semi"), self.grid)
-            return rows.select(*MAP_KEY, "share", F.lit(sign).alias("sign"))
+        def shares(versions: DataFrame, sign: int) -> DataFrame:
+            return monthly_shares(versions, self.grid).select(*MAP_KEY, "share", F.lit(sign).alias("sign"))
 
-        balance = shares(before, -1).union(shares(after, 1)).groupBy(*MAP_KEY, "share").agg(F.sum("sign").alias("net"))
+        old, new = events.join(winners, "event_id", "left_semi"), winners.where("not withdrawn")
+        changes = shares(old, -1).union(shares(new, 1))
+        balance = changes.groupBy(*MAP_KEY, "share").agg(F.sum("sign").alias("net"))
         return balance.where(F.col("net") != 0).agg(F.collect_set("month")).first()[0]
 
-    def refresh(self, before: DataFrame, after: DataFrame, revised: DataFrame) -> DataFrame:
-        """Bring the map of the events ``before`` up to the events ``after``; return the cells that changed.
+    def refresh(self, events: DataFrame, revisions: DataFrame) -> DataFrame:
+        """Bring the stored map of ``events`` up to date with their ``revisions``; return the cells that changed.
 
-        ``revised`` lists the ``event_id`` of every event that differs. Affected months are summed
-        afresh and not patched, so a repeated or resumed refresh can't count anything twice.
+        Affected months are summed afresh, from the events that overlap them, and not patched, so a repeated or
+        resumed refresh can't count anything twice.
         """
-        months = self._affected_months(before, after, revised)
+        winners = winning_revisions(revisions, events.columns)
+        months = self._affected_months(events, winners)
         partitions = {month.isoformat() for month in months}
         old = self.table.read(partitions)
-        fresh = heatmap(after, self.grid).where(F.col("month").isin(months))
+        overlapping = overlay(events, winners).where(may_count_for(months))
+        fresh = heatmap(overlapping, self.grid).where(F.col("month").isin(months))
         self.table.replace(spread(fresh, "month"), emptied=partitions)
         return changed_cells(old, self.table.read(partitions))
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellcast.operators.cleaning import coerce_types, nans_to_null, normalize_names, numeric_types
+from cellcast.sources.deliveries import field_count
 from cellcast.sources.files import claim_output
+from cellcast.workspace import scratch_table
 
 _DIALECT = {
     "escape": '"',
@@ -21,6 +24,8 @@ _DIALECT = {
 
 # Stands in for an empty field while reading, so that a quoted empty text is not taken for one too.
 _NO_TEXT = "\uffff\ufffe"
+_MISFIT = "_misfit_record"
+_RECORDS_PER_FILE = 100_000
 
 
 def write_csv(df: DataFrame, folder: str, name: str, header: bool = True, quote_empty: bool = False) -> DataFrame:
@@ -45,23 +50,40 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, header:
     return reader.csv(path)
 
 
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share one header, with every column as text."""
-    return spark.read.options(**_DIALECT, header=True, multiLine=True, enforceSchema=False).csv(path)
+def read_csv_as_text(spark: SparkSession, path: str, one_line_records: bool = False) -> DataFrame:
+    """Read CSV files that share one header, with every column as text and its name normalized.
 
-
-def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, infer_others: bool = False) -> DataFrame:
+    A short record is padded with nulls. One with more fields than the header is an error, since its values may stand
+    under the wrong names. The files are parsed once, into many Parquet files in the shared folder, so all later work
+    is parallel. That one pass takes a task per file, unless ``one_line_records`` promises that no quoted field holds
+    a line break, which lets Spark split the files.
+    """
+    options = {**_DIALECT, "header": True, "multiLine": not one_line_records, "enforceSchema": False}
+    header = spark.read.options(**options).csv(path).schema
+    with_misfits = T.StructType([*header, T.StructField(_MISFIT, T.StringType())])
+    reader = spark.read.schema(with_misfits).options(**options, columnNameOfCorruptRecord=_MISFIT)
+    misfit = F.col(_MISFIT)
+    complaint = F.concat(F.lit(f"A record of {path} has more fields than the header: "), misfit)
+    fits = F.assert_true(misfit.isNull() | (field_count(misfit) <= len(header)), complaint).isNull()
+    return scratch_table(normalize_names(reader.csv(path).where(fits).drop(_MISFIT)), "csv", _RECORDS_PER_FILE)
+
+
+def read_csv_by_name(
+    spark: SparkSession, path: str, schema: T.StructType, infer_others: bool = False, one_line_records: bool = False
+) -> DataFrame:
     """Read CSV with a header in any order and case, giving the columns in ``schema`` its types.
 
     Other columns stay text, unless ``infer_others`` spends one more pass to find those that hold only numbers.
     """
-    text = normalize_names(read_csv_as_text(spark, path))
+    text = read_csv_as_text(spark, path, one_line_records)
     inferred = numeric_types(text.drop(*schema.names)) if infer_others else []
     return coerce_types(text, T.StructType([*schema, *inferred]))
 
 
-def read_table_or_csv(spark: SparkSession, path: str, schema: T.StructType, infer_others: bool = False) -> DataFrame:
+def read_table_or_csv(
+    spark: SparkSession, path: str, schema: T.StructType, infer_others: bool = False, one_line_records: bool = False
+) -> DataFrame:
     """Read a path ending in ``.csv`` or ``.csv.gz`` with ``read_csv_by_name``, and any other as Parquet."""
     if path.rstrip("/").lower().endswith((".csv", ".csv.gz")):
-        return read_csv_by_name(spark, path, schema, infer_others)
+        return read_csv_by_name(spark, path, schema, infer_others, one_line_records)
     return normalize_names(spark.read.parquet(path))

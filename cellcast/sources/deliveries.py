@@ -36,6 +36,11 @@ def _raw_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
 
 
+def field_count(record: Column) -> Column:
+    """The number of fields in the text of one CSV record."""
+    return F.size(_raw_fields(record))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
@@ -49,7 +54,7 @@ def _text_or_null(field: Column) -> Column:
 class DeliveryFormat:
     """What a delivery may hold (``schema``) and must hold (``required``).
 
-    Every method takes a table, or a stream, of ``file_name`` and ``file_text``.
+    Files come as a table, or a stream, of ``file_name`` and ``file_text``.
     """
 
     schema: T.StructType
@@ -80,7 +85,7 @@ class DeliveryFormat:
 
     def validate(self, files: DataFrame) -> DataFrame:
         """One row per file: is its header usable, and how many records have too few or too many fields?"""
-        widths = F.transform("records", lambda record: F.size(_raw_fields(record)))
+        widths = F.transform("records", field_count)
         measured = self._inspect(files).withColumns({"widths": widths, "n_columns": F.size("header")})
         return measured.select(
             "file_name",
@@ -92,29 +97,37 @@ class DeliveryFormat:
             F.size(F.filter("widths", lambda width: width > F.col("n_columns"))).cast("long").alias("n_long"),
         )
 
-    def accepted(self, files: DataFrame) -> DataFrame:
-        """The usable records, typed by the schema, each with its ``file_name``. Short ones are padded."""
+    def parse(self, files: DataFrame) -> DataFrame:
+        """One row per record of a usable file, and one per other file, each split into fields only once.
+
+        A usable record has its ``fields`` in the order of the schema; short ones are padded. Every other row has a
+        ``reason`` and the ``text`` of the record or file.
+        """
+        usable = F.col("status") == OK
         positions = F.transform(F.lit(self.schema.names), lambda name: F.array_position("header", name).cast("int") - 1)
-        texts = F.transform("positions", lambda at: _text_or_null(F.get("fields", at)))
-        records = (
+        units = F.when(usable, F.col("records")).otherwise(F.array("file_text"))
+        reason = F.when(~usable, F.col("status")).when(F.size("raw") > F.col("n_columns"), "too_many_fields")
+        fields = F.transform("positions", lambda at: _text_or_null(F.get("raw", at)))
+        return (
             self._inspect(files)
-            .where(F.col("status") == OK)
-            .select("file_name", "records", positions.alias("positions"), F.size("header").alias("n_columns"))
-            .select("file_name", "positions", "n_columns", F.explode_outer("records").alias("record"))
-            .where(F.col("record").isNotNull())
-            .withColumn("fields", computed_once(_raw_fields(F.col("record"))))
-            .where(F.size("fields") <= F.col("n_columns"))
-            .withColumn("texts", texts)
-            .select("file_name", *(F.col("texts")[at].alias(name) for at, name in enumerate(self.schema.names)))
+            .withColumns({"positions": positions, "n_columns": F.size("header"), "units": units})
+            .select("file_name", "status", "positions", "n_columns", F.explode_outer("units").alias("text"))
+            .where(F.col("text").isNotNull() | ~usable)
+            .withColumn("raw", computed_once(F.when(usable, _raw_fields(F.col("text")))))
+            .withColumn("reason", reason)
+            .select(
+                "file_name",
+                "reason",
+                F.when(F.isnotnull("reason"), F.col("text")).alias("text"),
+                F.when(F.isnull("reason"), fields).alias("fields"),
+            )
         )
-        return coerce_types(records, self.schema)
 
-    def quarantined(self, files: DataFrame) -> DataFrame:
+    def accepted(self, parsed: DataFrame) -> DataFrame:
+        """The usable records among the rows of ``parse``, typed by the schema, each with its ``file_name``."""
+        texts = [F.col("fields")[at].alias(name) for at, name in enumerate(self.schema.names)]
+        return coerce_types(parsed.where(F.isnull("reason")).select("file_name", *texts), self.schema)
+
+    def quarantined(self, parsed: DataFrame) -> DataFrame:
         """What ``accepted`` leaves out: ``file_name``, ``reason`` and the ``text`` of the file or record."""
-        usable = F.col("status") == OK
-        overlong = F.filter("records", lambda record: F.size(_raw_fields(record)) > F.size("header"))
-        return self._inspect(files).select(
-            "file_name",
-            F.when(usable, "too_many_fields").otherwise(F.col("status")).alias("reason"),
-            F.explode(F.when(usable, overlong).otherwise(F.array("file_text"))).alias("text"),
-        )
+        return parsed.where(F.isnotnull("reason")).drop("fields")

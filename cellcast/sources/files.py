@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -38,8 +37,10 @@ class Folder:
         self._root = self._to_path(str(path))
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _entries(self) -> list:
-        return list(self._fs.listStatus(self._root)) if self._fs.exists(self._root) else []
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toString()
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name is inside."""
@@ -47,12 +48,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """Names of the files and folders directly inside, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
+        entries = self._fs.listStatus(self._root) if self._fs.exists(self._root) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
-    def empty_files(self) -> list[str]:
-        """Paths of the visible files without a single byte, which Spark's readers pass over."""
-        paths = [entry.getPath() for entry in self._entries() if entry.getLen() == 0 and entry.isFile()]
-        return [path.toString() for path in paths if not path.getName().startswith(("_", "."))]
+    def discard(self, name: str) -> None:
+        """Remove a file or folder that the caller has itself made here during this run."""
+        self._fs.delete(self._to_path(child_path(self.uri, name)), True)
 
     def read_text(self, name: str) -> str:
         """The whole content of a file."""
@@ -86,16 +87,26 @@ class Folder:
             raise FileExistsError(f"Another writer has already published {target.toString()}")
 
 
+def _note_beside(spark: SparkSession, folder: str, name: str) -> tuple[Folder, str]:
+    parent_path, _, own_name = child_path(folder, name).rpartition("/")
+    return Folder(spark, parent_path or "/"), f".{own_name}.cellcast"
+
+
+def is_own_output(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether this library has claimed ``<folder>/<name>`` before."""
+    parent, note = _note_beside(spark, folder, name)
+    return parent.has(note)
+
+
 def claim_output(spark: SparkSession, folder: str, name: str) -> str:
     """The path of an output inside a folder, once it is certain that writing there destroys nothing foreign.
 
     A hidden note beside the output marks it as this library's, even if the write is then stopped half-way.
     """
     path = child_path(folder, name)
-    parent_path, _, own_name = path.rpartition("/")
-    parent, note = Folder(spark, parent_path or "/"), f".{own_name}.cellcast"
+    parent, note = _note_beside(spark, folder, name)
     if not parent.has(note):
-        if parent.has(own_name):
+        if parent.has(path.rpartition("/")[2]):
             raise FileExistsError(f"{path} exists and is not an earlier output of this library")
         parent.write_text(note, "")
     return path
@@ -112,9 +123,13 @@ def read_json(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
     return json.loads(Folder(spark, folder).read_text(name))
 
 
+def _files_below(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+
+
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty file below a folder as ``file_name`` and ``file_text``, read in parallel."""
-    return _named_texts(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder))
+    return _named_texts(_files_below(spark, folder))
 
 
 def stream_text_files(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
@@ -122,16 +137,30 @@ def stream_text_files(spark: SparkSession, folder: str, **options: str | int) ->
     return _named_texts(spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options).load(folder))
 
 
+def _passed_over(files: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a scan but never reads, because they hold no byte.
+
+    The scan's own listing, which Spark makes on executors for large trees, is reused without leaving the JVM.
+    """
+    spark = files.sparkSession
+    jvm = spark._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    unescaped = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    as_scanned = listed.select(F.regexp_replace(unescaped, r"^(\w+):///", "$1:/").alias("path"))
+    return as_scanned.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(""))
+
+
 def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder that ``read_text_files`` can't see, in the same columns."""
-    paths = F.lit(Folder(spark, folder).empty_files()).cast("array<string>")
-    one_row = spark.range(1, numPartitions=1)
-    return _named_texts(one_row.select(F.explode(paths).alias("path"), F.lit("").alias("content")))
+    """The files below a folder that ``read_text_files`` can't see, in the same columns."""
+    return _named_texts(_passed_over(_files_below(spark, folder)))
 
 
 def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_text_files`` with the folder's empty files too."""
-    return read_text_files(spark, folder).union(read_empty_files(spark, folder))
+    """``read_text_files`` with the empty files too."""
+    files = _files_below(spark, folder)
+    return _named_texts(files).union(_named_texts(_passed_over(files)))
 
 
 def _named_texts(files: DataFrame) -> DataFrame:
@@ -150,10 +179,12 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     a stream may already be watching the folder. Names that Spark would hide or that would leave
     the folder are stored escaped between tildes; ``read_text_files`` restores them.
     """
-    Folder(files.sparkSession, folder).write_text("_UNPACKED", "")
+    target = Folder(files.sparkSession, folder)
+    target.write_text("_UNPACKED", "")
+    uri = target.uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_file_system(folder)
+        file_system, root = _open_file_system(uri)
         for batch in batches:
             for name, text in zip(batch["file_name"].to_pylist(), batch["file_text"]):
                 stored = name if _PLAIN_NAME.fullmatch(name) else f"~{quote(name, safe='')}~"
@@ -168,7 +199,7 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     return folder
 
 
-def _open_file_system(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    if folder.startswith("file:") or "://" not in folder:
-        return arrow_fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", folder))
-    return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+def _open_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    if uri.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), uri.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

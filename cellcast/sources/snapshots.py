@@ -2,24 +2,23 @@
 
 New data always goes to a fresh folder. A small manifest, published last, says which folder holds
 each partition. A job that stops half-way therefore leaves the previous state readable, and
-DataFrames read earlier stay valid. Superseded folders are kept; there is one writer at a time.
+DataFrames read earlier stay valid. There is one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections import deque
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellcast.sources.files import Folder, child_path
 from cellcast.sources.tables import no_rows
-from cellcast.workspace import checkpoint_observing
 
 _PARTITION = "snapshot_part"
 
@@ -29,25 +28,46 @@ class _Manifest:
     version: int = 0
     schema: str = T.StructType().json()
     folders: dict[str, str] = field(default_factory=dict)
-    last_batch: int | None = None
 
     @property
     def columns(self) -> T.StructType:
         return T.StructType.fromJson(json.loads(self.schema))
 
+    @property
+    def writes(self) -> set[str]:
+        """The names of the folders under ``data`` that hold any partition."""
+        return {folder.split("/")[1] for folder in self.folders.values()}
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
 
 class SnapshotTable:
-    """The table at ``path``. ``partition`` computes a row's partition name from its columns."""
+    """The table at ``path``. ``partition`` computes a row's partition name from its columns.
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column):
+    Superseded files stay, unless ``kept_versions`` is given: then this object removes those that it has written
+    itself, once they belong to none of so many latest versions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: Column, kept_versions: int | None = None):
         self.spark = spark
         self.path = path
         self.partition = partition.cast("string")
         self._manifests = Folder(spark, child_path(path, "manifests"))
+        self._kept_versions = kept_versions
+        self._seen: _Manifest | None = None
+        self._own_manifests: deque[_Manifest] = deque()
+        self._own_writes: set[str] = set()
 
     def _latest(self) -> _Manifest:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return _Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else _Manifest()
+        """The manifests are listed only at first, and when another writer has moved on from the one last seen."""
+        seen, has = self._seen, self._manifests.has
+        if not seen or has(_manifest_name(seen.version + 1)) or not has(_manifest_name(seen.version)):
+            names = [name for name in self._manifests.names() if name.endswith(".json")]
+            stored = json.loads(self._manifests.read_text(names[-1])) if names else asdict(_Manifest())
+            self._seen = _Manifest(stored["version"], stored["schema"], stored["folders"])
+        return self._seen
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -59,8 +79,7 @@ class SnapshotTable:
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current state no longer needs, for a retention job to remove while nothing writes."""
-        in_use = {folder.split("/")[1] for folder in self.folders().values()}
-        data = child_path(self.path, "data")
+        in_use, data = self._latest().writes, child_path(self.path, "data")
         return [child_path(data, name) for name in Folder(self.spark, data).names() if name not in in_use]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -73,14 +92,15 @@ class SnapshotTable:
             return no_rows(self.spark, latest.columns)
         return self.spark.read.schema(latest.columns).parquet(*(child_path(self.path, folder) for folder in wanted))
 
-    def replace(self, rows: DataFrame, emptied: Collection[str] = (), batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and drop those of ``emptied`` that get no rows.
 
         Every task writes a file per partition that it holds, so bring rows of many partitions together first.
         """
         latest = self._latest()
         version = latest.version + 1
-        data = f"data/{version}-{uuid.uuid4().hex}"
+        write = f"{version}-{uuid.uuid4().hex}"
+        data = f"data/{write}"
         rows.withColumn(_PARTITION, self.partition).write.partitionBy(_PARTITION).parquet(child_path(self.path, data))
 
         folders = {name: folder for name, folder in latest.folders.items() if name not in emptied}
@@ -88,30 +108,17 @@ class SnapshotTable:
             if entry.startswith(f"{_PARTITION}="):
                 folders[unquote(entry.partition("=")[2])] = f"{data}/{entry}"
         added = [column for column in rows.schema if column.name not in latest.columns.names]
-        manifest = _Manifest(version, T.StructType([*latest.columns, *added]).json(), folders, batch)
-        self._manifests.publish_text(f"{version:012d}.json", json.dumps(asdict(manifest)))
-
-    def _with_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows, computed once, and the stored rows of the partitions that they fall in.
-
-        Combine the two starting from the stored rows. The result then runs in this table's session, and not
-        in that of a stateful stream, where Spark turns adaptive execution off.
-        """
-        rows, seen = checkpoint_observing(rows, partitions=F.collect_set(self.partition))
-        if not self.exists():
-            return rows, no_rows(self.spark, rows.schema)
-        return rows, self.read(seen["partitions"])
-
-    def _by_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION).drop(_PARTITION)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or overwrite rows by key, rewriting only their partitions. A key must fix its partition."""
-        changes, stored = self._with_stored(rows)
-        self.replace(self._by_partition(stored.join(changes, list(keys), "left_anti").unionByName(changes)))
-
-    def accumulate(self, rows: DataFrame, keys: Sequence[str], merged: Sequence[Column], batch: int) -> None:
-        """Merge partial totals into the stored ones by key. A numbered batch that is sent again is ignored."""
-        if batch != self._latest().last_batch:
-            additions, stored = self._with_stored(rows)
-            self.replace(self._by_partition(stored.unionByName(additions).groupBy(*keys).agg(*merged)), batch=batch)
+        self._publish(_Manifest(version, T.StructType([*latest.columns, *added]).json(), folders), write)
+
+    def _publish(self, manifest: _Manifest, write: str) -> None:
+        self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
+        self._seen = manifest
+        if not self._kept_versions:
+            return
+        self._own_manifests.append(manifest)
+        self._own_writes.add(write)
+        if len(self._own_manifests) > self._kept_versions:
+            self._manifests.discard(_manifest_name(self._own_manifests.popleft().version))
+            for unused in self._own_writes.difference(*(kept.writes for kept in self._own_manifests)):
+                Folder(self.spark, child_path(self.path, "data")).discard(unused)
+                self._own_writes.remove(unused)

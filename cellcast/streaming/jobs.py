@@ -20,19 +20,15 @@ from cellcast.functions.dates import month_end
 from cellcast.functions.grid import WORLD, Grid
 from cellcast.functions.numbers import capped
 from cellcast.plans.events.cleaning import REQUIRED, checked, clean
-from cellcast.plans.events.files import EVENT_DELIVERY
+from cellcast.plans.events.files import EVENT_DELIVERY, store_deliveries
 from cellcast.plans.events.store import REVISION_ORDER
 from cellcast.plans.heatmap.severity import MAP_KEY, monthly_shares, rating
 from cellcast.plans.panel.features import KEYS, ROLLING_MONTHS
 from cellcast.plans.racing.laps import DRIVING, driving_measures, driving_totals, lap_index, merged_driving_totals
+from cellcast.sources.batch_log import BatchLog
 from cellcast.sources.files import Folder, child_path, read_empty_files, stream_text_files
-from cellcast.sources.snapshots import SnapshotTable
 from cellcast.sources.tables import no_rows, write_parquet
 from cellcast.streaming.runner import catch_up, checkpointed, landing_options
-from cellcast.workspace import run_together
-
-# Tables without a natural partition are spread over this many hash buckets.
-BUCKETS = 8
 
 
 @dataclass(frozen=True)
@@ -48,15 +44,12 @@ class StreamingJob:
         return self.result()
 
 
-def _maintain(totals: DataFrame, output: str, keys: Sequence[str], partition: Column) -> StreamingJob:
-    """Keep a stored table equal to a streaming aggregate, rewriting only the partitions that change.
-
-    A batch carries the new totals of its keys and not increments, so one that is run again after a
-    stop changes nothing.
-    """
-    table = SnapshotTable(totals.sparkSession, output, partition)
-    writer = checkpointed(totals, output).outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows, keys))
-    return StreamingJob(writer, lambda: table.read() if table.exists() else no_rows(table.spark, totals.schema))
+def _maintain(totals: DataFrame, output: str, keys: Sequence[str]) -> StreamingJob:
+    """Keep a stored table equal to a streaming aggregate, writing only the new totals of the keys that change."""
+    spark = totals.sparkSession
+    stored = BatchLog(spark, output, keys)
+    writer = checkpointed(totals, output).outputMode("update").foreachBatch(stored.add)
+    return StreamingJob(writer, lambda: stored.read() if stored.table.exists() else no_rows(spark, totals.schema))
 
 
 def _read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -71,15 +64,12 @@ def ingest_files(spark: SparkSession, landing: str, output: str, files_per_batch
     Files without a single byte never reach a stream, so those are looked for each time the job is set up.
     """
     files = stream_text_files(spark, landing, **landing_options(files_per_batch))
-    write_parquet(EVENT_DELIVERY.quarantined(read_empty_files(spark, landing)), output, "quarantine/batch=-1")
+    empty_files = EVENT_DELIVERY.parse(read_empty_files(spark, landing))
+    write_parquet(EVENT_DELIVERY.quarantined(empty_files), output, "quarantine/batch=-1")
 
     def load(batch: DataFrame, number: int) -> None:
         # A batch owns its subfolders, so running it again replaces its rows.
-        run_together(
-            batch.sparkSession,
-            lambda: write_parquet(EVENT_DELIVERY.accepted(batch), output, f"events/batch={number}"),
-            lambda: write_parquet(EVENT_DELIVERY.quarantined(batch), output, f"quarantine/batch={number}"),
-        )
+        store_deliveries(batch, output, f"batch={number}")
 
     schema = T.StructType([files.schema["file_name"], *EVENT_DELIVERY.schema])
     writer = checkpointed(files, output).foreachBatch(load)
@@ -110,7 +100,7 @@ def month_cell_totals(reports: DataFrame, output: str, cap: float | None, grid:
             F.max("reported_at").alias("last_reported"),
         )
     )
-    return _maintain(totals, output, KEYS, F.year("month"))
+    return _maintain(totals, output, KEYS)
 
 
 def rolling_totals(reports: DataFrame, output: str, months: int = ROLLING_MONTHS, grid: Grid = WORLD) -> StreamingJob:
@@ -126,16 +116,16 @@ def rolling_totals(reports: DataFrame, output: str, months: int = ROLLING_MONTHS
             F.count("*").alias(f"events_roll{months}_sum"),
         )
     )
-    return _maintain(totals, output, KEYS, F.year("month"))
+    return _maintain(totals, output, KEYS)
 
 
 def live_heatmap(reports: DataFrame, output: str, grid: Grid = WORLD) -> StreamingJob:
     """The severity heat map, with the number of shares behind each cell."""
     cells = monthly_shares(reports, grid).groupBy(*MAP_KEY).agg(*rating(), F.count("*").alias("n_shares"))
-    return _maintain(cells, output, MAP_KEY, F.year("month"))
+    return _maintain(cells, output, MAP_KEY)
 
 
-def current_revisions(revisions: DataFrame, output: str, buckets: int = BUCKETS) -> StreamingJob:
+def current_revisions(revisions: DataFrame, output: str) -> StreamingJob:
     """The winning revision of every revised event and its ``n_revisions``, whatever the order of arrival."""
     details = F.struct(*revisions.drop("event_id").columns)
     current = (
@@ -144,23 +134,22 @@ def current_revisions(revisions: DataFrame, output: str, buckets: int = BUCKETS)
         .agg(F.max_by(details, F.struct(*REVISION_ORDER)).alias("winner"), F.count("*").alias("n_revisions"))
         .select("event_id", "winner.*", "n_revisions")
     )
-    return _maintain(current, output, ["event_id"], F.pmod(F.xxhash64("event_id"), buckets))
+    return _maintain(current, output, ["event_id"])
 
 
-def lap_summaries(telemetry: DataFrame, laps: DataFrame, output: str, buckets: int = BUCKETS) -> StreamingJob:
+def lap_summaries(telemetry: DataFrame, laps: DataFrame, output: str) -> StreamingJob:
     """Speed, throttle and braking per lap, for laps known in advance.
 
-    Each batch's sums are added to the stored ones, so finished laps occupy no state and a live
-    meeting rewrites only its own bucket.
+    Each batch's sums are stored beside the earlier ones, so finished laps occupy no state and aren't written again.
     """
-    index = lap_index(laps)
-    table = SnapshotTable(laps.sparkSession, output, F.pmod(F.xxhash64("meeting_id"), buckets))
+    spark, index = laps.sparkSession, lap_index(laps).stored()
+    stored = BatchLog(spark, output, index.interval, merged_driving_totals())
 
     def add(batch: DataFrame, number: int) -> None:
-        table.accumulate(driving_totals(index, batch), index.interval, merged_driving_totals(), number)
+        stored.add(driving_totals(index, batch), number)
 
     def per_lap() -> DataFrame:
-        totals = table.read() if table.exists() else driving_totals(index, no_rows(table.spark, telemetry.schema))
+        totals = stored.read() if stored.table.exists() else driving_totals(index, no_rows(spark, telemetry.schema))
         return driving_measures(totals).join(laps, index.interval).select("lap_id", "n_samples", *DRIVING)
 
     return StreamingJob(checkpointed(telemetry, output).foreachBatch(add), per_lap)

@@ -63,10 +63,10 @@ def checkpoint_counting(df: DataFrame) -> tuple[DataFrame, int]:
     return saved, seen["rows"]
 
 
-def scratch_table(df: DataFrame, label: str) -> DataFrame:
+def scratch_table(df: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """Store ``df`` as Parquet in the shared folder: for wide rows later read a few columns at a time."""
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

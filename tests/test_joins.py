@@ -19,7 +19,7 @@ from cellcast.operators.polygons import PolygonIndex
 from cellcast.operators.stencil import CROSS, NEXT_FRAME, gather
 from tests import brute_force
 from tests.awkward_data import box, ring
-from tests.support import rows, table
+from tests.support import plan_of, rows, table
 
 SHAPE = "name string, rings array<array<struct<x: double, y: double>>>"
 
@@ -64,6 +64,13 @@ def test_intervals_of_any_length_match_their_points(spark):
     assert index.buckets.groupBy("a", "b").count().agg(F.max("count")).first()[0] <= 65
 
 
+def test_points_are_scanned_once_even_beside_a_very_long_interval(spark, tmp_path):
+    table(spark, [(0, 5)], "k int, t long").write.parquet(str(tmp_path / "points"))
+    index = IntervalIndex.build(table(spark, [(0, 0, 9), (0, 0, 10**9)], "k int, a long, b long"), ["k"], "a", "b", 10)
+    matches = index.matches(spark.read.parquet(str(tmp_path / "points")), "t")
+    assert len(index.widths) == 2 and plan_of(matches).count("ReadSchema") == 1
+
+
 def test_summaries_are_exact_where_intervals_pile_up(spark):
     draw = random.Random(8)
     spans = {(0, start, start + draw.randrange(1, 900)) for start in (draw.randrange(-600, 100) for _ in range(900))}

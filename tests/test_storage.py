@@ -7,6 +7,7 @@ import io
 import json
 import random
 from collections import Counter
+from datetime import date
 from itertools import product
 
 import pandas as pd
@@ -18,11 +19,12 @@ from cellcast import workspace
 from cellcast.plans.events.cleaning import raw_events, read_events
 from cellcast.plans.events.files import EVENT_DELIVERY, export_sorted, ingest
 from cellcast.plans.events.store import EventStore, apply_revisions
-from cellcast.plans.heatmap.refresh import StoredHeatmap
+from cellcast.plans.heatmap.refresh import StoredHeatmap, may_count_for
 from cellcast.plans.heatmap.severity import heatmap
 from cellcast.plans.profiling.census import read_census
 from cellcast.plans.racing.exports import LapArchive, export_season
 from cellcast.plans.racing.laps import RaceTables
+from cellcast.sources import batch_log
 from cellcast.sources.csv import write_csv
 from cellcast.sources.deliveries import DeliveryFormat
 from cellcast.sources.files import child_path, read_all_files, unpack_files
@@ -32,7 +34,7 @@ from cellcast.sources.snapshots import SnapshotTable
 from cellcast.sources.tables import read_table
 from tests import awkward_data
 from tests.awkward_data import box, event
-from tests.support import Stopped, assert_same_rows, rows, stated, stop_before_publishing, table
+from tests.support import Stopped, assert_same_rows, plan_of, rows, stated, stop_before_publishing, table
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -70,6 +72,13 @@ def test_files_are_laid_out_unchanged_and_stay_inside_their_folder(spark, tmp_pa
     assert [path.name for path in tmp_path.iterdir()] == ["with space"]
 
 
+def test_empty_files_are_found_at_any_depth(spark, tmp_path):
+    (tmp_path / "a+b/100% c").mkdir(parents=True)
+    for name, text in {"a+b/100% c/none.csv": "", "a+b/100% c/some+more.csv": "x", "_SUCCESS": ""}.items():
+        (tmp_path / name).write_text(text)
+    assert rows(read_all_files(spark, str(tmp_path))) == [("none.csv", ""), ("some+more.csv", "x")]
+
+
 def test_unusable_files_and_records_are_quarantined(spark, tmp_path):
     landing = unpack_files(table(spark, awkward_data.event_files(), awkward_data.FILES), str(tmp_path / "landing"))
     quarantine = rows(ingest(spark, landing, str(tmp_path)).quarantine)
@@ -89,7 +98,7 @@ def test_deliveries_parse_like_the_csv_module_however_long(spark):
     ]
     text = io.StringIO()
     csv.writer(text).writerows([[*EVENT_DELIVERY.required, "source_note"], *(["", 1, 2, 3, 4, note] for note in notes)])
-    parsed = EVENT_DELIVERY.accepted(table(spark, [("f", text.getvalue())], awkward_data.FILES))
+    parsed = EVENT_DELIVERY.accepted(EVENT_DELIVERY.parse(table(spark, [("f", text.getvalue())], awkward_data.FILES)))
     assert [row.source_note for row in parsed.collect()] == notes
 
 
@@ -102,7 +111,8 @@ def test_random_deliveries_parse_like_the_csv_module(spark):
         files.append((str(number), draw.choice(["", "\N{BYTE ORDER MARK}"]) + text.getvalue()))
         expected += [(str(number), a or None, b or None) for a, b in records]
     two_texts = DeliveryFormat(StructType.fromDDL("a string, b string"), required=["a"])
-    assert [tuple(row) for row in two_texts.accepted(table(spark, files, awkward_data.FILES)).collect()] == expected
+    parsed = two_texts.parse(table(spark, files, awkward_data.FILES))
+    assert [tuple(row) for row in two_texts.accepted(parsed).collect()] == expected
 
 
 def test_other_tools_read_the_csv_export(spark, awkward_dir, tmp_path):
@@ -130,6 +140,21 @@ def test_events_are_read_from_csv_by_column_name(spark, tmp_path):
     assert rows(events) == [(3, -1.5, "a\nb"), (None, None, None)]
 
 
+@pytest.mark.parametrize("one_line_records", [False, True])
+def test_short_records_are_padded_and_overlong_ones_refused(spark, tmp_path, one_line_records):
+    (tmp_path / "short.csv").write_text('best,country,rank\n1,"a,b,c"\n2,x,7\n')
+    events = read_events(spark, str(tmp_path / "short.csv"), infer_others=True, one_line_records=one_line_records)
+    assert events.dtypes[-1] == ("rank", "bigint") and rows(events) == [(1, "a,b,c", None), (2, "x", 7)]
+    (tmp_path / "long.csv").write_text("best,country,rank\n1,x,7\n2,x,1,,5\n")
+    with pytest.raises(Exception, match="more fields than the header: 2,x,1,,5"):
+        read_events(spark, str(tmp_path / "long.csv"), one_line_records=one_line_records).select("best").collect()
+
+
+def test_one_large_csv_is_cleaned_in_several_tasks(spark, tmp_path):
+    (tmp_path / "events.csv").write_text("best\n" + "1\n" * 250_000)
+    assert read_events(spark, str(tmp_path / "events.csv")).select(F.spark_partition_id()).distinct().count() >= 3
+
+
 def test_unlisted_census_columns_get_their_types_from_their_values(spark, tmp_path):
     (tmp_path / "census.csv").write_text("Age,capital-gain,children,city,blank\n30,1.5,2,7,\n ?,3,NA, Lima,\n")
     census = read_census(spark, str(tmp_path / "census.csv"))
@@ -175,6 +200,20 @@ def test_partitions_are_appended_by_column_name(spark, tmp_path):
     assert stored.unused_folders() == [str(path) for path in tmp_path.glob("data/1-*")]
 
 
+def test_a_batch_log_writes_what_changed_and_keeps_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "FAN_IN", 3)
+    monkeypatch.setattr(batch_log, "_KEPT_VERSIONS", 2)
+    batch_log.BatchLog(spark, str(tmp_path), ["id"]).add(spark.range(5000).withColumn("seen", F.lit(0)), 0)
+    log = batch_log.BatchLog(spark, str(tmp_path), ["id"])
+    for batch in [*range(1, 10), 9]:
+        log.add(spark.range(batch, batch + 40, numPartitions=1).withColumn("seen", F.lit(batch)), batch)
+    assert sorted(log.table.folders()) == ["8", "9"] and log.table.read(["9"]).count() == 40
+    assert rows(log.read()) == [(key, min(key, 9) if key < 49 else 0) for key in range(5000)]
+    # The first version was written by an earlier run, so it is listed for removal but not removed.
+    assert [int(path.stem) for path in sorted(tmp_path.glob("manifests/*.json"))] == [1, 9, 10]
+    assert len(list(tmp_path.glob("data/*"))) == 3 and len(log.table.unused_folders()) == 1
+
+
 def test_the_event_store_ends_the_same_after_stops_repeats_and_compaction(spark, awkward_dir, tmp_path):
     raw, revisions = raw_events(spark, awkward_dir), read_table(spark, awkward_dir, "event_revisions")
     store = EventStore(spark, str(tmp_path))
@@ -204,17 +243,24 @@ def test_a_refresh_replaces_only_the_affected_months(spark, tmp_path):
     folders = stored.table.folders()
 
     with stop_before_publishing(), pytest.raises(Stopped):
-        stored.refresh(before, after, revisions)
+        stored.refresh(before, revisions)
     assert stored.table.folders() == folders
 
     assert [
-        (row[0].month, *row[3:5]) for row in rows(stored.refresh(before, after, revisions))
+        (row[0].month, *row[3:5]) for row in rows(stored.refresh(before, revisions))
     ] == [(1, 3, 0), (5, 0, 3)]
     assert {month for month, _ in stored.table.folders().items() & folders.items()} == {"2021-02-01", "2021-03-01"}
-    assert stored.refresh(before, after, revisions).count() == 0
+    assert stored.refresh(before, revisions).count() == 0
     assert rows(stored.table.read()) == rows(heatmap(after))
 
 
+def test_a_refresh_filters_events_at_the_scan_and_loses_no_share(spark, awkward_dir):
+    raw, months = raw_events(spark, awkward_dir), [date(2021, 8, 1), date(2021, 9, 1), date(2022, 1, 1)]
+    narrowed, wanted = heatmap(raw.where(may_count_for(months))), F.col("month").isin(months)
+    assert "LessThan(date_start,2021-09-02)" in plan_of(narrowed)
+    assert rows(narrowed.where(wanted)) == rows(heatmap(raw).where(wanted)) != []
+
+
 def test_the_lap_archive_redoes_only_what_was_not_finished(spark, awkward_dir, tmp_path):
     race, archive = RaceTables.read(spark, awkward_dir), LapArchive(spark, str(tmp_path))
     steps = archive.backfill_steps(race, parts_per_step=1)
