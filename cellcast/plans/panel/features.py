@@ -105,6 +105,11 @@ class MonthlyTotals:
         """Every ``cell_id`` of the grid."""
         return self.rows.sparkSession.range(self.settings.grid.size).select(F.col("id").cast("int").alias("cell_id"))
 
+    def idle_cells(self) -> DataFrame:
+        """The ``cell_id`` of every cell that never holds an event."""
+        known = broadcast_if_small(self.rows.select("cell_id").distinct(), min(self.max_rows, self.settings.grid.size))
+        return self.all_cells().join(known, "cell_id", "left_anti")
+
     def dense(self) -> DataFrame:
         """Every cell in every month from the first to the last, with zeros where nothing happened."""
         spine = every_month(self.all_cells(), self.months)
@@ -138,9 +143,8 @@ class Panel:
             .transform(with_lags, series, list(ROLLING), LAGS)
             .transform(with_rolling, series, ROLLING, ROLLING_MONTHS)
         )
-        known = broadcast_if_small(totals.rows.select("cell_id").distinct(), min(totals.max_rows, settings.grid.size))
-        idle_cells = totals.all_cells().join(known, "cell_id", "left_anti")
-        active, idle_cells = run_together(raw.sparkSession, *(partial(checkpoint, df) for df in (active, idle_cells)))
+        halves = (partial(checkpoint, df) for df in (active, totals.idle_cells()))
+        active, idle_cells = run_together(raw.sparkSession, *halves)
         idle_months = every_month(idle_cells, totals.months)
         zeros = {name: F.lit(0).cast(active.schema[name].dataType) for name in [*TOTALS, *POSITION, *HISTORY]}
         return cls(active, finished(idle_months.withColumns(zeros)), totals)
@@ -154,14 +158,14 @@ class Panel:
         """The full panel."""
         return self.active.unionByName(self.idle)
 
-    def forecast_set(self) -> Panel:
-        """Add ``next_label`` and drop each split's last month, so that no train row sees a test month."""
+    def forecast_set(self, measure: str = "label") -> Panel:
+        """Add ``next_<measure>`` and drop each split's last month, so that no train row sees a test month."""
         test_start = self.totals.settings.test_start
         index = month_index(F.col("month"))
         has_next = (index + 1 != month_index(F.lit(test_start))) & (index + 1 != self.totals.months.stop)
         return Panel(
-            with_next_period(self.active, along(["cell_id", "split"], "month"), "label", "next_label"),
-            self.idle.where(has_next).withColumn("next_label", F.col("label")),
+            with_next_period(self.active, along(["cell_id", "split"], "month"), measure, f"next_{measure}"),
+            self.idle.where(has_next).withColumn(f"next_{measure}", F.col(measure)),
             self.totals,
         )
 

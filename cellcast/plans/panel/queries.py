@@ -41,11 +41,8 @@ def training_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_bundle_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the bundle with equally frequent train classes and return checksums of the written files.
-
-    The embedding is left out: it shows real rows only, so it is the same as in ``training_bundle``.
-    """
-    return _bundle(spark, data_dir, BundleSettings(balancing="smote", embedding_dimensions=0)).class_checksums()
+    """Write the bundle with equally frequent train classes and return checksums of the written files."""
+    return _bundle(spark, data_dir, BundleSettings(balancing="smote")).class_checksums()
 
 
 def month_cell_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +126,7 @@ def same_class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_neighbour_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the 15 most similar train rows for every row with events.
-
-    The exact neighbour join is fast enough for this, so nothing is left to approximation.
-    """
+    """Find, approximately, the 15 most similar train rows for every row with events."""
     return _scaled_panel(spark, data_dir).neighbour_graph(EmbeddingSettings().neighbours)
 
 

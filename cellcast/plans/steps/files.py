@@ -70,8 +70,8 @@ def frames_in_standard_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undersampled_bundle_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a bundle with an undersampled train set and count the rows of each of its tables."""
-    settings = BundleSettings(balancing="undersample", components=5, embedding_dimensions=0)
+    settings = BundleSettings(balancing="undersample")
     bundle = write_bundle(raw_events(spark, data_dir), scratch_path(spark, "bundle"), settings)
-    tables = {"panel": bundle.panel, "features": bundle.features, "labels": bundle.labels, "scores": bundle.scores}
+    tables = {name: getattr(bundle, name) for name in ("panel", "features", "labels", "scores", "embedding")}
     rows = union_by_name(df.select(F.lit(name).alias("artifact"), "split", "label") for name, df in tables.items())
     return rows.groupBy(rows.columns).agg(F.count("*").alias("n_rows"))

@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cellcast.operators import neighbours
+from cellcast.operators import neighbours, space
 from cellcast.operators.balancing import Smote, balance, undersample
 from cellcast.operators.classifier import PROBABILITIES, LevelClassifier
 from cellcast.operators.embedding import EmbeddingSettings, embed
+from cellcast.operators.neighbour_graph import Forest, neighbour_lists, ranked_pairs
 from cellcast.operators.pca import Components
 from cellcast.operators.scaling import StandardScaling, log_scale, min_max_scale
 from cellcast.plans.steps import learning
@@ -77,7 +78,7 @@ def test_fitting_refuses_missing_values(spark, missing):
 def test_neighbours_are_exact_despite_copies_outliers_and_tiny_groups(
     spark, monkeypatch, block_size, visitors_per_task
 ):
-    monkeypatch.setattr(neighbours, "VISITORS_PER_TASK", visitors_per_task)
+    monkeypatch.setattr(space, "VISITORS_PER_TASK", visitors_per_task)
     random = np.random.default_rng(2)
     vectors = np.concatenate(
         [random.standard_cauchy((500, 4)), np.zeros((400, 4)), 1e6 + random.integers(0, 3, (300, 4)) / 1e4]
@@ -98,10 +99,34 @@ def test_neighbours_are_exact_despite_copies_outliers_and_tiny_groups(
     assert not found.duplicated(["id", "neighbour_id"]).any()
 
 
-def test_copies_of_one_point_are_dealt_out_over_blocks(spark):
-    copies = spark.range(3000).withColumn("vector", F.array(F.lit(1.0)))
-    sizes = neighbours.BlockedPoints.build(copies, block_size=100).points.groupBy("block").count()
-    assert sizes.agg(F.max("count")).first()[0] < 300
+@pytest.mark.parametrize("rule", [space.along_widest_axis, space.between_random_centres])
+def test_blocks_stay_bounded_despite_copies_and_a_sample_that_is_too_small(spark, monkeypatch, rule):
+    monkeypatch.setattr(space, "_SAMPLE_PER_TASK", 50)
+    half_copies = spark.range(6000).selectExpr("id", "array(double(id * (id % 2))) as vector", "0L as block")
+    blocked = space.BlockedPoints.cut(space.stored_points(half_copies), 100, rule)
+    assert dict(rows(blocked.points.groupBy("block").count())) == blocked.sizes
+    assert sum(blocked.sizes.values()) == 6000 and max(blocked.sizes.values()) <= 100
+
+
+def test_vectors_of_columns_that_are_never_null_have_neighbours(spark):
+    points = spark.range(50).selectExpr("id", "array(double(id), 1d) as vector")
+    assert rows(neighbours.nearest_neighbours(points, 1).select("id", "distance")) == [(at, 1) for at in range(50)]
+
+
+@pytest.mark.parametrize("count", [2000, 8000])
+def test_the_approximate_graph_keeps_its_recall_on_a_fixed_budget(spark, count):
+    vectors, eligible = np.random.default_rng(5).normal(size=(count, 15)), np.arange(count) % 5 > 0
+    points = spark.createDataFrame(
+        pa.table({"id": np.arange(count), "vector": list(vectors), "is_candidate": eligible})
+    )
+    graph = neighbour_lists(space.stored_points(points), 15, Forest(leaf_size=200, block_size=2000))
+    found = ranked_pairs(graph).where("id < 300").toPandas().sort_values(["id", "rank"])
+    true = brute_force.distances(vectors[:300], vectors)
+    true[~eligible | np.eye(300, count, dtype=bool)] = np.inf
+    np.testing.assert_allclose(found["distance"], true[found["id"], found["neighbour_id"]], rtol=1e-12)
+    listed = found["distance"].to_numpy().reshape(300, 15)
+    assert (np.diff(listed) >= 0).all() and not found.duplicated(["id", "neighbour_id"]).any()
+    assert (listed <= np.sort(true)[:, 14:15] + 1e-9).mean() > 0.9
 
 
 @pytest.fixture
@@ -173,6 +198,12 @@ def test_the_embedding_keeps_neighbours_better_than_a_projection(spark):
     np.testing.assert_array_equal(np.array(rows(alone.select("id", *settings.axes)))[:, 1:], layout[:1200])
 
 
+def test_only_equal_rows_share_a_position(spark):
+    df, features = frame(spark, np.array([[0.0], [-0.0], [1e-3], [2e-3], [5.0], [np.nan], [5.0]]))
+    layout = [row[1:] for row in rows(embed(df, features, F.col("id") < 6, EmbeddingSettings(exchanges=1)).drop("f0"))]
+    assert layout[0] == layout[1] and layout[4] == layout[6] and layout[5] == (None, None) and len(set(layout)) == 5
+
+
 def test_a_single_train_row_can_be_embedded(spark):
     df, features = frame(spark, np.array([[1.0], [5.0]]))
     layout = rows(embed(df, features, F.col("id") == 0, EmbeddingSettings(dimensions=3, exchanges=1)))

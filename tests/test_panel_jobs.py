@@ -193,6 +193,7 @@ def test_a_balanced_bundle_ties_its_files_together_by_key(spark, awkward_dir, tm
     assert list(unbalanced) == COLUMNS and len(unbalanced) == 6 * SMALL.grid.size == (~features["is_synthetic"]).sum()
     assert set(features["label"].value_counts()) == {unbalanced["label"].value_counts().max()}
     assert keys_of(features) == keys_of(csv("labels/train")) == keys_of(pd.read_parquet(tmp_path / "scores/train"))
+    assert keys_of(features) == keys_of(pd.read_parquet(tmp_path / "embedding/train").dropna())
     assert not features.duplicated(key).any() and not pd.read_parquet(tmp_path / "features/test")["is_synthetic"].any()
     assert len(pd.read_parquet(tmp_path / "embedding/test")) == len(csv("panel/test")) and len(csv("loadings")) == 225
     np.testing.assert_allclose(features.loc[~features["is_synthetic"], SCALED].mean(), 0, atol=1e-9)
@@ -218,6 +219,14 @@ def test_a_rerun_replaces_the_bundle_and_leaves_other_files_alone(spark, awkward
     assert (tmp_path / "notes.txt").exists() and not (tmp_path / "embedding").exists()
 
 
+def test_a_rerun_without_the_embedding_leaves_no_old_one(spark, awkward_dir, tmp_path):
+    for dimensions, n_rows in ((2, 12), (0, 0)):
+        settings = BundleSettings(PanelSettings(Grid(1, 2)), embedding_dimensions=dimensions)
+        write_bundle(raw_events(spark, awkward_dir), str(tmp_path), settings)
+        assert len(pd.read_parquet(tmp_path / "embedding/train")) == n_rows
+        assert ("embedding" in json.loads((tmp_path / "config.json").read_text())["artifacts"]) == bool(dimensions)
+
+
 def test_a_bundle_can_keep_the_future_out_of_its_train_rows(spark, tmp_path):
     deaths = {"2021-10-01": 30, "2021-11-01": 2, "2021-12-01": 10, "2022-01-01": 1, "2022-02-01": 9000}
     events = [event(1, date_start=day, best=best) for day, best in deaths.items()]
