@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cellcast.catalog import all_queries
@@ -46,6 +46,10 @@ _DATA = "folder of <table>.parquet"
 _OUTPUT = "output folder"
 
 
+def _events(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_events(spark, args.events, args.infer_types, args.one_line_records)
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of delivered event CSV files."""
     if args.new_only:
@@ -57,7 +61,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _clean(spark: SparkSession, args: Arguments) -> None:
     """Write the clean events and the rejected rows."""
-    raw = read_events(spark, args.events)
+    raw = _events(spark, args)
     write_parquet(clean_and_cap(raw, args.cap_quantile), args.output, "clean")
     write_parquet(rejected(raw), args.output, "rejected")
     log_table(log, "Cleaning audit", audit(raw, args.cap_quantile))
@@ -90,12 +94,12 @@ def _bundle(spark: SparkSession, args: Arguments) -> None:
         seed=args.seed,
         next_month_labels=args.next_month_labels,
     )
-    write_bundle(read_events(spark, args.events), args.output, settings, source=args.events)
+    write_bundle(_events(spark, args), args.output, settings, source=args.events)
 
 
 def _heatmaps(spark: SparkSession, args: Arguments) -> None:
     """Write the monthly heat maps as matrix files."""
-    series = HeatmapSeries.build(read_events(spark, args.events), Grid(*args.grid), args.attribution)
+    series = HeatmapSeries.build(_events(spark, args), Grid(*args.grid), args.attribution)
     series.export(args.output)
     write_parquet(series.index(), args.output, "frame_index")
 
@@ -160,7 +164,7 @@ def _archive_laps(spark: SparkSession, args: Arguments) -> None:
 
 def _profile(spark: SparkSession, args: Arguments) -> None:
     """Profile a census table."""
-    log_table(log, "Columns", profile_report(read_census(spark, args.records)).orderBy("position"))
+    log_table(log, "Columns", profile_report(read_census(spark, args.records), args.output).orderBy("position"))
 
 
 def _distributions(spark: SparkSession, args: Arguments) -> None:
@@ -197,6 +201,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for path, meaning in paths.items():
             command.add_argument(path, help=meaning)
+        if "events" in paths:
+            command.add_argument("--infer-types", action="store_true", help="type further numeric CSV columns")
+            command.add_argument("--one-line-records", action="store_true", help="the CSV has no quoted line breaks")
         return command
 
     grid = {"type": int, "nargs": 2, "default": (WORLD.rows, WORLD.cols), "metavar": ("ROWS", "COLS")}
@@ -258,7 +265,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = job("archive-laps", _archive_laps, data=_DATA, archive="folder of the archive")
     command.add_argument("--parts-per-step", type=int, help="how many seasons and types to make safe at a time")
 
-    job("profile", _profile, records="Parquet table, or CSV with a header")
+    command = job("profile", _profile, records="Parquet table, or CSV with a header")
+    command.add_argument("--output", help="folder for the complete value counts")
+
     job("export", _export, data=_DATA, table="name of the table", output=_OUTPUT)
 
     command = job("distributions", _distributions, table="Parquet table, or CSV with a header", output=_OUTPUT)

@@ -14,14 +14,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellcast.functions.columns import array_of, named, row_weight
-from cellcast.operators.joins import union_by_name
-from cellcast.operators.ordering import with_value_bins
+from cellcast.operators.joins import broadcast_if_small, union_by_name
+from cellcast.operators.ordering import value_bin, with_running_total, with_value_bins
 from cellcast.sources.tables import small_table
 from cellcast.workspace import checkpoint, checkpoint_counting, spread
 
@@ -33,7 +32,6 @@ PAIR = ["column_a", "column_b"]
 _SUMS = ("n", "score", "untied_x", "untied_y")
 _MIN_LOTS = 64
 _CELLS_PER_LOT = 20_000
-_MAX_BIN_EDGES = 50_000
 
 
 def _weight_before(weights: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -168,36 +166,34 @@ def kendall_matrix(df: DataFrame, columns: Sequence[str], weight: str | None = N
     return with_diagonal.select(F.inline(mirrored), "n", "tau")
 
 
-def _binned(rows: DataFrame, values: DataFrame, size: int) -> DataFrame:
-    """Replace every column by its bins of at most ``size`` rows, given each ``column``'s counts per ``value``."""
-    bins = with_value_bins(values, ["column"], "value", "count", size).groupBy("column", "bin").min("value")
-    starts = sorted(bins.drop("bin").collect())
-    splits = [[-math.inf, *(start for column, start in starts if column == name), math.inf] for name in rows.columns]
-    outputs = [f"_bin{at}" for at in range(len(splits))]
-    bucketizer = Bucketizer(splitsArray=splits, inputCols=rows.columns, outputCols=outputs)
-    return bucketizer.transform(rows).select(outputs).toDF(*rows.columns)
-
-
 def approximate_kendall(df: DataFrame, columns: Sequence[str], tolerance: float = 0.01) -> DataFrame:
     """``n`` and ``tau`` of each pair of columns of finite numbers, within ``tolerance`` for certain.
 
-    Neighbouring values are merged into bins of at most ``size`` rows. That hides fewer than
-    ``n * size / 2`` pairs per column from the numerator, while the denominator stays exact, so the
-    size follows from the tolerance. A nearly constant column would need too many bins; then nothing is binned.
+    Neighbouring values are merged into bins of at most ``size`` rows. That hides fewer than ``n * size / 2`` pairs
+    per column from the numerator, while the denominator stays exact, so each pair of columns gets its own size from
+    the tolerance. A join gives every value the ranks that it covers, from which its bin follows for any size.
     """
-    rows = df.select(*((named(name).cast("double") + 0.0).alias(name) for name in columns))
-    values = checkpoint(rows.unpivot([], list(columns), "column", "value").groupBy("column", "value").count())
+    rows = df.select(*((named(name).cast("double") + 0.0).alias(f"_value{at}") for at, name in enumerate(columns)))
+    counts = rows.select(F.posexplode(F.array(*rows.columns)).alias("at", "value")).groupBy("at", "value").count()
+    values = checkpoint(with_running_total(counts, ["at"], "value", "count"))
     count = F.col("count").cast("decimal(18,0)")
-    totals = values.groupBy("column").agg(F.sum("count"), F.sum(count * count)).collect()
-    n_rows = max((total for _, total, _ in totals), default=0)
-    untied = dict.fromkeys(columns, 0.0) | {name: (total**2 - int(squares)) / 2 for name, total, squares in totals}
-
-    size = int(tolerance * min((pairs for pairs in untied.values() if pairs), default=0) / max(n_rows, 1))
-    if size > 1 and 2 * n_rows / size <= _MAX_BIN_EDGES:
-        rows = _binned(rows, values, size)
+    totals = values.groupBy("at").agg(F.count("*"), F.sum("count"), F.sum(count * count)).collect()
+    n_rows, untied, n_values = 0, dict.fromkeys(columns, 0.0), dict.fromkeys(columns, 0)
+    for at, distinct, n_rows, squares in totals:
+        untied[columns[at]], n_values[columns[at]] = (n_rows**2 - int(squares)) / 2, distinct
+    for at, name in enumerate(columns):
+        own = values.where(F.col("at") == at)
+        ranks = own.select(*(F.col(part).alias(f"_{part}{at}") for part in ("value", "before", "count")))
+        rows = rows.join(broadcast_if_small(ranks, n_values[name]), f"_value{at}")
+
+    def cell(a: str, b: str) -> Column:
+        size = max(int(tolerance * math.sqrt(untied[a] * untied[b]) / max(n_rows, 1)), 1)
+        x, y = (value_bin(F.col(f"_before{at}"), F.col(f"_count{at}"), size) for at in map(columns.index, (a, b)))
+        return F.struct(F.lit(a).alias(PAIR[0]), F.lit(b).alias(PAIR[1]), x.alias("x"), y.alias("y"))
 
     pairs = list(combinations(columns, 2))
+    cells = rows.select(F.inline(F.array(*(cell(*pair) for pair in pairs))))
+    sums = _pair_sums(cells.groupBy(cells.columns).agg(F.count("*").alias("n")), PAIR, TASK_CELLS)
     exact = F.create_map(*(F.lit(part) for entry in untied.items() for part in entry))
-    sums = _pair_sums(pair_counts(rows, pairs), PAIR, TASK_CELLS)
     sums = sums.withColumns({"untied_x": exact[F.col("column_a")], "untied_y": exact[F.col("column_b")]})
     return _for_every_pair(sums.select(*PAIR, "n", _tau().alias("tau")), pairs)

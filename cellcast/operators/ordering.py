@@ -81,13 +81,18 @@ def with_running_total(df: DataFrame, keys: Sequence[str], order: str, weight: s
     )
 
 
+def value_bin(before: Column, weight: Column, size: int) -> Column:
+    """The bin of a value with this ``weight`` and so much ``before`` it; odd if the value has it to itself."""
+    first = F.floor(before / size)
+    return 2 * first + (F.floor((before + weight - 1) / size) > first).cast("long")
+
+
 def with_value_bins(counts: DataFrame, keys: Sequence[str], value: str, weight: str, size: int) -> DataFrame:
     """Add an order-preserving ``bin`` to a table of distinct values and their weights.
 
     A bin holds at most ``size`` weight. A value that would straddle a border, as every heavier one
     does, has a bin to itself and is flagged ``alone``.
     """
-    first = F.floor(F.col("before") / size)
-    alone = F.floor((F.col("before") + F.col(weight) - 1) / size) > first
     ranked = with_running_total(counts, keys, value, weight)
-    return ranked.withColumns({"bin": 2 * first + alone.cast("long"), "alone": alone}).drop("before", "total")
+    binned = ranked.withColumn("bin", value_bin(F.col("before"), F.col(weight), size))
+    return binned.withColumn("alone", F.col("bin") % 2 == 1).drop("before", "total")

@@ -107,6 +107,27 @@ class ValueCounts:
         return listed.withColumn("rank", F.row_number().over(by_frequency))
 
 
+def presence(df: DataFrame) -> DataFrame:
+    """``column_list`` with ``n_rows`` and ``non_null``, which leaves out NaN too. No value is shuffled."""
+    totals = df.agg(F.count("*").alias("n_rows"), F.array(*map(F.count, _comparable(df))).alias("counts"))
+    listed = totals.select("n_rows", F.posexplode("counts").alias("at", "non_null"))
+    names, types = (F.lit(list(part))[F.col("at")] for part in zip(*df.dtypes))
+    described = [names.alias("column_name"), (F.col("at") + 1).alias("position"), types.alias("data_type")]
+    return listed.select(*described, "n_rows", "non_null")
+
+
+def value_frequencies(df: DataFrame, below: int = LOW_CARDINALITY) -> DataFrame:
+    """``ValueCounts.frequencies``, without shuffling the values of columns that provably have too many.
+
+    A first pass notes which of 64 hash slots each column's values fall in; it has at least as many values as slots.
+    """
+    slots = (F.when(value.isNotNull(), F.pmod(F.xxhash64(value), F.lit(64)).cast("int")) for value in _comparable(df))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), slot) for slot in slots)
+    at_least = df.agg(*(F.bit_count(F.bit_or(bit)) for bit in bits)).first()
+    undecided = [named(name) for name, count in zip(df.columns, at_least) if (count or 0) < below]
+    return ValueCounts.of(df.select(undecided) if undecided else df.limit(0)).checkpointed().frequencies(below)
+
+
 def mark_scan(df: DataFrame) -> DataFrame:
     """``column_name`` and whether any of its cells is a mark for unknown (``has_sentinel``)."""
     texts = text_columns(df)

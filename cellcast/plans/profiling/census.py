@@ -14,8 +14,8 @@ from cellcast.operators.profiling import LOW_CARDINALITY, ValueCounts, mark_scan
 from cellcast.reporting import log_table
 from cellcast.sources.csv import read_table_or_csv
 from cellcast.sources.schemas import CENSUS
-from cellcast.sources.tables import table_path
-from cellcast.workspace import run_together
+from cellcast.sources.tables import table_path, write_parquet
+from cellcast.workspace import run_together, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -41,17 +41,23 @@ def _confirm_no_marks(records: DataFrame) -> None:
     log.info("No mark for unknown is left after replacing them")
 
 
-def profile_report(records: DataFrame) -> DataFrame:
+def _report_value_counts(counts: ValueCounts, output: str) -> None:
+    stored = write_parquet(counts.frequencies(), output, "value_counts")
+    log_table(log, f"Value counts, in full in {output}/value_counts", stored.orderBy("column_name", "rank"))
+
+
+def profile_report(records: DataFrame, output: str | None = None) -> DataFrame:
     """One row per column: type, cardinality, and values present before and after marks for unknown go.
 
-    Logs the first rows and the value counts of the columns with few values.
+    Logs the first rows, and writes the value counts of all columns with few values to ``<output>/value_counts``.
+    Without ``output`` they go to a new folder inside the shared folder.
     """
     counts = ValueCounts.of(records).checkpointed()
     preview = first_rows(records, present(records, ["record_id"]) or records.columns, _PREVIEW_ROWS)
     run_together(
         records.sparkSession,
         lambda: log_table(log, "First records", preview),
-        lambda: log_table(log, "Value counts", counts.frequencies().orderBy("column_name", "rank")),
+        lambda: _report_value_counts(counts, output or scratch_path(records.sparkSession, "profile")),
         lambda: _confirm_no_marks(marks_to_null(records)),
     )
     verdicts = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellcast.operators.cleaning import marks_to_null, nans_to_null
 from cellcast.operators.distributions import Measures
 from cellcast.operators.kendall import approximate_kendall
-from cellcast.operators.profiling import ValueCounts, approximate_cardinalities
+from cellcast.operators.profiling import ValueCounts, approximate_cardinalities, value_frequencies
 from cellcast.plans.events.cleaning import REQUIRED, clean, raw_events
 from cellcast.plans.profiling.census import census_records, profile_report
 from cellcast.plans.racing.laps import TELEMETRY_TABLE
@@ -35,7 +35,7 @@ def census_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values of every census column that has few, by frequency."""
-    return ValueCounts.of(census_records(spark, data_dir)).frequencies()
+    return value_frequencies(census_records(spark, data_dir))
 
 
 def census_sentinels_to_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellcast.operators.distributions import Measures
 from cellcast.operators.kendall import is_strong, kendall_matrix
-from cellcast.operators.profiling import ValueCounts, mark_scan
+from cellcast.operators.profiling import ValueCounts, mark_scan, presence, value_frequencies
 from cellcast.plans.events.cleaning import raw_events
 from cellcast.plans.racing.laps import LAPS_TABLE, TELEMETRY_TABLE, WEATHER, WEATHER_TABLE
 from cellcast.sources.tables import read_table
@@ -40,9 +40,8 @@ def weather_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name, position and number of values present for each telemetry column."""
-    profile = ValueCounts.of(read_table(spark, data_dir, TELEMETRY_TABLE)).profile()
-    return profile.select("column_name", "position", "n_rows", "non_null")
+    """Name, position, type and number of values present for each telemetry column."""
+    return presence(read_table(spark, data_dir, TELEMETRY_TABLE))
 
 
 def lap_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def lap_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values, by frequency, of every event column that has few."""
-    return ValueCounts.of(raw_events(spark, data_dir)).frequencies()
+    return value_frequencies(raw_events(spark, data_dir))
 
 
 def event_columns_with_marks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from itertools import combinations, product
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 
 from cellcast.operators.distributions import Measures
 from cellcast.operators.kendall import approximate_kendall, kendall_matrix, kendall_tau
-from cellcast.operators.profiling import approximate_cardinalities
+from cellcast.operators.profiling import ValueCounts, approximate_cardinalities, presence, value_frequencies
 from cellcast.operators.selection import best_features, chi2_scores, mutual_information
 from cellcast.plans.profiling import queries
 from cellcast.plans.steps.statistics import LAP_DURATIONS, strongly_related_sectors
 from tests import brute_force
-from tests.support import rows, run_sql, stated, table
+from tests.support import plan_of, rows, run_sql, stated, table
 
 
 def test_the_table_of_counts_agrees_with_the_definition_of_tau():
@@ -156,3 +157,12 @@ def test_strongly_related_sectors_match_brute_force(spark, data_dir):
     taus = [(a, b, len(both), brute_force.kendall_tau(both[a], both[b])) for (a, b), both in complete.items()]
     expected = [(*pair, pytest.approx(tau)) for *pair, tau in taus if abs(tau) >= 0.65]
     assert rows(strongly_related_sectors(spark, data_dir)) == expected
+
+
+def test_profiles_shuffle_no_more_values_than_they_need(spark):
+    df = spark.range(500).selectExpr("id % 19 as few", "id % 20 as twenty", "concat('note ', id) as note")
+    assert "hashpartitioning" not in plan_of(presence(df))
+    with mock.patch.object(ValueCounts, "of", wraps=ValueCounts.of) as counting:
+        assert rows(value_frequencies(df).groupBy("column_name").count()) == [("few", 19)]
+    assert "note" not in counting.call_args.args[0].columns
+    assert value_frequencies(df.select("note")).count() == 0
