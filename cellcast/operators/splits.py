@@ -23,8 +23,9 @@ TRAIN_SHARE = Fraction(349, 433)
 
 
 def split_by_date(day: Column, test_start: date = TEST_START) -> Column:
-    """``test`` for the whole month that holds ``test_start`` and all later ones, else ``train``."""
-    return F.when(day < test_start.replace(day=1), TRAIN).otherwise(TEST)
+    """``test`` for the whole month that holds ``test_start`` and all later ones, else ``train``; null for null."""
+    first_day = test_start.replace(day=1)
+    return F.when(day < first_day, TRAIN).when(day >= first_day, TEST)
 
 
 def split_by_position(position: Column, count: int, train_share: Fraction = TRAIN_SHARE) -> Column:

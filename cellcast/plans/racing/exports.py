@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from cellcast.operators.joins import union_by_name
 from cellcast.plans.racing.laps import SESSION, SESSION_TYPES, RaceTables, enriched_laps
-from cellcast.reporting import log_table
 from cellcast.sources.csv import write_csv
 from cellcast.sources.snapshots import SnapshotTable
 from cellcast.workspace import checkpoint_observing, run_together, scratch_path
@@ -28,6 +27,7 @@ def export_season(
 ) -> DataFrame:
     """Write ``<output>/laps_<season>_<type>.csv`` for one or more session types and return the written laps.
 
+    Every meeting without laps of a type is listed in ``<output>/skipped_<season>_<type>.csv``.
     Without ``output`` the files go to a new folder inside the shared folder.
     """
     wanted = [session_types] if isinstance(session_types, str) else list(dict.fromkeys(session_types))
@@ -36,15 +36,18 @@ def export_season(
     output = output or scratch_path(spark, "season")
     race = RaceTables.read(spark, data_dir)
     sessions = race.sessions(wanted).where(F.col("season") == season)
-    not_held = sessions.join(race.laps, SESSION, "left_anti").select(*SESSION, "event_name").orderBy(SESSION)
-
-    def enrich() -> tuple[DataFrame, dict[str, int]]:
-        counts = {kind: F.count_if(F.col("session_type") == kind) for kind in wanted}
-        return checkpoint_observing(enriched_laps(race, sessions).drop("season"), **counts)
-
-    (laps, n_laps), _ = run_together(spark, enrich, lambda: log_table(log, "Skipping sessions without laps", not_held))
+    not_held = sessions.join(race.laps, SESSION, "left_anti").select(*SESSION, "event_name")
+    counts = {kind: F.count_if(F.col("session_type") == kind) for kind in wanted}
+    (laps, n_laps), (skipped, n_skipped) = run_together(
+        spark,
+        lambda: checkpoint_observing(enriched_laps(race, sessions).drop("season"), **counts),
+        lambda: checkpoint_observing(not_held, **counts),
+    )
 
     def write(kind: str) -> DataFrame:
+        report = f"skipped_{season}_{kind}.csv"
+        write_csv(skipped.where(F.col("session_type") == kind), output, report, quote_empty=True)
+        log.info("Skipped %d meetings without laps; all are listed in %s/%s", n_skipped[kind], output, report)
         name = f"laps_{season}_{kind}.csv"
         stored = write_csv(laps.where(F.col("session_type") == kind), output, name, quote_empty=True)
         log.info("Wrote %d rows and %d columns to %s/%s", n_laps[kind], len(laps.columns), output, name)

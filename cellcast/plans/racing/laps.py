@@ -148,7 +148,15 @@ def times_in_seconds(laps: DataFrame) -> list[Column]:
 
 
 def enriched_laps(race: RaceTables, sessions: DataFrame) -> DataFrame:
-    """The laps of some of ``race.sessions()``, with their meeting, weather, telemetry and times in seconds."""
-    laps = with_conditions(race.restricted_to(sessions))
+    """The laps of some of ``race.sessions()``, with their meeting, weather, telemetry and times in seconds.
+
+    Further columns of the lap feed follow at the end; one whose name is taken gets the ending ``_lap``.
+    """
     described = ["lap_id", *SESSION, "season", "event_name", "event_date", "driver", "lap_number"]
-    return laps.select(*present(laps, described), *times_in_seconds(laps), *WEATHER, *DRIVING)
+    unlisted = race.laps.drop("lap_id", "lap_number", *CAR, *TIMES).columns
+    further = {name: f"_further{at}" for at, name in enumerate(unlisted)}
+    laps = with_conditions(replace(race, laps=race.laps.withColumnsRenamed(further)).restricted_to(sessions))
+    own = [*present(laps, described), *times_in_seconds(laps), *WEATHER, *DRIVING]
+    taken = laps.select(own).columns
+    names = {stand_in: f"{name}_lap" if name.lower() in taken else name for name, stand_in in further.items()}
+    return laps.select(*own, *(F.col(stand_in).alias(name) for stand_in, name in names.items()))

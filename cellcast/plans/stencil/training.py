@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,12 @@ class StencilSet:
         spine = every_cell(self.series.spark, frames, self.series.grid)
         return self._with_levels(self._with_cell_values(spine), frames)
 
+    def targets(self, frames: range) -> DataFrame:
+        """The target alone of every cell in these frames, which needs neither neighbours nor covariates."""
+        above_zero = self.busy.where(in_frames(frames) & (F.col("target") > 0)).select(*ROW_KEY, "target")
+        spine = every_cell(self.series.spark, frames, self.series.grid)
+        return densify(spine, broadcast_if_small(above_zero, self.n_busy), ROW_KEY)
+
     def busy_rows(self) -> DataFrame:
         """The rows of both splits in which some level is above 0, with their ``month`` and ``split``."""
         paired = self.busy.where(in_frames(self.frames_of(TRAIN)) | in_frames(self.frames_of(TEST)))
@@ -119,12 +126,10 @@ class StencilSet:
 
         Each line starts with frame, row and column, so the files can be paired in any order.
         """
-        rows = {split: self.rows(self.frames_of(split)) for split in SPLITS}
-        writes = [
-            partial(write_csv, rows[split].select(*ROW_KEY, *columns), output, f"{split}/{name}", header=False)
-            for split in SPLITS
-            for name, columns in _FILES.items()
-        ]
+        tables = {}
+        for split, (name, rows_of) in product(SPLITS, {"features": self.rows, "targets": self.targets}.items()):
+            tables[f"{split}/{name}"] = rows_of(self.frames_of(split)).select(*ROW_KEY, *_FILES[name])
+        writes = [partial(write_csv, rows, output, name, header=False) for name, rows in tables.items()]
         run_together(self.series.spark, *writes)
 
     def export_cell(self, row: int, col: int, output: str) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.grid import CELL, WORLD
 from cellcast.operators.asof import join_nearest
 from cellcast.operators.cleaning import nans_to_null
 from cellcast.operators.joins import broadcast_if_small, join_matching_nulls, union_by_name
-from cellcast.operators.polygons import ring_edges
 from cellcast.operators.splits import SPLITS, with_splits
 from cellcast.operators.stencil import CROSS, gather
 from cellcast.plans.covariates.countries import SHAPES_TABLE, locate_events
@@ -41,14 +40,25 @@ def deaths_by_located_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shape_extents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country shape's rings and bounding box, with the number of clean events that it wins."""
-    shapes = read_table(spark, data_dir, SHAPES_TABLE).where(F.col("country_code").isNotNull())
-    extents = ring_edges(shapes.select("shape_id", "rings")).groupBy("shape.shape_id").agg(
-        (F.max("ring") + 1).alias("n_rings"),
-        F.min(F.least("x1", "x2")).alias("west"),
-        F.max(F.greatest("x1", "x2")).alias("east"),
-        F.min("y1").alias("south"),
-        F.max("y2").alias("north"),
+    """Every shape with its country, its rings as text, its bounding box and the number of clean events that it wins."""
+
+    def corner_text(corner: Column) -> Column:
+        return F.concat_ws(" ", *(corner[axis].cast("decimal(18,9)") for axis in "xy"))
+
+    def ring_text(ring: Column) -> Column:
+        return F.format_string("(%s)", F.array_join(F.transform(ring, corner_text), ", "))
+
+    corners = F.flatten("rings")
+    extents = read_table(spark, data_dir, SHAPES_TABLE).select(
+        "shape_id",
+        "country_code",
+        "country_name",
+        F.coalesce(F.array_size("rings"), F.lit(0)).alias("n_rings"),
+        F.array_join(F.transform("rings", ring_text), ", ").alias("rings"),
+        F.array_min(corners["x"]).alias("west"),
+        F.array_max(corners["x"]).alias("east"),
+        F.array_min(corners["y"]).alias("south"),
+        F.array_max(corners["y"]).alias("north"),
     )
     counts = _located_events(spark, data_dir).groupBy("shape_id").agg(F.count("*").alias("n_events"))
     return extents.join(counts, "shape_id", "left").fillna(0, subset=["n_events"])

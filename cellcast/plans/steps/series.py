@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellcast.operators.joins import union_by_name
 from cellcast.operators.ordering import first_rows, sort_rows
-from cellcast.operators.series import along, fill_gaps, with_lags, with_next_period, with_rolling
+from cellcast.operators.series import along, every_month, fill_gaps, with_lags, with_rolling
 from cellcast.plans.events.cleaning import raw_events
 from cellcast.plans.panel.features import FEATURES, KEYS, MonthlyTotals, Panel
 from cellcast.plans.racing.laps import CAR, LAPS_TABLE, SESSION
@@ -15,27 +16,40 @@ MONTHS_PER_YEAR = 12
 FASTEST_LAPS = 10
 
 
+def _active_series(totals: MonthlyTotals) -> DataFrame:
+    return fill_gaps(totals.rows.select(*KEYS, "deaths", "events"), ["cell_id"], totals.months)
+
+
+def _with_idle_cells(totals: MonthlyTotals, active: DataFrame) -> DataFrame:
+    """Add the cells without any event. Whatever is computed along their series is 0, so they skip the window."""
+    return union_by_name([active, every_month(totals.idle_cells(), totals.months)]).fillna(0)
+
+
 def gap_free_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deaths and events in every month, for each cell that ever holds an event."""
+    """Deaths and events of every cell in every month."""
     totals = MonthlyTotals.build(raw_events(spark, data_dir))
-    return fill_gaps(totals.rows.select(*KEYS, "deaths", "events"), ["cell_id"], totals.months)
+    return _with_idle_cells(totals, _active_series(totals))
 
 
 def series_with_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's deaths and events beside those of a month and a year earlier."""
-    series = gap_free_series(spark, data_dir)
-    return with_lags(series, along(["cell_id"], "month"), ["deaths", "events"], [1, MONTHS_PER_YEAR])
+    totals = MonthlyTotals.build(raw_events(spark, data_dir))
+    lagged = with_lags(_active_series(totals), along(["cell_id"], "month"), ["deaths", "events"], [1, MONTHS_PER_YEAR])
+    return _with_idle_cells(totals, lagged)
 
 
 def series_with_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's total and peak deaths and its mean events over the trailing year."""
+    totals = MonthlyTotals.build(raw_events(spark, data_dir))
     statistics = {"deaths": ["sum", "max"], "events": ["mean"]}
-    return with_rolling(gap_free_series(spark, data_dir), along(["cell_id"], "month"), statistics, MONTHS_PER_YEAR)
+    rolled = with_rolling(_active_series(totals), along(["cell_id"], "month"), statistics, MONTHS_PER_YEAR)
+    return _with_idle_cells(totals, rolled)
 
 
 def series_with_next_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cell's month paired with the next month's deaths, as a target for regression."""
-    return with_next_period(gap_free_series(spark, data_dir), along(["cell_id"], "month"), "deaths", "next_deaths")
+    """Each cell's month paired with the next month's deaths within the same split, as a target for regression."""
+    forecast = Panel.build(raw_events(spark, data_dir)).forecast_set("deaths")
+    return forecast.rows.select(*KEYS, "split", "deaths", "events", "next_deaths")
 
 
 def panel_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

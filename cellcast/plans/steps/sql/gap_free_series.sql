@@ -1,2 +1,2 @@
 -- uses: dense_month_panel
-SELECT month, cell_id, deaths, events FROM dense_month_panel SEMI JOIN month_cell_aggregate USING (cell_id)
+SELECT month, cell_id, deaths, events FROM dense_month_panel

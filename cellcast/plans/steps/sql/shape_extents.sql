@@ -1,5 +1,12 @@
 -- uses: event_country_lookup
-SELECT shape_id, max(ring)::INT AS n_rings, min(a.x) AS west, max(a.x) AS east, min(a.y) AS south, max(a.y) AS north,
+WITH shapes AS (SELECT *, flatten(rings) AS corners FROM country_shapes)
+SELECT shape_id, country_code, country_name, coalesce(len(rings), 0)::INT AS n_rings,
+       array_to_string(list_transform(rings, lambda ring: '(' || array_to_string(
+           list_transform(ring, lambda corner: corner.x::DECIMAL(18, 9) || ' ' || corner.y::DECIMAL(18, 9)), ', '
+       ) || ')'), ', ') AS rings,
+       list_min(list_transform(corners, lambda corner: corner.x)) AS west,
+       list_max(list_transform(corners, lambda corner: corner.x)) AS east,
+       list_min(list_transform(corners, lambda corner: corner.y)) AS south,
+       list_max(list_transform(corners, lambda corner: corner.y)) AS north,
        (SELECT count(*) FROM event_country_lookup e WHERE e.shape_id = s.shape_id) AS n_events
-FROM shape_edges s
-GROUP BY shape_id
+FROM shapes s
