@@ -31,7 +31,9 @@ SENSITIVE_WORDS = {
     "salt": 0.6,
 }
 # Words that make a following "key" secret.
-KEY_QUALIFIERS = frozenset("access account api app client encryption license master private session signing ssh".split())
+KEY_QUALIFIERS = frozenset(
+    "access account api app client encryption license master private session signing ssh".split()
+)
 # Last words of names that describe a secret without holding it.
 DESCRIBING_WORDS = frozenset(
     "count dir endpoint env expiry field file format header hint id label length limit message method mode name path "
@@ -164,7 +166,9 @@ def _assignments(text: str) -> list[_Value]:
             plain.append(known[name])
             constants.setdefault(name, known[name])
     for assignment in derived:
-        assignment.parts = [constants.get(part, _Value()) if isinstance(part, str) else part for part in assignment.parts]
+        assignment.parts = [
+            constants.get(part, _Value()) if isinstance(part, str) else part for part in assignment.parts
+        ]
     return plain + derived
 
 

@@ -140,7 +140,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     equal = F.expr(" | ".join(f"if(around[{at}] = item_around[{at}], {1 << at}L, 0L)" for at in range(compared)))
     scored = hits.select("key", "item_id", "position", "needed", computed_once(equal).alias("equal"))
     verified = scored.withColumn("matches", _best_window(F.col("equal"), rule)).where("matches >= needed")
-    return verified.groupBy("key", "item_id").agg(F.min("position").alias("first_word"), F.max("matches").alias("matches"))
+    return verified.groupBy("key", "item_id").agg(
+        F.min("position").alias("first_word"), F.max("matches").alias("matches")
+    )
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:

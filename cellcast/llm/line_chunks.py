@@ -61,7 +61,9 @@ class Chunking:
             return F.filter(F.sequence(F.lit(1), F.size(hashes)), closes_chunk)
 
         def between(ends: Column) -> Column:
-            return F.transform(ends, lambda end, at: _range(F.coalesce(F.get(ends, at - 1) - self.window, F.lit(0)), end))
+            return F.transform(
+                ends, lambda end, at: _range(F.coalesce(F.get(ends, at - 1) - self.window, F.lit(0)), end)
+            )
 
         chunks = bind(bind(F.transform(lines, lambda line: F.xxhash64(line)), boundaries), between)
         if self.paragraph_words is None:
@@ -111,7 +113,9 @@ def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
     suspects = _per_document(with_group_values(hashed, ["hash"], "key", {}, F.count("*") > 1))
 
     def with_content(lines: Column) -> Column:
-        return F.transform("chunks", lambda chunk: F.struct(chunk.alias("chunk"), _content(lines, chunk).alias("bytes")))
+        return F.transform(
+            "chunks", lambda chunk: F.struct(chunk.alias("chunk"), _content(lines, chunk).alias("bytes"))
+        )
 
     # Grouping by the content is the byte comparison. It leaves one row per distinct chunk and task to shuffle.
     contents = texts.join(suspects, "key").select("key", F.inline(bind(_lines("text"), with_content)))
@@ -120,12 +124,15 @@ def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
     return places.join(firsts.select("place.*"), ["key", "chunk"], "left_anti")
 
 
-def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Rewrite ``text`` without the lines of ``repeated_chunks``, and put their number in ``removed_lines``.
+def remove_repeated_chunks(
+    docs: DataFrame, chunking: Chunking = Chunking(), count_as: str = "removed_lines"
+) -> DataFrame:
+    """Rewrite ``text`` without the lines of ``repeated_chunks``, and put their number in the column ``count_as``.
 
-    Every row and every other column stays; an earlier ``removed_lines`` is replaced. Each removed line survives in an
-    earlier place. Null and empty texts are unchanged, and a text that loses all its lines becomes empty. Rows
-    equal in id and text are one document: they get the same result and don't count as repeats of each other.
+    Every row and every other column stays; an earlier column of that name is replaced. Each removed line survives
+    in an earlier place. Null and empty texts are unchanged, a text that loses all its lines becomes empty, and an
+    empty table stays empty. Rows equal in id and text are one document: they get the same result and don't count as
+    repeats of each other.
     """
     line_numbers = F.transform("found.chunks", lambda chunk: F.sequence(chunk["first"], chunk["end"] - 1))
     removed = F.array_distinct(F.flatten(line_numbers))
@@ -137,6 +144,6 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     untouched = F.isnull("found.chunks")
     text = F.when(untouched, F.col("doc.text")).otherwise(bind(_lines("doc.text"), without_removed))
     columns = {name: F.col(f"doc.{quoted(name)}") for name in docs.columns}
-    columns |= {"text": text, "removed_lines": F.when(untouched, 0).otherwise(F.size(removed)).cast("long")}
+    columns |= {"text": text, count_as: F.when(untouched, 0).otherwise(F.size(removed)).cast("long")}
     joined = join_findings(docs, _per_document(repeated_chunks(docs, chunking)), "left")
     return joined.select(*(column.alias(name) for name, column in columns.items()))

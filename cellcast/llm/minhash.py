@@ -62,7 +62,7 @@ class Similarity:
             trials = seen + 1
             ways = (comb(trials, m) * self.percent**m * (100 - self.percent) ** (trials - m) for m in range(trials))
             posteriors = (total / 100**trials for total in accumulate(ways))
-            bounds[seen] = next((m for m, posterior in enumerate(posteriors) if posterior >= self.miss_probability), seen)
+            bounds[seen] = min(sum(posterior < self.miss_probability for posterior in posteriors), seen)
         return bounds
 
     def survivors(self, signature: np.ndarray, signatures: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -82,7 +82,9 @@ class Similarity:
     def buckets(self, signature: str) -> Column:
         """The bucket of each band of a binary signature column."""
         width = self.rows * SIGNATURE_VALUE.itemsize
-        return array_of(f"xxhash64({band}, substr({signature}, {band * width + 1}, {width}))" for band in range(self.bands))
+        return array_of(
+            f"xxhash64({band}, substr({signature}, {band * width + 1}, {width}))" for band in range(self.bands)
+        )
 
     def shingle_set(self, text: str) -> set[bytes]:
         """A text's shingles themselves, for exact comparison."""

@@ -185,7 +185,8 @@ def _lots_across_blocks(members: DataFrame, limits: BlockLimits) -> DataFrame:
     visits = visitors.select("other", F.explode("ids").alias("doc_id")).join(dealt, "doc_id")
     side = F.when(F.col("block") != F.col("other"), F.col("block")).otherwise(F.col("doc_id"))
     lot = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    return visits.select(lot.alias("lot"), "doc_id", "component", F.array("component", "first_block", side).alias("known"))
+    known = F.array("component", "first_block", side)
+    return visits.select(lot.alias("lot"), "doc_id", "component", known.alias("known"))
 
 
 def _connect(members: DataFrame, candidates: DataFrame, similarity: Similarity, limits: BlockLimits) -> DataFrame:

@@ -75,7 +75,9 @@ def first_fit(lengths: Sequence[int], capacity: int) -> Iterator[tuple[int, int]
             room[node] = max(room[2 * node], room[2 * node + 1])
 
 
-def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_size: int = 4096, seed: int = 0) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_size: int = 4096, seed: int = 0
+) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there. Pieces fill a sequence from 0 without gaps.
 
     Pieces need ``doc_id``, ``start`` and ``length``; other columns travel along, so drop ``ids`` to shuffle only the

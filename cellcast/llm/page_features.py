@@ -37,6 +37,7 @@ PRIOR = np.array(list(PRIOR_WEIGHTS.values()), float)
 
 # How much more a container's prose counts inside a landmark, with the page's title, or under a telling name.
 _LANDMARK_BONUS, _TITLE_BONUS, _NAME_BONUS = 20, 8, 3
+_LINK_TEXT_WEIGHT = 0.01
 
 
 def anonymous(tree: Tree) -> Tree:
@@ -74,10 +75,14 @@ def _furniture(tree: Tree, in_landmark: Sequence[bool]) -> list[bool]:
     An element that holds ``main`` or an article's title is none, nor is a form or a named wrapper that holds the
     page's title and most of its text.
     """
-    marks = [tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS) for tag, words in zip(tree.tags, tree.words)]
-    hearts = _subtree_sums(tree, [tag == "main" or (tag == "h1" and inside) for tag, inside in zip(tree.tags, in_landmark)])
-    titles, chars = _subtree_sums(tree, [tag == "h1" for tag in tree.tags]), _subtree_sums(tree, list(map(len, tree.texts)))
-    return [mark and not (hearts[node] or (titles[node] and 2 * chars[node] > chars[0])) for node, mark in enumerate(marks)]
+    is_heart = [tag == "main" or (tag == "h1" and inside) for tag, inside in zip(tree.tags, in_landmark)]
+    hearts, titles = _subtree_sums(tree, is_heart), _subtree_sums(tree, [tag == "h1" for tag in tree.tags])
+    chars = _subtree_sums(tree, list(map(len, tree.texts)))
+    return [
+        (tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS))
+        and not (hearts[node] or (titles[node] and 2 * chars[node] > chars[0]))
+        for node, (tag, words) in enumerate(zip(tree.tags, tree.words))
+    ]
 
 
 def landmark_labels(tree: Tree) -> list[bool] | None:
@@ -112,7 +117,8 @@ def _describe(tree: Tree) -> list[tuple]:
     in_furniture = _inherited(tree, furniture)
     lengths = list(map(len, tree.texts))
     chars, link_chars = _subtree_sums(tree, lengths), _subtree_sums(tree, tree.link_chars)
-    plain = [0 if excluded else own - 0.99 * linked for own, linked, excluded in zip(lengths, tree.link_chars, in_furniture)]
+    unlinked = (own - (1 - _LINK_TEXT_WEIGHT) * linked for own, linked in zip(lengths, tree.link_chars))
+    plain = [0 if excluded else count for count, excluded in zip(unlinked, in_furniture)]
     titles = [node for node, tag in enumerate(tree.tags) if tag == "h1" and not in_furniture[node]]
     title = max(titles, key=lambda node: (in_landmark[node], chars[node] - link_chars[node]), default=-1)
 

@@ -23,6 +23,7 @@ from cellcast.workspace import checkpoint, scratch_table
 TERM_KIND = "term"
 REMOVED = "[removed]"
 
+_MAILBOX = "[A-Za-z0-9._%+-]"
 _LETTER = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_LETTER}]++"
 _WHOLE_TERM = f"(?<=[^{_LETTER}]){_TERM}(?!\\z)"
@@ -47,7 +48,7 @@ def _is_phone_number(value: Column) -> Column:
 # Possessive quantifiers and the look-behinds change no match. They keep the search linear, and off the
 # call stack, on very long runs of letters or digits.
 DETECTORS = (
-    Detector("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", clues=["@"]),
+    Detector("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", clues=["@"]),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip_address),
     Detector("card", r"[0-9](?:[ -]?+[0-9])++", _is_card_number),
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone_number, clues=["+"]),
@@ -102,7 +103,8 @@ def _disclosures(mentions: DataFrame, nearby: DataFrame, spread: DataFrame, tota
     )
     entities = mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity"))
     supported = checkpoint(pairs.where(F.col("contexts") >= min_contexts))
-    counted = join_spreading(checkpoint(join_spreading(supported, entities, ["entity"], "term")), spread, ["term"], "entity")
+    of_entities = checkpoint(join_spreading(supported, entities, ["entity"], "term"))
+    counted = join_spreading(of_entities, spread, ["term"], "entity")
     information = F.log(F.lit(float(total)) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("together") / F.col("with_term"))
     return counted.groupBy("term").agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
@@ -144,7 +146,8 @@ def revealing_terms(
 
     concepts = scratch_table(generalised(occurrences), "concepts")
     spread = concepts.groupBy("term").agg(F.count_distinct("document").alias("with_term"))
-    unsafe = _disclosures(mentions, generalised(nearby), spread, total, policy.min_contexts).where(is_risky).union(risky)
+    of_concepts = _disclosures(mentions, generalised(nearby), spread, total, policy.min_contexts)
+    unsafe = of_concepts.where(is_risky).union(risky)
     safe = ladder.where("level >= 0").join(unsafe.select(F.col("term").alias("broader")), "broader", "left_anti")
     nearest = safe.groupBy("term").agg(F.min(F.struct("level", "broader"))["broader"].alias("replacement"))
     return risky.join(nearest, "term", "left").fillna({"replacement": REMOVED})
@@ -157,7 +160,9 @@ def _replaced_by(span: Column, replacement: Column) -> Column:
 def _term_spans(text: Column, entities: Column, replacements: Column) -> Column:
     outside_entities = replace_spans(text, entities, lambda _, width: F.repeat(F.lit(" "), width))
     terms = bind(outside_entities, lambda rest: find_matches(rest, _TERM, TERM_KIND))
-    looked_up = F.transform(terms, lambda span: _replaced_by(span, F.try_element_at(replacements, F.lower(span["value"]))))
+    looked_up = F.transform(
+        terms, lambda span: _replaced_by(span, F.try_element_at(replacements, F.lower(span["value"])))
+    )
     return F.filter(looked_up, lambda span: span["replacement"].isNotNull())
 
 

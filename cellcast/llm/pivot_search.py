@@ -88,9 +88,9 @@ def _exact_scores(queries: np.ndarray, vectors: np.ndarray, ceiling: float) -> n
 def _radii_in_reach(queries: np.ndarray, floors: np.ndarray, pivot: np.ndarray, longest: float) -> np.ndarray:
     """The least and the greatest distance from a pivot at which a vector can score at least each query's floor.
 
-    From ``2 q.x = |q|^2 + |x|^2 - |q - x|^2``, such a vector lies within some distance of the query, and by the triangle
-    inequality its radius differs from the query's by no more. It also needs ``q.x <= q.p + |q| |x - p|`` to reach
-    the floor.
+    From ``2 q.x = |q|^2 + |x|^2 - |q - x|^2``, such a vector lies within some distance of the query, and by the
+    triangle inequality its radius differs from the query's by no more. It also needs ``q.x <= q.p + |q| |x - p|`` to
+    reach the floor.
     """
     lengths, radii = _lengths(queries), _lengths(queries - pivot)
     slack = _SLACK * (np.square(lengths + longest + np.linalg.norm(pivot)) + 1)
@@ -116,10 +116,13 @@ def _shards(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(pivots)) + 1), len(batch)]):
             vectors = _matrix(batch["vector"][start:end], width)
             bounds = (radii[start], radii[end - 1], _lengths(vectors).max())
-            yield pivots[start], *bounds, ids[start], ids[start:end].tobytes(), radii[start:end].tobytes(), vectors.tobytes()
+            packed = (values.tobytes() for values in (ids[start:end], radii[start:end], vectors))
+            yield pivots[start], *bounds, ids[start], *packed
 
 
-def _parcels(pivots: np.ndarray, extents: list[tuple], wave: range, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _parcels(
+    pivots: np.ndarray, extents: list[tuple], wave: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
     """Pack, for each pivot, the queries that visit it in this wave and could still gain from it."""
     for batch in batches:
         for part in pa.table(batch).to_batches(_MATRIX_ROWS):
@@ -199,7 +202,8 @@ class PivotIndex:
                 else:
                     yield _search_shard(row | shard, pivots[row["pivot"]], k, skip_own_id)
 
-        parcels = queries.mapInArrow(lambda batches: batches_of(_parcels(pivots, extents, wave, batches), schema), _PARCEL)
+        pack = partial(_parcels, pivots, extents, wave)
+        parcels = queries.mapInArrow(lambda batches: batches_of(pack(batches), schema), _PARCEL)
         addressed = parcels.join(directory, "pivot").where("nearest <= outer and farthest >= inner")
         # Each shard reaches its task once, followed by a stream of the parcels for it.
         deliveries = self.shards.unionByName(addressed, allowMissingColumns=True)

@@ -32,7 +32,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product, in steps of 1/64."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
     return PivotIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20, skip_own_id=True)
 
 
@@ -47,7 +48,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = packing.tokenize_into_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT, by_word=True)
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,9 @@ DETECTORS = (
 
 def _all_spans(matched: list[dict], code: str | None, threshold: float) -> list[tuple]:
     """Pattern matches, and the literals that no match covers already, by start; matches first among equal starts."""
-    spans = sorted(((span["kind"], span["start"], span["end"], None, 1.0) for span in matched), key=lambda span: span[1])
+    spans = sorted(
+        ((span["kind"], span["start"], span["end"], None, 1.0) for span in matched), key=lambda span: span[1]
+    )
     starts, covered = [span[1] for span in spans], [0, *accumulate((span[2] for span in spans), max)]
     for literal in find_assigned_secrets(code, threshold) if code else []:
         if covered[bisect_right(starts, literal.start)] < literal.end:

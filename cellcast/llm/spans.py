@@ -40,7 +40,10 @@ def find_matches(text: Column, regex: str, kind: str) -> Column:
             values,
             _running(steps, lambda own, earlier: own + earlier),
             lambda value, end: F.struct(
-                F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
+                F.lit(kind).alias("kind"),
+                (end - F.length(value)).alias("start"),
+                end.alias("end"),
+                value.alias("value"),
             ),
         )
 
@@ -109,10 +112,14 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column, Co
         furthest = _running(ordered["end"], F.greatest)
         return bind(furthest, lambda covered: with_excerpts(text, lambda excerpt: rewritten(ordered, covered, excerpt)))
 
-    keyed = F.transform(spans, lambda span: F.struct(span["start"], (-span["end"]).alias("longest"), span.alias("span")))
+    keyed = F.transform(
+        spans, lambda span: F.struct(span["start"], (-span["end"]).alias("longest"), span.alias("span"))
+    )
     return F.when(F.size(spans) > 0, bind(F.sort_array(keyed)["span"], on_ordered)).otherwise(text)
 
 
 def describe_spans(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas in their order."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )

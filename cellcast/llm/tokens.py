@@ -60,7 +60,8 @@ class _Memory:
 def _encode_stems(model_alone: Tokenizer, ends_word: np.ndarray, stems: pa.Array) -> pa.Array:
     """Encode many stems as one text, and cut its ids after each token that ends a word."""
     borders = [*range(0, len(stems), _STEMS_PER_CALL), len(stems)]
-    packed = b"".join(_encode_each(model_alone, pc.binary_join(pa.ListArray.from_arrays(borders, stems), " ")).to_pylist())
+    joined = pc.binary_join(pa.ListArray.from_arrays(borders, stems), " ")
+    packed = b"".join(_encode_each(model_alone, joined).to_pylist())
     ends = ID.itemsize * np.flatnonzero(np.r_[True, ends_word[np.frombuffer(packed, ID)]]).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(packed)])
 
@@ -88,13 +89,6 @@ class WordEncoder(Encoder):
         if self.encode(pa.array([_PROBE])) != super().encode(pa.array([_PROBE])):
             raise ValueError("This tokenizer doesn't split lower-cased words at white space and punctuation")
 
-    def _encode_stems(self, stems: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(stems), _STEMS_PER_CALL):
-            (encoding,) = self._model_alone.encode_batch_fast([" ".join(stems[start : start + _STEMS_PER_CALL])])
-            ids = np.array(encoding.ids, ID)
-            packed, ends = ids.tobytes(), ID.itemsize * (np.flatnonzero(self._ends_word[ids]) + 1)
-            yield from [packed[begin:end] for begin, end in pairwise([0, *ends.tolist()])]
-
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each non-null text, as little-endian unsigned 32-bit numbers."""
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))

@@ -215,4 +215,5 @@ def resolve_revisits(records: DataFrame, with_payloads: bool = False) -> DataFra
     response = F.when(is_response, F.struct(F.isnull("page_id").alias("lacks_id"), "page_id", *inherited))
     joined = with_group_values(stored, ["payload_digest"], "record_id", {"original": F.min(response)})
     resolved = {name: F.col("original")[name] for name in inherited}
-    return joined.withColumns(resolved | {"refers_to": F.when(~is_response, F.col("original.page_id"))}).drop("original")
+    refers_to = F.when(~is_response, F.col("original.page_id"))
+    return joined.withColumns(resolved | {"refers_to": refers_to}).drop("original")
