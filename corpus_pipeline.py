@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellcast.functions.columns import named
 from cellcast.llm.decontamination import drop_contaminated
 from cellcast.llm.line_chunks import remove_repeated_chunks
 from cellcast.llm.near_duplicates import drop_near_duplicates
@@ -27,13 +28,14 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated chunks of lines and bring ``n_chars`` up to date. Documents that lose all their text go."""
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    row = F.col("row").withField("text", F.col("text"))
+    # No column of the documents can have a name this long.
+    counter = f"lines removed from {max(docs.columns, key=len)}"
+    removed = named(counter) > 0
+    kept = remove_repeated_chunks(docs, count_as=counter).where(~removed | (F.col("text") != ""))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    untouched = F.col("removed_lines") == 0
-    kept = cleaned.where(untouched | (F.col("text") != ""))
-    return kept.select(F.inline(F.array(F.when(untouched, F.col("row")).otherwise(row))))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        kept = kept.withColumn("n_chars", F.when(removed, length).otherwise(F.col("n_chars")))
+    return kept.drop(counter)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
