@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.columns import require_columns
-from cellcast.operators.joins import broadcast_if_small
-from cellcast.workspace import checkpoint_counting, checkpoint_observing
+from cellcast.llm.salting import join_spreading
+from cellcast.operators.joins import broadcast_if_small, fits_broadcast
+from cellcast.workspace import checkpoint_counting, checkpoint_observing, scratch_table
 
 _BYTES_PER_KEYED_ROW = 96
 _NARROW_ROWS_PER_TASK = 100_000
@@ -35,14 +36,26 @@ def compact_checkpoint(df: DataFrame) -> DataFrame:
     return stored.coalesce(max(count // _NARROW_ROWS_PER_TASK, df.sparkSession.sparkContext.defaultParallelism))
 
 
+def _stored_with_size(table: DataFrame, variable_bytes: Column | None) -> tuple[DataFrame, int]:
+    row_bytes = F.lit(_BYTES_PER_KEYED_ROW).cast("long") + (0 if variable_bytes is None else variable_bytes)
+    stored, seen = checkpoint_observing(table, total_bytes=F.sum(row_bytes))
+    return stored, seen["total_bytes"] or 0
+
+
 def measured_for_join(findings: DataFrame, variable_bytes: Column | None = None) -> DataFrame:
     """Store and measure a table, and mark it for broadcast if it is small, so that joined texts can stay in place.
 
     ``variable_bytes`` is the size of a row's strings and arrays, if it has any.
     """
-    row_bytes = F.lit(_BYTES_PER_KEYED_ROW).cast("long") + (0 if variable_bytes is None else variable_bytes)
-    stored, seen = checkpoint_observing(findings, total_bytes=F.sum(row_bytes))
-    return broadcast_if_small(stored, seen["total_bytes"] or 0, bytes_per_row=1)
+    return broadcast_if_small(*_stored_with_size(findings, variable_bytes), bytes_per_row=1)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, variable_bytes: Column) -> DataFrame:
+    """An inner join for rows with hot keys: by broadcast if ``table`` measures small enough, and else salted."""
+    stored, size = _stored_with_size(table, variable_bytes)
+    if fits_broadcast(size):
+        return rows.join(F.broadcast(stored), key)
+    return join_spreading(scratch_table(rows, "lookup"), stored, [key], spread_by)
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:

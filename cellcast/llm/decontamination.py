@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.columns import computed_once, require_columns
 from cellcast.llm.batches import portions
-from cellcast.llm.corpus import join_findings, keyed_texts, measured_for_join
-from cellcast.llm.salting import join_spreading
+from cellcast.llm.corpus import join_findings, keyed_texts, look_up, measured_for_join
 from cellcast.llm.words import Words, hash_pattern
-from cellcast.operators.joins import fits_broadcast
-from cellcast.workspace import checkpoint_counting, scratch_table
+from cellcast.workspace import checkpoint_counting
 
 _SEEDS = "key struct<doc_id: long, text_hash: long>, n_words long, position long, seed long, around array<long>"
 _FILTER_BITS_PER_SEED = 5
@@ -133,10 +131,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     items, count = _item_seeds(benchmark, rule)
     probes = _seeds(keyed_texts(docs), rule, filler=0, wanted=_SeedFilter.of(items, count))
     compared = rule.lead + rule.window
-    if fits_broadcast(count * (96 + 8 * compared)):
-        hits = probes.join(F.broadcast(items), "seed")
-    else:
-        hits = join_spreading(scratch_table(probes, "seeds"), items, ["seed"], "key")
+    hits = look_up(probes, items, "seed", "key", F.lit(8 * compared))
     equal = F.expr(" | ".join(f"if(around[{at}] = item_around[{at}], {1 << at}L, 0L)" for at in range(compared)))
     scored = hits.select("key", "item_id", "position", "needed", computed_once(equal).alias("equal"))
     verified = scored.withColumn("matches", _best_window(F.col("equal"), rule)).where("matches >= needed")

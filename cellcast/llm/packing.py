@@ -83,7 +83,7 @@ def place_pieces(
     Pieces need ``doc_id``, ``start`` and ``length``; other columns travel along, so drop ``ids`` to shuffle only the
     layout. Groups hold about ``group_size`` pieces, drawn by a hash of ``seed`` and the piece, so the layout doesn't
     depend on the partitioning. Equal lengths go in order of ``doc_id`` and ``start``. Sequence ids are unique but
-    not consecutive. No pieces give no sequences.
+    not consecutive. Pieces equal in every column share a group. No pieces give no sequences.
     """
     stored, count = checkpoint_counting(pieces.drop("sequence_id", "offset"))
     group = uniform_below(max(ceil(count / group_size), 1), seed, "packing", "*")

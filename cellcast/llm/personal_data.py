@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.columns import computed_once
-from cellcast.llm.corpus import keyed_texts, measured_for_join
+from cellcast.llm.corpus import keyed_texts, look_up, measured_for_join
 from cellcast.llm.salting import join_spreading
 from cellcast.llm.spans import Detector, bind, detect, find_matches, replace_spans, with_excerpts
 from cellcast.workspace import checkpoint, scratch_table
@@ -115,8 +115,7 @@ def _broader_terms(taxonomy: DataFrame) -> DataFrame:
     steps = taxonomy.select(F.lower("term").alias("term"), F.posexplode("broader").alias("level", "broader")).dropna()
     steps = steps.withColumn("broader", F.lower("broader"))
     own = steps.select(F.col("broader").alias("term"), F.lit(-1).alias("level"), "broader")
-    distinct = steps.union(own).groupBy("term", "broader").agg(F.min("level").alias("level"))
-    return measured_for_join(distinct, F.octet_length("term") + F.octet_length("broader"))
+    return checkpoint(steps.union(own).groupBy("term", "broader").agg(F.min("level").alias("level")))
 
 
 def revealing_terms(
@@ -142,7 +141,8 @@ def revealing_terms(
     ladder = _broader_terms(taxonomy)
 
     def generalised(terms: DataFrame) -> DataFrame:
-        return terms.join(ladder, "term").withColumn("term", F.col("broader")).select(*terms.columns)
+        climbed = look_up(terms, ladder, "term", "document", F.octet_length("term") + F.octet_length("broader"))
+        return climbed.withColumn("term", F.col("broader")).select(*terms.columns)
 
     concepts = scratch_table(generalised(occurrences), "concepts")
     spread = concepts.groupBy("term").agg(F.count_distinct("document").alias("with_term"))
@@ -178,8 +178,8 @@ def sanitise(
     """
     texts = keyed_texts(docs)
     term_bytes = F.octet_length("term") + F.octet_length("replacement")
-    risky = measured_for_join(revealing_terms(docs, policy, taxonomy), term_bytes)
-    occurrences = texts.select("key", F.explode(_terms(F.col("text"))).alias("term")).join(risky, "term")
+    terms = texts.select("key", F.explode(_terms(F.col("text"))).alias("term"))
+    occurrences = look_up(terms, revealing_terms(docs, policy, taxonomy), "term", "key", term_bytes)
     per_document = occurrences.groupBy("key").agg(
         F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("replacements"),
         F.sum(term_bytes + 32).alias("map_bytes"),
