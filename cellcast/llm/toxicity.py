@@ -107,7 +107,9 @@ def _vocabulary(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.n
     texts, toxic, g = (chosen[name].to_numpy()[places] for name in ("texts", "toxic", "g"))
     share = (all_toxic + 1) / (all_texts + 2)
     log_ratio = np.log((toxic + share) / share) - np.log((texts - toxic + 1 - share) / (1 - share))
-    return vocabulary, _LEAST_WEIGHT_SCALE + (g >= _SIGNIFICANT) * np.square(log_ratio) / 2
+    # More texts hold more terms, and so larger G statistics by chance. Trust rises steeply around that level.
+    trust = g**6 / (g**6 + (2 * np.log(all_texts + 2)) ** 6)
+    return vocabulary, _LEAST_WEIGHT_SCALE + trust * np.square(log_ratio) / 2
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
