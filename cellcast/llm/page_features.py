@@ -86,13 +86,14 @@ def _furniture(tree: Tree, in_landmark: Sequence[bool]) -> list[bool]:
 
 
 def landmark_labels(tree: Tree) -> list[bool] | None:
-    """Whether each block of text is content by the page's own markup, or ``None`` if that names no single place."""
+    """Whether each block of text is content by the page's markup; ``None`` unless that names one place with text."""
     in_furniture = _inherited(tree, _furniture(tree, _inherited(tree, [tag in LANDMARK_TAGS for tag in tree.tags])))
     for landmark in ("article", "main"):
         marks = [tag == landmark and not excluded for tag, excluded in zip(tree.tags, in_furniture)]
         if sum(marks) == 1:
             nodes = zip(tree.texts, _inherited(tree, marks), in_furniture)
-            return [inside and not excluded for text, inside, excluded in nodes if text]
+            labels = [inside and not excluded for text, inside, excluded in nodes if text]
+            return labels if any(labels) else None
     return None
 
 
