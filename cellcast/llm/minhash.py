@@ -28,7 +28,7 @@ class Similarity:
     Texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of ``percent`` per
     cent or more. Candidates agree in one of ``bands`` bands of ``rows`` hashes. Their signatures are compared
     ``batch`` hashes at a time, and a pair is given up as soon as the posterior probability that it is a link falls
-    below ``miss_probability``. With the defaults, a pair exactly at the threshold is missed about 5 times in a
+    below ``miss_probability``. With the defaults, a pair exactly at the threshold is missed under 8 times in a
     million, and one at 80 per cent about once in a hundred million.
     """
 
