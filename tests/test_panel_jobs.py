@@ -177,6 +177,14 @@ def test_the_embedding_places_every_row_near_similar_train_rows(result_of, panel
         closest = brute_force.distances(layout[asked], layout[eventful["train"]]).argsort(axis=1)[:, 1:11]
         assert np.take_along_axis(true_ranks, closest, axis=1).mean() < 0.1 * eventful["train"].sum()
 
+    in_train = (panel["split"] == "train").to_numpy()
+    spaces = [points[in_train] for points in (features, layout)]
+    for kind, least_recall in ((eventful["train"][in_train], 0.35), (~eventful["train"][in_train], 0.7)):
+        asked = np.random.default_rng(0).choice(np.flatnonzero(kind), 40, replace=False)
+        true, laid_out = (brute_force.distances(points[asked], points).argpartition(16)[:, :16] for points in spaces)
+        recall = np.mean([(len(set(a) & set(b)) - 1) / 15 for a, b in zip(true, laid_out)])
+        assert recall > least_recall
+
 
 def test_a_balanced_bundle_ties_its_files_together_by_key(spark, awkward_dir, tmp_path):
     raw = raw_events(spark, awkward_dir)
