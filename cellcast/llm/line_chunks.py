@@ -2,8 +2,9 @@
 
 A rolling hash over the hashes of a few consecutive lines marks some windows of lines as boundaries. A chunk runs
 from one boundary window to the next, both included, or to an end of the document. It thus depends on its own lines
-only, and a passage is cut alike whatever precedes or follows it. Chunks are matched by hash, and removed only after
-their bytes have been compared.
+only, and a passage is cut alike whatever precedes or follows it. A passage need not hold two boundaries, so the
+shortest runs of lines that fill a paragraph are chunks too. Chunks are matched by hash, and removed only after their
+bytes have been compared.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from cellcast.functions.columns import quoted
 from cellcast.llm.corpus import join_findings, keyed_texts, measured_for_join
 from cellcast.llm.salting import with_group_values
-from cellcast.llm.spans import bind
+from cellcast.llm.spans import bind, running
 from cellcast.workspace import scratch_table
 
 _BYTES_PER_RANGE = 32
@@ -28,8 +29,9 @@ class Chunking:
     """How texts are cut.
 
     One in ``spacing`` windows of ``window`` lines is a boundary. Chunks below ``min_bytes``, such as runs of closing
-    braces, are too plain to count as repeats. A line of more than ``paragraph_words`` words is an unwrapped
-    paragraph, and so also a chunk by itself; ``None`` turns that off.
+    braces, are too plain to count as repeats. The shortest runs of more than ``paragraph_words`` words that begin or
+    end at each line are chunks too. They cover every passage of that many words, from its first line with a word to
+    its last; ``None`` turns that off.
     """
 
     window: int = 2
@@ -68,15 +70,51 @@ class Chunking:
         chunks = bind(bind(F.transform(lines, lambda line: F.xxhash64(line)), boundaries), between)
         if self.paragraph_words is None:
             return chunks
-        many_words = rf"^\s*+(?:\S++\s++){{{self.paragraph_words}}}+\S"
-        paragraphs = F.transform(lines, lambda line, at: F.when(line.rlike(many_words), _range(at, at + 1)))
-        return F.concat(chunks, F.array_compact(paragraphs))
+        words = F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S++")))
+        return bind(words, lambda counts: _distinct(F.concat(chunks, _paragraphs(counts, self.paragraph_words))))
 
 
 def _range(first: Column, end: Column) -> Column:
     return F.struct(first.alias("first"), end.alias("end"))
 
 
+def _distinct(ranges: Column) -> Column:
+    """Sorts, because ``array_distinct`` compares every two structs."""
+    return bind(
+        F.sort_array(ranges),
+        lambda ordered: F.filter(ordered, lambda chunk, at: ~chunk.eqNullSafe(F.get(ordered, at - 1))),
+    )
+
+
+def _count_up_to(ascending: Column, limit: Column) -> Column:
+    """How many numbers of a non-empty array are at most ``limit``, by bisection."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, further - 1) <= limit, further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.ceil(F.log2(F.size(ascending))).cast("int"), F.lit(0)), F.lit(0), advance)
+
+
+def _paragraphs(counts: Column, words: int) -> Column:
+    """The shortest ranges of more than ``words`` words from each line on and up to each, given the lines' word counts.
+
+    Consecutive blank lines are taken as one, or the work would grow with the square of their number.
+    """
+
+    def around_cuts(before: Column) -> Column:
+        def both_ways(total: Column, cut: Column) -> Column:
+            onward = _range(cut, _count_up_to(before, total + words))
+            backward = _range(_count_up_to(before, total - words - 1) - 1, cut)
+            between_blanks = (F.get(counts, cut - 1) + F.get(counts, cut)).eqNullSafe(0)
+            return F.when(~between_blanks, F.array(onward, backward))
+
+        runs = F.flatten(F.filter(F.transform(before, both_ways), lambda pair: pair.isNotNull()))
+        return F.filter(runs, lambda run: (run["first"] >= 0) & (run["end"] <= F.size(counts)))
+
+    return bind(running(F.concat(F.array(F.lit(0)), counts), lambda own, earlier: own + earlier), around_cuts)
+
+
 def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 

@@ -20,7 +20,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of non-negative integers, by doubling the reach in each pass."""
 
     def widen(results: Column, reach: Column) -> Column:
@@ -38,7 +38,7 @@ def find_matches(text: Column, regex: str, kind: str) -> Column:
         steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
         return F.zip_with(
             values,
-            _running(steps, lambda own, earlier: own + earlier),
+            running(steps, lambda own, earlier: own + earlier),
             lambda value, end: F.struct(
                 F.lit(kind).alias("kind"),
                 (end - F.length(value)).alias("start"),
@@ -109,7 +109,7 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column, Co
         return F.concat(F.array_join(F.transform(ordered, up_to_end), ""), rest)
 
     def on_ordered(ordered: Column) -> Column:
-        furthest = _running(ordered["end"], F.greatest)
+        furthest = running(ordered["end"], F.greatest)
         return bind(furthest, lambda covered: with_excerpts(text, lambda excerpt: rewritten(ordered, covered, excerpt)))
 
     keyed = F.transform(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import islice, product
 from unittest import mock
 
 import xxhash
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellcast.llm import line_chunks, queries
 from cellcast.llm.line_chunks import Chunking, remove_repeated_chunks
+from cellcast.llm.spans import bind
 from cellcast.sources.tables import read_table
 from tests.llm.samples import documents, nothing_fits_a_broadcast, sentence
 from tests.support import rows
@@ -31,7 +33,17 @@ def chunks_of(lines: list[str], chunking: Chunking) -> list[tuple[int, int]]:
             ends.append(end)
     chunks = list(zip([0, *(end - chunking.window for end in ends)], ends))
     words = chunking.paragraph_words
-    return chunks + [(at, at + 1) for at, line in enumerate(lines) if words and len(line.encode().split()) > words]
+    return list({*chunks, *(paragraphs_of(lines, words) if words else [])})
+
+
+def paragraphs_of(lines: list[str], words: int) -> list[tuple[int, int]]:
+    """Walk both ways from every cut that doesn't part two blank lines, until enough words are passed."""
+    counts, runs = [len(line.encode().split()) for line in lines], []
+    for cut in range(len(lines) + 1):
+        if cut in (0, len(lines)) or counts[cut - 1] or counts[cut]:
+            runs += islice(((cut, end) for end in range(cut, len(lines) + 1) if sum(counts[cut:end]) > words), 1)
+            runs += islice(((first, cut) for first in range(cut, -1, -1) if sum(counts[first:cut]) > words), 1)
+    return runs
 
 
 def one_by_one(records: list[tuple[int, str]], chunking: Chunking = Chunking()) -> list[tuple]:
@@ -84,6 +96,25 @@ def test_a_passage_is_found_at_every_shift(spark):
         assert removed >= 24 and [line for line in text.split("\n") if line not in passage] == own[shift]
 
 
+def test_a_passage_of_over_fifty_words_goes_whole_at_every_shift(spark):
+    shapes = [[60 // count] * count for count in range(2, 7)]
+    shapes += [[51, 2], [2, 51], [1, 1, 49, 1, 1], [51, 0, 0, 0, 51], [1] * 51]
+    records, expected = [], []
+    for (number, shape), shift in product(enumerate(shapes), range(9)):
+        doc_id = len(records)
+        passage = [sentence(100 * number + at, words) for at, words in enumerate(shape)]
+        own = [sentence(10_000 + 100 * doc_id + at) for at in range(8)]
+        records.append((doc_id, "\n".join([*own[:shift], *passage, *own[shift:]])))
+        expected.append((doc_id, "\n".join(own), len(passage)) if shift else (*records[-1], 0))
+    assert cleaned(documents(spark, records)) == expected
+
+
+def test_many_blank_lines_make_few_paragraphs(spark):
+    counts = F.concat(F.array(F.lit(51)), F.array_repeat(F.lit(0), 20_000), F.array(F.lit(51)))
+    runs = spark.range(1).select(bind(counts, lambda given: line_chunks._paragraphs(given, 50))).first()[0]
+    assert set(map(tuple, runs)) == {(0, 1), (0, 20_001), (1, 20_002), (20_001, 20_002)}
+
+
 def test_odd_rows(spark):
     two_lines, many_lines = f"{sentence(1)}\r\n{sentence(2)}", "\n".join(sentence(seed, 6) for seed in range(20_000))
     records = [(1, None), (2, ""), (3, "\n\n"), (4, two_lines), (4, two_lines), (5, two_lines)]
