@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cellcast.operators import neighbours, space
+from cellcast.operators import embedding, neighbours, space
 from cellcast.operators.balancing import Smote, balance, undersample
 from cellcast.operators.classifier import PROBABILITIES, LevelClassifier
 from cellcast.operators.embedding import EmbeddingSettings, embed
@@ -198,6 +198,24 @@ def test_the_embedding_keeps_neighbours_better_than_a_projection(spark):
     np.testing.assert_array_equal(np.array(rows(alone.select("id", *settings.axes)))[:, 1:], layout[:1200])
 
 
+def test_the_embedding_rests_on_the_true_neighbours(spark, monkeypatch):
+    graphs = []
+
+    def recorded(nodes, *settings):
+        graph = neighbour_lists(nodes, *settings)
+        graphs.append(graph.join(nodes, "id"))
+        return graph
+
+    monkeypatch.setattr(embedding, "neighbour_lists", recorded)
+    matrix = np.random.default_rng(6).normal(size=(6000, 15))
+    embed(*frame(spark, matrix), F.col("id") < 5000, EmbeddingSettings(exchanges=0))
+    found = graphs[0].orderBy("id").limit(400).toPandas()
+    true = brute_force.distances(np.stack(found["vector"]), matrix[:5000])
+    true[true < 1e-6] = np.inf
+    hits = np.stack(found["distances"]) <= np.sort(true)[:, 14:15] + 1e-9
+    assert hits[found["is_candidate"]].mean() > 0.9 and hits[~found["is_candidate"]].mean() > 0.9
+
+
 def test_only_equal_rows_share_a_position(spark):
     df, features = frame(spark, np.array([[0.0], [-0.0], [1e-3], [2e-3], [5.0], [np.nan], [5.0]]))
     layout = [row[1:] for row in rows(embed(df, features, F.col("id") < 6, EmbeddingSettings(exchanges=1)).drop("f0"))]
