@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.columns import computed_once
 from cellcast.llm.corpus import keyed_texts, look_up, measured_for_join
-from cellcast.llm.salting import join_spreading
-from cellcast.llm.spans import Detector, bind, detect, find_matches, replace_spans, with_excerpts
+from cellcast.llm.salting import with_group_values
+from cellcast.llm.spans import Detector, bind, detect, find_matches, replace_spans
 from cellcast.workspace import checkpoint, scratch_table
 
 TERM_KIND = "term"
@@ -26,7 +26,7 @@ REMOVED = "[removed]"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _LETTER = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_LETTER}]++"
-_WHOLE_TERM = f"(?<=[^{_LETTER}]){_TERM}(?!\\z)"
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 def _digits(value: Column) -> Column:
@@ -59,55 +59,57 @@ DETECTORS = (
 class DisclosurePolicy:
     """What is protected, and when a term gives it away.
 
-    A term occurs with an entity if it lies within ``reach`` code points of a mention. It is risky if it discloses
+    A term occurs with an entity if one document holds both, however far apart. It is risky if it discloses
     ``max_disclosure`` or more of the entity's information content; 1 means that it never occurs anywhere else. The
-    two must have met in ``min_contexts`` different surroundings, so that copies of one text prove nothing.
+    two must have met in ``min_contexts`` differently worded documents, so that copies of one text prove nothing.
     """
 
     detectors: Sequence[Detector] = DETECTORS
-    reach: int = 64
     max_disclosure: float = 0.95
     min_contexts: int = 3
 
 
-def _terms(text: Column, regex: str = _TERM) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(regex), 0))
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
 def _with_entities(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return texts.withColumn("entities", computed_once(detect(F.col("text"), policy.detectors)))
 
 
-def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """One stored row per mention: a number for its document, the ``entity``, and the ``terms`` around it."""
-    margin = policy.reach + 1
-    padded = F.concat(F.lit(" " * margin), "text", F.lit(" " * margin))
-    described = with_excerpts(
-        padded,
-        lambda excerpt: F.transform(
-            "entities",
-            lambda span: F.struct(
-                F.xxhash64(span["kind"], F.lower(span["value"])).alias("entity"),
-                _terms(excerpt(span["start"], span["end"] + 2 * margin), _WHOLE_TERM).alias("terms"),
-            ),
-        ),
-    )
+def _mentioning(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """One stored row per text with a mention: its ``document`` number, its ``entities`` and all its ``terms``."""
     numbered = _with_entities(texts.select(F.monotonically_increasing_id().alias("document"), "text"), policy)
-    return scratch_table(numbered.where(F.size("entities") > 0).select("document", F.inline(described)), "mentions")
+    entities = F.array_distinct(F.transform("entities", lambda span: F.xxhash64(span["kind"], F.lower(span["value"]))))
+    described = numbered.where(F.size("entities") > 0).select(
+        "document", entities.alias("entities"), computed_once(_terms(F.col("text"))).alias("terms")
+    )
+    return scratch_table(described.withColumn("context", F.xxhash64("terms")), "mentions")
 
 
-def _disclosures(mentions: DataFrame, nearby: DataFrame, spread: DataFrame, total: int, min_contexts: int) -> DataFrame:
-    """The largest share of any entity's information content that each term discloses."""
-    pairs = nearby.groupBy("entity", "term").agg(
-        F.count_distinct("document").alias("together"), F.count_distinct("context").alias("contexts")
-    )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity"))
-    supported = checkpoint(pairs.where(F.col("contexts") >= min_contexts))
-    of_entities = checkpoint(join_spreading(supported, entities, ["entity"], "term"))
-    counted = join_spreading(of_entities, spread, ["term"], "entity")
+def _supported_mentions(mentioning: DataFrame, total: int, policy: DisclosurePolicy) -> DataFrame:
+    """Each document's entities that have enough contexts, with the ``widest`` spread that a risky term can have.
+
+    A term meets an entity in at most all of the entity's documents, so a more frequent one can't disclose enough.
+    """
+    mentions = mentioning.select("document", "context", F.explode("entities").alias("entity"))
+    is_supported = F.count_distinct("context") >= policy.min_contexts
+    supported = with_group_values(mentions, ["entity"], "document", {"with_entity": F.count("*")}, is_supported)
+    widest = F.col("with_entity") * F.pow(total / F.col("with_entity"), 1.0 - policy.max_disclosure)
+    return checkpoint(supported.withColumn("widest", widest * _ROUNDING_MARGIN))
+
+
+def _disclosures(mentions: DataFrame, beside: DataFrame, spread: DataFrame, total: int, min_contexts: int) -> DataFrame:
+    """The largest share of any entity's information content that each term discloses, if it can be risky at all."""
+    recurring = spread.where(F.col("with_term") >= min_contexts)
+    is_rare = F.col("with_term") <= F.col("widest")
+    rare = look_up(beside, recurring, "term", "document", F.octet_length("term")).where(is_rare).drop("widest")
+    pairs = rare.join(mentions, "document").where(is_rare).groupBy("entity", "term", "with_entity", "with_term")
+    counted = pairs.agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
     information = F.log(F.lit(float(total)) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("together") / F.col("with_term"))
-    return counted.groupBy("term").agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
+    disclosure = F.max(F.try_divide(mutual_information, information)).alias("disclosure")
+    return counted.where(F.col("contexts") >= min_contexts).groupBy("term").agg(disclosure)
 
 
 def _broader_terms(taxonomy: DataFrame) -> DataFrame:
@@ -128,13 +130,15 @@ def revealing_terms(
     Terms without one are removed. An entity that every document mentions holds no information to disclose.
     """
     texts = keyed_texts(docs)
-    total, mentions = texts.count(), _mentions(texts, policy)
+    total, mentioning = texts.count(), _mentioning(texts, policy)
+    mentions = _supported_mentions(mentioning, total, policy)
     is_risky = F.col("disclosure") >= policy.max_disclosure
-    nearby = mentions.withColumn("context", F.xxhash64("terms")).withColumn("term", F.explode("terms")).drop("terms")
+    bounds = measured_for_join(mentions.groupBy("document").agg(F.max("widest").alias("widest")))
+    beside = mentioning.join(bounds, "document").select("document", "widest", F.explode("terms").alias("term"))
     numbered = texts.withColumn("document", F.monotonically_increasing_id())
     occurrences = numbered.select("document", F.explode(_terms(F.col("text"))).alias("term"))
     spread = occurrences.groupBy("term").agg(F.count("*").alias("with_term"))
-    risky = _disclosures(mentions, nearby, spread, total, policy.min_contexts).where(is_risky)
+    risky = _disclosures(mentions, beside, spread, total, policy.min_contexts).where(is_risky)
     if taxonomy is None:
         return risky.withColumn("replacement", F.lit(REMOVED))
 
@@ -146,7 +150,7 @@ def revealing_terms(
 
     concepts = scratch_table(generalised(occurrences), "concepts")
     spread = concepts.groupBy("term").agg(F.count_distinct("document").alias("with_term"))
-    of_concepts = _disclosures(mentions, generalised(nearby), spread, total, policy.min_contexts)
+    of_concepts = _disclosures(mentions, generalised(beside).distinct(), spread, total, policy.min_contexts)
     unsafe = of_concepts.where(is_risky).union(risky)
     safe = ladder.where("level >= 0").join(unsafe.select(F.col("term").alias("broader")), "broader", "left_anti")
     nearest = safe.groupBy("term").agg(F.min(F.struct("level", "broader"))["broader"].alias("replacement"))

@@ -92,6 +92,15 @@ def test_revealing_terms_go_wherever_they_occur(town):
     assert not any(spans for _, spans, _ in cleaned[12:])
 
 
+@pytest.mark.parametrize("near", [0, 6])
+def test_a_name_in_the_greeting_reveals_the_address_in_the_signature(spark, near):
+    signature = f"{sentence(99, 20)} q1@mail.example"
+    texts = [f"Dear Quibble, {sentence(seed, 40)} {signature}" + " Quibble" * (seed < near) for seed in range(10)]
+    texts += [f"Dear {sentence(seed)}" for seed in range(100, 290)]
+    disclosures = dict(rows(revealing_terms(documents(spark, enumerate(texts))).select("term", "disclosure")))
+    assert disclosures.get("quibble") == pytest.approx(1) and "dear" not in disclosures
+
+
 def test_a_term_becomes_its_first_harmless_generalisation(spark, town):
     ladders = [("Oboist", ["woodwind", "musician", "person"]), ("drummer", ["musician", "person"]), ("x", None)]
     cleaned = sanitise(town, taxonomy=table(spark, ladders, "term string, broader array<string>"))
