@@ -41,6 +41,10 @@ DESCRIBING_WORDS = frozenset(
 )
 
 _STRONG_BITS = 40
+_LEAST_LENGTH = 4
+# What is left of a score for each sign that a literal is prose, a path or a variable. At a threshold of one half, a
+# clearly sensitive name outweighs one such sign, but not two.
+_DOUBT = 0.7
 _NAME = r"[^\W\d][\w.-]*+"
 _TARGET = re.compile(
     rf"""
@@ -60,6 +64,7 @@ _OPERAND = re.compile(
       (?:\(\s*+)?[bfruBFRU@$]{{0,2}}(?<!\\)
       (?: (?P<fence>\"\"\"|'''|`)(?P<block>(?s:.*?))(?P=fence)
         | (?P<quote>["'])(?P<line>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote) )
+    | (?:[|>][+-]?\s++)?(?P<pem>-----BEGIN[ ][A-Z0-9 ]++-----(?:[^-]++|-(?!----))*+-----END[ ][A-Z0-9 ]++-----)
     | \$(?:[{{(](?P<braced>{_NAME})[}})]|(?P<plain>[^\W\d]\w*+))
     | (?P<bare>[^\s"'`,;&=<>()\[\]{{}}]++=*+)(?![(\[])
     """,
@@ -70,8 +75,14 @@ _INTERPOLATION = re.compile(rf"[$#]?\{{({_NAME})\}}|\$([^\W\d]\w*+)")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _IDENTIFIER = re.compile(r"[^\W\d]++(?:[.-][^\W\d]++)*+\W?")
 _PLACEHOLDER = re.compile(
-    r"(?i)change.?me|example|placeholder|redacted|dummy|^your|^(?:none|null|nil|true|false|todo)$|^[<%{$].*[>%}]$|^/"
+    r"(?i)change.?me|example|placeholder|redacted|dummy|^your|^(?:none|null|nil|true|false|todo)$|^[<%{$].*[>%}]$"
 )
+_MESSAGE = re.compile(
+    r"\s*+(?=[A-Z][a-z]++\b).*?"
+    r"\b(?i:please|enter|confirm|forgot|invalid|incorrect|wrong|missing|required|must|failed)\b"
+)
+_SYSTEM_PATH = re.compile(r"/(?:Users|app|dev|etc|home|mnt|opt|root|run|srv|tmp|usr|var)/")
+_WORDS_TO_LINE_END = re.compile(r"[^\W_]++(?: [\w!?-]++)++(?=[ \t\r]*+(?:\n|\Z))")
 
 
 class Finding(NamedTuple):
@@ -85,7 +96,10 @@ class Finding(NamedTuple):
 
 @dataclass(eq=False)
 class _Value:
-    """A literal with its ``span``, or an assignment with the values that it joins."""
+    """A literal with its ``span``, or an assignment with the values that it joins.
+
+    An unquoted ``word`` is a literal only if the text assigns to no variable of that name.
+    """
 
     name: str = ""
     span: tuple[int, int] | None = None
@@ -93,6 +107,8 @@ class _Value:
     length: float = 0.0
     alphabet: frozenset[str] = frozenset()
     score: float = 0.0
+    trust: float = 1.0
+    word: str = ""
 
 
 def sensitivity(name: str) -> float:
@@ -105,11 +121,28 @@ def sensitivity(name: str) -> float:
 
 
 def _literal(text: str, start: int, end: int) -> _Value:
-    """Placeholders and sentences are literals too, but add nothing to a value's strength."""
+    """Placeholders add nothing to a value's strength. What looks like a sentence or a path is trusted less."""
     content = text[start:end]
-    if _PLACEHOLDER.search(content) or content.count(" ") > 1:
+    if _PLACEHOLDER.search(content):
         return _Value()
-    return _Value(span=(start, end), length=len(content), alphabet=frozenset(content))
+    doubts = 0
+    if content.count(" ") > 1:
+        doubts = 1 + bool(_MESSAGE.match(content))
+    elif content.startswith("/"):
+        doubts = 1 + bool(_SYSTEM_PATH.match(content))
+    return _Value(span=(start, end), length=len(content), alphabet=frozenset(content), trust=_DOUBT**doubts)
+
+
+def _unquoted_words(text: str, start: int, end: int, target: re.Match) -> _Value:
+    """Unquoted letters are a value in a settings file, but in code a variable, often with a dot or underscore."""
+    name, begins_line = target[target.lastgroup], text[target.start() - 1 : target.start()] in ("", "\n")
+    is_setting = target[0].endswith("=") and (begins_line or name.isupper())
+    if (is_setting or target[0].rstrip().endswith(":")) and (phrase := _WORDS_TO_LINE_END.match(text, start)):
+        end = phrase.end()
+    value, word = _literal(text, start, end), text[start:end]
+    like_code = not is_setting and ("_" in word or "." in word or word.lower() in name.lower())
+    value.word, value.trust = word, min(value.trust, _DOUBT ** (1 + like_code))
+    return value
 
 
 def _string_parts(text: str, start: int, end: int, known: dict[str, _Value]) -> Iterator[_Value | str]:
@@ -121,18 +154,21 @@ def _string_parts(text: str, start: int, end: int, known: dict[str, _Value]) ->
     yield _literal(text, start, end)
 
 
-def _expression(text: str, at: int, known: dict[str, _Value]) -> tuple[list[_Value | str], int]:
-    """The operands of the concatenation at a position, names not yet known as strings, and where to lex on."""
-    parts, resume = [], at
+def _expression(text: str, target: re.Match, known: dict[str, _Value]) -> tuple[list[_Value | str], int]:
+    """The operands of the concatenation after a target, names not yet known as strings, and where to lex on."""
+    parts, at, resume = [], target.end(), target.end()
     while operand := _OPERAND.match(text, at):
         if operand["fence"] or operand["quote"]:
             parts += _string_parts(text, *operand.span("block" if operand["fence"] else "line"), known)
+        elif operand["pem"]:
+            parts.append(_literal(text, *operand.span("pem")))
+            resume = operand.end()
         elif name := operand["braced"] or operand["plain"]:
             parts.append(known.get(name, name))
         elif all(name in known for name in filter(None, operand["bare"].split("+"))):
             parts += map(known.get, filter(None, operand["bare"].split("+")))
         elif _IDENTIFIER.fullmatch(operand["bare"]):
-            parts.append(operand["bare"])
+            parts.append(_unquoted_words(text, *operand.span(), target))
         elif "://" in operand["bare"]:
             return parts, max(resume, text.rfind("://", at, operand.end()))
         else:
@@ -149,22 +185,25 @@ def _assignments(text: str) -> list[_Value]:
 
     A name stands for its latest earlier value; failing that, for its first later one if that is a plain constant.
     """
-    known, constants, plain, derived, at = {}, {}, [], [], 0
+    known, constants, named, plain, derived, at = {}, {}, [], [], [], 0
     while target := _TARGET.search(text, at):
         if target["url_password"]:
             plain.append(_Value("password", parts=[_literal(text, *target.span("url_password"))]))
             at = target.end()
             continue
         name = target[target.lastgroup]
-        parts, at = _expression(text, target.end(), known)
+        parts, at = _expression(text, target, known)
         if target[0].rstrip().endswith("+=") and name in known:
             parts.insert(0, known[name])
         known[name] = _Value(name, parts=parts)
-        if any(isinstance(part, str) or part.name for part in parts):
-            derived.append(known[name])
+        named.append(known[name])
+    for value in named:
+        value.parts = [part.word if isinstance(part, _Value) and part.word in known else part for part in value.parts]
+        if any(isinstance(part, str) or part.name for part in value.parts):
+            derived.append(value)
         else:
-            plain.append(known[name])
-            constants.setdefault(name, known[name])
+            plain.append(value)
+            constants.setdefault(value.name, value)
     for assignment in derived:
         assignment.parts = [
             constants.get(part, _Value()) if isinstance(part, str) else part for part in assignment.parts
@@ -176,19 +215,22 @@ def find_assigned_secrets(text: str, threshold: float) -> list[Finding]:
     """The literals that score ``threshold`` or more, in order.
 
     Constants are folded forwards, as a length and an alphabet, to judge how hard each assigned value is to guess.
-    That strength times the name's sensitivity then flows backwards to every literal that went into the value.
+    That strength times the name's sensitivity then flows backwards to every literal that went into the value, lowered
+    for those whose shape casts doubt on them.
     """
     assignments = _assignments(text)
     for value in assignments:
         value.length = min(sum(part.length for part in value.parts), _STRONG_BITS)
         value.alphabet = frozenset().union(*(part.alphabet for part in value.parts))
         strength = min(value.length * log2(len(value.alphabet) or 1) / _STRONG_BITS, 1.0)
-        value.score = strength and sensitivity(value.name) * strength**0.5 * (value.length >= 4)
+        value.trust = max((part.trust for part in value.parts if part.length >= _LEAST_LENGTH), default=1.0)
+        if strength and value.length >= _LEAST_LENGTH:
+            value.score = sensitivity(value.name) * strength**0.5 * value.trust
     found = {}
     for value in reversed(assignments):
         for part in value.parts:
-            if value.score > part.score:
-                part.score, part.name = value.score, value.name
+            if (score := value.score * min(part.trust / value.trust, 1.0)) > part.score:
+                part.score, part.name = score, value.name
             if part.span and part.length and part.score >= threshold:
                 found[part.span] = Finding(*part.span, part.name, part.score)
     return sorted(found.values())
