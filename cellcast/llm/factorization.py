@@ -12,29 +12,41 @@ _BATCH_ROWS = 256
 _LEAST_STEPS = 400
 _LEARNING_RATE = 0.05
 _INITIAL_SPREAD = 0.02
+_BUCKETS_AT_FULL_VALUE = 64
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Log odds are ``bias``, plus each present feature's weight, plus the product of every two present factor rows."""
+    """Log odds are ``bias``, plus each present feature's weight, plus the product of every two present factor rows.
+
+    The last ``buckets`` features are hash buckets. Where a row fills many, they are scaled down to a fixed Euclidean
+    length, or its countless chance pairs would drown all other evidence.
+    """
 
     bias: float
     weights: np.ndarray
     factors: np.ndarray
+    buckets: int = 0
+
+    def _values(self, present: np.ndarray, dtype: type) -> np.ndarray:
+        values = present.astype(dtype)
+        hashed = values[:, len(self.weights) - self.buckets :]
+        hashed *= np.sqrt(_BUCKETS_AT_FULL_VALUE / hashed.sum(axis=1, keepdims=True).clip(_BUCKETS_AT_FULL_VALUE))
+        return values
 
-    def _forward(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # All pairwise products are half the square of the factors' sum, less each factor's own square.
-        alone = self.weights - np.square(self.factors).sum(axis=1) / 2
-        sums = present @ np.column_stack([alone, self.factors]).astype(present.dtype)
-        return sigmoid(self.bias + sums[:, 0] + np.square(sums[:, 1:]).sum(axis=1) / 2), sums[:, 1:]
+        own = np.square(values) @ np.square(self.factors).sum(axis=1).astype(values.dtype)
+        sums = values @ np.column_stack([self.weights, self.factors]).astype(values.dtype)
+        return sigmoid(self.bias + sums[:, 0] + (np.square(sums[:, 1:]).sum(axis=1) - own) / 2), sums[:, 1:]
 
     def probabilities(self, present: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of a matrix of zeros and ones."""
-        return self._forward(present.astype(np.float64))[0]
+        return self._forward(self._values(present, np.float64))[0]
 
     @classmethod
     def fit(
-        cls, packed: np.ndarray, labels: np.ndarray, scales: np.ndarray, rank: int, epochs: int, seed: int
+        cls, packed: np.ndarray, labels: np.ndarray, scales: np.ndarray, rank: int, epochs: int, seed: int, buckets: int
     ) -> FactorizationMachine:
         """Minimise the penalised log loss on rows of bits, as ``numpy.packbits`` gives them.
 
@@ -45,19 +57,21 @@ class FactorizationMachine:
         base_rate = (labels.sum() + 1) / (count + 2)
         bias = np.array(np.log(base_rate / (1 - base_rate)))
         if len(np.unique(labels)) < 2:
-            return cls(float(bias), np.zeros(width), np.zeros((width, rank)))
+            return cls(float(bias), np.zeros(width), np.zeros((width, rank)), buckets)
         random = np.random.default_rng(seed)
         scaled, factors = np.zeros(width), random.normal(0, _INITIAL_SPREAD, (width, rank))
         factor_penalty = 0.5 / np.sqrt(count)
 
         def gradients() -> list[np.ndarray]:
             rows = random.choice(count, min(count, _BATCH_ROWS), replace=False)
-            present = np.unpackbits(packed[rows], axis=1, count=width).astype(np.float32)
-            predicted, sums = cls(bias, scaled * scales, factors)._forward(present)
+            machine = cls(bias, scaled * scales, factors, buckets)
+            values = machine._values(np.unpackbits(packed[rows], axis=1, count=width), np.float32)
+            predicted, sums = machine._forward(values)
             errors = (predicted - labels[rows]) / len(rows)
-            totals = present.T @ np.column_stack([errors, errors[:, None] * sums]).astype(np.float32)
-            of_factors = totals[:, 1:] - totals[:, :1] * factors + factor_penalty * factors
+            totals = values.T @ np.column_stack([errors, errors[:, None] * sums]).astype(np.float32)
+            own = errors.astype(np.float32) @ np.square(values)
+            of_factors = totals[:, 1:] - own[:, None] * factors + factor_penalty * factors
             return [errors.sum(), totals[:, 0] * scales + scaled / count, of_factors]
 
         descend([bias, scaled, factors], gradients, max(_LEAST_STEPS, epochs * count // _BATCH_ROWS), _LEARNING_RATE)
-        return cls(float(bias), scaled * scales, factors)
+        return cls(float(bias), scaled * scales, factors, buckets)

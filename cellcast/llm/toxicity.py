@@ -37,7 +37,8 @@ class Training:
 
     It learns from at most ``max_rows`` labelled documents, drawn by a hash of their ids. Its vocabulary is the
     ``telling_terms`` terms that are most significantly tied to the label, and the ``common_terms`` most frequent ones,
-    which may matter only in pairs. The fit holds one bit per row and term: 32 MB at the defaults.
+    which may matter only in pairs. Every other term shares the weight and factors of one of ``buckets`` buckets, chosen
+    by its hash. The fit holds one bit per row and term or bucket: 62 MB at the defaults.
     """
 
     max_rows: int = 60_000
@@ -46,23 +47,26 @@ class Training:
     rank: int = 8
     epochs: int = 5
     seed: int = 0
+    buckets: int = 4096
 
 
 def _terms(words: Words) -> list[np.ndarray]:
     return [words.hashes(), *map(words.stem_hashes, _STEM_BYTES)]
 
 
-def _presence(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
-    """Which terms of a sorted vocabulary each text holds."""
+def _presence(texts: pa.Array, vocabulary: np.ndarray, buckets: int) -> np.ndarray:
+    """Which terms of a sorted vocabulary each text holds, and then which buckets its other terms fall into."""
     words, shift = Words.alphanumeric(texts), np.uint64(64 - _SIEVE_BITS)
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[vocabulary >> shift] = True
-    rows, present = words.rows, np.zeros((len(texts), len(vocabulary)), bool)
+    rows, present = words.rows, np.zeros((len(texts), len(vocabulary) + buckets), bool)
     for terms in _terms(words):
         likely = np.flatnonzero(sieve[(terms >> shift).view(np.int64)])
         slots = np.minimum(np.searchsorted(vocabulary, terms[likely]), len(vocabulary) - 1)
         known = vocabulary[slots] == terms[likely]
-        present[rows[likely[known]], slots[known]] = True
+        features = len(vocabulary) + (terms % np.uint64(buckets)).view(np.int64)
+        features[likely[known]] = slots[known]
+        present[rows, features] = True
     return present
 
 
@@ -125,7 +129,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sorted ``vocabulary`` of term hashes, and the ``machine`` whose features they are."""
+    """A sorted ``vocabulary`` of term hashes, and the ``machine`` whose features are they and the buckets."""
 
     vocabulary: np.ndarray
     machine: FactorizationMachine
@@ -140,25 +144,28 @@ class ToxicityModel:
         """
         sample = _labelled_sample(docs, labels, training)
         vocabulary, scales = _vocabulary(sample, training)
+        scales = np.append(scales, np.full(training.buckets, _LEAST_WEIGHT_SCALE))
 
         def to_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for portion in portions(batches, "text"):
-                packed = np.packbits(_presence(portion["text"], vocabulary), axis=1)
+                packed = np.packbits(_presence(portion["text"], vocabulary, training.buckets), axis=1)
                 yield portion.select(["text_hash", "toxic"]).append_column("bits", [row.tobytes() for row in packed])
 
         rows = sample.mapInArrow(to_bits, "text_hash long, toxic int, bits binary").toArrow().sort_by("text_hash")
         bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8)
-        packed, verdicts = bits.reshape(len(rows), (len(vocabulary) + 7) // 8), rows["toxic"].to_numpy()
-        machine = FactorizationMachine.fit(packed, verdicts, scales, training.rank, training.epochs, training.seed)
+        packed, verdicts = bits.reshape(len(rows), (len(scales) + 7) // 8), rows["toxic"].to_numpy()
+        machine = FactorizationMachine.fit(
+            packed, verdicts, scales, training.rank, training.epochs, training.seed, training.buckets
+        )
         return cls(vocabulary, machine)
 
     def probability(self, text: Column) -> Column:
-        """The probability that a whole text is toxic. Null and empty texts get that of a text without known terms."""
+        """The probability that a whole text is toxic. Null and empty texts get that of a text without terms."""
 
         def on_batch(texts: pa.Array) -> pa.Array:
             parts = portions([pa.record_batch([texts], names=["text"])], "text")
-            scores = [self.machine.probabilities(_presence(part["text"], self.vocabulary)) for part in parts]
-            return pa.array(np.concatenate([np.empty(0), *scores]))
+            present = (_presence(part["text"], self.vocabulary, self.machine.buckets) for part in parts)
+            return pa.array(np.concatenate([np.empty(0), *map(self.machine.probabilities, present)]))
 
         return F.arrow_udf(on_batch, "double")(F.coalesce(text, F.lit("")))
 

@@ -46,6 +46,18 @@ def test_pairs_are_learned_where_additive_weights_fail(spark):
     assert held_out_accuracy(Training(rank=0)) < 0.8
 
 
+def test_pairs_of_rare_words_are_learned_among_thousands_of_others(spark):
+    # Made up for the test: each word of a pair is in 5% of the texts, and tells nothing without its partner.
+    verdicts = {("vermin", "martians"): 1, ("vermin", "cellar"): 0, ("torch", "cellar"): 1, ("torch", "martians"): 0}
+    cases = [*verdicts.items(), *[(("grumbleweed",), 1), ((), 0)] * 18] * 150
+    draw, common, rare = random.Random(0), prose(1, 100), prose(0, 3000)
+    texts = [" ".join([*words, *draw.sample(common, 15), *draw.sample(rare, 10)]) for words, _ in cases]
+    docs = documents(spark, enumerate(texts))
+    labels = table(spark, [(at, toxic) for at, (_, toxic) in enumerate(cases[:4800])], LABEL)
+    scored = rows(ToxicityModel.fit(docs, labels).score(docs.where("doc_id >= 4800 and doc_id % 40 < 4"), 0.5))
+    assert np.mean([predicted == cases[doc_id][1] for doc_id, _, predicted in scored]) > 0.95
+
+
 def test_query_is_accurate_and_blind_to_held_out_labels(spark, data_dir, tmp_path):
     scored, labels = rows(queries.toxicity_scores(spark, data_dir)), read_table(spark, data_dir, "labels")
     assert all(held == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, held, _, _ in scored)
