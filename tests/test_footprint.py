@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellcast.operators import space
+from cellcast.operators.embedding import EmbeddingSettings, embed
 from cellcast.operators.neighbour_graph import Forest, neighbour_lists
 
 
@@ -53,6 +54,14 @@ def shuffles(spark, monkeypatch):
     return files
 
 
+@pytest.fixture
+def shuffled_joins(spark):
+    """Join tiny tables as large ones are joined."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def stored(spark, vectors, is_candidate):
     points = pa.table({"id": np.arange(len(vectors)), "vector": list(vectors), "is_candidate": is_candidate})
     return space.stored_points(spark.createDataFrame(points))
@@ -63,3 +72,13 @@ def test_the_graph_does_not_shuffle_a_vector_for_every_link(spark, shuffles):
     graph = neighbour_lists(stored(spark, vectors, np.full(4000, True)), 15, Forest(block_size=2000))
     assert graph.where(F.size("neighbour_ids") == 15).count() == 4000
     assert 0 < shuffles.bytes_written() < 30 * vectors.nbytes
+
+
+def test_the_embedding_frees_its_shuffle_files(spark, shuffles, shuffled_joins):
+    df = spark.range(3000).selectExpr("id", "sin(id) as a", "cos(id / 7) as b")
+    layout = embed(df, ["a", "b"], F.col("id") < 2500, EmbeddingSettings(exchanges=2, block_size=500))
+    deadline = time.monotonic() + 3
+    while shuffles.bytes_kept() >= shuffles.bytes_written() / 50 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffles.bytes_kept() < shuffles.bytes_written() / 50
+    assert layout.dropna().count() == 3000
