@@ -11,9 +11,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cellcast.operators import space
+from cellcast.operators import neighbour_graph, space
 from cellcast.operators.embedding import EmbeddingSettings, embed
 from cellcast.operators.neighbour_graph import Forest, neighbour_lists
+from tests.support import rows
 
 
 class ShuffleFiles:
@@ -82,3 +83,11 @@ def test_the_embedding_frees_its_shuffle_files(spark, shuffles, shuffled_joins):
         time.sleep(0.1)
     assert shuffles.bytes_kept() < shuffles.bytes_written() / 50
     assert layout.dropna().count() == 3000
+
+
+def test_many_points_pass_the_trees_in_turns_and_get_the_same_graph(spark, monkeypatch):
+    points = stored(spark, np.random.default_rng(1).normal(size=(1500, 8)), np.full(1500, True))
+    forest = Forest(trees=4, leaf_size=64, refinements=0)
+    at_once = rows(neighbour_lists(points, 5, forest))
+    monkeypatch.setattr(neighbour_graph, "_VISITS_PER_SHUFFLE", 4000)
+    assert rows(neighbour_lists(points, 5, forest)) == at_once
