@@ -91,3 +91,12 @@ def test_many_points_pass_the_trees_in_turns_and_get_the_same_graph(spark, monke
     at_once = rows(neighbour_lists(points, 5, forest))
     monkeypatch.setattr(neighbour_graph, "_VISITS_PER_SHUFFLE", 4000)
     assert rows(neighbour_lists(points, 5, forest)) == at_once
+
+
+def test_many_points_around_few_candidates_are_cheap_and_find_the_nearest(spark, shuffles, monkeypatch):
+    monkeypatch.setattr(space, "VISITORS_PER_TASK", 1500)
+    vectors = np.random.default_rng(2).normal(size=(4000, 15))
+    graph = neighbour_lists(stored(spark, vectors, np.arange(4000) < 100), 15)
+    nearest = np.linalg.norm(vectors[100:, None] - vectors[:100], axis=2).argsort(axis=1)[:, :15]
+    assert [row[1] for row in rows(graph.where("id >= 100"))] == nearest.tolist()
+    assert 0 < shuffles.bytes_written() < 30 * vectors.nbytes
