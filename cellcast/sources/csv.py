@@ -28,14 +28,22 @@ _MISFIT = "_misfit_record"
 _RECORDS_PER_FILE = 100_000
 
 
+def _holds_text(schema: T.StructType) -> bool:
+    """Only text can hold quoted line breaks. Files without any stay splittable."""
+    return any(isinstance(field.dataType, T.StringType) for field in schema)
+
+
 def write_csv(df: DataFrame, folder: str, name: str, header: bool = True, quote_empty: bool = False) -> DataFrame:
     """Write ``<folder>/<name>`` as CSV and return the stored rows in their original types.
 
     Null and NaN become an empty field, and so does empty text unless ``quote_empty`` writes it as ``""``.
-    Every other value survives exactly.
+    Every other value survives exactly. A file with text must be read whole by one task, so such a table is
+    written as files of a bounded number of records.
     """
     path = claim_output(df.sparkSession, folder, name)
     writer = nans_to_null(df).write.mode("overwrite")
+    if _holds_text(df.schema):
+        writer = writer.option("maxRecordsPerFile", _RECORDS_PER_FILE)
     writer.options(**_DIALECT, header=header, emptyValue='""' if quote_empty else "", lineSep="\n").csv(path)
     return read_csv(df.sparkSession, path, df.schema, header)
 
@@ -44,8 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, header:
     """Read files like those of ``write_csv`` by position. A record that doesn't fit the schema is an error."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.schema(struct).options(**_DIALECT, header=header, mode="FAILFAST", nullValue=_NO_TEXT)
-    # Only text can hold quoted line breaks. Files without any stay splittable.
-    if any(isinstance(field.dataType, T.StringType) for field in struct):
+    if _holds_text(struct):
         reader = reader.options(multiLine=True, lineSep="\n")
     return reader.csv(path)
 

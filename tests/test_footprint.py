@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellcast.operators import neighbour_graph, space
 from cellcast.operators.embedding import EmbeddingSettings, embed
 from cellcast.operators.neighbour_graph import Forest, neighbour_lists
+from cellcast.sources.csv import write_csv
 from tests.support import rows
 
 
@@ -100,3 +101,10 @@ def test_many_points_around_few_candidates_are_cheap_and_find_the_nearest(spark,
     nearest = np.linalg.norm(vectors[100:, None] - vectors[:100], axis=2).argsort(axis=1)[:, :15]
     assert [row[1] for row in rows(graph.where("id >= 100"))] == nearest.tolist()
     assert 0 < shuffles.bytes_written() < 30 * vectors.nbytes
+
+
+def test_a_csv_export_with_line_breaks_is_cut_into_files_of_bounded_size(spark, tmp_path):
+    df = spark.range(250_000, numPartitions=1).withColumn("note", F.lit("two\nlines"))
+    exported = write_csv(df, str(tmp_path), "notes.csv")
+    assert rows(exported.groupBy(F.input_file_name()).count().select("count")) == [(50_000,), (100_000,), (100_000,)]
+    assert df.exceptAll(exported).isEmpty()
