@@ -16,10 +16,12 @@ from cellcast.functions.dates import parse_day
 from cellcast.functions.hashing import fingerprint
 from cellcast.functions.numbers import finite_or_null, finite_or_zero, nan_to_null, parse_as
 from cellcast.functions.text import NULL_SPELLINGS, UNKNOWN_MARKS, is_mark, mark_to_null, strip
-from cellcast.workspace import spread
+from cellcast.operators.joins import fits_broadcast
+from cellcast.workspace import checkpoint_counting, spread
 
 _ROW_FINGERPRINT = ["_row_high", "_row_low"]
 _COPIES_PER_TASK = 100_000
+_BYTES_PER_HASH = 48
 
 
 def _repair(df: DataFrame, columns: Iterable[str], rule: Callable[[Column], Column]) -> DataFrame:
@@ -60,6 +62,18 @@ def select_counting_copies(fingerprinted: DataFrame, *columns: Column | str) ->
     return fingerprinted.groupBy(*columns, *_ROW_FINGERPRINT).agg(F.count("*").alias("copies")).drop(*_ROW_FINGERPRINT)
 
 
+def flag_possible_copies(df: DataFrame, flag: str) -> DataFrame:
+    """Add a flag for the rows whose hash repeats: all that have a copy, and very rarely another.
+
+    Only hashes are counted and looked up, so no task has to hold or sort whole rows.
+    """
+    hashed = df.withColumn("_row_hash", fingerprint(df.columns)[0])
+    counted = hashed.groupBy("_row_hash").agg((F.count("*") > 1).alias(flag))
+    repeated, count = checkpoint_counting(counted.where(named(flag)))
+    lookup = repeated.hint("broadcast" if fits_broadcast(count * _BYTES_PER_HASH) else "shuffle_hash")
+    return hashed.join(lookup, "_row_hash", "left").withColumn(flag, named(flag).isNotNull()).drop("_row_hash")
+
+
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Give each row as often as its column ``times`` says. Many tasks share a huge count."""
     chunks = df.where(F.col(times) > 0).withColumn(

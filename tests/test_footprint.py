@@ -11,9 +11,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cellcast.operators import neighbour_graph, space
+from cellcast.operators import joins, neighbour_graph, space
 from cellcast.operators.embedding import EmbeddingSettings, embed
 from cellcast.operators.neighbour_graph import Forest, neighbour_lists
+from cellcast.plans.events.cleaning import rejected
 from cellcast.sources.csv import write_csv
 from tests.support import rows
 
@@ -108,3 +109,23 @@ def test_a_csv_export_with_line_breaks_is_cut_into_files_of_bounded_size(spark,
     exported = write_csv(df, str(tmp_path), "notes.csv")
     assert rows(exported.groupBy(F.input_file_name()).count().select("count")) == [(50_000,), (100_000,), (100_000,)]
     assert df.exceptAll(exported).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
+def test_only_suspect_events_are_compared_in_full(spark, shuffles, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    numbered = spark.range(5003).selectExpr("id", "if(id < 5000, id, id % 2) as event_id")
+    events = numbered.selectExpr(
+        "event_id",
+        "if(event_id = 2, null, '2021-01-02') as date_start",
+        "if(event_id = 1, double('nan'), 1d) as latitude",
+        "double(if(id < 5000, '0', '-0.0')) as longitude",
+        "1L as best",
+        "cast(null as long) as deaths_civilians",
+        "concat(sha2(string(event_id), 512), sha2(string(~event_id), 512)) as source_note",
+    )
+    reasons = [(0, "duplicate"), (0, "duplicate"), (1, "duplicate"), (1, "missing_coordinates"), (2, "missing_start")]
+    found = rejected(events)
+    assert found.columns == [*events.columns, "reason"] and rows(found.select("event_id", "reason")) == reasons
+    if broadcast_limit:
+        assert shuffles.bytes_written() < 5000 * 64
