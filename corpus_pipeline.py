@@ -4,6 +4,9 @@ Each stage takes the documents that the one before it kept, and the data folder,
 ``benchmark``. All but the last return the columns that they were given, whatever further ones there are. Null and
 empty texts pass every filter unless the toxicity model rejects them, and are packed as the end-of-document id alone.
 Rows with null or repeated ids are treated as each operator describes, and an empty table stays empty.
+
+The stages that hand texts to Python call ``limit_batches``. Their results may be computed later, so the limit stays in
+the session; ``run`` leaves the session as it found it.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.columns import named
+from cellcast.llm.batches import BATCH_SETTING, limit_batches
 from cellcast.llm.decontamination import drop_contaminated
 from cellcast.llm.line_chunks import remove_repeated_chunks
 from cellcast.llm.near_duplicates import drop_near_duplicates
@@ -23,6 +27,7 @@ from cellcast.workspace import scratch_table
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the labelled ones finds toxic."""
+    limit_batches(spark)
     return ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
@@ -40,16 +45,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
+    limit_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the documents' tokens out in training sequences, one row per piece."""
+    limit_batches(spark)
     return sequence_layout(docs)
 
 
@@ -65,6 +73,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is stored as Parquet in the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
+    own_limit = spark.conf.get(BATCH_SETTING, None)
+    try:
+        for name, stage in STAGES:
+            docs = scratch_table(stage(spark, docs, sf_dir), name)
+    finally:
+        if own_limit is None:
+            spark.conf.unset(BATCH_SETTING)
     return docs
