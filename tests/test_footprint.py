@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellcast.operators import joins, neighbour_graph, space
 from cellcast.operators.embedding import EmbeddingSettings, embed
 from cellcast.operators.neighbour_graph import Forest, neighbour_lists
+from cellcast.operators.parcels import pack, unpack
 from cellcast.plans.events.cleaning import rejected
 from cellcast.sources.csv import write_csv
 from tests.support import rows
@@ -104,6 +105,53 @@ def test_many_points_around_few_candidates_are_cheap_and_find_the_nearest(spark,
     assert 0 < shuffles.bytes_written() < 30 * vectors.nbytes
 
 
+def counts_as_scores(count):
+    """Standardized small counts, like a panel's features."""
+    counts = np.random.default_rng(3).geometric(0.2, size=(count, 15))
+    return (counts - counts.mean(axis=0)) / counts.std(axis=0)
+
+
+@pytest.mark.parametrize("count", [1, 256, 70_000])
+def test_parcels_keep_every_bit(count):
+    random = np.random.default_rng(count)
+    arrays = {
+        "id": np.r_[-(2**63), 2**63 - 1, random.integers(-(2**63), 2**63, count)][:count],
+        "ends": random.integers(-5, count, (count, 3), np.int32),
+        "flag": random.random(count) < 0.5,
+        "bound": random.normal(size=count),
+        "vector": random.choice([0.0, -0.0, np.inf, np.nan, 5e-324, 0.1], (count, 4)),
+    }
+    opened = unpack(pa.array([None, pack(arrays)]))
+    for name, values in arrays.items():
+        assert (opened[name].dtype, opened[name].shape) == (values.dtype, values.shape)
+        assert opened[name].tobytes() == values.tobytes()
+
+
+def test_a_parcel_spends_under_a_byte_on_a_repeating_coordinate():
+    vectors = counts_as_scores(5000)
+    assert len(pack({"vector": vectors})) < vectors.size
+
+
+def test_the_embedding_shuffles_under_a_kilobyte_a_row(spark, shuffles):
+    features = {f"z{at}": column for at, column in enumerate(counts_as_scores(8000).T)}
+    df = spark.createDataFrame(pa.table({"id": np.arange(8000), **features}))
+    layout = embed(df, list(features), F.col("id") < 6000, EmbeddingSettings(exchanges=2))
+    assert layout.dropna().count() == 8000
+    assert 0 < shuffles.bytes_written() < 8000 * 1000
+
+
+def test_each_refinement_offers_all_neighbours_of_neighbours(spark):
+    vectors = np.random.default_rng(4).normal(size=(1200, 8))
+    points = stored(spark, vectors, np.arange(1200) < 1000)
+    forests = (Forest(trees=1, leaf_size=32, refinements=count, block_size=200) for count in (0, 3))
+    lists, refined = (np.array([row[1] for row in rows(neighbour_lists(points, 4, forest))]) for forest in forests)
+    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
+    for _ in range(3):
+        met = [np.setdiff1d(np.r_[ends, lists[ends].ravel()], at) for at, ends in enumerate(lists)]
+        lists = np.array([others[distances[at, others].argsort()[:4]] for at, others in enumerate(met)])
+    assert refined.tolist() == lists.tolist()
+
+
 def test_a_csv_export_with_line_breaks_is_cut_into_files_of_bounded_size(spark, tmp_path):
     df = spark.range(250_000, numPartitions=1).withColumn("note", F.lit("two\nlines"))
     exported = write_csv(df, str(tmp_path), "notes.csv")
